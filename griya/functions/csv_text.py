@@ -9,7 +9,7 @@ from griya.functions.sql import listed, literal
 # Quotes are doubled inside quotes, a backslash is an ordinary character and spaces are data.
 DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = r'(?>(?:"[^"]*")*+[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+)'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 

@@ -1,6 +1,8 @@
 """Places, flags and standard labels derived from free text."""
 
-from griya.functions.sql import literal, one_of
+import re
+
+from griya.functions.sql import literal, nested_literal
 from griya.rules import DEFAULT_RULES, Rules
 
 
@@ -21,8 +23,8 @@ def amenity_set(amenities: str) -> str:
 
 def amenity_flag(amenities: str, rules: Rules = DEFAULT_RULES) -> str:
     """1 if the amenities mention anything that marks a housing estate, else 0."""
-    mentions = " OR ".join(f"contains(lower({amenities}), {literal(word)})" for word in rules.estate_keywords)
-    return f"IF({mentions or 'false'}, 1L, 0L)"
+    keywords = "|".join(map(re.escape, rules.estate_keywords))
+    return f"IF(lower({amenities}) RLIKE {literal(keywords)}, 1L, 0L)" if keywords else "0L"
 
 
 def parking_flag(carport: str, garage: str) -> str:
@@ -30,21 +32,19 @@ def parking_flag(carport: str, garage: str) -> str:
     return f"IF(coalesce({carport}, {garage}) IS NULL, 0L, 1L)"
 
 
-def _graded(label: str, poor: str, good: str, otherwise: str | None, rules: Rules) -> str:
-    return (
-        f"CASE WHEN {one_of(f'lower({label})', rules.poor_labels)} THEN {literal(poor)} "
-        f"WHEN {one_of(f'lower({label})', rules.good_labels)} THEN {literal(good)} ELSE {literal(otherwise)} END"
-    )
+def _graded(label: str, poor: str, good: str, rules: Rules) -> str:
+    grades = dict.fromkeys(rules.good_labels, good) | dict.fromkeys(rules.poor_labels, poor)
+    return f"{nested_literal(grades, 'map<string, string>')}[lower({label})]"
 
 
 def normalize_furnishing(label: str, rules: Rules = DEFAULT_RULES) -> str:
     """`Unfurnished`, `Furnished`, or null for a label outside the vocabulary."""
-    return _graded(label, "Unfurnished", "Furnished", None, rules)
+    return _graded(label, "Unfurnished", "Furnished", rules)
 
 
 def normalize_condition(label: str, rules: Rules = DEFAULT_RULES) -> str:
     """`Butuh renovasi` (needs work), `Bagus` (good), or the default for a label outside the vocabulary."""
-    return _graded(label, "Butuh renovasi", "Bagus", rules.default_condition, rules)
+    return f"coalesce({_graded(label, 'Butuh renovasi', 'Bagus', rules)}, {literal(rules.default_condition)})"
 
 
 def encode_furnishing(label: str) -> str:

@@ -1,12 +1,12 @@
 """An ad's specification list, which the crawler stores as text: `[('Luas Tanah', '108 m²'), ...]`.
 
-Every repetition in the patterns is possessive, so matching takes linear time and constant stack
-however long the text is.
+Every repeated group in the patterns is possessive, so matching takes constant stack however long the text is.
 """
 
 from griya.functions.sql import literal
 
 _GAP = r"[ \t\r\n\f]*+"
+_OPEN, _CLOSE = r"\x28", r"\x29"
 _HEX = r"\p{XDigit}"
 _ESCAPE = rf"\\(?:x{_HEX}{{2}}|u{_HEX}{{4}}|U00(?:0{_HEX}|10){_HEX}{{4}}|[^xuU])"
 _ITEM = rf"""(?:'(?:[^'\\\r\n]++|{_ESCAPE})*+'|"(?:[^"\\\r\n]++|{_ESCAPE})*+"|None)"""
@@ -18,9 +18,17 @@ def _series(entry: str, closer: str) -> str:
 
 _INNER_LIST = rf"\[{_GAP}" + _series(_ITEM, r"\]") + r"\]"
 # Parentheses around a single item make a tuple only if a comma follows it.
-_INNER_TUPLE = rf"\({_GAP}(?:{_ITEM}{_GAP},{_GAP}" + _series(_ITEM, r"\)") + r")?+\)"
-_WELL_FORMED = rf"\A{_GAP}\[{_GAP}" + _series(f"(?:{_INNER_TUPLE}|{_INNER_LIST})", r"\]") + rf"\]{_GAP}\z"
-_PAIR = rf"[\[(]\s*+({_ITEM})?+[\s,]*+({_ITEM})?+(?:[\s,]++|{_ITEM})*+[\])]"
+_INNER_TUPLE = f"{_OPEN}{_GAP}(?:{_ITEM}{_GAP},{_GAP}{_series(_ITEM, _CLOSE)})?+{_CLOSE}"
+_ANY_PAIR = rf"[\[(]\s*+({_ITEM})?+[\s,]*+({_ITEM})?+(?:[\s,]++|{_ITEM})*+[\])]"
+
+# Nearly all pairs are two single-quoted strings without escapes, and those can be read several times faster.
+_PLAIN_ITEMS = r"'[^'\\\r\n]*', '[^'\\\r\n]*'"
+_PLAIN_PAIRS = rf"(?:(?:{_OPEN}{_PLAIN_ITEMS}{_CLOSE}|\[{_PLAIN_ITEMS}\])(?:, |(?=\])))*+"
+_PLAIN_LIST = rf"\A\[{_PLAIN_PAIRS}\]\z"
+_PLAIN_PAIR = "'([^']*)', '([^']*)'"
+
+_OTHER_PAIRS = _series(f"(?:{_INNER_TUPLE}|{_INNER_LIST})", r"\]")
+_WELL_FORMED = rf"\A{_GAP}\[{_PLAIN_PAIRS}{_GAP}{_OTHER_PAIRS}\]{_GAP}\z"
 
 _BACKSLASH = literal("\\")
 _PIECE = literal(rf"{_ESCAPE}|[^\\]++")
@@ -33,23 +41,23 @@ def is_well_formed(text: str) -> str:
     return f"coalesce({text} RLIKE {literal(_WELL_FORMED)}, false)"
 
 
-def spec_keys(text: str) -> str:
-    """The first item of every pair of a well-formed list."""
-    return _items(text, 1)
-
+def is_plain(text: str) -> str:
+    """Whether the text is a well-formed list in the usual spelling."""
+    return f"({text} RLIKE {literal(_PLAIN_LIST)})"
 
-def spec_values(text: str) -> str:
-    """The second item of every pair of a well-formed list, null where there is none."""
-    return _items(text, 2)
 
+def spec_items(text: str, plain: str, place: int) -> str:
+    """The first or second item of every pair of a well-formed list, null where there is none.
 
-def _items(text: str, place: int) -> str:
-    tokens = f"regexp_extract_all(substring({text}, instr({text}, '[') + 1), {literal(_PAIR)}, {place})"
+    `plain` is the result of `is_plain`, so that a caller who wants both items tests it once.
+    """
+    tokens = f"regexp_extract_all(substring({text}, instr({text}, '[') + 1), {literal(_ANY_PAIR)}, {place})"
     body = "substring(token, 2, length(token) - 2)"
-    return f"""transform({tokens}, token -> CASE
-        WHEN token IN ('', 'None') THEN NULL
-        WHEN contains(token, {_BACKSLASH}) THEN {_unescaped(body)}
-        ELSE {body} END)"""
+    item = f"""CASE WHEN token IN ('', 'None') THEN NULL
+                    WHEN contains(token, {_BACKSLASH}) THEN {_unescaped(body)}
+                    ELSE {body} END"""
+    usual = f"regexp_extract_all({text}, {literal(_PLAIN_PAIR)}, {place})"
+    return f"IF({plain}, {usual}, transform({tokens}, token -> {item}))"
 
 
 def _unescaped(body: str) -> str:

@@ -76,10 +76,11 @@ def partial_dependence(
         ["feature", "grid_value"], [(literal(name), literal(value)) for name in grid for value in grid[name]]
     )
     changed = {name: f"IF(feature = '{name}', grid_value, {name})" for name in NUMERIC_FEATURES}
-    # Equal houses are scored once and weighted.
+    # Equal houses are scored once and weighted. What is left is small, but too much work for a few tasks.
     variants = (
         houses.groupBy(*MODEL_FEATURES)
         .count()
+        .repartition(houses.sparkSession.sparkContext.defaultParallelism, "count", *MODEL_FEATURES)
         .selectExpr("*", settings)
         .selectExpr("feature", "grid_value", "count", "kecamatan", *aliased(changed))
     )

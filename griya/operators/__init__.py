@@ -1,5 +1,5 @@
 """DataFrame operators that know nothing about houses and stay exact when one group is very large.
 
 Several of them take `within`: the measured size of a table that their input was cut or summarised
-from. If that table is small, the operator takes its direct plan without measuring anything again.
+from. If that table is small enough, the operator takes its direct plan without measuring again.
 """

@@ -71,7 +71,7 @@ class OrderedGroups:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: Size = UNMEASURED
     ) -> "OrderedGroups":
         """Find the hot groups of `rows` and slice them. `rows` is read more than once."""
-        hot = None if within.small else hot_keys(rows, keys)
+        hot = None if within.fits_one_task else hot_keys(rows, keys)
         if hot is None:
             return cls(rows, keys, order)
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

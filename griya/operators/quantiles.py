@@ -15,7 +15,7 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, within: Size
     `copies` counts the value, `at_most` the group's non-null values up to it, and `known` all of those.
     """
     counts = rows.groupBy(*keys, F.expr(f"{value} AS value")).agg(F.expr("count(*) AS copies"))
-    if not within.small:
+    if not within.fits_one_task:
         counts, within = measured(counts)
     weight = "IF(value IS NULL, 0, copies)"
     groups = OrderedGroups.of(counts, keys, ["value"], within)
@@ -27,10 +27,10 @@ def medians(
 ) -> DataFrame:
     """Per group: its row count `members`, the count of non-null values `known`, and their `median`.
 
-    Spark's own exact median keeps a group's values in memory, so it is used on small input only. With
+    Spark's own exact median keeps a group's values in memory, so it is used on short input only. With
     `accuracy` the median comes from a mergeable sketch instead, in one pass and within 1 / accuracy in rank.
     """
-    if accuracy or within.small:
+    if accuracy or within.fits_one_task:
         median = f"double(percentile_approx({value}, 0.5, {accuracy}))" if accuracy else f"median({value})"
         return rows.groupBy(*keys).agg(
             F.expr("count(*) AS members"), F.expr(f"count({value}) AS known"), F.expr(f"{median} AS median")

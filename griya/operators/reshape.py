@@ -5,24 +5,34 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from griya.functions.labels import column_name
-from griya.functions.specs import is_well_formed, spec_keys, spec_values
+from griya.functions.specs import is_plain, is_well_formed, spec_items
 from griya.functions.sql import aliased, literal
 
 
-def columns_by_name(names: str, values: str, columns: Iterable[str]) -> list[str]:
-    """A select list that gives each column the value under its first occurrence in `names`.
+def name_index(labels: str) -> str:
+    """SQL for an array of labels as one text of column names, which is much faster to search than an array.
 
-    `names` and `values` are array columns. An absent name, an absent value and an empty one give null.
+    A name holds no space, so a space can stand in for a comma within one.
     """
-    picks = {name: f"get({values}, int(array_position({names}, {literal(name)})) - 1)" for name in columns}
-    return aliased({name: f"nullif({pick}, '')" for name, pick in picks.items()})
+    return f"array_join(transform({labels}, label -> replace({column_name('label')}, ',', ' ')), ',', '')"
+
+
+def columns_by_name(rows: DataFrame, index: str, values: str, columns: Iterable[str], keep: Iterable[str]) -> DataFrame:
+    """The `keep` columns, then each of `columns` from the array `values` at its first place in a `name_index`.
+
+    An absent name, an absent value and an empty one give null.
+    """
+    filled = f"IF(array_contains({values}, ''), transform({values}, value -> IF(value = '', NULL, value)), {values})"
+    picks = {name: f"get(_values, find_in_set({literal(name.replace(',', ' '))}, _index) - 1)" for name in columns}
+    ready = rows.selectExpr(*keep, f"{index} AS _index", f"{filled} AS _values")
+    return ready.selectExpr("* EXCEPT (_index, _values)", *aliased(picks))
 
 
 def parse_specs(rows: DataFrame, column: str) -> DataFrame:
     """Replace a specification list by the arrays `spec_keys` and `spec_values`. Malformed rows are left out."""
-    return rows.where(is_well_formed(column)).selectExpr(
-        f"* EXCEPT ({column})", f"{spec_keys(column)} AS spec_keys", f"{spec_values(column)} AS spec_values"
-    )
+    items = {"spec_keys": spec_items(column, "_plain", 1), "spec_values": spec_items(column, "_plain", 2)}
+    tested = rows.where(is_well_formed(column)).selectExpr("*", f"{is_plain(column)} AS _plain")
+    return tested.selectExpr(f"* EXCEPT ({column}, _plain)", *aliased(items))
 
 
 def explode_specs(parsed: DataFrame) -> DataFrame:
@@ -39,5 +49,5 @@ def explode_specs(parsed: DataFrame) -> DataFrame:
 
 def pivot_specs(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the pairs of `parse_specs` by `columns`. The first of a repeated key wins."""
-    named = parsed.selectExpr("* EXCEPT (spec_keys)", f"transform(spec_keys, key -> {column_name('key')}) AS _names")
-    return named.selectExpr("* EXCEPT (_names, spec_values)", *columns_by_name("_names", "spec_values", columns))
+    keep = ["* EXCEPT (spec_keys, spec_values)"]
+    return columns_by_name(parsed, name_index("spec_keys"), "spec_values", columns, keep)

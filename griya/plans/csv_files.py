@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from griya.functions.csv_text import csv_field_count, csv_fields, csv_header, csv_records, csv_struct
 from griya.functions.labels import column_name
 from griya.functions.sql import listed, literal
-from griya.operators.reshape import columns_by_name
+from griya.operators.reshape import columns_by_name, name_index
 from griya.plans.widening import rejected_records, widen
 from griya.schemas import RAW_COLUMNS, RAW_RECORD, STAGING_COLUMNS
 
@@ -13,7 +13,7 @@ RECORD_KEY = ("file_id", "record_no")
 REJECTED_RECORDS = "file_id bigint, record_no bigint, batch_id bigint, record string, reason string"
 
 _IDENTITY = (*RECORD_KEY, "batch_id")
-_HEADER_NAMES = f"transform({csv_fields(csv_header('content'))}, label -> {column_name('label')})"
+_HEADER_LABELS = csv_fields(csv_header("content"))
 
 
 def _numbered_records(files: DataFrame) -> DataFrame:
@@ -42,16 +42,18 @@ def widened_crawl_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def wide_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Already widened records as staging rows, matched by each file's own header, and the over-long ones."""
-    records = _numbered_records(files.selectExpr("*", f"{_HEADER_NAMES} AS names"))
-    fits = f"{csv_field_count('record')} <= size(names)"
+    headed = files.selectExpr("*", f"{name_index(_HEADER_LABELS)} AS header", f"size({_HEADER_LABELS}) AS width")
+    records = _numbered_records(headed)
+    fits = f"{csv_field_count('record')} <= width"
     rows = records.where(fits).selectExpr("*", f"{csv_fields('record')} AS fields")
-    return rows.selectExpr(*_IDENTITY, *columns_by_name("names", "fields", STAGING_COLUMNS)), _too_long(records, fits)
+    return columns_by_name(rows, "header", "fields", STAGING_COLUMNS, _IDENTITY), _too_long(records, fits)
 
 
 def header_drift(files: DataFrame) -> DataFrame:
     """How each distinct file's header departs from the staging layout."""
     layout = f"array({listed(map(literal, STAGING_COLUMNS))})"
-    headers = files.selectExpr("file_id", "batch_id", f"coalesce({_HEADER_NAMES}, array()) AS names")
+    names = f"transform({_HEADER_LABELS}, label -> {column_name('label')})"
+    headers = files.selectExpr("file_id", "batch_id", f"coalesce({names}, array()) AS names")
     return headers.selectExpr(
         "file_id",
         "batch_id",

@@ -18,17 +18,18 @@ MAX_GROUP_ROWS = "spark.griya.maxGroupRows"
 
 
 class Size(NamedTuple):
-    """A measured table. A small one may be broadcast, and any of its groups fits one task."""
+    """A measured table: whether it is `small` enough to broadcast, and whether it is too short for a hot group."""
 
     rows: int | None
     small: bool
+    fits_one_task: bool
 
 
-UNMEASURED = Size(rows=None, small=False)
+UNMEASURED = Size(rows=None, small=False, fits_one_task=False)
 
 
 def small_table_bytes(spark: SparkSession) -> int:
-    """The size up to which a table counts as small."""
+    """The size up to which a table is broadcast."""
     return int(spark.conf.get(SMALL_TABLE_BYTES, str(32 << 20)))
 
 
@@ -72,8 +73,9 @@ def measured(frame: DataFrame) -> tuple[DataFrame, Size]:
     row_bytes = " + ".join(_value_bytes(quoted(field.name), field.dataType) for field in frame.schema)
     seen = Observation()
     stored = checkpointed(frame.observe(seen, F.expr("count(*) AS rows"), F.expr(f"sum({row_bytes}) AS bytes")))
-    totals = seen.get
-    return stored, Size(totals["rows"], (totals["bytes"] or 0) <= small_table_bytes(frame.sparkSession))
+    totals, spark = seen.get, frame.sparkSession
+    small = (totals["bytes"] or 0) <= small_table_bytes(spark)
+    return stored, Size(totals["rows"], small, fits_one_task=totals["rows"] <= max_group_rows(spark))
 
 
 def _value_bytes(column: str, kind: DataType) -> str:
