@@ -4,6 +4,9 @@ import json
 import math
 from collections.abc import Iterable, Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def literal(value: str | int | float | None) -> str:
     """A constant. Whole numbers are bigint and other numbers double."""
@@ -37,6 +40,11 @@ def aliased(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
 
 
+def named(expressions: Mapping[str, str]) -> list[Column]:
+    """Like `aliased`, for the places that take columns, such as `agg`."""
+    return [F.expr(expression) for expression in aliased(expressions)]
+
+
 def all_of(conditions: Iterable[str]) -> str:
     """True if every condition holds, also if there is none."""
     return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"

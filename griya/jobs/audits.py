@@ -12,6 +12,16 @@ def validate_staging(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     return audits.unreadable_values(scan_staging(spark, data_dir), rules)
 
 
+def batch_parse_rates(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Count absent and unreadable numbers per batch and column, to spot the day the site changed a format."""
+    return audits.unreadable_by_batch(scan_staging(spark, data_dir), rules)
+
+
+def estate_keyword_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """List the amenities that set the estate flag, and spellings such as `play ground` that narrowly miss it."""
+    return audits.estate_amenities(read_table(spark, data_dir, "staged_listings"), rules)
+
+
 def profile_staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile how complete and varied each staging column is, to decide which to keep, fill or drop."""
     return audits.column_profile(scan_staging(spark, data_dir))

@@ -38,6 +38,20 @@ def approx_furnishing_medians(
     )
 
 
+def median_area_by_power(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Show each house's building area beside the median of its power class, or its own if it has no class."""
+    houses, size = stored_houses(scan_staging(spark, data_dir), rules, ["row_seq", *POWER_INPUTS])
+    placed = imputation.with_position(houses, imputation.power_classes(houses, rules, size), "luas_bangunan", size)
+    return placed.selectExpr("row_seq", "daya_listrik", "luas_bangunan", "position AS median_area")
+
+
+def median_unit_price_by_furnishing(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Show each house's unit price beside the median of its district and furnishing, or its own if it has none."""
+    houses, size = stored_houses(scan_staging(spark, data_dir), rules, ["row_seq", *FURNISHING_INPUTS])
+    placed = imputation.with_position(houses, imputation.furnishing_classes(houses, rules, size), "unit_price", size)
+    return placed.selectExpr("row_seq", "kecamatan", "furnishing", "unit_price", "position AS median_unit_price")
+
+
 def impute_power(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Fill missing electrical power with the class whose median building area is nearest."""
     houses, size = stored_houses(scan_staging(spark, data_dir), rules, ["row_seq", *POWER_INPUTS])

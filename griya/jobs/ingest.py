@@ -6,11 +6,11 @@ from griya.functions.markup import PageMarkers
 from griya.operators.reshape import explode_specs, parse_specs
 from griya.plans import csv_files, pages, widening
 from griya.runtime import checkpointed, output_folder, together
-from griya.schemas import FILE_STAGING, STAGING
-from griya.sources.batches import BatchTable
+from griya.schemas import FILE_STAGING, RAW_LISTINGS, STAGING
+from griya.sources.batches import BatchTable, batch_ids
 from griya.sources.csv_tables import read_csv, write_csv
 from griya.sources.landing import land_files, landed_batches, read_landed
-from griya.sources.tables import overwrite_table, read_table
+from griya.sources.tables import overwrite_table, read_table, table_path
 
 
 def extract_listing_pages(
@@ -18,19 +18,25 @@ def extract_listing_pages(
 ) -> DataFrame:
     """Turn the crawler's stored pages into raw listing records.
 
-    Writes them as a `raw_listings` table, and sets failed fetches and pages without an ad aside.
+    Loads them, batch by batch, into a `raw_listings` table, and sets failed fetches and pages without an ad aside.
     """
     out = output_folder(spark, out_dir)
     read = checkpointed(pages.read_pages(read_table(spark, data_dir, "listing_pages", spread=True), markers))
     records = pages.page_records(read)
+    raw_listings = BatchTable(spark, table_path(out, "raw_listings"), RAW_LISTINGS)
     together(
         spark,
-        lambda: overwrite_table(pages.as_raw_listings(records), f"{out}/raw_listings.parquet"),
+        lambda: raw_listings.replace_batches(pages.as_raw_listings(records), batch_ids(read)),
         lambda: overwrite_table(pages.skipped_pages(read), f"{out}/skipped_pages"),
     )
     return records
 
 
+def crawl_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the URLs that the crawler never got a page from and that may answer another time, for its next run."""
+    return pages.unanswered_urls(read_table(spark, data_dir, "listing_pages"))
+
+
 def read_crawl_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the crawler's CSV files and read them, keeping each record's place in its file.
 

@@ -68,9 +68,9 @@ def learn_missing_furnishing(spark: SparkSession, data_dir: str, rules: Rules =
     One labelled house in five is kept out of training, as `test`, so that the result can be checked.
     """
     columns = ["row_seq", "kecamatan", "furnishing", *furnishing.NUMBERS]
-    houses, size = stored_houses(scan_staging(spark, data_dir), rules, columns)
+    houses, _ = stored_houses(scan_staging(spark, data_dir), rules, columns)
     role = "CASE WHEN furnishing IS NULL THEN 'missing' WHEN row_seq % 5 = 0 THEN 'test' ELSE 'train' END AS row_role"
-    scored = furnishing.furnishing_probability(houses.selectExpr("*", role), "row_role = 'train'", size)
+    scored = furnishing.furnishing_probability(houses.selectExpr("*", role), "row_role = 'train'")
     return scored.selectExpr("row_seq", "row_role", "furnishing", "p_furnished")
 
 

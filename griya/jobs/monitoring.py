@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from griya.models.price import load_current_model
 from griya.models.stored import StoredModel, partial_dependence
 from griya.plans import monitoring
 from griya.plans.marts import feature_table
@@ -11,10 +12,20 @@ from griya.sources.tables import overwrite_table, read_table, scan_staging
 
 
 def score_feature_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    models_dir: str | None = None,
 ) -> DataFrame:
-    """Predict a price for every row of the feature table with the stored model, and write the scored rows."""
-    model = StoredModel.from_nodes(read_table(spark, data_dir, "price_model_nodes"))
+    """Predict a price for every row of the feature table with the stored model, and write the scored rows.
+
+    With the `models_dir` of a retraining, whichever model that left current is used instead.
+    """
+    if models_dir:
+        model = load_current_model(spark, models_dir)
+    else:
+        model = StoredModel.from_nodes(read_table(spark, data_dir, "price_model_nodes"))
     scored = model.score(feature_table(scan_staging(spark, data_dir), rules))
     return overwrite_table(scored, f"{output_folder(spark, out_dir)}/scored_features")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from griya.functions.sql import aliased, listed, literal
 from griya.operators.skew import lookup
-from griya.runtime import UNMEASURED, Size
+from griya.runtime import measured
 
 NUMBERS = ("unit_price", "price", "luas_tanah", "luas_bangunan", "daya_listrik")
 
@@ -22,19 +22,19 @@ def _centred(value: str, centre: str, reach: float) -> str:
     return f"greatest({literal(-reach)}, least({literal(reach)}, coalesce({value} - {centre}, 0)))"
 
 
-def furnishing_probability(houses: DataFrame, is_training: str, within: Size = UNMEASURED) -> DataFrame:
+def furnishing_probability(houses: DataFrame, is_training: str) -> DataFrame:
     """Add `p_furnished`, learnt from the rows that meet `is_training`; null if they lack a class."""
-    summary = {"classes": "count(DISTINCT furnishing)", **{name: f"avg(ln({name}))" for name in NUMBERS}}
+    summary = {"classes": "size(collect_set(furnishing))", **{name: f"avg(ln({name}))" for name in NUMBERS}}
     centre = houses.where(is_training).selectExpr(*aliased(summary)).first()
     if centre.classes < 2:
         return houses.selectExpr("*", "double(NULL) AS p_furnished")
 
     terms = {name: _centred(f"ln({name})", literal(centre[name]), _OVERALL_REACH) for name in NUMBERS}
     level = f"sum({terms['unit_price']}) / (count(unit_price) + {_PRIOR_HOUSES}) AS district_level"
-    districts = houses.where(is_training).groupBy("kecamatan").agg(F.expr(level))
+    districts, size = measured(houses.where(is_training).groupBy("kecamatan").agg(F.expr(level)))
     local_centre = f"({literal(centre.unit_price)} + coalesce(district_level, 0))"
     inputs = [_centred("ln(unit_price)", local_centre, _DISTRICT_REACH), *terms.values()]
-    placed = lookup(houses, districts, ["kecamatan"], within=within)
+    placed = lookup(houses, districts, ["kecamatan"], within=size)
     training = placed.where(is_training).select(
         array_to_vector(F.expr(f"array({listed(inputs)})")).alias("features"),
         F.expr("double(furnishing = 'Furnished') AS label"),

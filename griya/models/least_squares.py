@@ -45,7 +45,9 @@ def hedonic_coefficients(mart: DataFrame, min_price: int = 150) -> DataFrame:
         .first()
     )
     moments = symmetric(scatter)
-    solution = numpy.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=None)[0]
+    # Terms with a wide spread are scaled down, so that the solver does not take the others for noise.
+    scale = numpy.sqrt(numpy.maximum(moments.diagonal()[:-1], 1.0))
+    solution = numpy.linalg.lstsq(moments[:-1, :-1] / numpy.outer(scale, scale), moments[:-1, -1] / scale, rcond=None)[0] / scale
     report = [(term, rows, value) for term, value in zip(HEDONIC_TERMS, solution.tolist())]
     return constant_table(mart.sparkSession, report, "term string, n bigint, coefficient double")
 

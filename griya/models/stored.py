@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from griya.functions.sql import aliased, listed, literal, stacked
+from griya.runtime import over_all_cores
 from griya.schemas import MODEL_FEATURES, NUMERIC_FEATURES
 
 # A model is configuration, not data: it travels inside the plan, so its size is checked.
@@ -76,14 +77,9 @@ def partial_dependence(
         ["feature", "grid_value"], [(literal(name), literal(value)) for name in grid for value in grid[name]]
     )
     changed = {name: f"IF(feature = '{name}', grid_value, {name})" for name in NUMERIC_FEATURES}
-    # Equal houses are scored once and weighted. What is left is small, but too much work for a few tasks.
-    variants = (
-        houses.groupBy(*MODEL_FEATURES)
-        .count()
-        .repartition(houses.sparkSession.sparkContext.defaultParallelism, "count", *MODEL_FEATURES)
-        .selectExpr("*", settings)
-        .selectExpr("feature", "grid_value", "count", "kecamatan", *aliased(changed))
-    )
+    # Equal houses are scored once and weighted.
+    distinct = over_all_cores(houses.groupBy(*MODEL_FEATURES).count())
+    variants = distinct.selectExpr("*", settings).selectExpr("feature", "grid_value", "count", "kecamatan", *aliased(changed))
     means = model.score(variants).groupBy("feature", "grid_value")
     means = means.agg(F.expr("sum(count) AS n"), F.expr("sum(count * prediction) / sum(count) AS mean_prediction"))
     return (

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from griya.functions.sql import aliased, listed
+from griya.functions.sql import aliased, listed, named
 
 
 def first_rows(
@@ -25,5 +25,5 @@ def first_rows(
 def pick_row(rows: DataFrame, key: str, order: Sequence[str], last: bool = False, **totals: str) -> DataFrame:
     """The first or last row of each key, followed by the aggregates in `totals`. Works on streams too."""
     pick = f"{'max_by' if last else 'min_by'}(struct({listed(rows.columns)}), struct({listed(order)}))"
-    picked = rows.groupBy(key).agg(*map(F.expr, aliased({"picked": pick, **totals})))
+    picked = rows.groupBy(key).agg(*named({"picked": pick, **totals}))
     return picked.selectExpr("picked.*", *totals)

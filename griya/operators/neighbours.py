@@ -17,7 +17,7 @@ from griya.functions.sql import listed
 from griya.operators.dedupe import first_rows
 from griya.operators.ordered import OrderedGroups
 from griya.operators.skew import lookup
-from griya.runtime import Size, checkpointed, measured
+from griya.runtime import Size, checkpointed, measured, over_all_cores
 
 # Beyond the distance between any two points with coordinates of up to 18 digits.
 _ANY_DISTANCE = 4 * 10**18
@@ -35,6 +35,8 @@ def nearest_neighbours(
     rows = checkpointed(rows)
     # One row more than asked for, because a row finds itself.
     candidates, size = measured(first_rows(rows, point, [key], count + 1))
+    if size.fits_one_task:
+        candidates = over_all_cores(candidates, *by)
     searches = checkpointed(_search_radii(candidates, size, key, by, x, y, count))
     # There is at most one cell size per bit of a coordinate.
     levels = searches.agg(F.collect_set("_level")).first()[0] or [0]
@@ -61,7 +63,7 @@ def nearest_neighbours(
     )
     others = f"slice(filter(_nearest, found -> found.neighbour.{key} != {key}), 1, {count})"
     return (
-        lookup(rows, nearest, point, "inner")
+        lookup(rows, nearest, point)
         .selectExpr("* EXCEPT (_nearest)", f"posexplode({others}) AS (_index, _found)")
         .selectExpr("* EXCEPT (_index, _found)", "_index + 1 AS place", "_found.*")
     )

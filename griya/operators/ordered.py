@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from griya.functions.sql import aliased, listed, nested_literal
+from griya.functions.sql import aliased, listed, named, nested_literal
 from griya.operators.skew import hot_keys, lookup, with_parts
 from griya.runtime import UNMEASURED, Size, checkpointed
 
@@ -117,7 +117,7 @@ class OrderedGroups:
         per_slice = (
             self.frame.where("_slice >= 0")
             .groupBy(*self.keys, "_slice")
-            .agg(*map(F.expr, aliased(summaries)))
+            .agg(*named(summaries))
             .selectExpr(*self.keys, "_slice", f"struct({listed(aliased(carries))}) AS _carry")
         )
         return lookup(self.frame, per_slice, [*self.keys, "_slice"])

@@ -1,11 +1,14 @@
 """Data-quality reports on staging and on what the mart's rules remove."""
 
+import re
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from griya.functions.labels import split_address
+from griya.functions.labels import amenity_flag, amenity_set, split_address
 from griya.functions.numbers import nullify_sentinels, parse_price
-from griya.functions.sql import aliased, digest, listed, literal, stacked
+from griya.functions.sql import aliased, digest, listed, literal, named, stacked
 from griya.operators.skew import lookup
 from griya.plans.houses import houses_in_scope, measure_columns, one_copy_per_ad, scope_tests
 from griya.plans.imputation import imputed_houses
@@ -15,12 +18,32 @@ from griya.runtime import measured
 from griya.schemas import LISTING_ORDER, MART_COLUMNS, STAGING_COLUMNS
 
 
-def unreadable_values(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per staged value that the marts need as a number but cannot read."""
+def _unreadable(rules: Rules) -> dict[str, str]:
+    """For each column that the marts need as a number, the condition that it is not one. Only a price is required."""
     stated = {"daya_listrik": nullify_sentinels("daya_listrik", rules.unknown_power)}
     offends = {"harga": f"{parse_price('harga', rules)} IS NULL"}
     for name, number in measure_columns(rules).items():
         offends[name] = f"{stated.get(name, name)} IS NOT NULL AND {number} IS NULL"
+    return offends
+
+
+def unreadable_by_batch(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per batch and numeric column, how many values are absent and how many cannot be read."""
+    tallies = {
+        name: f"struct(count_if({name} IS NULL) AS absent, count_if({name} IS NOT NULL AND {test}) AS unreadable)"
+        for name, test in _unreadable(rules).items()
+    }
+    return (
+        staging.groupBy("batch_id")
+        .agg(*named({"row_count": "count(*)", **tallies}))
+        .selectExpr("batch_id", stacked(["column_name", "tally"], [(literal(name), name) for name in tallies]), "row_count")
+        .selectExpr("* EXCEPT (tally)", "tally.*", "tally.unreadable / row_count AS unreadable_share")
+    )
+
+
+def unreadable_values(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per staged value that the marts need as a number but cannot read."""
+    offends = _unreadable(rules)
     checks = stacked(["column_name", "raw_value", "offends"], [(literal(c), c, test) for c, test in offends.items()])
     in_scope = houses_in_scope(staging, rules).selectExpr(*LISTING_ORDER, "true AS reached")
     return (
@@ -50,7 +73,7 @@ def column_profile(staging: DataFrame) -> DataFrame:
     return (
         counts.union(every_column)
         .groupBy("index")
-        .agg(*map(F.expr, aliased(profile)))
+        .agg(*named(profile))
         .selectExpr(
             f"array({listed(map(literal, STAGING_COLUMNS))})[index] AS column_name",
             "* EXCEPT (index, top)",
@@ -78,6 +101,21 @@ def place_spellings(staging: DataFrame) -> DataFrame:
     )
 
 
+def estate_amenities(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The amenities that hold an estate keyword once spaces and hyphens are ignored, and the ads left unflagged."""
+    squeezed = replace(rules, estate_keywords=[re.sub("[ -]", "", word) for word in rules.estate_keywords])
+    resembles = amenity_flag("translate(amenity, ' -', '')", squeezed)
+    return (
+        one_copy_per_ad(staging, rules.latest_copy)
+        .selectExpr(f"{amenity_flag('fasilitas', rules)} AS komplek", "fasilitas")
+        .selectExpr("komplek", f"explode({amenity_set('fasilitas')}) AS amenity")
+        .groupBy("amenity")
+        .agg(F.expr("count(*) AS ads"), F.expr("count_if(komplek = 0) AS unflagged_ads"))
+        .where(f"{resembles} = 1")
+        .selectExpr("amenity", f"{amenity_flag('amenity', rules)} = 1 AS matches_keyword", "ads", "unflagged_ads")
+    )
+
+
 def batch_reconciliation(staging: DataFrame, run_log: DataFrame) -> DataFrame:
     """What each batch of staging or of the run log added, and whether it was loaded out of crawl order."""
     per_ad = staging.groupBy("batch_id", "id_iklan").agg(F.expr("count(*) AS copies"))
@@ -92,7 +130,7 @@ def batch_reconciliation(staging: DataFrame, run_log: DataFrame) -> DataFrame:
     )
     return (
         per_ad.groupBy("batch_id")
-        .agg(*map(F.expr, aliased(sizes)))
+        .agg(*named(sizes))
         .join(debuts.groupBy("batch_id").agg(F.expr("count(*) AS new_ads")), "batch_id", "left")
         .join(logged, "batch_id", "full")
         .selectExpr(

@@ -16,7 +16,7 @@ from griya.schemas import LISTING_ORDER, STAGING
 from griya.sources.batches import BatchTable
 from griya.sources.landing import landed_batches, read_landed
 from griya.sources.publishing import publish_snapshot
-from griya.sources.tables import overwrite_table
+from griya.sources.tables import overwrite_table, table_path
 
 
 def run_etl(
@@ -33,7 +33,7 @@ def run_etl(
     is raised once the other branch has ended. Every step replaces its own output, so to resume, run it again.
     """
     spark = scoring_log.sparkSession
-    staging = BatchTable(spark, f"{warehouse}/staged_listings.parquet", STAGING)
+    staging = BatchTable(spark, table_path(warehouse, "staged_listings"), STAGING)
     if history is not None:
         staging.seed(history)
     stage_landed_batches(landing, staging, BatchTable(spark, f"{warehouse}/rejected_crawl_records", REJECTED_RECORDS))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from griya.functions.numbers import parse_price
-from griya.functions.sql import aliased, all_of, digest, listed
+from griya.functions.sql import aliased, all_of, digest, listed, named
 from griya.operators.components import connected_components
 from griya.operators.ordered import OrderedGroups, collapse_runs, following, running_sum
 from griya.operators.skew import lookup
@@ -66,7 +66,7 @@ def lifetimes(staging: DataFrame, run_log: DataFrame, grace_days: int = 14) -> D
     spans = {"first": "min(day)", "last": "max(day)", "days": "count(DISTINCT day)"}
     return (
         days.groupBy("id_iklan")
-        .agg(*map(F.expr, aliased(spans)))
+        .agg(*named(spans))
         .selectExpr(
             "id_iklan",
             "date_from_unix_date(first) AS first_seen",

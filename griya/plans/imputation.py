@@ -17,7 +17,7 @@ from griya.operators.quantiles import medians
 from griya.operators.skew import lookup
 from griya.plans.houses import houses_in_scope, in_price_band, measure_columns, stored_houses
 from griya.rules import DEFAULT_RULES, Rules
-from griya.runtime import UNMEASURED, Size, checkpointed
+from griya.runtime import UNMEASURED, Size, checkpointed, measured, together
 
 POWER_INPUTS = ("kota", "luas_bangunan", "daya_listrik")
 FURNISHING_INPUTS = ("kota", "kecamatan", "unit_price", "furnishing")
@@ -26,6 +26,8 @@ IMPUTER_INPUTS = (*POWER_INPUTS, *FURNISHING_INPUTS)
 # Up to this many power classes travel inside the plan. More than that are matched by a join.
 INLINE_POWER_CLASSES = 500
 
+_STATED_CODE = encode_furnishing("furnishing")
+
 
 def power_classes(houses: DataFrame, rules: Rules = DEFAULT_RULES, within: Size = UNMEASURED) -> DataFrame:
     """Per city and stated power, the count of houses and their median building area."""
@@ -66,23 +68,36 @@ def with_furnishing(houses: DataFrame, rules: Rules = DEFAULT_RULES, within: Siz
 
     `nearest_code` takes one donor and `mean_code` averages `rules.feature_donors` of them.
     """
-    stated = encode_furnishing("furnishing")
-    # A district has two classes at most.
-    by_district = (
-        furnishing_classes(houses, rules, within)
-        .where("median IS NOT NULL")
-        .groupBy("kota", "kecamatan")
-        .agg(F.expr(f"collect_list(struct(median, {stated} AS value, members)) AS classes"))
-    )
-    donors = {"nearest_code": 1, "mean_code": rules.feature_donors}
-    codes = {name: f"coalesce({stated}, {nearest_class_mean('classes', 'unit_price', k)})" for name, k in donors.items()}
-    matched = lookup(houses, by_district, ["kota", "kecamatan"], within=within)
-    return matched.selectExpr("* EXCEPT (classes)", *aliased(codes))
+    return _with_codes(houses, rules, *_district_donors(houses, rules, within))
 
 
 def impute(houses: DataFrame, rules: Rules = DEFAULT_RULES, within: Size = UNMEASURED) -> DataFrame:
-    """Add the columns of both `with_power` and `with_furnishing`."""
-    return with_furnishing(with_power(houses, rules, within), rules, within)
+    """Add the columns of `with_power` and `with_furnishing`, working out both sets of classes at the same time."""
+    powered, donors = together(
+        houses.sparkSession, lambda: with_power(houses, rules, within), lambda: _district_donors(houses, rules, within)
+    )
+    return _with_codes(powered, rules, *donors)
+
+
+def _district_donors(houses: DataFrame, rules: Rules, within: Size) -> tuple[DataFrame, Size]:
+    """Each district's furnishing classes, of which there are two at most, as one array."""
+    districts = furnishing_classes(houses, rules, within).where("median IS NOT NULL").groupBy("kota", "kecamatan")
+    return measured(districts.agg(F.expr(f"collect_list(struct(median, {_STATED_CODE} AS value, members)) AS classes")))
+
+
+def _with_codes(houses: DataFrame, rules: Rules, donors: DataFrame, size: Size) -> DataFrame:
+    codes = {
+        name: f"coalesce({_STATED_CODE}, {nearest_class_mean('classes', 'unit_price', count)})"
+        for name, count in {"nearest_code": 1, "mean_code": rules.feature_donors}.items()
+    }
+    return lookup(houses, donors, ["kota", "kecamatan"], within=size).selectExpr("* EXCEPT (classes)", *aliased(codes))
+
+
+def with_position(houses: DataFrame, classes: DataFrame, own_value: str, within: Size = UNMEASURED) -> DataFrame:
+    """Add `position`, where the imputer sees a house: at the median of its class, or without one at `own_value`."""
+    keys = [name for name in classes.columns if name in houses.columns]
+    placed = lookup(houses, classes.selectExpr(*keys, "median"), keys, within=within)
+    return placed.selectExpr("* EXCEPT (median)", f"coalesce(median, {own_value}) AS position")
 
 
 def imputed_houses(staging: DataFrame, rules: Rules, *columns: str) -> DataFrame:
@@ -103,7 +118,7 @@ def completed_houses(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     variables = {f"log_{name}": f"ln(1 + {name})" for name in measures}
     # Rents and mistyped units would mislead every regression, so such prices count as unknown.
     variables["log_price"] = f"IF({in_price_band(rules)}, ln(price), NULL)"
-    variables["code"] = encode_furnishing("furnishing")
+    variables["code"] = _STATED_CODE
 
     kinds = dict(houses.dtypes)
     filled = {name: f"coalesce({name}, cast(rint(exp(log_{name}) - 1) AS {kinds[name]}))" for name in gaps}
@@ -122,7 +137,7 @@ def backtest(staging: DataFrame, rules: Rules = DEFAULT_RULES, hide_every: int =
         f"IF({hidden}, NULL, daya_listrik) AS daya_listrik",
         f"IF({hidden}, NULL, furnishing) AS furnishing",
         "daya_listrik AS true_power",
-        f"{encode_furnishing('furnishing')} AS true_code",
+        f"{_STATED_CODE} AS true_code",
     )
     methods = {
         "impute_power": ("true_power", "power"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from griya.functions.labels import amenity_set
 from griya.functions.numbers import price_per_m2
-from griya.functions.sql import aliased, listed, literal
+from griya.functions.sql import aliased, listed, literal, named
 from griya.operators.dedupe import first_rows
 from griya.operators.quantiles import distribution, medians
 from griya.operators.skew import lookup
@@ -31,7 +31,7 @@ def district_summary(mart: DataFrame) -> DataFrame:
         "mean_price": "avg(price)",
     }
     shares = {"furnished_share": "avg(IF(Kondisi = 'Furnished', 1, 0))", "estate_share": "avg(IF(komplek = 1, 1, 0))"}
-    summary = rows.groupBy("Kecamatan").agg(*map(F.expr, aliased(figures | shares)))
+    summary = rows.groupBy("Kecamatan").agg(*named(figures | shares))
     for value in ("price", "unit_price"):
         middle = medians(rows, ["Kecamatan"], value, size).selectExpr("Kecamatan", f"median AS median_{value}")
         summary = summary.join(middle, "Kecamatan")
@@ -44,9 +44,9 @@ def filter_totals(mart: DataFrame) -> DataFrame:
     again = {name: f"sum({name})" for name in totals}
     return (
         mart.groupBy(*DASHBOARD_FILTERS)
-        .agg(*map(F.expr, aliased(totals)))
+        .agg(*named(totals))
         .cube(*DASHBOARD_FILTERS)
-        .agg(*map(F.expr, aliased({"rolled_up": "int(grouping_id())", **again})))
+        .agg(*named({"rolled_up": "int(grouping_id())", **again}))
         .selectExpr("rolled_up", *DASHBOARD_FILTERS, *totals, "price_sum / houses AS mean_price")
     )
 
@@ -116,7 +116,7 @@ def price_correlations(mart: DataFrame) -> DataFrame:
     names = listed(literal(MART_LABELS.get(name, name)) for name in PRICE_CORRELATES)
     return (
         mart.sparkSession.sql(f"SELECT posexplode(array({names})) AS (index, column_name)")
-        .join(ranked.groupBy("index").agg(*map(F.expr, aliased(coefficients))), "index", "left")
+        .join(ranked.groupBy("index").agg(*named(coefficients)), "index", "left")
         .selectExpr("column_name", f"{literal(size.rows)} AS n", *coefficients)
     )
 

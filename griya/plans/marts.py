@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from griya.functions.labels import binarize_furnishing, decode_furnishing
-from griya.functions.sql import aliased, all_of, listed, literal
+from griya.functions.sql import aliased, all_of, listed, literal, named
 from griya.operators.ordered import number_rows
 from griya.plans.houses import in_price_band
 from griya.plans.imputation import imputed_houses
@@ -107,7 +107,7 @@ def control_totals(mart: DataFrame, features: DataFrame) -> DataFrame:
         "building_sum": "coalesce(sum(LB), 0)",
         "furnished": "count_if(furnished)",
     }
-    return rows.groupBy("output", "Kecamatan").agg(*map(F.expr, aliased(totals)))
+    return rows.groupBy("output", "Kecamatan").agg(*named(totals))
 
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:

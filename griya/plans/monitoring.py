@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from griya.functions.metrics import ERROR, QUALITY
 from griya.functions.numbers import finite
-from griya.functions.sql import aliased, literal, stacked
+from griya.functions.sql import aliased, literal, named, stacked
 from griya.models.stored import StoredModel
 from griya.operators.ordered import OrderedGroups, group_sum, running_sum
 from griya.operators.quantiles import distribution, medians
@@ -31,7 +31,7 @@ def usable_scores(log: DataFrame) -> DataFrame:
 
 def quality(scored: DataFrame, *by: str) -> DataFrame:
     """The `QUALITY` figures of each group."""
-    return scored.groupBy(*by).agg(*map(F.expr, aliased(QUALITY)))
+    return scored.groupBy(*by).agg(*named(QUALITY))
 
 
 def with_price_bins(rows: DataFrame, bins: int = 10) -> DataFrame:
@@ -53,7 +53,7 @@ def model_report(features: DataFrame, log: DataFrame, model: StoredModel, bins:
     return (
         model.score(houses)
         .groupingSets([["cohort"], ["cohort", "bin"]], "cohort", "bin")
-        .agg(*map(F.expr, aliased(QUALITY)))
+        .agg(*named(QUALITY))
         .selectExpr("cohort", "coalesce(bin, 0) AS bin", *QUALITY)
     )
 
@@ -77,7 +77,7 @@ def against_baseline(log: DataFrame) -> DataFrame:
         "baseline_mae": f"avg(abs({rate} * area - price))",
     }
     current = lookup(houses.where("cohort = 'curr'"), rates, ["kecamatan"], within=size)
-    return current.groupBy("kecamatan").agg(*map(F.expr, aliased(figures)))
+    return current.groupBy("kecamatan").agg(*named(figures))
 
 
 def error_bands(log: DataFrame, one_in: int = 20) -> DataFrame:
@@ -101,7 +101,7 @@ def error_bands(log: DataFrame, one_in: int = 20) -> DataFrame:
         "furnished_share": "avg(IF(kondisi_perabotan = 2, 1, 0))",
     }
     band = "CASE WHEN error <= low THEN 'under' WHEN error >= high THEN 'over' ELSE 'majority' END AS band"
-    return lookup(houses, cuts, ["cohort"]).groupBy("cohort", F.expr(band)).agg(*map(F.expr, aliased(figures)))
+    return lookup(houses, cuts, ["cohort"]).groupBy("cohort", F.expr(band)).agg(*named(figures))
 
 
 def feature_drift(log: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def feature_drift(log: DataFrame) -> DataFrame:
     ]
     return (
         log.sparkSession.sql(f"SELECT {stacked(['column_name', 'measure'], measures)}")
-        .join(cumulative.rows.groupBy("column_name").agg(*map(F.expr, aliased(figures))), "column_name", "left")
+        .join(cumulative.rows.groupBy("column_name").agg(*named(figures)), "column_name", "left")
         .selectExpr(
             "column_name",
             "measure",

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from griya.functions import markup
 from griya.functions.markup import PageMarkers, read_ad
 from griya.functions.specs import format_specs
+from griya.functions.sql import aliased, named, one_of
 from griya.schemas import text_fields
 
 # The reader travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(markup)
 
+FETCH_SUCCEEDED = "(status = 200 AND html != '') IS TRUE"
+
+# The HTTP statuses that say a page is gone for good.
+_GONE = (404, 410)
+
 
 def read_pages(pages: DataFrame, markers: PageMarkers) -> DataFrame:
     """One row per distinct page, with the struct `ad` or else the `reason` why there is none.
@@ -45,3 +51,16 @@ def as_raw_listings(records: DataFrame) -> DataFrame:
     """`page_records` in the layout of raw listings, ready to be widened."""
     stored = records.withColumn("spesifikasi", F.expr(format_specs("spesifikasi")))
     return stored.withColumnRenamed("page_id", "row_seq")
+
+
+def unanswered_urls(pages: DataFrame) -> DataFrame:
+    """The URLs without a successful fetch, unless the latest attempt found the page gone."""
+    attempts = pages.selectExpr("url", "batch_id", "page_id", "status", f"{FETCH_SUCCEEDED} AS succeeded").distinct()
+    summary = {
+        "attempts": "count(*)",
+        "last_batch_id": "max(batch_id)",
+        "last_status": "max_by(status, struct(batch_id, page_id))",
+        "answered": "bool_or(succeeded)",
+    }
+    urls = attempts.groupBy("url").agg(*named(summary))
+    return urls.where(f"NOT answered AND {one_of('last_status', _GONE)} IS NOT TRUE").drop("answered")

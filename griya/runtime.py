@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not runs_in_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="griya-")
-    if not in_use:
+    if not in_use or urlsplit(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -86,6 +87,11 @@ def _value_bytes(column: str, kind: DataType) -> str:
     return "8L"
 
 
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal few rows with much work ahead over every core, where Spark would go by their size and use one."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -76,6 +76,9 @@ FEATURE_TABLE = (
 NUMERIC_FEATURES = ("kondisi_perabotan", "luas_bangunan", "luas_tanah", "daya_listrik")
 MODEL_FEATURES = ("kecamatan", *NUMERIC_FEATURES)
 
+# The input columns that never hold a value twice.
+UNIQUE_KEYS = ("row_seq", "score_id", "node_id")
+
 # Timestamps hold UTC without a zone, so no result depends on the session's time zone.
 INPUT_TABLES = {
     "staged_listings": STAGING,

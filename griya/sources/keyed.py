@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from griya.operators.dedupe import first_rows
 from griya.operators.skew import join_on
+from griya.runtime import checkpointed
 from griya.sources import folders
 
 
@@ -58,14 +59,13 @@ class KeyedTable:
         version = self.latest_version() + 1 if version is None else version
         changes = rows.selectExpr(*self.schema.names, f"{deleted} AS deleted")
         if version % self.full_every == 0:
-            whole = self._merged(self.read(version - 1), changes) if version else changes.where("NOT deleted")
-            changes = whole.drop("deleted")
+            changes = self._merged(self.read(version - 1), checkpointed(changes)) if version else _live(changes)
         marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         changes.write.mode("overwrite").options(**marked).parquet(self._folder(version))
 
     def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = join_on(rows, changes.selectExpr(*self.keys), self.keys, "left_anti")
-        return untouched.union(changes.where("NOT deleted").drop("deleted"))
+        return untouched.union(_live(changes))
 
     def _versions(self, numbers: Sequence[int]) -> DataFrame:
         stored = StructType(list(self.schema)).add("deleted", "boolean").add("version", "long")
@@ -73,3 +73,7 @@ class KeyedTable:
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
+
+
+def _live(changes: DataFrame) -> DataFrame:
+    return changes.where("NOT deleted").drop("deleted")

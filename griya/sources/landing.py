@@ -6,11 +6,12 @@ import pyarrow
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
-from griya.functions.sql import literal
+from griya.functions.sql import aliased, literal
 from griya.sources import folders
 
-_LANDED_FILE = "value string, batch_id bigint"
-_WHOLE_FILES = {"wholetext": "true", "pathGlobFilter": "*.csv"}
+_LANDED_FILE = "content string"
+_LANDED_PATH = literal(r"/batch_id=(-?\d+)/(-?\d+)\.csv\z")
+_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
 def land_files(deliveries: DataFrame, folder: str) -> None:
@@ -58,6 +59,9 @@ def stream_landed(spark: SparkSession, folder: str, files_per_trigger: int = 1_0
 
 
 def _identified(files: DataFrame) -> DataFrame:
-    number = "try_cast(regexp_extract(_metadata.file_name, " + literal(r"\A(-?\d+)\.csv\z") + ", 1) AS bigint)"
-    refusal = "raise_error('a landed file must be named <file_id>.csv: ' || _metadata.file_path)"
-    return files.selectExpr(f"coalesce({number}, {refusal}) AS file_id", "batch_id", "value AS content")
+    refusal = "raise_error('expected batch_id=<batch>/<file_id>.csv but found ' || _metadata.file_path)"
+    numbers = {
+        name: f"coalesce(try_cast(regexp_extract(_metadata.file_path, {_LANDED_PATH}, {group}) AS bigint), {refusal})"
+        for name, group in {"file_id": 2, "batch_id": 1}.items()
+    }
+    return files.selectExpr(*aliased(numbers), "content")

@@ -22,6 +22,11 @@ def reconcile(what: str, found: int, expected: int) -> None:
         raise ReconciliationError(f"{what}: found {found}, expected {expected}")
 
 
+def read_mart(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV export of the mart back with its numeric types."""
+    return read_csv(spark, path, MART, MART_LABELS)
+
+
 def publish_snapshot(sheet: DataFrame, export_path: str, published_path: str) -> DataFrame:
     """Export numbered mart rows as CSV, and replace the published table by the export as read back.
 
@@ -29,7 +34,7 @@ def publish_snapshot(sheet: DataFrame, export_path: str, published_path: str) ->
     """
     expected = sheet.count()
     write_csv(sheet, export_path, MART_LABELS)
-    exported, size = measured(read_csv(sheet.sparkSession, export_path, SNAPSHOT))
+    exported, size = measured(read_csv(sheet.sparkSession, export_path, SNAPSHOT, MART_LABELS))
     reconcile("rows in the export", size.rows, expected)
     published = overwrite_table(exported, published_path)
     reconcile("rows published", published.count(), expected)

@@ -5,7 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from griya.functions.sql import nested_literal
-from griya.schemas import INPUT_TABLES, field_names
+from griya.runtime import over_all_cores
+from griya.schemas import INPUT_TABLES, UNIQUE_KEYS, field_names
 from griya.sources import folders
 
 
@@ -20,11 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     Jobs with costly per-row work set `spread`, which deals the rows over all cores if the files have
     too few splits to occupy half of them. It does nothing to a large table.
     """
+    columns = field_names(INPUT_TABLES[name])
     rows = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if 2 * rows.rdd.getNumPartitions() < cores:
-            return rows.repartition(cores)
+    if tuple(rows.columns) != columns:
+        # Spark lists the partition columns of a table last.
+        rows = rows.selectExpr(*columns)
+    if spread and 2 * rows.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return over_all_cores(rows, *(key for key in columns if key in UNIQUE_KEYS))
     return rows
 
 

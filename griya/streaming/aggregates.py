@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from griya.functions.sql import aliased, listed
+from griya.functions.sql import aliased, listed, named
 from griya.operators.dedupe import pick_row
 from griya.plans.history import priced_sightings
 from griya.plans.monitoring import quality, usable_scores
+from griya.plans.pages import FETCH_SUCCEEDED
 from griya.rules import DEFAULT_RULES, Rules
 from griya.schemas import LISTING_ORDER
 
@@ -24,7 +25,7 @@ def price_moves(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return (
         priced_sightings(sightings, rules)
         .groupBy("id_iklan")
-        .agg(*map(F.expr, aliased(ends)))
+        .agg(*named(ends))
         .selectExpr(
             "id_iklan",
             "first.price AS first_price",
@@ -45,12 +46,12 @@ def daily_quality(log: DataFrame) -> DataFrame:
 def hourly_fetches(pages: DataFrame) -> DataFrame:
     """Fetches per hour by outcome. A page counts once, and its text is dropped before any shuffle."""
     outcomes = ("succeeded", "throttled", "failed")
-    outcome = "CASE WHEN status = 200 AND html != '' THEN 'succeeded' WHEN status = 429 THEN 'throttled' ELSE 'failed' END"
+    outcome = f"CASE WHEN {FETCH_SUCCEEDED} THEN 'succeeded' WHEN status = 429 THEN 'throttled' ELSE 'failed' END"
     counts = {"fetches": "count(*)", **{name: f"count_if(outcome = '{name}')" for name in outcomes}}
     return (
         pages.where("fetched_at IS NOT NULL")
         .selectExpr("page_id", "date(fetched_at) AS fetch_date", "hour(fetched_at) AS fetch_hour", f"{outcome} AS outcome")
         .dropDuplicates(["page_id"])
         .groupBy("fetch_date", "fetch_hour")
-        .agg(*map(F.expr, aliased(counts)))
+        .agg(*named(counts))
     )

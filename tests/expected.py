@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet
 from pyspark.sql import DataFrame
 
 from griya.schemas import INPUT_TABLES
@@ -13,12 +14,13 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A connection with a view for every input table in the folder."""
+    """A connection that holds every input table of the folder."""
     connection = duckdb.connect()
     for name in INPUT_TABLES:
         path = Path(table_path(data_dir, name))
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            # Loaded rather than viewed, because DuckDB trusts Parquet statistics, and those leave out NaN.
+            connection.from_arrow(pyarrow.parquet.read_table(path)).create(name)
     return connection
 
 
