@@ -1,13 +1,13 @@
 """Record and field boundaries in CSV text.
 
+Quotes are doubled inside quotes, and LF or CRLF ends a record.
+
 Spark's CSV source tells neither a record's place in its file nor how many fields it had, and it
 applies one header to all files. The loaders need all three, so they cut files with these patterns.
 """
 
 from griya.functions.sql import listed, literal
-
-# Quotes are doubled inside quotes, a backslash is an ordinary character and spaces are data.
-DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+from griya.schemas import field_names
 
 _FIELD = r'(?>(?:"[^"]*")*+[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+)'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
@@ -39,7 +39,7 @@ def csv_fields(record: str) -> str:
     return f"transform({_raw_fields(record)}, field -> IF({is_quoted}, {unquoted}, field))"
 
 
-def csv_struct(record: str, schema: str) -> str:
-    """A record read by position under a declared schema. Absent and empty fields are null."""
-    options = listed(literal(part) for option in DIALECT.items() for part in option)
-    return f"from_csv({record}, {literal(schema)}, map({options}))"
+def by_position(fields: str, schema: str) -> str:
+    """An array of field values as a struct of the declared schema. Absent and empty fields are null."""
+    values = listed(f"nullif(get({fields}, {place}), '')" for place in range(len(field_names(schema))))
+    return f"cast(struct({values}) AS struct<{schema}>)"

@@ -9,7 +9,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from griya.jobs import audits, cleaning, history, imputation, ingest, market, marts, modelling, monitoring, staging, streams
+from griya.jobs import (
+    audits,
+    cleaning,
+    history,
+    imputation,
+    ingest,
+    market,
+    marts,
+    modelling,
+    monitoring,
+    staging,
+    streams,
+)
 
 GROUPS = (ingest, staging, cleaning, imputation, marts, audits, history, market, monitoring, modelling, streams)
 

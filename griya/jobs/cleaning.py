@@ -10,12 +10,12 @@ from griya.operators.dedupe import pick_row
 from griya.plans import houses
 from griya.rules import DEFAULT_RULES, Rules
 from griya.schemas import LISTING_ORDER
-from griya.sources.tables import read_table, scan_staging
+from griya.sources.tables import scan_staging
 
 
 def dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first staged copy of every ad, with the number of `copies`. Null ids count as one ad."""
-    return pick_row(read_table(spark, data_dir, "staged_listings"), "id_iklan", LISTING_ORDER, copies="count(*)")
+    return pick_row(scan_staging(spark, data_dir), "id_iklan", LISTING_ORDER, copies="count(*)")
 
 
 def parse_listing_prices(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

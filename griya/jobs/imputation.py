@@ -8,6 +8,7 @@ from griya.functions.labels import binarize_furnishing, decode_furnishing
 from griya.functions.sql import aliased
 from griya.operators.donors import nearest_donors
 from griya.plans import imputation
+from griya.plans.completion import completed_houses
 from griya.plans.houses import houses_in_scope, measure_columns, one_copy_per_ad, stored_houses
 from griya.plans.imputation import FURNISHING_INPUTS, POWER_INPUTS
 from griya.plans.loading import staging_after_load, without_batches_of
@@ -111,7 +112,7 @@ def chained_imputation(spark: SparkSession, data_dir: str, rules: Rules = DEFAUL
 
     One row per house in scope. Stated values are kept, and `imputed` names the columns that were filled.
     """
-    return imputation.completed_houses(scan_staging(spark, data_dir), rules)
+    return completed_houses(scan_staging(spark, data_dir), rules)
 
 
 def imputer_backtest(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

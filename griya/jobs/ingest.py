@@ -9,7 +9,7 @@ from griya.runtime import checkpointed, output_folder, together
 from griya.schemas import FILE_STAGING, RAW_LISTINGS, STAGING
 from griya.sources.batches import BatchTable, batch_ids
 from griya.sources.csv_tables import read_csv, write_csv
-from griya.sources.landing import land_files, landed_batches, read_landed
+from griya.sources.landing import land_files, read_landed
 from griya.sources.tables import overwrite_table, read_table, table_path
 
 
@@ -43,8 +43,8 @@ def read_crawl_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Records with more than the four declared fields go to quarantine.
     """
     out = output_folder(spark, out_dir)
-    land_files(read_table(spark, data_dir, "crawl_files"), f"{out}/crawl_landing")
-    records, too_long = csv_files.crawl_records(checkpointed(read_landed(spark, f"{out}/crawl_landing")))
+    batches = land_files(read_table(spark, data_dir, "crawl_files"), f"{out}/crawl_landing")
+    records, too_long = csv_files.crawl_records(read_landed(spark, f"{out}/crawl_landing", batches))
     overwrite_table(too_long, f"{out}/overlong_crawl_records")
     return records.drop("record")
 
@@ -87,13 +87,15 @@ def load_wide_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     A batch that is loaded again replaces itself. Records longer than their header go to quarantine.
     """
     out = output_folder(spark, out_dir)
-    landing = f"{out}/wide_landing"
-    land_files(read_table(spark, data_dir, "wide_files"), landing)
-    rows, too_long = csv_files.wide_records(checkpointed(read_landed(spark, landing)))
-    batches = landed_batches(spark, landing)
+    batches = land_files(read_table(spark, data_dir, "wide_files"), f"{out}/wide_landing")
+    rows, too_long = csv_files.wide_records(read_landed(spark, f"{out}/wide_landing", batches))
     staging = BatchTable(spark, f"{out}/wide_staging", FILE_STAGING)
     quarantine = BatchTable(spark, f"{out}/overlong_wide_records", csv_files.REJECTED_RECORDS)
-    together(spark, lambda: staging.replace_batches(rows, batches), lambda: quarantine.replace_batches(too_long, batches))
+    together(
+        spark,
+        lambda: staging.replace_batches(rows, batches),
+        lambda: quarantine.replace_batches(too_long, batches),
+    )
     return staging.read()
 
 

@@ -58,7 +58,7 @@ def stream_refresh_mart(
         arrivals.stage_records(raw, staged, rejected)
         publish()
 
-    for_each_arrival(stream_table(spark, data_dir, "raw_listings"), checkpoint, refresh)
+    for_each_arrival(stream_table(spark, data_dir, "raw_listings", spread=True), checkpoint, refresh)
     if not folders.exists(spark, path):
         publish()
     return spark.read.schema(MART).parquet(path)
@@ -86,7 +86,7 @@ def stream_score_new_ads(
 ) -> DataFrame:
     """Price each newly crawled house with the stored model as it arrives, without waiting for a mart rebuild."""
     model = StoredModel.from_nodes(read_table(spark, data_dir, "price_model_nodes"))
-    scored = arrivals.scored_arrivals(stream_table(spark, data_dir, "raw_listings"), model, rules)
+    scored = arrivals.scored_arrivals(stream_table(spark, data_dir, "raw_listings", spread=True), model, rules)
     return append_to_table(scored, *_table_and_checkpoint(spark, out_dir, "live_scores"))
 
 

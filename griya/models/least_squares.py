@@ -47,7 +47,8 @@ def hedonic_coefficients(mart: DataFrame, min_price: int = 150) -> DataFrame:
     moments = symmetric(scatter)
     # Terms with a wide spread are scaled down, so that the solver does not take the others for noise.
     scale = numpy.sqrt(numpy.maximum(moments.diagonal()[:-1], 1.0))
-    solution = numpy.linalg.lstsq(moments[:-1, :-1] / numpy.outer(scale, scale), moments[:-1, -1] / scale, rcond=None)[0] / scale
+    normal, totals = moments[:-1, :-1] / numpy.outer(scale, scale), moments[:-1, -1] / scale
+    solution = numpy.linalg.lstsq(normal, totals, rcond=None)[0] / scale
     report = [(term, rows, value) for term, value in zip(HEDONIC_TERMS, solution.tolist())]
     return constant_table(mart.sparkSession, report, "term string, n bigint, coefficient double")
 
@@ -95,4 +96,5 @@ def _solve_weeks(moves: list) -> list[tuple]:
     free = numpy.flatnonzero(linked)[1:]
     effects = numpy.zeros(len(weeks))
     effects[free] = numpy.linalg.solve(normal[numpy.ix_(free, free)], totals[free])
-    return [(week, int(normal[n, n]), 100 * math.exp(effects[n]) if linked[n] else None) for n, week in enumerate(weeks)]
+    index = [100 * math.exp(effect) if reached else None for effect, reached in zip(effects, linked)]
+    return list(zip(weeks, map(int, normal.diagonal()), index))

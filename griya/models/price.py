@@ -144,7 +144,8 @@ def tune(
     if best:
         PriceModel.fit(houses, *best, step).save(model_path)
     rows = [(*setting, size.rows, rmse, setting == best) for setting, rmse in scores.items()]
-    return constant_table(houses.sparkSession, rows, "max_depth int, trees int, n bigint, cv_rmse double, chosen boolean")
+    schema = "max_depth int, trees int, n bigint, cv_rmse double, chosen boolean"
+    return constant_table(houses.sparkSession, rows, schema)
 
 
 def retrain_and_promote(houses: DataFrame, held_out: str, nodes: DataFrame, models_dir: str) -> DataFrame:

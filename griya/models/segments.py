@@ -17,14 +17,16 @@ def with_segments(houses: DataFrame, segments: int = 5) -> DataFrame:
     spreads = houses.selectExpr(
         *(f"IF(min({name}) < max({name}), array(avg(ln({name})), stddev_pop(ln({name}))), NULL)" for name in MEASURES)
     ).first()
-    axes = [
-        f"(ln({name}) - {literal(spread[0])}) / {literal(spread[1])}" for name, spread in zip(MEASURES, spreads) if spread
-    ]
+    varying = {name: spread for name, spread in zip(MEASURES, spreads) if spread}
+    axes = [f"(ln({name}) - {literal(mean)}) / {literal(deviation)}" for name, (mean, deviation) in varying.items()]
     if not axes:
         return houses.selectExpr("*", "1 AS segment")
 
-    points = houses.withColumn("features", array_to_vector(F.expr(f"array({listed(axes)})")))
-    clustered = KMeans(k=segments, maxIter=50, tol=0.01, seed=1, predictionCol="cluster").fit(points).transform(points)
+    features = array_to_vector(F.expr(f"array({listed(axes)})"))
+    # Equal houses become one weighted point, so the many passes of k-means read far less than the houses.
+    points = houses.groupBy(*MEASURES).count().withColumn("features", features)
+    model = KMeans(k=segments, maxIter=50, tol=0.01, seed=1, weightCol="count", predictionCol="cluster").fit(points)
+    clustered = model.transform(houses.withColumn("features", features))
     by_price = sorted(clustered.groupBy("cluster").agg(F.avg("price")).collect(), key=lambda row: row[::-1])
     order = listed(str(row.cluster) for row in by_price)
     return clustered.selectExpr(*houses.columns, f"int(array_position(array({order}), cluster)) AS segment")

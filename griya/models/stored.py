@@ -78,8 +78,8 @@ def partial_dependence(
     )
     changed = {name: f"IF(feature = '{name}', grid_value, {name})" for name in NUMERIC_FEATURES}
     # Equal houses are scored once and weighted.
-    distinct = over_all_cores(houses.groupBy(*MODEL_FEATURES).count())
-    variants = distinct.selectExpr("*", settings).selectExpr("feature", "grid_value", "count", "kecamatan", *aliased(changed))
+    trials = over_all_cores(houses.groupBy(*MODEL_FEATURES).count()).selectExpr("*", settings)
+    variants = trials.selectExpr("feature", "grid_value", "count", "kecamatan", *aliased(changed))
     means = model.score(variants).groupBy("feature", "grid_value")
     means = means.agg(F.expr("sum(count) AS n"), F.expr("sum(count * prediction) / sum(count) AS mean_prediction"))
     return (

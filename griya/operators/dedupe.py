@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from griya.functions.sql import aliased, listed, named
+from griya.functions.sql import listed, named
 
 
 def first_rows(

@@ -22,7 +22,8 @@ def nearest_class_mean(classes: str, feature: str, donors: int) -> str:
     if donors == 1:
         mean = f"array_min({by_distance}).value"
     else:
-        queue = f"flatten(transform(sort_array({by_distance}), c -> array_repeat(c.value, int(least(c.members, {donors})))))"
+        offered = f"array_repeat(c.value, int(least(c.members, {donors})))"
+        queue = f"flatten(transform(sort_array({by_distance}), c -> {offered}))"
         mean = (
             f"aggregate(slice({queue}, 1, {donors}), struct(0D AS total, 0 AS taken), "
             "(so_far, value) -> struct(so_far.total + value AS total, so_far.taken + 1 AS taken), "
@@ -63,7 +64,8 @@ def nearest_donors(
     line = OrderedGroups.of(points, group, ["_at"], size).add(_rank=running_sum("int(size(_offers) > 0)")).rows
     line, size = measured(line)
 
-    probes = line.where("_wanted").selectExpr(*point, f"explode(sequence(_rank - {count - 1}, _rank + {count})) AS _rank")
+    either_side = f"explode(sequence(_rank - {count - 1}, _rank + {count})) AS _rank"
+    probes = line.where("_wanted").selectExpr(*point, either_side)
     offers = line.selectExpr(*group, "_rank", "_at AS _donor_at", "inline(_offers)")
     candidates = lookup(probes, offers, [*group, "_rank"], "inner", size)
     estimates = (

@@ -76,7 +76,7 @@ def _search_radii(
     curve = f"2 * {_spaced_bits(x)} + {_spaced_bits(y)} AS _curve"
     along = OrderedGroups.of(candidates.selectExpr("*", curve), by, ["_curve", key], size)
     # Any rows of the group give a valid radius, so the window need not reach across slices.
-    around = "{group} {order} ROWS BETWEEN {0} PRECEDING AND {0} FOLLOWING".format(2 * count, **along.window)
+    around = f"{along.window} ROWS BETWEEN {2 * count} PRECEDING AND {2 * count} FOLLOWING"
     distances = f"sort_array(transform(_around, other -> abs(other.{x} - {x}) + abs(other.{y} - {y})))"
     return (
         along.frame.selectExpr(*by, x, y, f"collect_list(struct({x}, {y})) OVER ({around}) AS _around")

@@ -11,46 +11,73 @@ from griya.functions.sql import aliased, listed, named, nested_literal
 from griya.operators.skew import hot_keys, lookup, with_parts
 from griya.runtime import UNMEASURED, Size, checkpointed
 
+# Slices reach their tasks by hash, which evens out only if there are several for each.
+_SLICES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class WindowFunction:
     """A window function, and how to put it together from the slices of a group.
 
     `summary` aggregates one slice. `carry` gathers from the summaries what a slice needs to know of the
-    others, and is `neutral` if there are none. `result` combines that with the slice's own rows.
+    others, and is null if there are none. `result` combines that with the slice's own rows.
     """
 
     value: str
     summary: str
     carry: str
-    neutral: str
     result: str
 
 
 def running_sum(value: str) -> WindowFunction:
     """The sum over this row and all earlier ones."""
-    carry = "sum({summary}) OVER ({group} {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    result = "{carry} + sum({value}) OVER ({group} {order} ROWS UNBOUNDED PRECEDING)"
-    return WindowFunction(value, "sum({value})", carry, "0L", result)
+    return WindowFunction(
+        value,
+        summary="sum({value})",
+        carry="sum({summary}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        result="coalesce({carry}, 0L) + sum({value}) OVER ({window} ROWS UNBOUNDED PRECEDING)",
+    )
+
+
+def running_max(value: str) -> WindowFunction:
+    """The greatest value in this row and all earlier ones."""
+    return WindowFunction(
+        value,
+        summary="max({value})",
+        carry="max({summary}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        result="greatest({carry}, max({value}) OVER ({window} ROWS UNBOUNDED PRECEDING))",
+    )
 
 
 def group_sum(value: str) -> WindowFunction:
     """The sum over the whole group."""
-    whole = "({group} {order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    carry = "sum({summary}) OVER " + whole + " - {summary}"
-    return WindowFunction(value, "sum({value})", carry, "0L", "{carry} + sum({value}) OVER " + whole)
+    whole = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return WindowFunction(
+        value,
+        summary="sum({value})",
+        carry="-{summary} + sum({summary}) " + whole,
+        result="coalesce({carry}, 0L) + sum({value}) " + whole,
+    )
 
 
 def previous(value: str) -> WindowFunction:
     """The value in the row before."""
-    carry, result = "lag({summary}) OVER ({group} {order})", "lag({value}, 1, {carry}) OVER ({group} {order})"
-    return WindowFunction(value, "max_by({value}, {position})", carry, "NULL", result)
+    return WindowFunction(
+        value,
+        summary="max_by({value}, {position})",
+        carry="lag({summary}) OVER ({window})",
+        result="lag({value}, 1, {carry}) OVER ({window})",
+    )
 
 
 def following(value: str) -> WindowFunction:
     """The value in the row after."""
-    carry, result = "lead({summary}) OVER ({group} {order})", "lead({value}, 1, {carry}) OVER ({group} {order})"
-    return WindowFunction(value, "min_by({value}, {position})", carry, "NULL", result)
+    return WindowFunction(
+        value,
+        summary="min_by({value}, {position})",
+        carry="lead({summary}) OVER ({window})",
+        result="lead({value}, 1, {carry}) OVER ({window})",
+    )
 
 
 @dataclass(frozen=True)
@@ -74,12 +101,12 @@ class OrderedGroups:
         hot = None if within.fits_one_task else hot_keys(rows, keys)
         if hot is None:
             return cls(rows, keys, order)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        most = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         marked = with_parts(rows, keys, hot)
         # Range boundaries are sampled, so the checkpoint fixes them for everything that follows.
         slices = checkpointed(
             marked.where("_parts IS NOT NULL")
-            .repartitionByRange(min(tasks, hot.agg(F.sum("_parts")).first()[0]), *keys, *order)
+            .repartitionByRange(min(most, hot.agg(F.sum("_parts")).first()[0]), *keys, *order)
             .selectExpr("*", "spark_partition_id() AS _slice")
         )
         whole = marked.where("_parts IS NULL").selectExpr("*", "-1 AS _slice")
@@ -91,10 +118,10 @@ class OrderedGroups:
         return self.frame.drop("_slice") if self.sliced else self.frame
 
     @property
-    def window(self) -> Mapping[str, str]:
-        """The `group` and `order` clauses of a window that stays inside one slice."""
+    def window(self) -> str:
+        """The clauses of an ordered window that stays inside one slice."""
         group = [*self.keys, "_slice"] if self.sliced else self.keys
-        return {"group": f"PARTITION BY {listed(group)}", "order": f"ORDER BY {listed(self.order)}"}
+        return f"PARTITION BY {listed(group)} ORDER BY {listed(self.order)}"
 
     def where(self, condition: str) -> "OrderedGroups":
         """Keep some rows. Later functions see only those, and need no further shuffle."""
@@ -104,16 +131,16 @@ class OrderedGroups:
         """Add a column for each window function."""
         frame = self._with_carries(functions) if self.sliced else self.frame
         columns = {}
-        for name, function in functions.items():
-            carry = f"coalesce(_carry.{name}, {function.neutral})" if self.sliced else function.neutral
-            columns[name] = function.result.format(value=function.value, carry=carry, **self.window)
+        for name, each in functions.items():
+            carry = f"_carry.{name}" if self.sliced else "NULL"
+            columns[name] = each.result.format(value=each.value, window=self.window, carry=carry)
         return replace(self, frame=frame.selectExpr("*", *aliased(columns)).drop("_carry"))
 
     def _with_carries(self, functions: Mapping[str, WindowFunction]) -> DataFrame:
-        position = f"struct({listed(self.order)})"
-        across = {"group": f"PARTITION BY {listed(self.keys)}", "order": "ORDER BY _slice"}
-        summaries = {name: each.summary.format(value=each.value, position=position) for name, each in functions.items()}
-        carries = {name: each.carry.format(summary=name, **across) for name, each in functions.items()}
+        summaries, carries = {}, {}
+        for name, each in functions.items():
+            summaries[name] = each.summary.format(value=each.value, position=f"struct({listed(self.order)})")
+            carries[name] = each.carry.format(summary=name, window=f"PARTITION BY {listed(self.keys)} ORDER BY _slice")
         per_slice = (
             self.frame.where("_slice >= 0")
             .groupBy(*self.keys, "_slice")

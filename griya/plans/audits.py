@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from griya.functions.labels import amenity_flag, amenity_set, split_address
 from griya.functions.numbers import nullify_sentinels, parse_price
 from griya.functions.sql import aliased, digest, listed, literal, named, stacked
+from griya.operators.ordered import OrderedGroups, running_max
 from griya.operators.skew import lookup
 from griya.plans.houses import houses_in_scope, measure_columns, one_copy_per_ad, scope_tests
 from griya.plans.imputation import imputed_houses
@@ -33,10 +34,11 @@ def unreadable_by_batch(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         name: f"struct(count_if({name} IS NULL) AS absent, count_if({name} IS NOT NULL AND {test}) AS unreadable)"
         for name, test in _unreadable(rules).items()
     }
+    per_column = stacked(["column_name", "tally"], [(literal(name), name) for name in tallies])
     return (
         staging.groupBy("batch_id")
         .agg(*named({"row_count": "count(*)", **tallies}))
-        .selectExpr("batch_id", stacked(["column_name", "tally"], [(literal(name), name) for name in tallies]), "row_count")
+        .selectExpr("batch_id", per_column, "row_count")
         .selectExpr("* EXCEPT (tally)", "tally.*", "tally.unreadable / row_count AS unreadable_share")
     )
 
@@ -121,13 +123,8 @@ def batch_reconciliation(staging: DataFrame, run_log: DataFrame) -> DataFrame:
     per_ad = staging.groupBy("batch_id", "id_iklan").agg(F.expr("count(*) AS copies"))
     sizes = {"row_count": "sum(copies)", "null_ids": "sum(IF(id_iklan IS NULL, copies, 0))", "ads": "count(id_iklan)"}
     debuts = staging.where("id_iklan IS NOT NULL").groupBy("id_iklan").agg(F.expr("min(batch_id) AS batch_id"))
-    # The window runs over the run log alone, which has one row per crawl.
-    logged = run_log.selectExpr(
-        "batch_id",
-        "true AS logged",
-        "date(crawled_at) AS crawl_date",
-        "crawled_at < max(crawled_at) OVER (ORDER BY batch_id) AS late",
-    )
+    log, size = measured(run_log.selectExpr("batch_id", "crawled_at", "true AS logged"))
+    logged = OrderedGroups.of(log, ["logged"], ["batch_id"], size).add(latest_crawl=running_max("crawled_at")).rows
     return (
         per_ad.groupBy("batch_id")
         .agg(*named(sizes))
@@ -137,8 +134,8 @@ def batch_reconciliation(staging: DataFrame, run_log: DataFrame) -> DataFrame:
             "batch_id",
             *aliased({name: f"coalesce({name}, 0)" for name in [*sizes, "new_ads"]}),
             "logged IS TRUE AS logged",
-            "crawl_date",
-            "late IS TRUE AS late",
+            "date(crawled_at) AS crawl_date",
+            "(crawled_at < latest_crawl) IS TRUE AS late",
         )
     )
 
@@ -147,7 +144,7 @@ def batch_reloads(staging: DataFrame) -> DataFrame:
     """Each batch with the lowest batch that holds the same rows equally often.
 
     A batch's fingerprint is the sum of its rows' SHA-256 digests in four 60-bit parts, which ignores row
-    order and needs no shuffle of the rows. Only batches that share their size with another are read for it.
+    order and needs no shuffle of the rows. Only batches that share their size with another are hashed.
     """
     sizes, size = measured(staging.groupBy("batch_id").agg(F.expr("count(*) AS row_count")))
     suspects = sizes.selectExpr("batch_id", "count(*) OVER (PARTITION BY row_count) AS alike").where("alike > 1")

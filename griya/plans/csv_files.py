@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from griya.functions.csv_text import csv_field_count, csv_fields, csv_header, csv_records, csv_struct
+from griya.functions.csv_text import by_position, csv_field_count, csv_fields, csv_header, csv_records
 from griya.functions.labels import column_name
 from griya.functions.sql import listed, literal
 from griya.operators.reshape import columns_by_name, name_index
@@ -29,8 +29,9 @@ def crawl_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The crawler's records under the declared schema, each with its `record` text, and the over-long ones."""
     records = _numbered_records(files)
     fits = f"{csv_field_count('record')} <= {len(RAW_COLUMNS)}"
-    fields = f"inline(array({csv_struct('record', RAW_RECORD)}))"
-    return records.where(fits).selectExpr(*_IDENTITY, fields, "record"), _too_long(records, fits)
+    rows = records.where(fits).selectExpr("*", f"{csv_fields('record')} AS fields")
+    declared = f"inline(array({by_position('fields', RAW_RECORD)}))"
+    return rows.selectExpr(*_IDENTITY, declared, "record"), _too_long(records, fits)
 
 
 def widened_crawl_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:

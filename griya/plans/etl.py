@@ -1,42 +1,59 @@
 """The whole daily flow: landed files to staging, then the dashboard branch and the monitoring branch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from griya.functions.sql import one_of
+from griya.functions.sql import literal, one_of
 from griya.models.stored import StoredModel
 from griya.operators.ordered import number_rows
-from griya.plans.csv_files import RECORD_KEY, REJECTED_RECORDS, widened_crawl_records
+from griya.operators.skew import lookup
+from griya.plans.csv_files import REJECTED_RECORDS, widened_crawl_records
 from griya.plans.imputation import imputed_houses
 from griya.plans.marts import MART_INPUTS, feature_rows, sheet_rows
 from griya.plans.monitoring import model_report
 from griya.rules import DEFAULT_RULES, Rules
-from griya.runtime import checkpointed, together
+from griya.runtime import together
 from griya.schemas import LISTING_ORDER, STAGING
 from griya.sources.batches import BatchTable
-from griya.sources.landing import landed_batches, read_landed
+from griya.sources.landing import read_landed
 from griya.sources.publishing import publish_snapshot
 from griya.sources.tables import overwrite_table, table_path
 
 
 def run_etl(
     landing: str,
+    batches: Sequence[int],
     warehouse: str,
     scoring_log: DataFrame,
     model: StoredModel,
     history: DataFrame | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Load the crawl files under `landing`, rebuild every table under `warehouse`, and return the published one.
+    """Load `batches` from the `landing` folder, rebuild every table under `warehouse`, and return the published one.
 
     `history` is what staging starts from on the first run. A failure stops the steps that depend on it and
-    is raised once the other branch has ended. Every step replaces its own output, so to resume, run it again.
+    is raised once the others have ended. Every step replaces its own output, so to resume, run it again.
     """
     spark = scoring_log.sparkSession
     staging = BatchTable(spark, table_path(warehouse, "staged_listings"), STAGING)
-    if history is not None:
-        staging.seed(history)
-    stage_landed_batches(landing, staging, BatchTable(spark, f"{warehouse}/rejected_crawl_records", REJECTED_RECORDS))
+    quarantine = BatchTable(spark, f"{warehouse}/rejected_crawl_records", REJECTED_RECORDS)
+    files = read_landed(spark, landing, batches)
+    widened, rejected = widened_crawl_records(files)
+
+    def last_staying_row() -> int:
+        if history is not None:
+            staging.seed(history)
+        return staging.read().where(f"NOT {one_of('batch_id', batches)}").agg(F.max("row_seq")).first()[0] or 0
+
+    last, numbered, _ = together(
+        spark,
+        last_staying_row,
+        lambda: in_file_order(widened, files),
+        lambda: quarantine.replace_batches(rejected, batches),
+    )
+    staging.replace_batches(numbered.withColumn("row_seq", F.expr(f"row_seq + {literal(last)}")), batches)
     houses = imputed_houses(staging.read(), rules, *LISTING_ORDER, *MART_INPUTS)
 
     def publish_dashboard() -> DataFrame:
@@ -51,16 +68,13 @@ def run_etl(
     return together(spark, publish_dashboard, report_on_model)[0]
 
 
-def stage_landed_batches(landing: str, staging: BatchTable, quarantine: BatchTable) -> None:
-    """Replace each landed batch in staging by its widened records, numbered on from the rows that stay."""
-    spark = staging.spark
-    batches = landed_batches(spark, landing)
-    # Opening many small files is the costly part, so they are read once.
-    widened, rejected = widened_crawl_records(checkpointed(read_landed(spark, landing)))
+def in_file_order(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Replace `file_id` and `record_no` by a positive `row_seq` that rises with them.
 
-    def stage() -> None:
-        last = staging.read().where(f"NOT {one_of('batch_id', batches)}").agg(F.max("row_seq")).first()[0] or 0
-        numbered = number_rows(checkpointed(widened), ["batch_id", *RECORD_KEY], "row_seq", start=last + 1)
-        staging.replace_batches(numbered.drop(*RECORD_KEY), batches)
-
-    together(spark, stage, lambda: quarantine.replace_batches(rejected, batches))
+    Only the list of files is sorted. Each file gets a stretch of numbers longer than any file has records.
+    """
+    stretch = files.selectExpr("max(octet_length(content))").first()[0] or 0
+    places = number_rows(files.selectExpr("file_id"), ["file_id"], "file_no", start=0)
+    return lookup(records, places, ["file_id"]).selectExpr(
+        f"file_no * {stretch} + record_no AS row_seq", "* EXCEPT (file_id, record_no, file_no)"
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from griya.functions.numbers import parse_price
-from griya.functions.sql import aliased, all_of, digest, listed, named
+from griya.functions.sql import all_of, digest, listed, named
 from griya.operators.components import connected_components
 from griya.operators.ordered import OrderedGroups, collapse_runs, following, running_sum
 from griya.operators.skew import lookup

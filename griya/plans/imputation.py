@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from griya.functions.labels import binarize_furnishing, decode_furnishing, encode_furnishing
-from griya.functions.sql import aliased, listed, nested_literal, stacked
-from griya.models.chained import with_chained_estimates
+from griya.functions.sql import aliased, nested_literal, stacked
 from griya.operators.donors import DONOR_CLASSES, nearest_class_mean, nearest_donors
 from griya.operators.quantiles import medians
 from griya.operators.skew import lookup
-from griya.plans.houses import houses_in_scope, in_price_band, measure_columns, stored_houses
+from griya.plans.houses import stored_houses
 from griya.rules import DEFAULT_RULES, Rules
-from griya.runtime import UNMEASURED, Size, checkpointed, measured, together
+from griya.runtime import UNMEASURED, Size, measured, together
 
 POWER_INPUTS = ("kota", "luas_bangunan", "daya_listrik")
 FURNISHING_INPUTS = ("kota", "kecamatan", "unit_price", "furnishing")
@@ -106,28 +105,6 @@ def imputed_houses(staging: DataFrame, rules: Rules, *columns: str) -> DataFrame
     return impute(houses, rules, size)
 
 
-def completed_houses(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The houses in scope with all gaps in their measures and furnishing filled by chained regressions.
-
-    Measures are modelled as logarithms. Price and land area help with the estimates but are not filled.
-    """
-    measures = measure_columns(rules)
-    gaps = [name for name in measures if name != "luas_tanah"]
-    given = ("row_seq", "kecamatan", "price", "luas_tanah")
-    houses = checkpointed(houses_in_scope(staging, rules, **measures).selectExpr(*given, *gaps, "furnishing"))
-    variables = {f"log_{name}": f"ln(1 + {name})" for name in measures}
-    # Rents and mistyped units would mislead every regression, so such prices count as unknown.
-    variables["log_price"] = f"IF({in_price_band(rules)}, ln(price), NULL)"
-    variables["code"] = _STATED_CODE
-
-    kinds = dict(houses.dtypes)
-    filled = {name: f"coalesce({name}, cast(rint(exp(log_{name}) - 1) AS {kinds[name]}))" for name in gaps}
-    filled["furnishing"] = f"coalesce(furnishing, {decode_furnishing('rint(code)')})"
-    names = listed(f"IF({name} IS NULL AND {value} IS NOT NULL, '{name}', NULL)" for name, value in filled.items())
-    estimated = with_chained_estimates(houses, variables)
-    return estimated.selectExpr(*given, *aliased(filled), f"concat_ws(',', {names}) AS imputed")
-
-
 def backtest(staging: DataFrame, rules: Rules = DEFAULT_RULES, hide_every: int = 5) -> DataFrame:
     """Hide power and furnishing where `row_seq` is a multiple of `hide_every`, and score each imputer."""
     houses, size = stored_houses(staging, rules, ["row_seq", *IMPUTER_INPUTS])

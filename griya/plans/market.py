@@ -1,5 +1,6 @@
 """The dashboard's figures: prices by district, week and amenity."""
 
+import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from griya.functions.labels import amenity_set
 from griya.functions.numbers import price_per_m2
-from griya.functions.sql import aliased, listed, literal, named
+from griya.functions.sql import listed, literal, named
 from griya.operators.dedupe import first_rows
 from griya.operators.quantiles import distribution, medians
 from griya.operators.skew import lookup
@@ -70,7 +71,8 @@ def weekly_medians(houses: DataFrame, run_log: DataFrame) -> DataFrame:
 
 def amenity_premiums(houses: DataFrame) -> DataFrame:
     """Per amenity, how common it is and the median of its houses' unit prices relative to their district."""
-    priced, size = measured(houses.where("unit_price > 0").selectExpr("row_seq", "kecamatan", "unit_price", "fasilitas"))
+    priced = houses.where("unit_price > 0").selectExpr("row_seq", "kecamatan", "unit_price", "fasilitas")
+    priced, size = measured(priced)
     districts = medians(priced, ["kecamatan"], "unit_price", size)
     ratios = lookup(priced, districts, ["kecamatan"], within=size).selectExpr(
         "unit_price / median AS ratio", f"explode({amenity_set('fasilitas')}) AS amenity"
@@ -84,12 +86,12 @@ def frequent_amenities(ads: DataFrame, min_share: Fraction = Fraction(2, 100), m
     """Every set of amenities that enough ads list together, with its support and lift."""
     baskets, size = measured(ads.selectExpr(f"{amenity_set('fasilitas')} AS items").where("size(items) > 0"))
     total = max(size.rows, 1)
-    needed = max(min_ads, -(-total * min_share // 1))
+    needed = max(min_ads, math.ceil(total * min_share))
     # Half an ad below the threshold, so that floating point cannot move it.
     miner = FPGrowth(minSupport=min(1.0, (needed - 0.5) / total))
     bundles, size = measured(miner.fit(baskets).freqItemsets.where(f"freq >= {needed}"))
     singles = bundles.where("size(items) = 1").selectExpr("items[0] AS item", f"freq / {total} AS own_support")
-    members = bundles.selectExpr("array_join(sort_array(items), ',') AS bundle", "freq AS ads", "explode(items) AS item")
+    members = bundles.selectExpr("concat_ws(',', sort_array(items)) AS bundle", "freq AS ads", "explode(items) AS item")
     return (
         lookup(members, singles, ["item"], within=size)
         .groupBy("bundle", "ads")

@@ -18,6 +18,7 @@ MART_INPUTS = ("komplek", "Lantai", "KM", "KMP", "KP", "KT", "kondisi_properti",
 
 # The mart columns that are not simply the house column of the same name.
 _MART_SOURCES = {
+    "Kecamatan": "kecamatan",
     "Listrik": "bigint(power)",
     "Kondisi": decode_furnishing("nearest_code"),
     "LB": "luas_bangunan",

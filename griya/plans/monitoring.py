@@ -1,5 +1,8 @@
 """How well the price model does on the `ref` and `curr` cohorts, and how far the two have drifted apart."""
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +41,7 @@ def with_price_bins(rows: DataFrame, bins: int = 10) -> DataFrame:
     """Add `bin`, `bin_low` and `bin_high` for equal-width bins over the prices of all rows."""
     low, high = rows.selectExpr("coalesce(min(price), 0)", "coalesce(max(price), 0)").first()
     # The lowest whole price of each later bin, so that no price lands in the wrong one by rounding.
-    starts = [low - (-n * (high - low) // bins) for n in range(1, bins)] if high > low else []
+    starts = [low + math.ceil(Fraction(n, bins) * (high - low)) for n in range(1, bins)] if high > low else []
     number = " + ".join(["1", *(f"int(price >= {literal(start)})" for start in starts)])
     edge = f"{literal(low)} + {{}} * {literal(float(high - low))} / {bins}"
     edges = {"bin_low": edge.format("(bin - 1)"), "bin_high": edge.format("bin")}
@@ -60,11 +63,9 @@ def model_report(features: DataFrame, log: DataFrame, model: StoredModel, bins:
 
 def against_baseline(log: DataFrame) -> DataFrame:
     """Per district, the model's error on `curr` beside that of the `ref` median price per square metre."""
-    houses, size = measured(
-        usable_scores(log)
-        .selectExpr("score_id", "cohort", "kecamatan", "price", "prediction", "double(luas_tanah) + luas_bangunan AS area")
-        .where("kecamatan IS NOT NULL AND area > 0")
-    )
+    area = "double(luas_tanah) + luas_bangunan AS area"
+    houses = usable_scores(log).selectExpr("score_id", "cohort", "kecamatan", "price", "prediction", area)
+    houses, size = measured(houses.where("kecamatan IS NOT NULL AND area > 0"))
     earlier = houses.where("cohort = 'ref'")
     overall = medians(earlier, ["cohort"], "price / area", size).first()
     rate = f"coalesce(median, {literal(overall.median if overall else None)})"

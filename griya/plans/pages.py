@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from griya.functions import markup
 from griya.functions.markup import PageMarkers, read_ad
 from griya.functions.specs import format_specs
-from griya.functions.sql import aliased, named, one_of
+from griya.functions.sql import named, one_of
 from griya.schemas import text_fields
 
 # The reader travels with the tasks, so executors do not need this package installed.

@@ -1,21 +1,24 @@
 """The landing folder, where delivered CSV files wait as `batch_id=<batch>/<file_id>.csv`."""
 
 import uuid
+from collections.abc import Iterable
 
 import pyarrow
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from griya.functions.sql import aliased, literal
+from griya.runtime import checkpointed
 from griya.sources import folders
+from griya.sources.batches import batch_ids
 
 _LANDED_FILE = "content string"
 _LANDED_PATH = literal(r"/batch_id=(-?\d+)/(-?\d+)\.csv\z")
 _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
-def land_files(deliveries: DataFrame, folder: str) -> None:
-    """Write each distinct delivered file that has not landed yet, from the executors.
+def land_files(deliveries: DataFrame, folder: str) -> list[int]:
+    """Write each distinct delivered file that has not landed yet, from the executors, and return their batches.
 
     A file is written under a hidden name and then renamed, so no reader sees a part of it, and a task
     that is run again does no harm.
@@ -35,21 +38,19 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
                     with system.open_output_stream(hidden) as out:
                         out.write((content.as_py() or "").encode())
                     system.move(hidden, target)
-            yield batch.select(["file_id"])
+            yield batch.select(["batch_id"])
 
     distinct = deliveries.selectExpr("file_id", "batch_id", "content").dropDuplicates(["file_id"])
-    distinct.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+    return batch_ids(distinct.mapInArrow(write, "batch_id bigint"))
 
 
-def landed_batches(spark: SparkSession, folder: str) -> list[int]:
-    """The batches that have landed, also those whose files are all empty."""
-    names = folders.children(spark, folder)
-    return [int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")]
+def read_landed(spark: SparkSession, folder: str, batches: Iterable[int]) -> DataFrame:
+    """One row per non-empty landed file of `batches`: `file_id`, `batch_id` and `content`.
 
-
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty landed file: `file_id`, `batch_id` and `content`."""
-    return _identified(spark.read.schema(_LANDED_FILE).options(**_WHOLE_FILES).format("text").load(folder))
+    Opening many small files is the costly part of a load, so they are read once, into a checkpoint.
+    """
+    reader = spark.read.schema(_LANDED_FILE).options(**_WHOLE_FILES).format("text")
+    return checkpointed(_identified(reader.load([f"{folder}/batch_id={batch}" for batch in batches])))
 
 
 def stream_landed(spark: SparkSession, folder: str, files_per_trigger: int = 1_000_000) -> DataFrame:

@@ -26,23 +26,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     if tuple(rows.columns) != columns:
         # Spark lists the partition columns of a table last.
         rows = rows.selectExpr(*columns)
-    if spread and 2 * rows.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        return over_all_cores(rows, *(key for key in columns if key in UNIQUE_KEYS))
-    return rows
+    return _spread(rows) if spread and _has_few_splits(rows) else rows
+
+
+def _has_few_splits(scan: DataFrame) -> bool:
+    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    return over_all_cores(rows, *(name for name in rows.columns if name in UNIQUE_KEYS))
 
 
 def scan_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All of staging, for the jobs that parse its text."""
+    """All of staging, for the jobs that parse or sort its text."""
     return read_table(spark, data_dir, "staged_listings", spread=True)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int = 1 << 38) -> DataFrame:
-    """Read an input table as a stream of the files that appear in it, a bounded amount at a time."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, bytes_per_trigger: int = 1 << 38
+) -> DataFrame:
+    """Like `read_table`, as a stream of the files that appear in the table, a bounded amount at a time."""
     path = table_path(data_dir, name)
     if folders.is_file(spark, path):
         # A file stream accepts a folder or a pattern, but not the plain path of a file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", bytes_per_trigger).parquet(path)
+    rows = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", bytes_per_trigger).parquet(path)
+    return _spread(rows) if spread and _has_few_splits(read_table(spark, data_dir, name)) else rows
 
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Streaming aggregations. Each keeps a fixed-size state per key that merges the same in any arrival order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from griya.functions.sql import aliased, listed, named
 from griya.operators.dedupe import pick_row
@@ -45,13 +44,16 @@ def daily_quality(log: DataFrame) -> DataFrame:
 
 def hourly_fetches(pages: DataFrame) -> DataFrame:
     """Fetches per hour by outcome. A page counts once, and its text is dropped before any shuffle."""
-    outcomes = ("succeeded", "throttled", "failed")
-    outcome = f"CASE WHEN {FETCH_SUCCEEDED} THEN 'succeeded' WHEN status = 429 THEN 'throttled' ELSE 'failed' END"
-    counts = {"fetches": "count(*)", **{name: f"count_if(outcome = '{name}')" for name in outcomes}}
+    fetch = {
+        "fetch_date": "date(fetched_at)",
+        "fetch_hour": "hour(fetched_at)",
+        "outcome": f"CASE WHEN {FETCH_SUCCEEDED} THEN 'succeeded' WHEN status = 429 THEN 'throttled' ELSE 'failed' END",
+    }
+    counts = {name: f"count_if(outcome = '{name}')" for name in ("succeeded", "throttled", "failed")}
     return (
         pages.where("fetched_at IS NOT NULL")
-        .selectExpr("page_id", "date(fetched_at) AS fetch_date", "hour(fetched_at) AS fetch_hour", f"{outcome} AS outcome")
+        .selectExpr("page_id", *aliased(fetch))
         .dropDuplicates(["page_id"])
         .groupBy("fetch_date", "fetch_hour")
-        .agg(*named(counts))
+        .agg(*named({"fetches": "count(*)", **counts}))
     )

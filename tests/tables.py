@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow
 import pyarrow.parquet
 
-from griya.schemas import INPUT_TABLES, RAW_COLUMNS, STAGING
+from griya.schemas import INPUT_TABLES, RAW_COLUMNS, STAGING, STAGING_COLUMNS
 from griya.sources.tables import table_path
 
 _ARROW_TYPES = {"bigint": "int64", "int": "int32", "boolean": "bool", "timestamp_ntz": "timestamp[us]"}
@@ -203,10 +203,10 @@ def _crawl_files(dice: random.Random) -> list[dict]:
 
 
 def _wide_files(dice: random.Random) -> list[dict]:
-    layout = [field.split()[0] for field in STAGING.split(",")[2:]]
-    headers = [layout, [name.title() for name in reversed(layout)], ["Luas Tanah", "", "a,harga", "luas_tanah", " harga"]]
+    reordered = [name.title() for name in reversed(STAGING_COLUMNS)]
+    muddled = ["Luas Tanah", "", "a,harga", "luas_tanah", " harga"]
     contents = []
-    for header in [*headers, [*layout, "Extra"]]:
+    for header in [STAGING_COLUMNS, reordered, muddled, [*STAGING_COLUMNS, "Extra"]]:
         records = [[_ad(dice).get(name.lower(), name) for name in header] for _ in range(8)]
         contents.append(_csv(dice, [header, *records, records[0][:2], [*records[0], ""]]))
     return _deliveries([*contents, "harga\n", '""\nx', "\n\n", None], [1, 1, 2, 2, 2, 3, 3, 4])

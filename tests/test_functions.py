@@ -53,7 +53,8 @@ def test_measures_are_null_unless_they_are_plain_numbers(spark):
 
 
 def test_missing_floors_compare_areas_as_text_unless_corrected(spark):
-    floors = [numbers.infer_floors("string(NULL)", "text", "'100 m²'", Rules(numeric_floors=on)) for on in (False, True)]
+    both = (Rules(), Rules(numeric_floors=True))
+    floors = [numbers.infer_floors("string(NULL)", "text", "'100 m²'", rules) for rules in both]
     examples = {"84 m²": [2, 1], "1000 m²": [2, 2], "100 m²": [1, 1], "0101 m²": [1, 2], "x": [2, 1], None: [1, 1]}
     assert_maps(spark, f"array({', '.join(floors)})", examples)
 
@@ -120,7 +121,7 @@ def test_specification_lists_read_as_in_python(spark):
     tokens = ["[", "]", "(", ")", ",", " ", "None", "('a', 'b')", "['a']", "[]"]
     shuffled = ("[" + "".join(dice.choices(tokens, k=dice.randrange(6))) + "]" for _ in range(3000))
     # Python also accepts redundant parentheses, which the crawler never writes.
-    texts += [text for text in shuffled if text.replace("('a', 'b')", "").replace("()", "").count("(") == 0]
+    texts += [text for text in shuffled if "(" not in text.replace("('a', 'b')", "pair").replace("()", "pair")]
     assert dict(zip(texts, spark_pairs(spark, texts))) == {text: python_pairs(text) for text in texts}
 
 
@@ -148,7 +149,7 @@ def test_csv_text_is_cut_as_in_python(spark):
 
     records = csv_text.csv_records("text")
     assert evaluate(spark, f"transform({records}, record -> {csv_text.csv_fields('record')})", contents) == files
-    declared = csv_text.csv_struct("record", "a string, b string, c string, d string")
+    declared = csv_text.by_position(csv_text.csv_fields("record"), "a string, b string, c string, d string")
     padded = [[(*(field or None for field in record), None, None, None)[:4] for record in file] for file in files]
     assert evaluate(spark, f"transform({records}, record -> {declared})", contents) == padded
 
@@ -165,7 +166,8 @@ def test_page_fields_come_from_the_first_main_element_only():
 
 def test_a_key_takes_its_value_from_the_next_sibling_only():
     html = """<main><dl><dt>A</dt> text <!-- c --><script></script><dd>90 m&sup2;</dd><dt>B</dt><dt>A</dt><dd></dd>
-        <dt>C</dt><br><dd>no</dd><div><dt>D</dt></div><dd>no</dd><dt></dt><dd><dl><dt>E</dt><dd>1</dd></dl></dd></dl></main>"""
+        <dt>C</dt><br><dd>no</dd><div><dt>D</dt></div><dd>no</dd>
+        <dt></dt><dd><dl><dt>E</dt><dd>1</dd></dl></dd></dl></main>"""
     pairs = [["A", "90 m²"], ["B", None], ["A", None], ["C", None], ["D", None], [None, "E1"], ["E", "1"]]
     assert read_ad(html, PageMarkers())["spesifikasi"] == pairs
 

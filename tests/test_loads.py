@@ -1,5 +1,7 @@
 """What the loading jobs leave behind, also when they are run twice or stopped halfway."""
 
+import random
+
 import pytest
 
 from griya.jobs import ingest, marts, staging
@@ -8,7 +10,7 @@ from griya.plans import etl
 from griya.plans.widening import widen
 from griya.sources import publishing
 from griya.sources.batches import BatchTable
-from griya.sources.csv_tables import read_raw_listings, write_csv
+from griya.sources.csv_tables import read_csv, read_raw_listings, write_csv
 from griya.sources.database import StagingDatabase, embedded_url
 from griya.sources.keyed import KeyedTable
 from griya.sources.landing import land_files, read_landed
@@ -38,7 +40,8 @@ def test_a_second_run_changes_nothing(spark, odd_dir, tmp_path, job):
 def test_every_raw_record_is_either_widened_or_set_aside(spark, odd_dir, tmp_path):
     widened = ingest.widen_listings(spark, odd_dir, str(tmp_path)).select("row_seq")
     rejected = spark.read.parquet(f"{tmp_path}/rejected_listings").select("row_seq")
-    assert_rows_close(widened.union(rejected).collect(), read_table(spark, odd_dir, "raw_listings").select("row_seq").collect())
+    raw = read_table(spark, odd_dir, "raw_listings").select("row_seq")
+    assert_rows_close(widened.union(rejected).collect(), raw.collect())
 
 
 def test_extracted_pages_can_be_widened(spark, odd_dir, tmp_path):
@@ -54,7 +57,8 @@ def test_extracted_pages_can_be_widened(spark, odd_dir, tmp_path):
 def test_sample_pages_give_the_fields_that_a_pattern_finds(spark, sample_dir):
     found = ingest.extract_listing_pages(spark, sample_dir).selectExpr("page_id", "size(spesifikasi)", "alamat IS NULL")
     wanted = connect(sample_dir).sql(
-        """SELECT DISTINCT page_id, len(regexp_extract_all(ad, '<dt>')), NOT regexp_matches(ad, '"alamat"[^>]*>\\s*[^<\\s]')
+        """SELECT DISTINCT page_id, len(regexp_extract_all(ad, '<dt>')),
+                  NOT regexp_matches(ad, '"alamat"[^>]*>\\s*[^<\\s]')
            FROM (SELECT *, regexp_extract(regexp_replace(html, '<script>.*?</script>|<!--.*?-->', '', 'gs'),
                                           '(?s)<main.*?</main>') AS ad FROM listing_pages)
            WHERE status = 200 AND ad != ''"""
@@ -67,13 +71,23 @@ def test_files_land_once_with_their_exact_content(spark, odd_dir, tmp_path):
     land_files(read_table(spark, odd_dir, "crawl_files"), str(folder))
     landed = {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
     delivered = tables.odd_tables()["crawl_files"]
-    assert landed == {"batch_id={batch_id}/{file_id}.csv".format(**file): (file["content"] or "").encode() for file in delivered}
+    place = "batch_id={batch_id}/{file_id}.csv"
+    assert landed == {place.format(**file): (file["content"] or "").encode() for file in delivered}
 
 
 def test_a_misnamed_landed_file_is_an_error(spark, tmp_path):
-    (tmp_path / "today.csv").write_text("harga\n")
+    (tmp_path / "batch_id=1").mkdir()
+    (tmp_path / "batch_id=1" / "today.csv").write_text("harga\n")
     with pytest.raises(Exception, match="today.csv"):
-        read_landed(spark, str(tmp_path)).collect()
+        read_landed(spark, str(tmp_path), [1])
+
+
+def test_any_text_survives_a_csv_export(spark, tmp_path):
+    dice = random.Random(1)
+    characters = [*"ab ,\"'\\\n\r\t#", *map(chr, [0, 0x1A, 0x85, 0x2028, 0xFEFF, 0xFFFF])]
+    rows = [tuple("".join(dice.choices(characters, k=dice.randrange(1, 5))) for _ in "ab") for _ in range(5000)]
+    write_csv(constant_table(spark, rows, "a string, b string"), str(tmp_path))
+    assert_rows_close(read_csv(spark, str(tmp_path), "a string, b string").collect(), rows)
 
 
 def test_a_single_crawler_file_is_read_in_order(spark, tmp_path):
@@ -102,7 +116,8 @@ def test_a_keyed_table_follows_upserts_and_deletes_through_full_versions(spark,
 
     table = KeyedTable(spark, str(tmp_path), rows({}).schema, ["key"], full_every=3)
     held = {}
-    for changes in [{"a": 1, None: 1, "z": 0}, {"b": 2, None: 2}, {"a": 0, "b": 3}, {"c": 4, None: 0}, {"a": 5, "c": 0}]:
+    steps = [{"a": 1, None: 1, "z": 0}, {"b": 2, None: 2}, {"a": 0, "b": 3}, {"c": 4, None: 0}, {"a": 5, "c": 0}]
+    for changes in steps:
         table.apply(rows(changes), deleted="value = 0")
         held = {key: value for key, value in (held | changes).items() if value}
         assert_rows_close(table.read().collect(), list(held.items()))
@@ -160,14 +175,20 @@ def test_a_shorter_snapshot_leaves_no_stale_rows_and_a_damaged_export_is_refused
 
 
 def test_a_failed_step_stops_only_its_dependants_and_the_flow_resumes(spark, odd_dir, tmp_path, monkeypatch):
-    def stop(*_):
+    written = {
+        "bi_mart": "build_bi_mart",
+        "feature_table": "build_feature_table",
+        "model_quality": "model_quality_report",
+    }
+
+    def stop(*_, **__):
         raise RuntimeError("stopped for the test")
 
     def outputs_after_failing(step: str) -> set[str]:
         with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped for the test"):
             patch.setattr(etl, step, stop)
             marts.run_full_etl(spark, odd_dir, str(tmp_path))
-        return {path.name for path in tmp_path.iterdir()} & {"bi_mart", "published_mart", "feature_table", "model_quality"}
+        return {path.name for path in tmp_path.iterdir()} & {"published_mart", *written}
 
     assert outputs_after_failing("number_rows") == set()
     assert outputs_after_failing("sheet_rows") == {"feature_table", "model_quality"}
@@ -181,6 +202,5 @@ def test_a_failed_step_stops_only_its_dependants_and_the_flow_resumes(spark, odd
     database.execute(f"CREATE OR REPLACE TABLE staged_listings AS {sql['staging_after_crawl']}")
     staged = read_table(spark, str(tmp_path), "staged_listings")
     assert staged.count() == staged.select("row_seq").distinct().count() == len(database.table("staged_listings"))
-    written = {"bi_mart": "build_bi_mart", "feature_table": "build_feature_table", "model_quality": "model_quality_report"}
     for table, statement in written.items():
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{table}"), database, sql[statement])

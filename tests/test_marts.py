@@ -26,8 +26,8 @@ def test_an_ad_whose_first_copy_is_out_of_scope_is_lost(spark):
         house(6, alamat="Aru, Tangerang Selatan"),
         house(7, alamat="Aru, Tangerang, Banten"),
     ]
-    assert {row.row_seq for row in houses_in_scope(staging(spark, rows)).collect()} == {3, 7}
-    assert {row.row_seq for row in houses_in_scope(staging(spark, rows), Rules(latest_copy=True)).collect()} == {1, 4, 7}
+    for rules, kept in [(Rules(), {3, 7}), (Rules(latest_copy=True), {1, 4, 7})]:
+        assert {row.row_seq for row in houses_in_scope(staging(spark, rows), rules).collect()} == kept
 
 
 @pytest.mark.parametrize("inline_classes", [imputation.INLINE_POWER_CLASSES, 0])
@@ -55,7 +55,8 @@ def test_furnishing_is_the_mean_of_as_many_donors_as_there_are(spark):
     rows = []
     for n, (furnished, unfurnished, own) in enumerate(cases):
         for label, unit_price in [("Furnished", 10)] * furnished + [("Unfurnished", 4)] * unfurnished + [(None, own)]:
-            rows.append(house(len(rows), alamat=f"{n}, Tangerang", kondisi_perabotan=label, harga=f"{unit_price}00 Juta"))
+            asked = f"{100 * unit_price} Juta"
+            rows.append(house(len(rows), alamat=f"{n}, Tangerang", kondisi_perabotan=label, harga=asked))
     found = imputation.imputed_houses(staging(spark, rows), Rules()).where("furnishing IS NULL").orderBy("kecamatan")
     assert found.select("nearest_code", "mean_code").collect() == list(cases.values())
 
@@ -118,7 +119,7 @@ def test_each_correction_works_alone(spark, correction, wanted):
 
 def test_later_copies_and_compaction_leave_the_mart_unchanged(spark, odd_dir):
     staged = read_table(spark, odd_dir, "staged_listings")
-    again = staged.selectExpr("row_seq + 10000 AS row_seq", "batch_id + 100 AS batch_id", "* EXCEPT (row_seq, batch_id)")
+    again = staged.withColumns({"row_seq": staged.row_seq + 10_000, "batch_id": staged.batch_id + 100})
     mart = bi_mart(staged).collect()
     assert_rows_close(bi_mart(again.union(staged).repartition(7)).collect(), mart)
 

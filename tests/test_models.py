@@ -14,8 +14,8 @@ from griya.models import price
 from griya.models.chained import with_chained_estimates
 from griya.models.least_squares import repeat_price_index
 from griya.models.stored import StoredModel
+from griya.plans.completion import completed_houses
 from griya.plans.history import ads_over_weeks
-from griya.plans.imputation import completed_houses
 from griya.sources.tables import constant_table, read_table
 from tests.expected import assert_rows_close, connect
 from tests.tables import house, odd_tables, write_tables
@@ -76,7 +76,8 @@ def test_a_better_model_is_promoted_and_then_used(spark, sample_dir, tmp_path):
     held_out = pandas.DataFrame(log).query("cohort == 'curr' and score_id % 5 == 0 and 150 < price < 10000").price
     assert stored == ("stored", len(held_out), pytest.approx(rmse(held_out - 1500)), False)
     assert retrained.promoted and retrained.rmse < 0.6 * held_out.std()
-    assert monitoring.score_feature_table(spark, data_dir, models_dir=f"{tmp_path}/out/models").first().prediction < 1500
+    scored = monitoring.score_feature_table(spark, data_dir, models_dir=f"{tmp_path}/out/models")
+    assert scored.first().prediction < 1500
 
 
 def test_a_model_that_is_no_better_is_not_promoted(spark, tmp_path):
@@ -125,12 +126,13 @@ def test_hedonic_coefficients_equal_a_regression_on_district_dummies(spark, requ
 def test_the_price_index_equals_a_regression_on_all_pairs(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     seen = stated(data_dir, "priced_sightings").query("150 < price < 10000").merge(stated(data_dir, "crawl_dates"))
-    kept = seen.sort_values(["week_start", "batch_id", "row_seq"]).drop_duplicates(["id_iklan", "week_start"], keep="last")
+    in_order = seen.sort_values(["week_start", "batch_id", "row_seq"])
+    kept = in_order.drop_duplicates(["id_iklan", "week_start"], keep="last")
     moves = numpy.log(kept.price).groupby(kept.id_iklan).diff().dropna()
     design = pandas.get_dummies(kept.week_start).astype(float).groupby(kept.id_iklan).diff().dropna()
     design = design.loc[:, design.any()]
     effects = [0, *numpy.linalg.lstsq(design.iloc[:, 1:], moves, rcond=None)[0]]
-    wanted = [(week.date(), int(design[week].abs().sum()), 100 * math.exp(effect)) for week, effect in zip(design, effects)]
+    wanted = list(zip(design.columns.date, map(int, design.abs().sum()), 100 * numpy.exp(effects)))
     assert_rows_close(history.repeat_ad_price_index(spark, data_dir).collect(), wanted)
 
 
@@ -180,16 +182,21 @@ def test_chained_estimates_equal_chained_regressions_on_the_rows(spark):
     assert found.never.isna().all()
 
 
-def test_chained_imputation_recovers_hidden_building_areas(spark, sample_dir):
+@pytest.mark.parametrize(("column", "plausible"), [("luas_bangunan", 1000), ("daya_listrik", 20_000)])
+def test_chained_imputation_recovers_hidden_values(spark, sample_dir, column, plausible):
     staged = read_table(spark, sample_dir, "staged_listings")
-    masked = staged.selectExpr("* EXCEPT (luas_bangunan)", "IF(row_seq % 5 = 0, NULL, luas_bangunan) AS luas_bangunan")
-    truth = stated(sample_dir, "parse_listing_measures")
-    houses = completed_houses(masked).toPandas().merge(truth, on="row_seq", suffixes=("", "_true"))
-    houses = houses.dropna(subset="luas_bangunan_true")
-    hidden, shown = houses.query("row_seq % 5 == 0"), houses.query("row_seq % 5 != 0")
-    assert (shown.luas_bangunan == shown.luas_bangunan_true).all() and hidden.imputed.str.contains("luas_bangunan").all()
-    by_median = (shown.luas_bangunan.median() - hidden.luas_bangunan_true).abs().mean()
-    assert (hidden.luas_bangunan - hidden.luas_bangunan_true).abs().mean() < 0.5 * by_median
+    masked = staged.selectExpr(f"* EXCEPT ({column})", f"IF(row_seq % 5 = 0, NULL, {column}) AS {column}")
+    truth = stated(sample_dir, "parse_listing_measures").set_index("row_seq")[column].rename("truth").dropna()
+    houses = completed_houses(masked).toPandas().join(truth, on="row_seq", how="inner")
+    # A stated value beyond the plausible is a typing error, which an estimate should not reproduce.
+    hidden, shown = houses.query(f"row_seq % 5 == 0 and truth <= {plausible}"), houses.query("row_seq % 5 != 0")
+    assert (shown[column] == shown.truth).all() and hidden.imputed.str.contains(column).all()
+    explained = 1 - (hidden[column] - hidden.truth).pow(2).mean() / hidden.truth.var()
+    assert explained > 0.4
+    if column == "daya_listrik":
+        assert set(hidden[column]) <= set(shown.truth)
+    else:
+        assert (hidden[column] - hidden.truth).abs().mean() < 0.5 * (shown.truth.median() - hidden.truth).abs().mean()
 
 
 def test_sketched_class_medians_lie_within_one_percent_in_rank(spark, sample_dir):
@@ -206,7 +213,8 @@ def test_sketched_class_medians_lie_within_one_percent_in_rank(spark, sample_dir
 
 
 def test_stored_sketches_estimate_any_range_of_weeks(spark, sample_dir, tmp_path):
-    seen = connect(sample_dir).table("staged_listings").df().dropna(subset="id_iklan").merge(stated(sample_dir, "crawl_dates"))
+    staged = connect(sample_dir).table("staged_listings").df()
+    seen = staged.dropna(subset="id_iklan").merge(stated(sample_dir, "crawl_dates"))
     weeks = seen.week_start.dt.date
     found = sorted(history.approx_distinct_ads(spark, sample_dir, str(tmp_path)).collect())
     assert [row[:2] for row in found] == sorted(weeks.value_counts().items())

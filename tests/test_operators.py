@@ -89,7 +89,8 @@ def test_sketched_medians_stay_within_their_rank_error(spark):
 
 
 def test_runs_continue_across_slices(spark, either_plan):
-    rows = [(n, grp, 7 if 60 < n < 420 else value) for n, grp, value in skewed_rows(500, lambda dice: dice.randrange(2))]
+    tosses = skewed_rows(500, lambda dice: dice.randrange(2))
+    rows = [(n, grp, 7 if 60 < n < 420 else value) for n, grp, value in tosses]
     wanted = []
     for members in groups_of(rows).values():
         runs = [list(run) for _, run in groupby(members, key=lambda row: row[2])]
@@ -136,7 +137,8 @@ def test_nearest_neighbours_match_a_search_of_all_pairs(spark, either_plan, coun
         for n, _, x, y in members:
             others = sorted((abs(x - row[2]) + abs(y - row[3]), row[0]) for row in members if row[0] != n)
             wanted += [(n, place, *other) for place, other in enumerate(others[:count], start=1)]
-    found = nearest_neighbours(frame(spark, rows, "x bigint, y bigint"), key="id", by=["grp"], x="x", y="y", count=count)
+    points = frame(spark, rows, "x bigint, y bigint")
+    found = nearest_neighbours(points, key="id", by=["grp"], x="x", y="y", count=count)
     assert_rows_close(found.selectExpr("id", "place", "distance", "neighbour.id").collect(), wanted)
 
 
@@ -146,4 +148,4 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, either_plan):
     chain, hub, ring = nodes[:150], nodes[150:380], nodes[380:]
     links = [*zip(chain, chain[1:]), *((max(hub), node) for node in hub), *zip(ring, ring[1:] + ring[:1])] * 2
     found = connected_components(constant_table(spark, links, "a int, b int"), "a", "b")
-    assert sorted(found.collect()) == sorted((node, min(part), len(part)) for part in (chain, hub, ring) for node in part)
+    assert_rows_close(found.collect(), [(node, min(part), len(part)) for part in (chain, hub, ring) for node in part])

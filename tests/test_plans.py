@@ -46,7 +46,12 @@ def test_the_mart_reads_staging_once(spark, sample_dir, plan_of):
 
 @pytest.mark.parametrize(
     "job",
-    [imputation.impute_area_nearest_donors, market.underpriced_houses, audits.repost_groups, monitoring.error_bias_table],
+    [
+        imputation.impute_area_nearest_donors,
+        market.underpriced_houses,
+        audits.repost_groups,
+        monitoring.error_bias_table,
+    ],
 )
 def test_no_job_pairs_all_rows_or_gathers_them_in_one_task(spark, odd_dir, plan_of, job):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan_of(job(spark, odd_dir)))

@@ -58,7 +58,8 @@ def test_shuffled_arrivals_with_a_stop_between_write_and_commit(spark, odd_dir,
 
 def test_an_ad_that_returns_to_its_first_price_is_withdrawn(spark, tmp_path):
     def see(batch_id: int, price: int) -> list:
-        write_tables(tmp_path, staged_listings=[house(batch_id, batch_id=batch_id, id_iklan="a", harga=f"{price} Juta")])
+        sighting = house(batch_id, batch_id=batch_id, id_iklan="a", harga=f"{price} Juta")
+        write_tables(tmp_path, staged_listings=[sighting])
         return streams.stream_price_changes(spark, str(tmp_path), f"{tmp_path}/out").collect()
 
     assert see(2, 500) == []
