@@ -44,7 +44,7 @@ def read_crawl_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     out = output_folder(spark, out_dir)
     batches = land_files(read_table(spark, data_dir, "crawl_files"), f"{out}/crawl_landing")
-    records, too_long = csv_files.crawl_records(read_landed(spark, f"{out}/crawl_landing", batches))
+    records, too_long = csv_files.crawl_records(*read_landed(spark, f"{out}/crawl_landing", batches))
     overwrite_table(too_long, f"{out}/overlong_crawl_records")
     return records.drop("record")
 
@@ -88,7 +88,7 @@ def load_wide_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = output_folder(spark, out_dir)
     batches = land_files(read_table(spark, data_dir, "wide_files"), f"{out}/wide_landing")
-    rows, too_long = csv_files.wide_records(read_landed(spark, f"{out}/wide_landing", batches))
+    rows, too_long = csv_files.wide_records(*read_landed(spark, f"{out}/wide_landing", batches))
     staging = BatchTable(spark, f"{out}/wide_staging", FILE_STAGING)
     quarantine = BatchTable(spark, f"{out}/overlong_wide_records", csv_files.REJECTED_RECORDS)
     together(

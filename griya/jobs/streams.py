@@ -13,7 +13,7 @@ from griya.sources.batches import BatchTable
 from griya.sources.landing import land_files, stream_landed
 from griya.sources.tables import overwrite_table, read_table, scan_staging, stream_table
 from griya.streaming import aggregates, arrivals
-from griya.streaming.runner import append_to_table, for_each_arrival, state_on_disk, upsert_into_table
+from griya.streaming.runner import append_to_table, for_each_arrival, upsert_into_table
 
 
 def _table_and_checkpoint(spark: SparkSession, out_dir: str | None, name: str) -> tuple[str, str]:
@@ -67,8 +67,7 @@ def stream_refresh_mart(
 def stream_first_seen_ads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deduplicate ads as sightings stream in, keeping each ad's earliest copy even when it arrives late."""
     copies = aggregates.first_copies(stream_table(spark, data_dir, "staged_listings"))
-    with state_on_disk(spark):
-        return upsert_into_table(copies, ["id_iklan"], *_table_and_checkpoint(spark, out_dir, "live_first_copies"))
+    return upsert_into_table(copies, ["id_iklan"], *_table_and_checkpoint(spark, out_dir, "live_first_copies"))
 
 
 def stream_price_changes(
@@ -77,8 +76,7 @@ def stream_price_changes(
     """Keep a live list of the ads whose asking price has moved since they were first seen."""
     moves = aggregates.price_moves(stream_table(spark, data_dir, "staged_listings"), rules)
     path, checkpoint = _table_and_checkpoint(spark, out_dir, "live_price_changes")
-    with state_on_disk(spark):
-        return upsert_into_table(moves, ["id_iklan"], path, checkpoint, withdrawn="price_change = 0")
+    return upsert_into_table(moves, ["id_iklan"], path, checkpoint, withdrawn="price_change = 0")
 
 
 def stream_score_new_ads(
@@ -100,5 +98,4 @@ def stream_crawl_health(spark: SparkSession, data_dir: str, out_dir: str | None
     """Watch stored fetches hour by hour for throttling and failures, which would leave a batch incomplete."""
     hours = aggregates.hourly_fetches(stream_table(spark, data_dir, "listing_pages"))
     path, checkpoint = _table_and_checkpoint(spark, out_dir, "crawl_health")
-    with state_on_disk(spark):
-        return upsert_into_table(hours, ["fetch_date", "fetch_hour"], path, checkpoint)
+    return upsert_into_table(hours, ["fetch_date", "fetch_hour"], path, checkpoint)

@@ -8,12 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from griya.functions.sql import aliased, listed, named, nested_literal
-from griya.operators.skew import hot_keys, lookup, with_parts
+from griya.operators.skew import hot_keys, join_on, with_parts
 from griya.runtime import UNMEASURED, Size, checkpointed
 
-# Slices reach their tasks by hash, which evens out only if there are several for each.
-_SLICES_PER_TASK = 8
-
 
 @dataclass(frozen=True)
 class WindowFunction:
@@ -91,7 +88,7 @@ class OrderedGroups:
     frame: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    sliced: bool = False
+    hot_rows: DataFrame | None = None
 
     @classmethod
     def of(
@@ -101,53 +98,68 @@ class OrderedGroups:
         hot = None if within.fits_one_task else hot_keys(rows, keys)
         if hot is None:
             return cls(rows, keys, order)
-        most = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = _shuffle_tasks(rows)
         marked = with_parts(rows, keys, hot)
         # Range boundaries are sampled, so the checkpoint fixes them for everything that follows.
         slices = checkpointed(
             marked.where("_parts IS NOT NULL")
-            .repartitionByRange(min(most, hot.agg(F.sum("_parts")).first()[0]), *keys, *order)
-            .selectExpr("*", "spark_partition_id() AS _slice")
+            .repartitionByRange(min(tasks, hot.agg(F.sum("_parts")).first()[0]), *keys, *order)
+            .selectExpr("* EXCEPT (_parts)", "spark_partition_id() AS _slice", "true AS _hot")
         )
-        whole = marked.where("_parts IS NULL").selectExpr("*", "-1 AS _slice")
-        return cls(whole.union(slices).drop("_parts"), keys, order, sliced=True)
+        # A slice's number names its task. Ordinary groups share negative numbers, by the hash of their key.
+        shared_slice = f"-1 - pmod(hash({listed(keys)}), {tasks}) AS _slice"
+        whole = marked.where("_parts IS NULL").selectExpr("* EXCEPT (_parts)", shared_slice, "false AS _hot")
+        return cls(_by_slice(whole.union(slices)), keys, order, slices)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all the columns added so far."""
-        return self.frame.drop("_slice") if self.sliced else self.frame
+        return self.frame.drop("_slice", "_hot")
 
     @property
     def window(self) -> str:
         """The clauses of an ordered window that stays inside one slice."""
-        group = [*self.keys, "_slice"] if self.sliced else self.keys
+        group = self.keys if self.hot_rows is None else [*self.keys, "_slice", "_hot"]
         return f"PARTITION BY {listed(group)} ORDER BY {listed(self.order)}"
 
     def where(self, condition: str) -> "OrderedGroups":
         """Keep some rows. Later functions see only those, and need no further shuffle."""
-        return replace(self, frame=self.frame.where(condition))
+        return self._over(self.frame.where(condition))
 
     def add(self, **functions: WindowFunction) -> "OrderedGroups":
         """Add a column for each window function."""
-        frame = self._with_carries(functions) if self.sliced else self.frame
-        columns = {}
-        for name, each in functions.items():
-            carry = f"_carry.{name}" if self.sliced else "NULL"
-            columns[name] = each.result.format(value=each.value, window=self.window, carry=carry)
-        return replace(self, frame=frame.selectExpr("*", *aliased(columns)).drop("_carry"))
-
-    def _with_carries(self, functions: Mapping[str, WindowFunction]) -> DataFrame:
+        frame, carry = self.frame, "NULL"
+        if self.hot_rows is not None:
+            # The carries go to the tasks that hold their slices, so the rows stay where they are.
+            carries = _by_slice(checkpointed(self._carries(functions))).hint("shuffle_hash")
+            frame, carry = join_on(frame, carries, [*self.keys, "_slice"], "left", never_null=["_slice"]), "_carry.{}"
+        columns = {
+            name: each.result.format(value=each.value, window=self.window, carry=carry.format(name))
+            for name, each in functions.items()
+        }
+        return self._over(frame.selectExpr("*", *aliased(columns)).drop("_carry"))
+
+    def _over(self, frame: DataFrame) -> "OrderedGroups":
+        return replace(self, frame=frame, hot_rows=None if self.hot_rows is None else frame.where("_hot"))
+
+    def _carries(self, functions: Mapping[str, WindowFunction]) -> DataFrame:
         summaries, carries = {}, {}
         for name, each in functions.items():
             summaries[name] = each.summary.format(value=each.value, position=f"struct({listed(self.order)})")
             carries[name] = each.carry.format(summary=name, window=f"PARTITION BY {listed(self.keys)} ORDER BY _slice")
-        per_slice = (
-            self.frame.where("_slice >= 0")
-            .groupBy(*self.keys, "_slice")
+        return (
+            self.hot_rows.groupBy(*self.keys, "_slice")
             .agg(*named(summaries))
             .selectExpr(*self.keys, "_slice", f"struct({listed(aliased(carries))}) AS _carry")
         )
-        return lookup(self.frame, per_slice, [*self.keys, "_slice"])
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _by_slice(rows: DataFrame) -> DataFrame:
+    return rows.repartitionById(_shuffle_tasks(rows), "_slice")
 
 
 def collapse_runs(groups: OrderedGroups, value: str, **functions: WindowFunction) -> DataFrame:

@@ -12,10 +12,15 @@ from griya.runtime import UNMEASURED, Size, max_group_rows, measured
 HOT_KEYS_TRACKED = 10_000
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named columns, with null matching null, and keep the left side's copy of them."""
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", never_null: Sequence[str] = ()
+) -> DataFrame:
+    """Join on equally named columns, with null matching null, and keep the left side's copy of them.
+
+    Spark reuses an existing partitioning only for the keys that are declared `never_null`.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(all_of(f"{key} <=> {other}" for key, other in renamed.items()))
+    condition = F.expr(all_of(f"{key} {'=' if key in never_null else '<=>'} {renamed[key]}" for key in keys))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -7,44 +7,53 @@ from griya.functions.labels import column_name
 from griya.functions.sql import listed, literal
 from griya.operators.reshape import columns_by_name, name_index
 from griya.plans.widening import rejected_records, widen
+from griya.runtime import UNMEASURED, Size, checkpointed, over_all_cores
 from griya.schemas import RAW_COLUMNS, RAW_RECORD, STAGING_COLUMNS
 
 RECORD_KEY = ("file_id", "record_no")
 REJECTED_RECORDS = "file_id bigint, record_no bigint, batch_id bigint, record string, reason string"
 
+# A file of up to this size is done sooner than its records could be shuffled.
+QUICK_FILE_BYTES = 1 << 20
+
 _IDENTITY = (*RECORD_KEY, "batch_id")
 _HEADER_LABELS = csv_fields(csv_header("content"))
 
 
-def _numbered_records(files: DataFrame) -> DataFrame:
-    records = files.selectExpr("* EXCEPT (content)", f"posexplode({csv_records('content')}) AS (index, record)")
-    return records.where("index > 0").selectExpr("* EXCEPT (index)", "bigint(index) AS record_no")
+def _numbered_records(files: DataFrame, size: Size) -> DataFrame:
+    """Each record after the header. If one file would hold up the job, the records are dealt out again."""
+    cut = files.selectExpr("* EXCEPT (content)", f"posexplode({csv_records('content')}) AS (index, record)")
+    records = cut.where("index > 0").selectExpr("* EXCEPT (index)", "bigint(index) AS record_no")
+    even_share = size.bytes / files.sparkSession.sparkContext.defaultParallelism
+    if size.largest_row_bytes > max(even_share, QUICK_FILE_BYTES):
+        return checkpointed(over_all_cores(records, *RECORD_KEY))
+    return records
 
 
 def _too_long(records: DataFrame, fits: str) -> DataFrame:
     return records.where(f"NOT ({fits})").selectExpr(*_IDENTITY, "record", "'too_many_fields' AS reason")
 
 
-def crawl_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def crawl_records(files: DataFrame, size: Size = UNMEASURED) -> tuple[DataFrame, DataFrame]:
     """The crawler's records under the declared schema, each with its `record` text, and the over-long ones."""
-    records = _numbered_records(files)
+    records = _numbered_records(files, size)
     fits = f"{csv_field_count('record')} <= {len(RAW_COLUMNS)}"
     rows = records.where(fits).selectExpr("*", f"{csv_fields('record')} AS fields")
     declared = f"inline(array({by_position('fields', RAW_RECORD)}))"
     return rows.selectExpr(*_IDENTITY, declared, "record"), _too_long(records, fits)
 
 
-def widened_crawl_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def widened_crawl_records(files: DataFrame, size: Size = UNMEASURED) -> tuple[DataFrame, DataFrame]:
     """The crawler's records as staging rows, and all those that give none."""
-    records, too_long = crawl_records(files)
+    records, too_long = crawl_records(files, size)
     unreadable = rejected_records(records).drop(*RAW_COLUMNS)
     return widen(records.drop("record")), too_long.unionByName(unreadable)
 
 
-def wide_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def wide_records(files: DataFrame, size: Size = UNMEASURED) -> tuple[DataFrame, DataFrame]:
     """Already widened records as staging rows, matched by each file's own header, and the over-long ones."""
     headed = files.selectExpr("*", f"{name_index(_HEADER_LABELS)} AS header", f"size({_HEADER_LABELS}) AS width")
-    records = _numbered_records(headed)
+    records = _numbered_records(headed, size)
     fits = f"{csv_field_count('record')} <= width"
     rows = records.where(fits).selectExpr("*", f"{csv_fields('record')} AS fields")
     return columns_by_name(rows, "header", "fields", STAGING_COLUMNS, _IDENTITY), _too_long(records, fits)

@@ -39,8 +39,8 @@ def run_etl(
     spark = scoring_log.sparkSession
     staging = BatchTable(spark, table_path(warehouse, "staged_listings"), STAGING)
     quarantine = BatchTable(spark, f"{warehouse}/rejected_crawl_records", REJECTED_RECORDS)
-    files = read_landed(spark, landing, batches)
-    widened, rejected = widened_crawl_records(files)
+    files, size = read_landed(spark, landing, batches)
+    widened, rejected = widened_crawl_records(files, size)
 
     def last_staying_row() -> int:
         if history is not None:
@@ -50,7 +50,7 @@ def run_etl(
     last, numbered, _ = together(
         spark,
         last_staying_row,
-        lambda: in_file_order(widened, files),
+        lambda: in_file_order(widened, files, stretch=size.largest_row_bytes),
         lambda: quarantine.replace_batches(rejected, batches),
     )
     staging.replace_batches(numbered.withColumn("row_seq", F.expr(f"row_seq + {literal(last)}")), batches)
@@ -68,12 +68,11 @@ def run_etl(
     return together(spark, publish_dashboard, report_on_model)[0]
 
 
-def in_file_order(records: DataFrame, files: DataFrame) -> DataFrame:
+def in_file_order(records: DataFrame, files: DataFrame, stretch: int) -> DataFrame:
     """Replace `file_id` and `record_no` by a positive `row_seq` that rises with them.
 
-    Only the list of files is sorted. Each file gets a stretch of numbers longer than any file has records.
+    Only the list of files is sorted. Each file gets `stretch` numbers, which must be more than it has records.
     """
-    stretch = files.selectExpr("max(octet_length(content))").first()[0] or 0
     places = number_rows(files.selectExpr("file_id"), ["file_id"], "file_no", start=0)
     return lookup(records, places, ["file_id"]).selectExpr(
         f"file_no * {stretch} + record_no AS row_seq", "* EXCEPT (file_id, record_no, file_no)"

@@ -9,24 +9,25 @@ from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from griya.functions.sql import quoted
+from griya.functions.sql import named, quoted
 
 SMALL_TABLE_BYTES = "spark.griya.smallTableBytes"
 MAX_GROUP_ROWS = "spark.griya.maxGroupRows"
 
 
 class Size(NamedTuple):
-    """A measured table: whether it is `small` enough to broadcast, and whether it is too short for a hot group."""
+    """A measured table. A `small` one may be broadcast, and one that `fits_one_task` cannot hold a hot group."""
 
-    rows: int | None
-    small: bool
-    fits_one_task: bool
+    rows: int = 0
+    bytes: int = 0
+    largest_row_bytes: int = 0
+    small: bool = False
+    fits_one_task: bool = False
 
 
-UNMEASURED = Size(rows=None, small=False, fits_one_task=False)
+UNMEASURED = Size()
 
 
 def small_table_bytes(spark: SparkSession) -> int:
@@ -72,11 +73,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 def measured(frame: DataFrame) -> tuple[DataFrame, Size]:
     """Checkpoint `frame`, and count its rows and bytes in the same pass."""
     row_bytes = " + ".join(_value_bytes(quoted(field.name), field.dataType) for field in frame.schema)
+    totals = {"rows": "count(*)", "bytes": f"sum({row_bytes})", "largest_row_bytes": f"max({row_bytes})"}
     seen = Observation()
-    stored = checkpointed(frame.observe(seen, F.expr("count(*) AS rows"), F.expr(f"sum({row_bytes}) AS bytes")))
-    totals, spark = seen.get, frame.sparkSession
-    small = (totals["bytes"] or 0) <= small_table_bytes(spark)
-    return stored, Size(totals["rows"], small, fits_one_task=totals["rows"] <= max_group_rows(spark))
+    stored = checkpointed(frame.observe(seen, *named(totals)))
+    size = Size(**{name: total or 0 for name, total in seen.get.items()})
+    return stored, size._replace(
+        small=size.bytes <= small_table_bytes(frame.sparkSession),
+        fits_one_task=size.rows <= max_group_rows(frame.sparkSession),
+    )
 
 
 def _value_bytes(column: str, kind: DataType) -> str:

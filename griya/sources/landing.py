@@ -8,7 +8,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from griya.functions.sql import aliased, literal
-from griya.runtime import checkpointed
+from griya.runtime import Size, measured
 from griya.sources import folders
 from griya.sources.batches import batch_ids
 
@@ -44,13 +44,13 @@ def land_files(deliveries: DataFrame, folder: str) -> list[int]:
     return batch_ids(distinct.mapInArrow(write, "batch_id bigint"))
 
 
-def read_landed(spark: SparkSession, folder: str, batches: Iterable[int]) -> DataFrame:
+def read_landed(spark: SparkSession, folder: str, batches: Iterable[int]) -> tuple[DataFrame, Size]:
     """One row per non-empty landed file of `batches`: `file_id`, `batch_id` and `content`.
 
-    Opening many small files is the costly part of a load, so they are read once, into a checkpoint.
+    Opening many small files is the costly part of a load, so they are read once, into a measured checkpoint.
     """
     reader = spark.read.schema(_LANDED_FILE).options(**_WHOLE_FILES).format("text")
-    return checkpointed(_identified(reader.load([f"{folder}/batch_id={batch}" for batch in batches])))
+    return measured(_identified(reader.load([f"{folder}/batch_id={batch}" for batch in batches])))
 
 
 def stream_landed(spark: SparkSession, folder: str, files_per_trigger: int = 1_000_000) -> DataFrame:

@@ -10,16 +10,16 @@ from griya.plans.houses import house_columns, scope_tests
 from griya.plans.loading import without_batches_of
 from griya.plans.widening import rejected_records, widen
 from griya.rules import DEFAULT_RULES, Rules
-from griya.runtime import checkpointed, together
+from griya.runtime import measured, together
 from griya.sources.batches import BatchTable, batch_ids
 
 
 def stage_files(files: DataFrame, staging: BatchTable, quarantine: BatchTable) -> None:
     """Add the records of landed files to staging or to quarantine. Files seen before add nothing."""
     # Opening many small files is the costly part, so they are read once.
-    files = checkpointed(files)
+    files, size = measured(files)
     batches = batch_ids(files)
-    widened, rejected = widened_crawl_records(files)
+    widened, rejected = widened_crawl_records(files, size)
     together(
         files.sparkSession,
         lambda: staging.add_missing(widened, batches, RECORD_KEY),

@@ -1,36 +1,29 @@
 """Running a stream until no input is waiting."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from griya.runtime import runs_in_one_process
 from griya.sources import folders
 from griya.sources.keyed import KeyedTable
 
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+_STARTING = threading.Lock()
 
 
 def for_each_arrival(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], None]) -> None:
     """Hand each micro-batch to `handle`, which must do no harm if it gets the same one again."""
-    _drain(stream.writeStream.foreachBatch(lambda rows, _: handle(rows)), checkpoint)
+    _start(stream.writeStream.foreachBatch(lambda rows, _: handle(rows)), checkpoint).awaitTermination()
 
 
 def append_to_table(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Append a stream to a Parquet table exactly once, and return the table."""
     spark = stream.sparkSession
     folders.make_folder(spark, path)
-    _drain(stream.writeStream.format("parquet").option("path", path), checkpoint)
+    _start(stream.writeStream.format("parquet").option("path", path), checkpoint).awaitTermination()
     return spark.read.schema(stream.schema).parquet(path)
 
 
@@ -42,22 +35,36 @@ def upsert_into_table(
     A group that meets the condition `withdrawn` leaves the table until it no longer does.
     """
     table = KeyedTable(aggregated.sparkSession, path, aggregated.schema, keys)
-    writer = aggregated.writeStream.outputMode("update")
-    _drain(writer.foreachBatch(lambda rows, number: table.apply(rows, withdrawn, number)), checkpoint)
+    updates = aggregated.writeStream.outputMode("update")
+    with _state_defaults(table.spark):
+        query = _start(updates.foreachBatch(lambda rows, number: table.apply(rows, withdrawn, number)), checkpoint)
+    query.awaitTermination()
     return table.read()
 
 
+def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give the streams started inside RocksDB state, unless the session has chosen a store itself.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just long enough for a stream to copy them.
 
-    This is for state that grows with the data and so would outgrow the executors' heaps.
+    State grows with the number of ads, so it belongs in RocksDB rather than on the executors' heaps.
     """
-    unset = [name for name in _DISK_STATE if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _DISK_STATE[name])
-    try:
-        yield
-    finally:
+    store = "spark.sql.streaming.stateStore"
+    defaults = {
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if runs_in_one_process(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

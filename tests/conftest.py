@@ -1,17 +1,19 @@
 import os
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
-from griya.runtime import MAX_GROUP_ROWS, SMALL_TABLE_BYTES
 from griya.session import build_session
 from tests import tables
+from tests.sizes import plans_for_large_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC, so that a result that depends on the session's zone is caught.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -44,17 +46,7 @@ def empty_dir(tmp_path_factory) -> str:
     return tables.write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(tables.odd_tables(), []))
 
 
-@pytest.fixture
-def large_table_plans(spark):
-    """Make tiny tables take the plans meant for huge ones: nothing is broadcast and most groups are split."""
-    spark.conf.set(SMALL_TABLE_BYTES, "0")
-    spark.conf.set(MAX_GROUP_ROWS, "6")
-    yield
-    spark.conf.unset(SMALL_TABLE_BYTES)
-    spark.conf.unset(MAX_GROUP_ROWS)
-
-
 @pytest.fixture(params=["small", "large"])
-def either_plan(request):
-    if request.param == "large":
-        request.getfixturevalue("large_table_plans")
+def either_plan(request, spark):
+    with plans_for_large_tables(spark) if request.param == "large" else nullcontext():
+        yield

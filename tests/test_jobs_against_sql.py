@@ -1,10 +1,13 @@
 """Every job whose result SQL can state, compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from griya.jobs import catalogue
 from griya.jobs.sql import statements
 from tests.expected import assert_same_rows, connect
+from tests.sizes import plans_for_large_tables
 
 JOBS = catalogue()
 STATEMENTS = statements()
@@ -14,6 +17,7 @@ STATED = [name for name in JOBS if name in STATEMENTS]
 SIZE_DEPENDENT = [
     "ad_price_history",
     "amenity_price_premium",
+    "batch_load_audit",
     "build_all_city_marts",
     "cohort_feature_drift",
     "compact_staging",
@@ -22,6 +26,7 @@ SIZE_DEPENDENT = [
     "district_quality_against_baseline",
     "error_bias_table",
     "impute_area_nearest_donors",
+    "load_wide_files",
     "mart_correlations",
     "reloaded_batches",
     "repost_clusters",
@@ -30,25 +35,45 @@ SIZE_DEPENDENT = [
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_same_rows(JOBS[name](spark, data_dir), connect(data_dir), STATEMENTS[name])
+@pytest.fixture(scope="module")
+def comparisons():
+    return {}
+
+
+@pytest.fixture
+def compare(request, spark, comparisons):
+    """Compares one job. The first case of a test runs all its selected cases side by side, which is much faster."""
+
+    def check(name: str, data_dir: str) -> None:
+        assert_same_rows(JOBS[name](spark, data_dir), connect(data_dir), STATEMENTS[name])
+
+    def outcome(name: str, data_dir: str) -> None:
+        test = request.node.originalname
+        if test not in comparisons:
+            selected = [case.callspec.params["name"] for case in request.session.items if case.originalname == test]
+            with ThreadPoolExecutor(5) as pool:
+                comparisons[test] = {each: pool.submit(check, each, data_dir) for each in selected}
+        comparisons[test][name].result()
+
+    return outcome
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+def test_on_sample_tables(compare, sample_dir, name):
+    compare(name, sample_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_on_odd_rows(compare, odd_dir, name):
+    compare(name, odd_dir)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_the_plans_for_large_tables(spark, odd_dir, large_table_plans, name):
-    check(spark, name, odd_dir)
+def test_with_the_plans_for_large_tables(compare, spark, odd_dir, name):
+    with plans_for_large_tables(spark):
+        compare(name, odd_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_on_empty_tables(compare, empty_dir, name):
+    compare(name, empty_dir)

@@ -75,6 +75,15 @@ def test_files_land_once_with_their_exact_content(spark, odd_dir, tmp_path):
     assert landed == {place.format(**file): (file["content"] or "").encode() for file in delivered}
 
 
+def test_the_records_of_one_huge_file_are_dealt_over_the_tasks(spark, tmp_path):
+    prices = [f"Rp {n} Juta" for n in range(100_000)]
+    delivery = {"file_id": 1, "batch_id": 1, "file_name": "all.csv", "content": "\n".join(["harga", *prices])}
+    records = ingest.read_crawl_files(spark, tables.write_tables(tmp_path, crawl_files=[delivery]))
+    found = sorted(records.selectExpr("record_no", "harga", "spark_partition_id() AS task").collect())
+    assert [row[:2] for row in found] == list(enumerate(prices, start=1))
+    assert len({row.task for row in found}) == spark.sparkContext.defaultParallelism
+
+
 def test_a_misnamed_landed_file_is_an_error(spark, tmp_path):
     (tmp_path / "batch_id=1").mkdir()
     (tmp_path / "batch_id=1" / "today.csv").write_text("harga\n")

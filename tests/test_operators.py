@@ -16,6 +16,7 @@ from griya.operators.skew import lookup
 from griya.runtime import measured
 from griya.sources.tables import constant_table
 from tests.expected import assert_rows_close
+from tests.sizes import plans_for_large_tables
 
 HUGE = 10**18 - 1
 
@@ -62,10 +63,11 @@ def test_lookup_is_a_join_in_which_null_matches_null(spark, either_plan, how):
     assert_rows_close(lookup(frame(spark, rows, "bit bigint"), notes, ["grp", "bit"], how).collect(), wanted[how])
 
 
-def test_a_single_hot_key_is_spread_over_the_tasks(spark, large_table_plans, uncoalesced):
+def test_a_single_hot_key_is_spread_over_the_tasks(spark, uncoalesced):
     rows = frame(spark, [(n, "hot", n) for n in range(2000)], "value bigint")
-    joined = lookup(rows, constant_table(spark, [("hot", 1)], "grp string, extra int"), ["grp"])
-    totals = OrderedGroups.of(rows, ["grp"], ["id"]).add(total=running_sum("value")).rows
+    with plans_for_large_tables(spark):
+        joined = lookup(rows, constant_table(spark, [("hot", 1)], "grp string, extra int"), ["grp"])
+        totals = OrderedGroups.of(rows, ["grp"], ["id"]).add(total=running_sum("value")).rows
     assert largest_task_share(joined) < 0.45
     assert largest_task_share(totals.where("total >= 0")) < 0.45
 

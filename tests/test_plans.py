@@ -6,12 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from griya.jobs import audits, cleaning, imputation, market, monitoring
+from griya.operators.ordered import OrderedGroups, collapse_runs
 from griya.operators.skew import lookup
 from griya.plans.marts import bi_mart
 from griya.plans.widening import widen
-from griya.runtime import SMALL_TABLE_BYTES, checkpointed, shared_folder
+from griya.runtime import checkpointed, shared_folder
 from griya.sources.database import embedded_url
 from griya.sources.tables import read_table
+from tests.sizes import plans_for_large_tables
 
 
 @pytest.fixture
@@ -62,11 +64,15 @@ def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark, plan_of):
         table = spark.range(2).selectExpr("id", f"repeat(string(id), {characters}) AS text")
         return plan_of(lookup(spark.range(10), table, ["id"]))
 
-    spark.conf.set(SMALL_TABLE_BYTES, "1000")
-    try:
+    with plans_for_large_tables(spark, small_table_bytes=1000):
         assert "BroadcastHashJoin" in joined_with(10) and "Broadcast" not in joined_with(1000)
-    finally:
-        spark.conf.unset(SMALL_TABLE_BYTES)
+
+
+def test_runs_in_a_hot_group_take_one_sort_and_no_hash_shuffle(spark, plan_of):
+    rows = spark.range(100).selectExpr("id", "IF(id < 80, 0, id) AS ad", "id DIV 3 AS price")
+    with plans_for_large_tables(spark):
+        plan = plan_of(collapse_runs(OrderedGroups.of(rows, ["ad"], ["id"]), "price"))
+    assert len(re.findall(r"^\(\d+\) Sort$", plan, re.MULTILINE)) == 1 and "hashpartitioning" not in plan
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
