@@ -62,6 +62,11 @@ def stacked(fields: Iterable[str], rows: Iterable[Iterable[str]]) -> str:
     return f"stack({len(entries)}, {listed(entries)}) AS ({listed(fields)})"
 
 
+def evaluated_once(expressions: Mapping[str, str]) -> str:
+    """Like `aliased`, for costly expressions. Spark would copy a plain column into every later filter that uses it."""
+    return f"inline(array(struct({listed(aliased(expressions))})))"
+
+
 def digest(columns: Iterable[str]) -> str:
     """A SHA-256 of text columns, in hex, that tells null from empty and one column from the next."""
     return f"sha2(to_json(array({listed(columns)})), 256)"

@@ -139,10 +139,17 @@ def tune(
 ) -> DataFrame:
     """Cross-validate every setting, save the best one refitted on all `houses`, and report on each."""
     houses, size = measured(houses.selectExpr("*", f"pmod(score_id, {folds}) AS fold"))
-    scores = cross_validate(houses, depths, tree_counts, folds, step)
+    # Boosting is a long chain of small steps that leaves cores idle. The largest setting takes longest and
+    # usually wins, so its final fit runs beside the cross-validation rather than after it.
+    largest = (max(depths), max(tree_counts))
+    scores, model = together(
+        houses.sparkSession,
+        lambda: cross_validate(houses, depths, tree_counts, folds, step),
+        lambda: PriceModel.fit(houses, *largest, step),
+    )
     best = min(sorted(setting for setting in scores if scores[setting] is not None), key=scores.get, default=None)
     if best:
-        PriceModel.fit(houses, *best, step).save(model_path)
+        (model if best == largest else PriceModel.fit(houses, *best, step)).save(model_path)
     rows = [(*setting, size.rows, rmse, setting == best) for setting, rmse in scores.items()]
     schema = "max_depth int, trees int, n bigint, cv_rmse double, chosen boolean"
     return constant_table(houses.sparkSession, rows, schema)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from griya.functions.sql import aliased, listed, literal, stacked
+from griya.functions.sql import aliased, evaluated_once, listed, literal, stacked
 from griya.runtime import over_all_cores
 from griya.schemas import MODEL_FEATURES, NUMERIC_FEATURES
 
@@ -44,10 +44,10 @@ class StoredModel:
     def score(self, houses: DataFrame) -> DataFrame:
         """Add `prediction`, which is never null. Works on streams too."""
         # Summing through `aggregate` keeps Spark from compiling all trees into one method, which would be
-        # too large for the JVM to optimise. The generator keeps later filters from evaluating them again.
+        # too large for the JVM to optimise.
         total = f"aggregate(array({listed(['0D', *self.trees])}), 0D, (total, leaf) -> total + leaf)"
         numbers = {f"_{name}": f"nanvl(double({name}), NULL)" for name in NUMERIC_FEATURES}
-        scored = houses.selectExpr("*", *aliased(numbers)).selectExpr("*", f"explode(array({total})) AS prediction")
+        scored = houses.selectExpr("*", *aliased(numbers)).selectExpr("*", evaluated_once({"prediction": total}))
         return scored.drop(*numbers)
 
 

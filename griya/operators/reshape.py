@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from griya.functions.labels import column_name
 from griya.functions.specs import is_plain, is_well_formed, spec_items
-from griya.functions.sql import aliased, literal
+from griya.functions.sql import aliased, evaluated_once, literal
 
 
 def name_index(labels: str) -> str:
@@ -24,7 +24,7 @@ def columns_by_name(rows: DataFrame, index: str, values: str, columns: Iterable[
     """
     filled = f"IF(array_contains({values}, ''), transform({values}, value -> IF(value = '', NULL, value)), {values})"
     picks = {name: f"get(_values, find_in_set({literal(name.replace(',', ' '))}, _index) - 1)" for name in columns}
-    ready = rows.selectExpr(*keep, f"{index} AS _index", f"{filled} AS _values")
+    ready = rows.selectExpr(*keep, evaluated_once({"_index": index, "_values": filled}))
     return ready.selectExpr("* EXCEPT (_index, _values)", *aliased(picks))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from griya.functions.numbers import parse_price
-from griya.functions.sql import all_of, digest, listed, named
+from griya.functions.sql import all_of, digest, evaluated_once, listed, named
 from griya.operators.components import connected_components
 from griya.operators.ordered import OrderedGroups, collapse_runs, following, running_sum
 from griya.operators.skew import lookup
@@ -39,7 +39,7 @@ def compacted(staging: DataFrame) -> DataFrame:
 
 def priced_sightings(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sightings that have an id and a readable `price`."""
-    priced = staging.selectExpr("id_iklan", *LISTING_ORDER, f"{parse_price('harga', rules)} AS price")
+    priced = staging.selectExpr("id_iklan", *LISTING_ORDER, evaluated_once({"price": parse_price("harga", rules)}))
     return priced.where("id_iklan IS NOT NULL AND price IS NOT NULL")
 
 

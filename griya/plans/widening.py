@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from griya.functions.labels import column_name
 from griya.functions.specs import is_well_formed
-from griya.functions.sql import aliased, listed, nested_literal, one_of
+from griya.functions.sql import aliased, evaluated_once, listed, nested_literal, one_of
 from griya.operators.reshape import parse_specs, pivot_specs
 from griya.schemas import ATTRIBUTE_COLUMNS, BASE_COLUMNS, RAW_COLUMNS, STAGING_COLUMNS
 
@@ -37,10 +37,9 @@ def repaired_records(raw: DataFrame) -> DataFrame:
     reason = """CASE WHEN size(names) = 0 THEN 'empty_list'
                      WHEN size(array_compact(names)) < size(names) THEN 'null_key'
                      WHEN size(array_distinct(names)) < size(names) THEN 'repeated_key' END"""
-    # Going through a generator keeps Spark from copying the key extraction into the filter five times.
     return (
         parse_specs(raw.selectExpr("*", "spesifikasi AS text"), "text")
-        .selectExpr("* EXCEPT (spec_keys, spec_values)", f"explode(array({names})) AS names")
+        .selectExpr("* EXCEPT (spec_keys, spec_values)", evaluated_once({"names": names}))
         .selectExpr("* EXCEPT (names)", f"{reason} AS reason")
         .where("reason IS NOT NULL")
     )
