@@ -1,14 +1,22 @@
-"""Finds the ad in one stored page. This is Python because nested tags are beyond regular expressions."""
+"""Finds the ad in one stored page. This is Python because matching nested tags takes a stack."""
 
 import re
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # The HTML elements that have no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _WHITE_SPACE = re.compile(r"\s+", re.ASCII)
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)                                                  # a comment
+           | script(?=[\s/>]).*?(?:</script\s*>|\Z)                            # a whole script
+           | (/?) ([a-z][^\s/>]*+) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+) >  # a tag: slash, name, attributes
+           | [!?/a-z][^>]*>?                                                   # a declaration or a cut-off tag
+         )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -23,75 +31,70 @@ class PageMarkers:
     value_tag: str = "dd"
 
 
-@dataclass
+@dataclass(slots=True)
 class _Element:
+    """An element with the stretch of the page's text pieces that it spans."""
+
     tag: str
+    classes: str | None
     start: int
-    end: int | None = None
+    end: int
     last_child: "_Element | None" = None
     next_sibling: "_Element | None" = None
 
 
-class _AdReader(HTMLParser):
-    """Notes which stretch of text each element of the first container spans."""
-
-    def __init__(self, markers: PageMarkers):
-        super().__init__()
-        self.markers = markers
-        self.finished = False
-        self.chunks: list[str] = []
-        self.open: list[_Element] = []
-        self.keys: list[_Element] = []
-        self.by_class: dict[str | None, list[_Element]] = defaultdict(list)
-
-    def handle_starttag(self, tag, attrs):
-        if self.finished or tag == "script" or not (self.open or tag == self.markers.container_tag):
-            return
-        element = _Element(tag, len(self.chunks))
-        if self.open:
-            parent = self.open[-1]
+def read_ad(html: str | None, markers: PageMarkers) -> dict | None:
+    """The ad's fields and its `spesifikasi` pairs, or None if the page has no closed container."""
+    parts = _MARKUP.split(html or "")
+    elements = _container_content(zip(parts[1::4], parts[2::4], parts[3::4]), markers.container_tag)
+    if elements is None:
+        return None
+    pieces = [unescape(piece) if "&" in piece else piece for piece in parts[4::4]]
+
+    def text(element: _Element) -> str | None:
+        return _WHITE_SPACE.sub(" ", "".join(pieces[element.start : element.end])).strip(" ") or None
+
+    def texts_of_class(marker: str) -> Iterator[str | None]:
+        return (text(element) for element in elements if element.classes == marker)
+
+    def value_of(key: _Element) -> str | None:
+        return text(key.next_sibling) if key.next_sibling and key.next_sibling.tag == markers.value_tag else None
+
+    return {
+        **{name: next(texts_of_class(marker), None) for name, marker in markers.first_of.items()},
+        **{name: ",".join(filter(None, texts_of_class(marker))) or None for name, marker in markers.all_of.items()},
+        "spesifikasi": [[text(key), value_of(key)] for key in elements if key.tag == markers.key_tag],
+    }
+
+
+def _container_content(tags: Iterable[tuple], container: str) -> list[_Element] | None:
+    """The elements inside the first `container`, in page order, or None if it is never closed."""
+    found, unclosed = [], []
+    for place, (is_end, name, attributes) in enumerate(tags):
+        tag = name and name.lower()
+        if not tag or not (unclosed or tag == container):
+            continue
+        if is_end:
+            depth = len(unclosed) - 1
+            while depth >= 0 and unclosed[depth].tag != tag:
+                depth -= 1
+            while len(unclosed) > depth >= 0:
+                unclosed.pop().end = place
+            if depth == 0:
+                return found
+            continue
+        element = _Element(tag, _class_of(attributes) if attributes else None, place, place)
+        if unclosed:
+            found.append(element)
+            parent = unclosed[-1]
             if parent.last_child:
                 parent.last_child.next_sibling = element
             parent.last_child = element
-            self.by_class[dict(reversed(attrs)).get("class")].append(element)
-        if tag == self.markers.key_tag:
-            self.keys.append(element)
-        if tag in _VOID_TAGS:
-            element.end = element.start
-        else:
-            self.open.append(element)
-
-    def handle_endtag(self, tag):
-        for depth in reversed(range(len(self.open))):
-            if self.open[depth].tag == tag:
-                while len(self.open) > depth:
-                    self.open.pop().end = len(self.chunks)
-                self.finished = depth == 0
-                return
-
-    def handle_data(self, data):
-        if self.open and self.cdata_elem != "script":
-            self.chunks.append(data)
-
-    def parse_marked_section(self, i, report=1):
-        """Read `<![...` as a comment, like a browser, where the base class would raise."""
-        return self.parse_bogus_comment(i, report)
-
-    def text(self, element: _Element) -> str | None:
-        return _WHITE_SPACE.sub(" ", "".join(self.chunks[element.start : element.end])).strip(" ") or None
-
-    def value_of(self, key: _Element) -> str | None:
-        sibling = key.next_sibling
-        return self.text(sibling) if sibling and sibling.tag == self.markers.value_tag else None
+        if tag not in _VOID_TAGS and not attributes.endswith("/"):
+            unclosed.append(element)
+    return None
 
 
-def read_ad(html: str | None, markers: PageMarkers) -> dict | None:
-    """The ad's fields and its `spesifikasi` pairs, or None if the page has no closed container."""
-    page = _AdReader(markers)
-    page.feed(html or "")
-    if not page.finished:
-        return None
-    ad = {name: next(map(page.text, page.by_class[marker]), None) for name, marker in markers.first_of.items()}
-    for name, marker in markers.all_of.items():
-        ad[name] = ",".join(filter(None, map(page.text, page.by_class[marker]))) or None
-    return {**ad, "spesifikasi": [[page.text(key), page.value_of(key)] for key in page.keys]}
+def _class_of(attributes: str) -> str | None:
+    values = ("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == "class")
+    return next(map(unescape, values), None)

@@ -49,15 +49,15 @@ def parse_price(text: str, rules: Rules = DEFAULT_RULES) -> str:
     By default the scaling is done in binary floating point, so `Rp 2,01 Miliar` is 2009. With
     `rules.exact_prices` the decimal point is moved within the digits instead, which gives 2010.
     """
+    # Text that does not match the pattern keeps its price word, and so fails the cast.
     if rules.exact_prices:
         places = _by_price_unit(text, {unit: str(power) for unit, power in rules.price_units.items()})
-        whole = f"nullif(regexp_extract({text}, {_PRICE_DIGITS}, 1), '')"
-        return f"try_cast({whole} || rpad(regexp_extract({text}, {_PRICE_DIGITS}, 2), {places}, '0') AS bigint)"
+        decimals = f"rpad(regexp_extract({text}, {_PRICE_DIGITS}, 2), {places}, '0')"
+        return f"try_cast(regexp_replace({text}, {_PRICE_DIGITS}, '$1') || {decimals} AS bigint)"
     factor = _by_price_unit(text, {unit: literal(10.0**power) for unit, power in rules.price_units.items()})
-    # Text that does not match keeps its price word, and so is no number.
     number = f"try_cast(regexp_replace({text}, {_PRICE_DIGITS}, '$1.$2') AS double)"
-    # The cast would turn exactly 2**63 into the largest bigint.
-    return f"nullif(try_cast({number} * {factor} AS bigint), {literal(2**63 - 1)})"
+    # The cast turns exactly 2**63 into the largest bigint, which adding one then turns into null.
+    return f"(try_add(try_cast({factor} * {number} AS bigint), 1L) - 1L)"
 
 
 def price_per_m2(price: str, land: str, building: str) -> str:

@@ -50,7 +50,7 @@ def mart_correlations(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
 
 
 def comparable_houses(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, count: int = 5) -> DataFrame:
-    """Find each house's closest comparables by land and building area in its district, to judge its price."""
+    """Find each house's closest comparables by land and building area in its district, to weigh its price."""
     houses = houses_in_scope(scan_staging(spark, data_dir), rules)
     houses = houses.selectExpr("row_seq", "kecamatan", "luas_tanah", "luas_bangunan", "price").dropna()
     return nearest_neighbours(

@@ -17,5 +17,6 @@ WITH measures(column_name, measure) AS (
 SELECT column_name, measure, coalesce(sum(ref), 0)::BIGINT AS n_ref, coalesce(sum(curr), 0)::BIGINT AS n_curr,
        IF(measure = 'ks', max(abs(gap_so_far)), sum(abs(gap)) / 2) AS distance
 FROM measures
-LEFT JOIN (SELECT *, sum(gap) OVER (PARTITION BY column_name ORDER BY number) AS gap_so_far FROM gaps) USING (column_name)
+LEFT JOIN (SELECT *, sum(gap) OVER (PARTITION BY column_name ORDER BY number) AS gap_so_far FROM gaps)
+    USING (column_name)
 GROUP BY column_name, measure

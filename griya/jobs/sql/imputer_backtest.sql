@@ -6,7 +6,8 @@ trials AS (
     SELECT 'impute_furnishing_nearest', h.furnishing, a.furnishing
     FROM city_houses h JOIN answers a USING (row_seq)
     UNION ALL
-    SELECT 'impute_furnishing_knn', h.furnishing, CASE WHEN a.code = 2 THEN 'Furnished' WHEN a.code < 2 THEN 'Unfurnished' END
+    SELECT 'impute_furnishing_knn', h.furnishing,
+           CASE WHEN a.code = 2 THEN 'Furnished' WHEN a.code < 2 THEN 'Unfurnished' END
     FROM city_houses h JOIN answers a USING (row_seq)
 )
 SELECT method, count(truth) AS tested, count(truth || answer) AS answered,

@@ -6,12 +6,12 @@ from griya.models.stored import StoredModel
 from griya.plans.csv_files import REJECTED_RECORDS
 from griya.plans.marts import bi_mart
 from griya.rules import DEFAULT_RULES, Rules
-from griya.runtime import checkpointed, output_folder
+from griya.runtime import output_folder
 from griya.schemas import FILE_STAGING, MART, RAW_LISTINGS, STAGING
-from griya.sources import folders
 from griya.sources.batches import BatchTable
 from griya.sources.landing import land_files, stream_landed
-from griya.sources.tables import overwrite_table, read_table, scan_staging, stream_table
+from griya.sources.publishing import is_published, read_published, swap_table
+from griya.sources.tables import read_table, scan_staging, stream_table
 from griya.streaming import aggregates, arrivals
 from griya.streaming.runner import append_to_table, for_each_arrival, upsert_into_table
 
@@ -51,17 +51,16 @@ def stream_refresh_mart(
 
     def publish() -> None:
         staging = arrivals.history_with_arrivals(scan_staging(spark, data_dir), staged.read(), rejected.read())
-        # The checkpoint keeps the old mart readable until the new one is complete.
-        overwrite_table(checkpointed(bi_mart(staging, rules)), path)
+        swap_table(bi_mart(staging, rules), path)
 
     def refresh(raw: DataFrame) -> None:
         arrivals.stage_records(raw, staged, rejected)
         publish()
 
     for_each_arrival(stream_table(spark, data_dir, "raw_listings", spread=True), checkpoint, refresh)
-    if not folders.exists(spark, path):
+    if not is_published(spark, path):
         publish()
-    return spark.read.schema(MART).parquet(path)
+    return read_published(spark, path, MART)
 
 
 def stream_first_seen_ads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,11 @@
 """The tables that the dashboard reads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from griya.functions.sql import literal
-from griya.runtime import measured
+from griya.functions.sql import literal, named
+from griya.runtime import together
 from griya.schemas import MART, MART_LABELS, SNAPSHOT
+from griya.sources import folders
 from griya.sources.csv_tables import read_csv, write_csv
 from griya.sources.tables import overwrite_table
 
@@ -27,26 +28,51 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, MART, MART_LABELS)
 
 
+def swap_table(rows: DataFrame, path: str) -> None:
+    """Replace a table that others are reading. The old rows stay in place until all the new ones are written.
+
+    A plain overwrite clears the folder first. Overwriting a partition does not, so the table has just one.
+    """
+    seen = Observation()
+    placed = rows.observe(seen, *named({"rows": "count(*)"})).selectExpr("*", "'current' AS snapshot")
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(path)
+    if not seen.get["rows"]:
+        overwrite_table(rows.limit(0), _current(path))
+
+
+def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table that `swap_table` wrote."""
+    return spark.read.schema(schema).parquet(_current(path))
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether `swap_table` has ever succeeded for `path`."""
+    return folders.exists(spark, _current(path))
+
+
+def _current(path: str) -> str:
+    return f"{path}/snapshot=current"
+
+
 def publish_snapshot(sheet: DataFrame, export_path: str, published_path: str) -> DataFrame:
     """Export numbered mart rows as CSV, and replace the published table by the export as read back.
 
-    The export is read in full and counted first, so a damaged one leaves the old table in place.
+    An export that is short or damaged fails the job and leaves the old table in place.
     """
-    expected = sheet.count()
-    write_csv(sheet, export_path, MART_LABELS)
-    exported, size = measured(read_csv(sheet.sparkSession, export_path, SNAPSHOT, MART_LABELS))
-    reconcile("rows in the export", size.rows, expected)
-    published = overwrite_table(exported, published_path)
+    spark = sheet.sparkSession
+    expected, _ = together(spark, sheet.count, lambda: write_csv(sheet, export_path, MART_LABELS))
+    exported = read_csv(spark, export_path, SNAPSHOT, MART_LABELS)
+    reconcile("rows in the export", exported.count(), expected)
+    swap_table(exported, published_path)
+    published = read_published(spark, published_path, SNAPSHOT)
     reconcile("rows published", published.count(), expected)
     return published
 
 
 def write_city_marts(marts: DataFrame, path: str) -> None:
     """Replace the table of all cities' marts. Rows are not regrouped, so a large city stays spread out."""
-    placed = marts.selectExpr("*", f"{_city_folder('kota')} AS city_folder")
-    placed.sortWithinPartitions("city_folder", "kota").write.mode("overwrite").option(
-        "partitionOverwriteMode", "static"
-    ).partitionBy("city_folder").parquet(path)
+    placed = marts.selectExpr("*", f"{_city_folder('kota')} AS city_folder").sortWithinPartitions("city_folder", "kota")
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("city_folder").parquet(path)
 
 
 def read_city_marts(spark: SparkSession, path: str, city: str | None = None) -> DataFrame:

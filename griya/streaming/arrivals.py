@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from griya.functions.labels import encode_furnishing
-from griya.functions.sql import aliased, all_of
+from griya.functions.sql import aliased, all_of, evaluated_once
 from griya.models.stored import StoredModel
 from griya.plans.csv_files import RECORD_KEY, widened_crawl_records
 from griya.plans.houses import house_columns, scope_tests
@@ -48,5 +48,6 @@ def scored_arrivals(raw: DataFrame, model: StoredModel, rules: Rules = DEFAULT_R
     house = house_columns(rules)
     house["kondisi_perabotan"] = f"bigint({encode_furnishing(house['furnishing'])})"
     wanted = ("price", "kecamatan", "kondisi_perabotan", "luas_bangunan", "luas_tanah", "daya_listrik")
-    in_scope = widen(raw).where(all_of(scope_tests(rules).values()))
-    return model.score(in_scope.selectExpr("row_seq", "id_iklan", *aliased({name: house[name] for name in wanted})))
+    tested = widen(raw).selectExpr("*", evaluated_once({"in_scope": all_of(scope_tests(rules).values())}))
+    columns = aliased({name: house[name] for name in wanted})
+    return model.score(tested.where("in_scope").selectExpr("row_seq", "id_iklan", *columns))

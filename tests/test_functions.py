@@ -172,7 +172,9 @@ def test_a_key_takes_its_value_from_the_next_sibling_only():
     assert read_ad(html, PageMarkers())["spesifikasi"] == pairs
 
 
-@pytest.mark.parametrize("html", [None, "", "<p>none</p></main>", "<main><p>cut", "<main><!-- </main> -->"])
+@pytest.mark.parametrize(
+    "html", [None, "", "<p>none</p></main>", "<main><p>cut", "<main></main", "<main><!-- </main> -->"]
+)
 def test_pages_without_a_closed_main_element_have_no_ad(html):
     assert read_ad(html, PageMarkers()) is None
 

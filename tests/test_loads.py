@@ -17,6 +17,7 @@ from griya.sources.landing import land_files, read_landed
 from griya.sources.tables import constant_table, read_table
 from tests import tables
 from tests.expected import assert_rows_close, assert_same_rows, connect
+from tests.pages import ad_from_tree
 
 STOP = "raise_error('stopped for the test')"
 
@@ -54,16 +55,11 @@ def test_extracted_pages_can_be_widened(spark, odd_dir, tmp_path):
     assert sorted(widened.select("row_seq", "hook").collect()) == [(n, "Y'a\\") for n in with_ad]
 
 
-def test_sample_pages_give_the_fields_that_a_pattern_finds(spark, sample_dir):
-    found = ingest.extract_listing_pages(spark, sample_dir).selectExpr("page_id", "size(spesifikasi)", "alamat IS NULL")
-    wanted = connect(sample_dir).sql(
-        """SELECT DISTINCT page_id, len(regexp_extract_all(ad, '<dt>')),
-                  NOT regexp_matches(ad, '"alamat"[^>]*>\\s*[^<\\s]')
-           FROM (SELECT *, regexp_extract(regexp_replace(html, '<script>.*?</script>|<!--.*?-->', '', 'gs'),
-                                          '(?s)<main.*?</main>') AS ad FROM listing_pages)
-           WHERE status = 200 AND ad != ''"""
-    )
-    assert_rows_close(found.collect(), wanted.fetchall())
+def test_sample_pages_give_what_a_whole_tree_gives(spark, sample_dir):
+    fetched = "SELECT DISTINCT page_id, batch_id, coalesce(html, '') FROM listing_pages WHERE status = 200"
+    pages = connect(sample_dir).sql(fetched).fetchall()
+    wanted = [(page_id, batch_id, *ad) for page_id, batch_id, html in pages if (ad := ad_from_tree(html))]
+    assert_rows_close(ingest.extract_listing_pages(spark, sample_dir).collect(), wanted)
 
 
 def test_files_land_once_with_their_exact_content(spark, odd_dir, tmp_path):
@@ -183,6 +179,15 @@ def test_a_shorter_snapshot_leaves_no_stale_rows_and_a_damaged_export_is_refused
     assert sorted(spark.read.parquet(f"{out}/published_mart").select("sheet_row", "price").collect()) == wanted
 
 
+def test_a_published_table_outlives_a_failed_write_but_can_be_emptied(spark, tmp_path):
+    publishing.swap_table(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="stopped for the test"):
+        publishing.swap_table(spark.range(9).selectExpr(f"IF(id < 8, id, {STOP}) AS id"), str(tmp_path))
+    assert sorted(publishing.read_published(spark, str(tmp_path), "id bigint").collect()) == [(0,), (1,), (2,)]
+    publishing.swap_table(spark.range(0), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 0
+
+
 def test_a_failed_step_stops_only_its_dependants_and_the_flow_resumes(spark, odd_dir, tmp_path, monkeypatch):
     written = {
         "bi_mart": "build_bi_mart",
