@@ -8,19 +8,24 @@ A point with a large radius has few rows near it, so only a bounded number of po
 cell. The pairs compared therefore grow in step with the rows, however dense or sparse a group is.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from griya.functions.sql import listed
+from griya.functions.sql import listed, one_of
 from griya.operators.dedupe import first_rows
 from griya.operators.ordered import OrderedGroups
 from griya.operators.skew import lookup
-from griya.runtime import Size, checkpointed, measured, over_all_cores
+from griya.runtime import Size, checkpointed, measured, over_all_cores, small_table_bytes
 
 # Beyond the distance between any two points with coordinates of up to 18 digits.
 _ANY_DISTANCE = 4 * 10**18
+# About what the probes of one search weigh. It only guides a split; `lookup` measures what it broadcasts.
+_BYTES_PER_SEARCH = 640
 
 
 def nearest_neighbours(
@@ -38,24 +43,9 @@ def nearest_neighbours(
     if size.fits_one_task:
         candidates = over_all_cores(candidates, *by)
     searches = checkpointed(_search_radii(candidates, size, key, by, x, y, count))
-    # There is at most one cell size per bit of a coordinate.
-    levels = searches.agg(F.collect_set("_level")).first()[0] or [0]
-
-    probes = searches.selectExpr("*", f"explode({_cells_around(x)}) AS _column").selectExpr(
-        "*", f"explode({_cells_around(y)}) AS _row"
-    )
-    placed = candidates.selectExpr(
-        *by,
-        f"{x} AS _x",
-        f"{y} AS _y",
-        f"struct({listed([key, *carry])}) AS neighbour",
-        f"explode(array({listed(map(str, levels))})) AS _level",
-    ).selectExpr("*", "shiftright(_x, _level) AS _column", "shiftright(_y, _level) AS _row")
-    in_reach = (
-        lookup(placed, probes, [*by, "_level", "_column", "_row"], "inner")
-        .where(f"abs({x} - _x) + abs({y} - _y) <= _radius")
-        .selectExpr(*point, f"abs({x} - _x) + abs({y} - _y) AS distance", "neighbour")
-    )
+    neighbour = f"struct({listed([key, *carry])})"
+    found = [_in_reach(candidates, searches, levels, by, x, y, neighbour) for levels in _level_sets(searches)]
+    in_reach = reduce(lambda some, more: some.union(more), found)
     nearest = (
         first_rows(in_reach, point, ["distance", f"neighbour.{key}"], count + 1)
         .groupBy(*point)
@@ -86,6 +76,40 @@ def _search_radii(
     )
 
 
+def _level_sets(searches: DataFrame) -> list[list[int]]:
+    """The cell sizes in use, at most one per bit of a coordinate, split into the rare ones and the rest.
+
+    The rare ones have so few searches that those can be broadcast, and no candidate is shuffled for them.
+    """
+    usage = sorted(searches.groupBy("_level").count().collect(), key=lambda row: row["count"])
+    levels = [row["_level"] for row in usage]
+    weights = accumulate(row["count"] * _BYTES_PER_SEARCH for row in usage)
+    rare = bisect_right(list(weights), small_table_bytes(searches.sparkSession))
+    return [part for part in (levels[:rare], levels[rare:]) if part] or [[0]]
+
+
+def _in_reach(
+    candidates: DataFrame, searches: DataFrame, levels: list[int], by: Sequence[str], x: str, y: str, neighbour: str
+) -> DataFrame:
+    """Each search of `levels` with every candidate inside its radius."""
+    probes = (
+        searches.where(one_of("_level", levels))
+        .selectExpr("*", f"explode({_cells_around(x)}) AS _column")
+        .selectExpr("*", f"explode({_cells_around(y)}) AS _row")
+    )
+    placed = (
+        candidates.selectExpr(*by, f"{x} AS _x", f"{y} AS _y", f"{neighbour} AS neighbour")
+        .selectExpr("*", f"explode(array({listed(map(str, levels))})) AS _level")
+        .selectExpr("*", "shiftright(_x, _level) AS _column", "shiftright(_y, _level) AS _row")
+    )
+    distance = f"abs({x} - _x) + abs({y} - _y)"
+    return (
+        lookup(placed, probes, [*by, "_level", "_column", "_row"], "inner")
+        .where(f"{distance} <= _radius")
+        .selectExpr(*by, x, y, f"{distance} AS distance", "neighbour")
+    )
+
+
 def _spaced_bits(coordinate: str) -> str:
     """The low 31 bits with a zero between each two, made by reading binary digits in base four."""
     return f"bigint(conv(bin(pmod({coordinate}, {2**31})), 4, 10))"

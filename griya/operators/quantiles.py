@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from griya.functions.sql import named
 from griya.operators.ordered import OrderedGroups, group_sum, running_sum
 from griya.runtime import UNMEASURED, Size, measured
 
@@ -31,17 +32,10 @@ def medians(
     `accuracy` the median comes from a mergeable sketch instead, in one pass and within 1 / accuracy in rank.
     """
     if accuracy or within.fits_one_task:
-        median = f"double(percentile_approx({value}, 0.5, {accuracy}))" if accuracy else f"median({value})"
-        return rows.groupBy(*keys).agg(
-            F.expr("count(*) AS members"), F.expr(f"count({value}) AS known"), F.expr(f"{median} AS median")
-        )
+        # Two quantiles a hair apart give both middle values of a group that the sketch holds in full.
+        middle = f"percentile_approx(double({value}), array(0.5D, 0.500000001D), {accuracy})"
+        median = f"({middle}[0] + {middle}[1]) / 2" if accuracy else f"median({value})"
+        return rows.groupBy(*keys).agg(*named({"members": "count(*)", "known": f"count({value})", "median": median}))
     lower, upper = (f"double(min(value) FILTER (WHERE 2 * at_most {reaches} known))" for reaches in (">=", ">"))
-    return (
-        distribution(rows, keys, value)
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(copies) AS members"),
-            F.expr("max(known) AS known"),
-            F.expr(f"({lower} + {upper}) / 2 AS median"),
-        )
-    )
+    totals = {"members": "sum(copies)", "known": "max(known)", "median": f"({lower} + {upper}) / 2"}
+    return distribution(rows, keys, value).groupBy(*keys).agg(*named(totals))

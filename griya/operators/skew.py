@@ -55,14 +55,17 @@ def lookup(
         table, within = measured(table)
     if within.small:
         return join_on(rows, F.broadcast(table), keys, how)
+    typed_keys = [f"cast({key} AS {kind})" for key, kind in rows.select(*keys).dtypes]
     hot = hot_keys(rows, keys)
     if hot is None:
-        return join_on(rows, table.hint("merge"), keys, how)
-    # The salt depends on the row alone, so a retried task deals its rows the same way.
-    salt = f"pmod(xxhash64({listed(rows.columns)}), coalesce(_parts, 1)) AS _salt"
-    dealt = with_parts(rows, keys, hot).selectExpr("* EXCEPT (_parts)", salt)
-    typed_keys = [f"cast({key} AS {kind})" for key, kind in rows.select(*keys).dtypes]
-    copied = with_parts(table, typed_keys, hot).selectExpr(
-        "* EXCEPT (_parts)", "explode(sequence(0, coalesce(_parts, 1) - 1)) AS _salt"
-    )
-    return join_on(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        dealt, copied = rows.selectExpr("*", "0L AS _salt"), table.selectExpr("*", "0L AS _salt")
+    else:
+        # The salt depends on the row alone, so a retried task deals its rows the same way.
+        one_salt = f"pmod(xxhash64({listed(rows.columns)}), coalesce(_parts, 1)) AS _salt"
+        every_salt = "explode(sequence(0, coalesce(_parts, 1) - 1)) AS _salt"
+        dealt = with_parts(rows, keys, hot).selectExpr("* EXCEPT (_parts)", one_salt)
+        copied = with_parts(table, typed_keys, hot).selectExpr("* EXCEPT (_parts)", every_salt)
+    # With a hash as the first key, the join's sorts are nearly always decided by comparing one number.
+    routed = ("* EXCEPT (_salt)", f"xxhash64({listed(typed_keys)}, _salt) AS _route")
+    dealt, copied = dealt.selectExpr(*routed), copied.selectExpr(*routed).hint("merge")
+    return join_on(dealt, copied, ["_route", *keys], how, never_null=["_route"]).drop("_route")

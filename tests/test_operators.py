@@ -7,6 +7,7 @@ from itertools import groupby
 
 import pytest
 
+from griya.operators import neighbours
 from griya.operators.components import connected_components
 from griya.operators.donors import nearest_donors
 from griya.operators.neighbours import nearest_neighbours
@@ -127,8 +128,10 @@ def test_nearest_donors_match_a_search_of_all_donors(spark, either_plan, by, cou
     assert_rows_close(found.select("id", "donors", "estimate").collect(), wanted)
 
 
-@pytest.mark.parametrize("count", [1, 5])
-def test_nearest_neighbours_match_a_search_of_all_pairs(spark, either_plan, count):
+@pytest.mark.parametrize(("count", "bytes_per_search"), [(1, 640), (5, 640), (5, 200_000)])
+def test_nearest_neighbours_match_a_search_of_all_pairs(spark, either_plan, monkeypatch, count, bytes_per_search):
+    monkeypatch.setattr(neighbours, "_BYTES_PER_SEARCH", bytes_per_search)
+
     def coordinate(dice):
         return dice.choice([64, 64, dice.randrange(-9, 9), int(dice.lognormvariate(5, 3)), dice.randrange(120, 136)])
 
