@@ -22,12 +22,13 @@ def extract_listing_pages(
     """
     out = output_folder(spark, out_dir)
     read = checkpointed(pages.read_pages(read_table(spark, data_dir, "listing_pages", spread=True), markers))
-    records = pages.page_records(read)
+    records, batches = pages.page_records(read), batch_ids(read)
     raw_listings = BatchTable(spark, table_path(out, "raw_listings"), RAW_LISTINGS)
+    skipped = BatchTable(spark, f"{out}/skipped_pages", pages.SKIPPED_PAGES)
     together(
         spark,
-        lambda: raw_listings.replace_batches(pages.as_raw_listings(records), batch_ids(read)),
-        lambda: overwrite_table(pages.skipped_pages(read), f"{out}/skipped_pages"),
+        lambda: raw_listings.replace_batches(pages.as_raw_listings(records), batches),
+        lambda: skipped.replace_batches(pages.skipped_pages(read), batches),
     )
     return records
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from griya.functions.markup import PageMarkers
 from griya.models.stored import StoredModel
 from griya.plans.csv_files import REJECTED_RECORDS
 from griya.plans.marts import bi_mart
+from griya.plans.pages import SKIPPED_PAGES
 from griya.rules import DEFAULT_RULES, Rules
 from griya.runtime import output_folder
 from griya.schemas import FILE_STAGING, MART, RAW_LISTINGS, STAGING
@@ -36,6 +38,20 @@ def stream_ingest_crawl_files(spark: SparkSession, data_dir: str, out_dir: str |
     return staging.read()
 
 
+def stream_ingest_listing_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, markers: PageMarkers = PageMarkers()
+) -> DataFrame:
+    """Take each newly stored page straight into staging exactly once, with its `page_id` as `row_seq`.
+
+    This spares the crawler its CSV files. Failed fetches and pages without an ad are set aside.
+    """
+    path, checkpoint = _table_and_checkpoint(spark, out_dir, "ingested_pages")
+    staging, skipped = BatchTable(spark, path, STAGING), BatchTable(spark, f"{path}_skipped", SKIPPED_PAGES)
+    fetched = stream_table(spark, data_dir, "listing_pages", spread=True)
+    for_each_arrival(fetched, checkpoint, lambda arrived: arrivals.stage_pages(arrived, markers, staging, skipped))
+    return staging.read()
+
+
 def stream_refresh_mart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

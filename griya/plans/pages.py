@@ -15,6 +15,7 @@ from griya.schemas import text_fields
 cloudpickle.register_pickle_by_value(markup)
 
 FETCH_SUCCEEDED = "(status = 200 AND html != '') IS TRUE"
+SKIPPED_PAGES = "page_id bigint, batch_id bigint, url string, fetched_at timestamp_ntz, status int, reason string"
 
 # The HTTP statuses that say a page is gone for good.
 _GONE = (404, 410)

@@ -1,16 +1,18 @@
-"""What happens to newly crawled files and records as they arrive."""
+"""What happens to newly crawled pages, files and records as they arrive."""
 
 from pyspark.sql import DataFrame
 
 from griya.functions.labels import encode_furnishing
+from griya.functions.markup import PageMarkers
 from griya.functions.sql import aliased, all_of, evaluated_once
 from griya.models.stored import StoredModel
+from griya.plans import pages
 from griya.plans.csv_files import RECORD_KEY, widened_crawl_records
 from griya.plans.houses import house_columns, scope_tests
 from griya.plans.loading import without_batches_of
 from griya.plans.widening import rejected_records, widen
 from griya.rules import DEFAULT_RULES, Rules
-from griya.runtime import measured, together
+from griya.runtime import checkpointed, measured, together
 from griya.sources.batches import BatchTable, batch_ids
 
 
@@ -37,6 +39,17 @@ def stage_records(raw: DataFrame, staging: BatchTable, quarantine: BatchTable) -
     )
 
 
+def stage_pages(fetched: DataFrame, markers: PageMarkers, staging: BatchTable, skipped: BatchTable) -> None:
+    """Add the ads on stored pages to staging, and the other pages to `skipped`. Pages seen before add nothing."""
+    read = checkpointed(pages.read_pages(fetched, markers))
+    batches = batch_ids(read)
+    together(
+        fetched.sparkSession,
+        lambda: staging.add_missing(widen(pages.as_raw_listings(pages.page_records(read))), batches, ["row_seq"]),
+        lambda: skipped.add_missing(pages.skipped_pages(read), batches, ["page_id"]),
+    )
+
+
 def history_with_arrivals(history: DataFrame, arrived: DataFrame, rejected: DataFrame) -> DataFrame:
     """Staging as it now stands. A batch supersedes its history even if all its records were rejected."""
     superseding = arrived.selectExpr("batch_id").union(rejected.selectExpr("batch_id"))

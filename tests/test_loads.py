@@ -152,7 +152,7 @@ def test_a_database_load_survives_repeated_tasks_and_failures(spark, tmp_path, m
         append(self, rows.where("row_seq % 2 = 0"), table)
 
     monkeypatch.setattr(StagingDatabase, "_append", append_with_a_repeated_task)
-    database = StagingDatabase(spark, embedded_url(spark, str(tmp_path)), "scraped")
+    database = StagingDatabase(spark, embedded_url(spark, tmp_path.as_uri()), "scraped")
     database.load(tables.staging(spark, [tables.house(n, batch_id=n // 2) for n in range(4)]))
     reload = tables.staging(spark, [tables.house(8, batch_id=1)])
     database.load(reload)

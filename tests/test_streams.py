@@ -6,12 +6,14 @@ import pytest
 
 from griya.jobs import streams
 from griya.jobs.sql import statements
+from griya.schemas import ATTRIBUTE_COLUMNS
 from griya.sources.batches import BatchTable
 from griya.sources.keyed import KeyedTable
 from griya.sources.tables import stream_table
 from griya.streaming import aggregates
 from griya.streaming.runner import upsert_into_table
-from tests.expected import assert_same_rows, connect
+from tests.expected import assert_rows_close, assert_same_rows, connect
+from tests.pages import ad_from_tree
 from tests.tables import house, odd_tables, write_tables
 
 STREAMED_TABLES = {
@@ -56,6 +58,22 @@ def test_shuffled_arrivals_with_a_stop_between_write_and_commit(spark, odd_dir,
     assert_same_rows(deliver(rows[2::3]), connect(odd_dir), statements()[name])
 
 
+def test_pages_delivered_again_are_staged_once(spark, sample_dir, tmp_path):
+    fetched = connect(sample_dir).table("listing_pages").to_arrow_table().to_pylist()
+    for part in (fetched[::2], fetched):
+        data_dir = write_tables(tmp_path, listing_pages=part)
+        staged = streams.stream_ingest_listing_pages(spark, data_dir, f"{tmp_path}/out")
+
+    distinct = {page["page_id"]: page for page in fetched}
+    wanted = []
+    for page in distinct.values():
+        if page["status"] == 200 and (ad := ad_from_tree(page["html"] or "")):
+            values = {key.lower().replace(" ", "_"): value for key, value in reversed(ad[3]) if key}
+            wanted.append((page["page_id"], page["batch_id"], *ad[:3], *map(values.get, ATTRIBUTE_COLUMNS)))
+    assert_rows_close(staged.collect(), wanted)
+    assert spark.read.parquet(f"{tmp_path}/out/ingested_pages_skipped").count() == len(distinct) - len(wanted)
+
+
 def test_an_ad_that_returns_to_its_first_price_is_withdrawn(spark, tmp_path):
     def see(batch_id: int, price: int) -> list:
         sighting = house(batch_id, batch_id=batch_id, id_iklan="a", harga=f"{price} Juta")
