@@ -1 +1 @@
-"""The domain logic, as functions from DataFrames to DataFrames. The jobs decide where those come from."""
+"""The domain logic, as functions from DataFrames to DataFrames, and in `etl` the daily flow that chains them."""

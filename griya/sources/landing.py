@@ -11,6 +11,7 @@ from griya.functions.sql import aliased, literal
 from griya.runtime import Size, measured
 from griya.sources import folders
 from griya.sources.batches import batch_ids
+from griya.sources.tables import ANY_FILE_AGE
 
 _LANDED_FILE = "content string"
 _LANDED_PATH = literal(r"/batch_id=(-?\d+)/(-?\d+)\.csv\z")
@@ -55,8 +56,8 @@ def read_landed(spark: SparkSession, folder: str, batches: Iterable[int]) -> tup
 
 def stream_landed(spark: SparkSession, folder: str, files_per_trigger: int = 1_000_000) -> DataFrame:
     """Like `read_landed`, as a stream of the files not seen before."""
-    reader = spark.readStream.schema(_LANDED_FILE).options(maxFilesPerTrigger=files_per_trigger, **_WHOLE_FILES)
-    return _identified(reader.format("text").load(folder))
+    reader = spark.readStream.schema(_LANDED_FILE).options(**_WHOLE_FILES, **ANY_FILE_AGE).format("text")
+    return _identified(reader.option("maxFilesPerTrigger", files_per_trigger).load(folder))
 
 
 def _identified(files: DataFrame) -> DataFrame:

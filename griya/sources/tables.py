@@ -9,6 +9,9 @@ from griya.runtime import over_all_cores
 from griya.schemas import INPUT_TABLES, UNIQUE_KEYS, field_names
 from griya.sources import folders
 
+# Left to itself, a file stream skips files whose time stamp is over a week behind the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies. It may be one file or a folder of files."""
@@ -50,7 +53,8 @@ def stream_table(
     if folders.is_file(spark, path):
         # A file stream accepts a folder or a pattern, but not the plain path of a file.
         path = f"{path[:-1]}[{path[-1]}]"
-    rows = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", bytes_per_trigger).parquet(path)
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(maxBytesPerTrigger=bytes_per_trigger, **ANY_FILE_AGE)
+    rows = reader.parquet(path)
     return _spread(rows) if spread and _has_few_splits(read_table(spark, data_dir, name)) else rows
 
 

@@ -46,6 +46,11 @@ def empty_dir(tmp_path_factory) -> str:
     return tables.write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(tables.odd_tables(), []))
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(params=["small", "large"])
 def either_plan(request, spark):
     with plans_for_large_tables(spark) if request.param == "large" else nullcontext():

@@ -141,8 +141,8 @@ def test_one_city_can_be_read_from_the_table_of_all(spark, odd_dir, tmp_path):
     assert_rows_close(city.drop("kota").collect(), jobs.build_bi_mart(spark, odd_dir).collect())
 
 
-def test_the_approximate_mart_differs_only_in_a_few_imputed_values(spark, sample_dir):
-    exact, approximate = jobs.build_bi_mart(spark, sample_dir), jobs.approx_bi_mart(spark, sample_dir)
+def test_the_approximate_mart_differs_only_in_a_few_imputed_values(spark, data_dir):
+    exact, approximate = jobs.build_bi_mart(spark, data_dir), jobs.approx_bi_mart(spark, data_dir)
     assert approximate.dtypes == exact.dtypes
     assert approximate.intersect(exact).count() >= 0.97 * max(exact.count(), approximate.count())
     assert set(approximate.drop("Listrik", "Kondisi").collect()) == set(exact.drop("Listrik", "Kondisi").collect())

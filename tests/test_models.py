@@ -110,9 +110,7 @@ def test_the_stored_model_equals_a_walk_of_its_trees(spark, odd_dir):
         assert row.prediction == pytest.approx(sum(walk(row.asDict(), tree) for tree in {tree for tree, _ in nodes}))
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_hedonic_coefficients_equal_a_regression_on_district_dummies(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_hedonic_coefficients_equal_a_regression_on_district_dummies(spark, data_dir):
     mart = stated(data_dir, "build_bi_mart").query("price > 150 and LB > 0 and LT > 0")
     terms = [numpy.log(mart[["LB", "LT"]]), mart[["KT", "KM", "Lantai", "komplek", "carport_garage"]]]
     design = numpy.column_stack([*terms, mart.Kondisi == "Furnished", pandas.get_dummies(mart.Kecamatan)])
@@ -122,9 +120,7 @@ def test_hedonic_coefficients_equal_a_regression_on_district_dummies(spark, requ
     assert list(found.coefficient) == pytest.approx(wanted, abs=1e-9)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_the_price_index_equals_a_regression_on_all_pairs(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_the_price_index_equals_a_regression_on_all_pairs(spark, data_dir):
     seen = stated(data_dir, "priced_sightings").query("150 < price < 10000").merge(stated(data_dir, "crawl_dates"))
     in_order = seen.sort_values(["week_start", "batch_id", "row_seq"])
     kept = in_order.drop_duplicates(["id_iklan", "week_start"], keep="last")
@@ -165,6 +161,27 @@ def test_segments_are_tight_and_ordered_by_price(spark, sample_dir):
     assert distances[houses.index, houses.segment - 1].sum() <= 0.25 * points.size
 
 
+def test_the_models_recover_a_market_whose_rules_are_known(spark, tmp_path):
+    dice = random.Random(2)
+    sizes = [30, 60, 120, 240, 480]
+    rows, truth = [], {}
+    for n in range(600):
+        size, furnished = dice.choice(sizes), dice.random() < 0.5
+        truth[n] = (sizes.index(size) + 1, furnished)
+        label = dice.choice([None, *["Furnished" if furnished else "Unfurnished"] * 3])
+        areas = dict.fromkeys(["luas_tanah", "luas_bangunan"], f"{size} m²")
+        odd = {"alamat": f"{dice.choice(['Aru', 'Aru', '', n])}, Tangerang", "daya_listrik": dice.choice([None, "900"])}
+        asked = f"{size * (13 if furnished else 10) + dice.randrange(9)} Juta"
+        rows.append(house(n, batch_id=n % 4, harga=asked, kondisi_perabotan=label, **areas, **odd))
+    market = write_tables(tmp_path, staged_listings=rows)
+
+    segments = dict(modelling.market_segments(spark, market).select("row_seq", "segment").collect())
+    chances = dict(modelling.learn_missing_furnishing(spark, market).select("row_seq", "p_furnished").collect())
+    assert {n: (segments[n], chances[n] > 0.5) for n in truth} == truth
+    later = modelling.train_price_model(spark, market).where("cohort = 'curr'").toPandas()
+    assert (later.prediction / later.price - 1).abs().median() < 0.03
+
+
 def test_chained_estimates_equal_chained_regressions_on_the_rows(spark):
     dice = numpy.random.default_rng(1)
     values = dice.normal(size=(500, 1)) * [1, 2, -1] + dice.normal(size=(500, 3)) + [5, 0, 2]
@@ -199,9 +216,9 @@ def test_chained_imputation_recovers_hidden_values(spark, sample_dir, column, pl
         assert (hidden[column] - hidden.truth).abs().mean() < 0.5 * (shown.truth.median() - hidden.truth).abs().mean()
 
 
-def test_sketched_class_medians_lie_within_one_percent_in_rank(spark, sample_dir):
-    classes = stated(sample_dir, "scoped_houses").groupby(["kecamatan", "furnishing"]).unit_price
-    found = imputation.approx_furnishing_medians(spark, sample_dir).collect()
+def test_sketched_class_medians_lie_within_one_percent_in_rank(spark, data_dir):
+    classes = stated(data_dir, "scoped_houses").groupby(["kecamatan", "furnishing"]).unit_price
+    found = imputation.approx_furnishing_medians(spark, data_dir).collect()
     assert len(found) == classes.ngroups
     for row in found:
         members = classes.get_group(row[:2])
@@ -212,11 +229,11 @@ def test_sketched_class_medians_lie_within_one_percent_in_rank(spark, sample_dir
             assert values[low - 1] <= row.median_unit_price <= values[high - 1]
 
 
-def test_stored_sketches_estimate_any_range_of_weeks(spark, sample_dir, tmp_path):
-    staged = connect(sample_dir).table("staged_listings").df()
-    seen = staged.dropna(subset="id_iklan").merge(stated(sample_dir, "crawl_dates"))
+def test_stored_sketches_estimate_any_range_of_weeks(spark, data_dir, tmp_path):
+    staged = connect(data_dir).table("staged_listings").df()
+    seen = staged.dropna(subset="id_iklan").merge(stated(data_dir, "crawl_dates"))
     weeks = seen.week_start.dt.date
-    found = sorted(history.approx_distinct_ads(spark, sample_dir, str(tmp_path)).collect())
+    found = sorted(history.approx_distinct_ads(spark, data_dir, str(tmp_path)).collect())
     assert [row[:2] for row in found] == sorted(weeks.value_counts().items())
     for row in found:
         assert row.ads == pytest.approx(seen.id_iklan[weeks == row.week_start].nunique(), rel=0.03)
@@ -267,3 +284,14 @@ def test_two_houses_are_enough_to_run(spark, tmp_path):
     assert [row.p_furnished for row in modelling.learn_missing_furnishing(spark, data_dir).collect()] == [None, None]
     assert [row.kamar_tidur for row in imputation.chained_imputation(spark, data_dir).collect()] == [3, 3]
     assert modelling.hedonic_price_regression(spark, data_dir).count() == 8
+
+
+def test_models_can_be_fitted_on_houses_that_are_all_alike(spark, tmp_path):
+    staged = [house(1, harga="500 Juta"), house(2, harga="500 Juta", kondisi_perabotan="Unfurnished", batch_id=2)]
+    log = [{"score_id": n, "cohort": "ref", "price": 500} for n in range(2)]
+    data_dir = write_tables(tmp_path, staged_listings=staged, scored_cohorts=log, price_model_nodes=[])
+    assert [row.prediction for row in modelling.train_price_model(spark, data_dir).collect()] == [500, 500]
+    assert [row.p_furnished for row in modelling.learn_missing_furnishing(spark, data_dir).collect()] == [0.5, 0.5]
+    assert [row.segment for row in modelling.market_segments(spark, data_dir).collect()] == [1, 1]
+    report = modelling.retrain_and_promote_model(spark, data_dir)
+    assert report.collect() == [("stored", 0, None, True), ("retrained", 0, None, False)]

@@ -1,5 +1,6 @@
 """The streams give the batch result however their input is cut up, restarted or replayed."""
 
+import os
 import random
 
 import pytest
@@ -58,11 +59,11 @@ def test_shuffled_arrivals_with_a_stop_between_write_and_commit(spark, odd_dir,
     assert_same_rows(deliver(rows[2::3]), connect(odd_dir), statements()[name])
 
 
-def test_pages_delivered_again_are_staged_once(spark, sample_dir, tmp_path):
-    fetched = connect(sample_dir).table("listing_pages").to_arrow_table().to_pylist()
+def test_pages_delivered_again_are_staged_once(spark, data_dir, tmp_path):
+    fetched = connect(data_dir).table("listing_pages").to_arrow_table().to_pylist()
     for part in (fetched[::2], fetched):
-        data_dir = write_tables(tmp_path, listing_pages=part)
-        staged = streams.stream_ingest_listing_pages(spark, data_dir, f"{tmp_path}/out")
+        delivered = write_tables(tmp_path, listing_pages=part)
+        staged = streams.stream_ingest_listing_pages(spark, delivered, f"{tmp_path}/out")
 
     distinct = {page["page_id"]: page for page in fetched}
     wanted = []
@@ -86,6 +87,17 @@ def test_an_ad_that_returns_to_its_first_price_is_withdrawn(spark, tmp_path):
     assert see(1, 600) == [("a", 600, 500, -100, 450, 4)]
 
 
+def test_a_file_that_arrives_with_an_old_time_stamp_still_counts(spark, tmp_path):
+    data_dir = write_tables(tmp_path, staged_listings=[house(2, id_iklan="a")])
+    streams.stream_first_seen_ads(spark, data_dir, f"{tmp_path}/out")
+    seen = set(tmp_path.glob("staged_listings.parquet/*"))
+    write_tables(tmp_path, staged_listings=[house(1, id_iklan="a")])
+    (late,) = set(tmp_path.glob("staged_listings.parquet/*")) - seen
+    os.utime(late, (1, 1))
+    found = streams.stream_first_seen_ads(spark, data_dir, f"{tmp_path}/out")
+    assert found.select("row_seq", "copies").collect() == [(1, 2)]
+
+
 def test_a_long_stream_passes_through_a_full_version(spark, odd_dir, tmp_path):
     rows = odd_tables()["staged_listings"]
     parts = KeyedTable.full_every + 2
