@@ -27,8 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = parser.parse_args(arguments)
 
     if given.command == "list":
-        for name, job in jobs.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()))
         return
 
     options = {name: _value(text) for name, _, text in (setting.partition("=") for setting in given.set)}

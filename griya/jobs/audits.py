@@ -19,7 +19,7 @@ def batch_parse_rates(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
 
 def estate_keyword_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List the amenities that set the estate flag, and spellings such as `play ground` that narrowly miss it."""
-    return audits.estate_amenities(read_table(spark, data_dir, "staged_listings"), rules)
+    return audits.estate_amenities(scan_staging(spark, data_dir), rules)
 
 
 def profile_staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def profile_staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every city and district spelling with its ad count, to show which ads exact matching splits off."""
-    return audits.place_spellings(read_table(spark, data_dir, "staged_listings"))
+    return audits.place_spellings(scan_staging(spark, data_dir))
 
 
 def batch_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ def ad_price_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Write each ad's asking prices as numbered versions, each valid from one batch to another."""
-    versions = history.price_versions(read_table(spark, data_dir, "staged_listings"), rules)
+    versions = history.price_versions(scan_staging(spark, data_dir), rules)
     return overwrite_table(versions, f"{output_folder(spark, out_dir)}/ad_price_history")
 
 
@@ -41,5 +41,5 @@ def repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_ad_price_index(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimate a weekly asking-price index from ads seen in several weeks, free of changes in the mix of houses."""
-    priced = history.priced_sightings(read_table(spark, data_dir, "staged_listings"), rules).where(in_price_band(rules))
+    priced = history.priced_sightings(scan_staging(spark, data_dir), rules).where(in_price_band(rules))
     return repeat_price_index(history.with_crawl_dates(priced, read_table(spark, data_dir, "crawl_batches")))

@@ -98,7 +98,7 @@ def impute_area_nearest_donors(
     `target` and `feature` may be any two measures, and `by` any other staging columns.
     """
     measures = measure_columns(rules)
-    ads = one_copy_per_ad(read_table(spark, data_dir, "staged_listings"), rules.latest_copy)
+    ads = one_copy_per_ad(scan_staging(spark, data_dir), rules.latest_copy)
     ads = ads.selectExpr("row_seq", *by, *aliased({name: measures[name] for name in (feature, target)}))
     ads = checkpointed(ads.dropna(subset=[*by, feature]))
     estimated = nearest_donors(

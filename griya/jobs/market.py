@@ -41,7 +41,7 @@ def amenity_price_premium(spark: SparkSession, data_dir: str, rules: Rules = DEF
 
 def amenity_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the amenities that are often advertised together, to check the keywords that mark a housing estate."""
-    return market.frequent_amenities(one_copy_per_ad(read_table(spark, data_dir, "staged_listings")))
+    return market.frequent_amenities(one_copy_per_ad(scan_staging(spark, data_dir)))
 
 
 def mart_correlations(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

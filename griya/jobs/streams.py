@@ -81,7 +81,7 @@ def stream_refresh_mart(
 
 def stream_first_seen_ads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deduplicate ads as sightings stream in, keeping each ad's earliest copy even when it arrives late."""
-    copies = aggregates.first_copies(stream_table(spark, data_dir, "staged_listings"))
+    copies = aggregates.first_copies(stream_table(spark, data_dir, "staged_listings", spread=True))
     return upsert_into_table(copies, ["id_iklan"], *_table_and_checkpoint(spark, out_dir, "live_first_copies"))
 
 
@@ -89,7 +89,7 @@ def stream_price_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Keep a live list of the ads whose asking price has moved since they were first seen."""
-    moves = aggregates.price_moves(stream_table(spark, data_dir, "staged_listings"), rules)
+    moves = aggregates.price_moves(stream_table(spark, data_dir, "staged_listings", spread=True), rules)
     path, checkpoint = _table_and_checkpoint(spark, out_dir, "live_price_changes")
     return upsert_into_table(moves, ["id_iklan"], path, checkpoint, withdrawn="price_change = 0")
 

@@ -33,7 +33,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def _has_few_splits(scan: DataFrame) -> bool:
-    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = scan.rdd.getNumPartitions()
+    if cores / 2 <= splits <= 4 * cores:
+        # A row group cannot be divided, so most of these splits may be empty. Finding out reads no column.
+        splits = scan.selectExpr("spark_partition_id()").distinct().count()
+    return splits < cores / 2
 
 
 def _spread(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from griya.jobs import ingest, marts, staging
 from griya.jobs.sql import statements
 from griya.plans import etl
+from griya.plans.marts import bi_mart
 from griya.plans.widening import widen
 from griya.sources import publishing
 from griya.sources.batches import BatchTable
@@ -101,6 +102,15 @@ def test_a_single_crawler_file_is_read_in_order(spark, tmp_path):
     assert rows == [(0, 9, " 1", 'a "b",\nc', None, "[]"), (1, 9, "2", None, None, None)]
 
 
+def test_a_single_crawler_file_gives_a_mart(spark, tmp_path):
+    pairs = [("ID Iklan", "a"), ("Tipe Properti", "Rumah"), ("Sertifikat", tables.FREEHOLD)]
+    pairs += [("Luas Tanah", "90 m²"), ("Daya Listrik", "900 Watt")]
+    records = [f'Rp {price} Juta,"Aru, Tangerang",Gym,"{pairs}"' for price in (700, 650)]
+    (tmp_path / "today.csv").write_bytes("\r\n".join(["harga,alamat,fasilitas,spesifikasi", *records]).encode())
+    mart = bi_mart(widen(read_raw_listings(spark, f"{tmp_path}/today.csv", batch_id=1)))
+    assert mart.collect() == [(700, "Aru", 1, 900, 1, 1, 0, 0, 1, None, "Bagus", 90, 90, 0)]
+
+
 def test_a_load_touches_only_its_own_batches_and_only_if_it_succeeds(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint, batch_id bigint")
     table.seed(spark.range(6).selectExpr("id", "id % 3 AS batch_id"))

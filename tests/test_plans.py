@@ -14,6 +14,7 @@ from griya.runtime import checkpointed, shared_folder
 from griya.sources.database import embedded_url
 from griya.sources.tables import read_table
 from tests.sizes import plans_for_large_tables
+from tests.tables import house, write_tables
 
 
 @pytest.fixture
@@ -37,6 +38,23 @@ def test_first_copies_are_picked_before_the_shuffle_from_only_the_needed_columns
     assert "harga" in columns and "fasilitas" not in columns and "kamar_tidur" not in columns
 
 
+def test_rows_are_dealt_out_only_if_their_files_cannot_occupy_the_cores(spark, tmp_path, plan_of):
+    def is_dealt_out() -> bool:
+        return "Exchange" in plan_of(read_table(spark, str(tmp_path), "staged_listings", spread=True))
+
+    write_tables(tmp_path, staged_listings=[house(n) for n in range(100)])
+    (only_file,) = tmp_path.glob("*/*.parquet")
+    # Several splits, of which just one holds the file's single row group.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", only_file.stat().st_size // 4)
+    try:
+        assert is_dealt_out()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for n in range(100, 103):
+        write_tables(tmp_path, staged_listings=[house(n)])
+    assert not is_dealt_out()
+
+
 def test_the_cohort_filter_reaches_the_scan(spark, sample_dir, plan_of):
     assert re.search(r"PushedFilters: .*In\(cohort", plan_of(monitoring.regression_quality(spark, sample_dir)))
 
