@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from griya.operators.skew import lookup
-from griya.runtime import Size, measured
+from griya.runtime import Size, measured, scratch_table
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
     )
     while True:
-        edges, size = measured(edges.distinct())
+        edges, size = measured(edges.distinct(), scratch_table)
         unsettled, left = measured(_unsettled_nodes(edges))
         if not left.rows:
             break

@@ -70,12 +70,23 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def measured(frame: DataFrame) -> tuple[DataFrame, Size]:
-    """Checkpoint `frame`, and count its rows and bytes in the same pass."""
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like `checkpointed`, as a Parquet table, for loops.
+
+    A checkpoint inherits Spark's size estimate, which every join multiplies until working it out stalls planning.
+    """
+    spark = frame.sparkSession
+    path = output_folder(spark, None)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def measured(frame: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpointed) -> tuple[DataFrame, Size]:
+    """Store `frame` in the shared folder, and count its rows and bytes in the same pass."""
     row_bytes = " + ".join(_value_bytes(quoted(field.name), field.dataType) for field in frame.schema)
     totals = {"rows": "count(*)", "bytes": f"sum({row_bytes})", "largest_row_bytes": f"max({row_bytes})"}
     seen = Observation()
-    stored = checkpointed(frame.observe(seen, *named(totals)))
+    stored = store(frame.observe(seen, *named(totals)))
     size = Size(**{name: total or 0 for name, total in seen.get.items()})
     return stored, size._replace(
         small=size.bytes <= small_table_bytes(frame.sparkSession),

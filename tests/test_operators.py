@@ -154,3 +154,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, either_plan):
     links = [*zip(chain, chain[1:]), *((max(hub), node) for node in hub), *zip(ring, ring[1:] + ring[:1])] * 2
     found = connected_components(constant_table(spark, links, "a int, b int"), "a", "b")
     assert_rows_close(found.collect(), [(node, min(part), len(part)) for part in (chain, hub, ring) for node in part])
+
+
+def test_a_chain_that_needs_many_passes_is_one_component(spark):
+    found = connected_components(spark.range(20_000).selectExpr("id AS a", "id + 1 AS b"), "a", "b")
+    assert found.groupBy("component", "size").count().collect() == [(0, 20_001, 20_001)]
