@@ -8,26 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from griya.operators.skew import lookup
-from griya.runtime import Size, measured, scratch_table
+from griya.runtime import Scratch, Size, checkpointed, measured
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """One row per linked `node`, with the lowest node of its `component` and the component's `size`."""
-    edges = links.where(f"{one} != {other}").selectExpr(
-        f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
-    )
-    while True:
-        edges, size = measured(edges.distinct(), scratch_table)
-        unsettled, left = measured(_unsettled_nodes(edges))
-        if not left.rows:
-            break
-        edges = _small_star(_large_star(edges, unsettled, left), size)
-
+    edges, size = component_stars(links, one, other)
     centres = edges.groupBy("low").agg(F.expr("count(*) + 1 AS size"))
     members = lookup(edges, centres, ["low"], "inner", size).selectExpr("high AS node", "low AS component", "size")
     return members.union(centres.selectExpr("low", "low", "size"))
 
 
+def component_stars(links: DataFrame, one: str, other: str) -> tuple[DataFrame, Size]:
+    """Each node `high` that is not the lowest of its component, with that lowest node as `low`."""
+    edges = links.where(f"{one} != {other}").selectExpr(
+        f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
+    )
+    with Scratch(links.sparkSession) as scratch:
+        while True:
+            edges, size = measured(edges.distinct(), scratch.table)
+            scratch.release(keep_last=1)
+            unsettled, left = measured(_unsettled_nodes(edges))
+            if not left.rows:
+                return checkpointed(edges), size
+            edges = _small_star(_large_star(edges, unsettled, left), size)
+
+
 def _unsettled_nodes(edges: DataFrame) -> DataFrame:
     """The nodes that are neither the centre nor a tip of a star, each with its lowest neighbour."""
     return (

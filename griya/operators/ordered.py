@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from griya.functions.sql import aliased, listed, named, nested_literal
 from griya.operators.skew import hot_keys, join_on, with_parts
-from griya.runtime import UNMEASURED, Size, checkpointed
+from griya.runtime import UNMEASURED, Size, checkpointed, shuffle_tasks
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ class OrderedGroups:
         hot = None if within.fits_one_task else hot_keys(rows, keys)
         if hot is None:
             return cls(rows, keys, order)
-        tasks = _shuffle_tasks(rows)
+        tasks = shuffle_tasks(rows.sparkSession)
         marked = with_parts(rows, keys, hot)
         # Range boundaries are sampled, so the checkpoint fixes them for everything that follows.
         slices = checkpointed(
@@ -154,12 +154,8 @@ class OrderedGroups:
         )
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _by_slice(rows: DataFrame) -> DataFrame:
-    return rows.repartitionById(_shuffle_tasks(rows), "_slice")
+    return rows.repartitionById(shuffle_tasks(rows.sparkSession), "_slice")
 
 
 def collapse_runs(groups: OrderedGroups, value: str, **functions: WindowFunction) -> DataFrame:

@@ -1,9 +1,13 @@
 """Shared scratch space, measured checkpoints and the two size limits that choose between plans."""
 
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any, NamedTuple
 from urllib.parse import urlsplit
 
@@ -12,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from griya.functions.sql import named, quoted
+from griya.sources import folders
 
 SMALL_TABLE_BYTES = "spark.griya.smallTableBytes"
 MAX_GROUP_ROWS = "spark.griya.maxGroupRows"
@@ -29,6 +34,8 @@ class Size(NamedTuple):
 
 UNMEASURED = Size()
 
+_CONTEXTS_WITH_LIBRARY = weakref.WeakSet()
+
 
 def small_table_bytes(spark: SparkSession) -> int:
     """The size up to which a table is broadcast."""
@@ -40,6 +47,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks share this machine's disk and this JVM's memory."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -70,15 +82,35 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def scratch_table(frame: DataFrame) -> DataFrame:
-    """Like `checkpointed`, as a Parquet table, for loops.
+class Scratch:
+    """Parquet tables in new folders under the shared one, which are removed when the `with` block ends.
 
-    A checkpoint inherits Spark's size estimate, which every join multiplies until working it out stalls planning.
+    Loops use these rather than checkpoints. A checkpoint inherits Spark's size estimate, which every join
+    multiplies until working it out stalls planning.
     """
-    spark = frame.sparkSession
-    path = output_folder(spark, None)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release()
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """Write `frame` and return it as read back."""
+        path = output_folder(self._spark, None)
+        self._made.append(path)
+        frame.write.parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(path)
+
+    def release(self, keep_last: int = 0) -> None:
+        """Remove the tables written so far, except for the newest `keep_last`."""
+        while len(self._made) > keep_last:
+            system, path = folders.resolve(self._spark, self._made.pop(0))
+            system.delete(path, True)
 
 
 def measured(frame: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpointed) -> tuple[DataFrame, Size]:
@@ -112,3 +144,18 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers, unless it came as an archive that they have as well."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _CONTEXTS_WITH_LIBRARY or not package.is_dir():
+        return
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    location = f"{shared_folder(spark)}/griya-{uuid.uuid4().hex}.zip"
+    folders.write_new_file(spark, location, packed.getvalue())
+    spark.sparkContext.addPyFile(folders.qualified(spark, location))
+    _CONTEXTS_WITH_LIBRARY.add(spark.sparkContext)

@@ -3,42 +3,53 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as a full URI."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.makeQualified(path).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is a single file."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.isFile(path)
 
 
 def children(spark: SparkSession, location: str) -> list[str]:
     """The names directly inside a folder, which may be absent."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Make a folder unless it exists."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     system.mkdirs(path)
 
 
 def touch(spark: SparkSession, location: str) -> None:
     """Leave an empty marker file."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     system.createNewFile(path)
+
+
+def write_new_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file where there is none yet."""
+    system, path = resolve(spark, location)
+    stream = system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

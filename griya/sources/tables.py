@@ -29,10 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     if tuple(rows.columns) != columns:
         # Spark lists the partition columns of a table last.
         rows = rows.selectExpr(*columns)
-    return _spread(rows) if spread and _has_few_splits(rows) else rows
+    return _spread(rows) if spread and has_few_splits(rows) else rows
 
 
-def _has_few_splits(scan: DataFrame) -> bool:
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether a scan would leave more than half of the cores idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = scan.rdd.getNumPartitions()
     if cores / 2 <= splits <= 4 * cores:
@@ -60,7 +61,7 @@ def stream_table(
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(INPUT_TABLES[name]).options(maxBytesPerTrigger=bytes_per_trigger, **ANY_FILE_AGE)
     rows = reader.parquet(path)
-    return _spread(rows) if spread and _has_few_splits(read_table(spark, data_dir, name)) else rows
+    return _spread(rows) if spread and has_few_splits(read_table(spark, data_dir, name)) else rows
 
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
