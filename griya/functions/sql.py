@@ -21,12 +21,12 @@ def literal(value: str | int | float | None) -> str:
 
 
 def nested_literal(value: list | dict, data_type: str) -> str:
-    """A constant array, map or struct, which Spark folds once while it plans."""
-    return f"from_json({literal(json.dumps(value))}, {literal(data_type)})"
+    """A constant array, map or struct, which Spark folds once while it plans. Long map keys are an error."""
+    return f"from_json({literal(json.dumps(value))}, {literal(data_type)}, map('mode', 'FAILFAST'))"
 
 
 def quoted(name: str) -> str:
-    """A column name, whatever characters it holds."""
+    """A column name in back quotes. In SQL text Spark still substitutes `${name}`, so no name from data goes there."""
     return "`" + name.replace("`", "``") + "`"
 
 

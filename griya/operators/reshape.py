@@ -17,15 +17,16 @@ def name_index(labels: str) -> str:
     return f"array_join(transform({labels}, label -> replace({column_name('label')}, ',', ' ')), ',', '')"
 
 
-def columns_by_name(rows: DataFrame, index: str, values: str, columns: Iterable[str], keep: Iterable[str]) -> DataFrame:
+def columns_by_name(rows: DataFrame, index: str, values: str, columns: Sequence[str], keep: Iterable[str]) -> DataFrame:
     """The `keep` columns, then each of `columns` from the array `values` at its first place in a `name_index`.
 
     An absent name, an absent value and an empty one give null.
     """
     filled = f"IF(array_contains({values}, ''), transform({values}, value -> IF(value = '', NULL, value)), {values})"
-    picks = {name: f"get(_values, find_in_set({literal(name.replace(',', ' '))}, _index) - 1)" for name in columns}
+    picks = [f"get(_values, find_in_set({literal(name.replace(',', ' '))}, _index) - 1)" for name in columns]
     ready = rows.selectExpr(*keep, f"{index} AS _index", f"{filled} AS _values")
-    return ready.selectExpr("* EXCEPT (_index, _values)", *aliased(picks))
+    # Scraped names can hold any character, so they are given by position and never become SQL identifiers.
+    return ready.selectExpr("* EXCEPT (_index, _values)", *picks).toDF(*ready.columns[:-2], *columns)
 
 
 def parse_specs(rows: DataFrame, column: str) -> DataFrame:

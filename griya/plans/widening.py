@@ -11,9 +11,10 @@ from griya.functions.sql import aliased, evaluated_once, listed, nested_literal,
 from griya.operators.reshape import parse_specs, pivot_specs
 from griya.schemas import ATTRIBUTE_COLUMNS, BASE_COLUMNS, RAW_COLUMNS, STAGING_COLUMNS
 
-_REJECTION = """CASE WHEN spesifikasi = 'spesifikasi' THEN 'header'
-                     WHEN coalesce(spesifikasi, '') = '' THEN 'missing'
-                     ELSE 'malformed' END"""
+# Why a record whose list is not well formed gives no row.
+REJECTION = """CASE WHEN spesifikasi = 'spesifikasi' THEN 'header'
+                    WHEN coalesce(spesifikasi, '') = '' THEN 'missing'
+                    ELSE 'malformed' END"""
 
 
 def widen(raw: DataFrame, attributes: Sequence[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
@@ -28,7 +29,7 @@ def widen(raw: DataFrame, attributes: Sequence[str] = ATTRIBUTE_COLUMNS) -> Data
 
 def rejected_records(raw: DataFrame) -> DataFrame:
     """The records that `widen` leaves out, unchanged, with the `reason`."""
-    return raw.where(f"NOT {is_well_formed('spesifikasi')}").selectExpr("*", f"{_REJECTION} AS reason")
+    return raw.where(f"NOT {is_well_formed('spesifikasi')}").selectExpr("*", f"{REJECTION} AS reason")
 
 
 def repaired_records(raw: DataFrame) -> DataFrame:
@@ -45,31 +46,34 @@ def repaired_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def discover_attributes(raw: DataFrame, max_columns: int = 10_000) -> dict[str, int]:
-    """Every attribute name in the records, in code point order, with the first batch that shows it."""
+def discover_attributes(raw: DataFrame, max_columns: int | None = None) -> dict[str, int]:
+    """Every attribute name in the records, in code point order, with the first batch that shows it.
+
+    The names become a schema, so they are collected. With `max_columns`, more than that many are an error.
+    """
     taken = ["", *(name for name in raw.columns if name != "spesifikasi")]
-    found = (
+    names = (
         parse_specs(raw, "spesifikasi")
         .selectExpr("batch_id", "explode_outer(spec_keys) AS key")
         .groupBy(F.expr(f"{column_name('key')} AS name"))
         .agg(F.min("batch_id"))
         .where(f"NOT {one_of('name', taken)}")
-        .take(max_columns + 1)
     )
-    if len(found) > max_columns:
-        raise ValueError(f"over {max_columns} attribute names do not make a table; use the long key/value form")
+    found = names.collect() if max_columns is None else names.take(max_columns + 1)
+    if max_columns is not None and len(found) > max_columns:
+        raise ValueError(f"more than max_columns={max_columns} attribute names; use the long key/value form")
     return dict(sorted(found))
 
 
 def describe_attributes(wide: DataFrame, first_batches: dict[str, int]) -> DataFrame:
     """One row per attribute column of `wide`, which ends with the columns of `discover_attributes`."""
-    # Discovered names can hold any character, so the columns are addressed by position.
+    # Discovered names can hold any character, so all columns are read and are addressed by position.
     by_position = [f"c{index}" for index in range(len(wide.columns))]
-    counts = listed(f"count({name})" for name in by_position[len(by_position) - len(first_batches) :])
+    counts, leading = listed(f"count({name})" for name in by_position), len(by_position) - len(first_batches)
     name = f"{nested_literal(list(first_batches), 'array<string>')}[index]"
     return (
         wide.toDF(*by_position)
-        .agg(F.expr(f"cast(array({counts}) AS array<bigint>) AS counts"))
+        .agg(F.expr(f"slice(array({counts}), {leading + 1}, {len(first_batches)}) AS counts"))
         .selectExpr("posexplode(counts) AS (index, filled)")
         .selectExpr(
             f"{name} AS column_name",

@@ -70,6 +70,15 @@ def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def with_literal_names(rows: DataFrame) -> DataFrame:
+    """Keep `${name}` in the names of all columns but the first from being replaced by a setting in Parquet files.
+
+    Spark hands a schema to Parquet as a Hadoop setting, where such variables are expanded up to the first unknown
+    one. The first column therefore carries one in its metadata, and has to be read along with the others.
+    """
+    return rows.withMetadata(rows.columns[0], {"expansion stops at": "${griya.never.set}"})
+
+
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few known rows, such as fitted coefficients, as a table that needs no Python worker to read."""
     records = [dict(zip(field_names(schema), row, strict=True)) for row in rows]
