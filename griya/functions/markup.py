@@ -1,6 +1,7 @@
 """Finds the ad in one stored page. This is Python because matching nested tags takes a stack."""
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from html import unescape
@@ -9,10 +10,12 @@ from html import unescape
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _WHITE_SPACE = re.compile(r"\s+", re.ASCII)
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)                                                  # a comment
-           | script(?=[\s/>]).*?(?:</script\s*>|\Z)                            # a whole script
-           | (/?) ([a-z][^\s/>]*+) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+) >  # a tag: slash, name, attributes
-           | [!?/a-z][^>]*>?                                                   # a declaration or a cut-off tag
+    r"""<(?: !--.*?(?:-->|\Z)                                       # a comment
+           | script(?=[\s/>]).*?(?:</script\s*>|\Z)                 # a whole script
+           | (/)? ((title|style|textarea)(?=[\s/>]) | [a-z][^\s/>]*+)             # a tag: its slash and name,
+             ((?:[^>=/]++ | /(?!>) | =\s*+(?:"[^"]*"|'[^']*'|[^\s>]*+))*+) (/?>|\Z)  # attributes and end,
+             (?(1)|(?(3)(?:(?<=/>) | (.*?)(?=</\3[\s/>]|\Z))))                    # and text that holds no tags
+           | [!?/][^>]*>?                                           # a declaration
          )""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
@@ -46,10 +49,11 @@ class _Element:
 def read_ad(html: str | None, markers: PageMarkers) -> dict | None:
     """The ad's fields and its `spesifikasi` pairs, or None if the page has no closed container."""
     parts = _MARKUP.split(html or "")
-    elements = _container_content(zip(parts[1::4], parts[2::4], parts[3::4]), markers.container_tag)
+    slashes, names, _, attributes, ends, enclosed, following = (parts[group::7] for group in range(1, 8))
+    elements = _container_content(zip(slashes, names, attributes, ends), markers.container_tag)
     if elements is None:
         return None
-    pieces = [unescape(piece) if "&" in piece else piece for piece in parts[4::4]]
+    pieces = [unescape(inside or after) for inside, after in zip(enclosed, following)]
 
     def text(element: _Element) -> str | None:
         return _WHITE_SPACE.sub(" ", "".join(pieces[element.start : element.end])).strip(" ") or None
@@ -69,18 +73,18 @@ def read_ad(html: str | None, markers: PageMarkers) -> dict | None:
 
 def _container_content(tags: Iterable[tuple], container: str) -> list[_Element] | None:
     """The elements inside the first `container`, in page order, or None if it is never closed."""
-    found, unclosed = [], []
-    for place, (is_end, name, attributes) in enumerate(tags):
-        tag = name and name.lower()
+    found, unclosed, open_tags = [], [], Counter()
+    for place, (is_end, name, attributes, end) in enumerate(tags):
+        tag = end and name.lower()
         if not tag or not (unclosed or tag == container):
             continue
         if is_end:
-            depth = len(unclosed) - 1
-            while depth >= 0 and unclosed[depth].tag != tag:
-                depth -= 1
-            while len(unclosed) > depth >= 0:
-                unclosed.pop().end = place
-            if depth == 0:
+            still_open = open_tags[tag]
+            while still_open and open_tags[tag] == still_open:
+                closed = unclosed.pop()
+                closed.end = place
+                open_tags[closed.tag] -= 1
+            if still_open and not unclosed:
                 return found
             continue
         element = _Element(tag, _class_of(attributes) if attributes else None, place, place)
@@ -90,8 +94,9 @@ def _container_content(tags: Iterable[tuple], container: str) -> list[_Element]
             if parent.last_child:
                 parent.last_child.next_sibling = element
             parent.last_child = element
-        if tag not in _VOID_TAGS and not attributes.endswith("/"):
+        if tag not in _VOID_TAGS and end != "/>":
             unclosed.append(element)
+            open_tags[tag] += 1
     return None
 
 

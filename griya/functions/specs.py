@@ -30,6 +30,12 @@ _PLAIN_PAIR = "'([^']*)', '([^']*)'"
 _OTHER_PAIRS = _series(f"(?:{_INNER_TUPLE}|{_INNER_LIST})", r"\]")
 _WELL_FORMED = rf"\A{_GAP}\[{_PLAIN_PAIRS}{_GAP}{_OTHER_PAIRS}\]{_GAP}\z"
 
+# Text to keep as it stands, namely anything but a list and any item; or else one item or pair
+# inside parentheses that only group it.
+_GROUPED = rf"(?s)(\A{_GAP}[^\[].*|{_ITEM})|{_OPEN}{_GAP}({_ITEM}|{_INNER_TUPLE}|{_INNER_LIST}){_GAP}{_CLOSE}"
+# Python refuses brackets that nest deeper than this.
+_MAX_NESTING = 200
+
 _BACKSLASH = literal("\\")
 _PIECE = literal(rf"{_ESCAPE}|[^\\]++")
 # The one-letter escapes and the characters they stand for.
@@ -38,7 +44,15 @@ _SHORT_ESCAPES = {"\\\\": "\\", "\\'": "'", '\\"': '"', "\\n": "\n", "\\r": "\r"
 
 def is_well_formed(text: str) -> str:
     """Whether the text is one list of lists or tuples that hold only quoted strings and `None`."""
-    return f"coalesce({text} RLIKE {literal(_WELL_FORMED)}, false)"
+    pattern = literal(_WELL_FORMED)
+    return f"coalesce({text} RLIKE {pattern} OR {_ungrouped(text)} RLIKE {pattern}, false)"
+
+
+def _ungrouped(text: str) -> str:
+    """The text without redundant parentheses, as in `[(('a', ('b')))]`. Each pass takes off the innermost ones."""
+    passes = f"least(regexp_count({text}, {literal(f'{_CLOSE}(?={_GAP}{_CLOSE})')}) + 2, {_MAX_NESTING})"
+    one_pass = f"regexp_replace(so_far, {literal(_GROUPED)}, '$1$2')"
+    return f"aggregate(sequence(1, {passes}), {text}, (so_far, pass) -> {one_pass})"
 
 
 def is_plain(text: str) -> str:
@@ -51,7 +65,8 @@ def spec_items(text: str, plain: str, place: int) -> str:
 
     `plain` is the result of `is_plain`, so that a caller who wants both items tests it once.
     """
-    tokens = f"regexp_extract_all(substring({text}, instr({text}, '[') + 1), {literal(_ANY_PAIR)}, {place})"
+    pairs = f"substring({_ungrouped(text)}, instr({text}, '[') + 1)"
+    tokens = f"regexp_extract_all({pairs}, {literal(_ANY_PAIR)}, {place})"
     body = "substring(token, 2, length(token) - 2)"
     item = f"""CASE WHEN token IN ('', 'None') THEN NULL
                     WHEN contains(token, {_BACKSLASH}) THEN {_unescaped(body)}

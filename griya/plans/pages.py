@@ -1,19 +1,15 @@
 """From the crawler's stored pages to raw listing records."""
 
 import pandas
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from griya.functions import markup
 from griya.functions.markup import PageMarkers, read_ad
 from griya.functions.specs import format_specs
 from griya.functions.sql import named, one_of
+from griya.runtime import ship_library
 from griya.schemas import text_fields
 
-# The reader travels with the tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(markup)
-
 FETCH_SUCCEEDED = "(status = 200 AND html != '') IS TRUE"
 SKIPPED_PAGES = "page_id bigint, batch_id bigint, url string, fetched_at timestamp_ntz, status int, reason string"
 
@@ -26,6 +22,7 @@ def read_pages(pages: DataFrame, markers: PageMarkers) -> DataFrame:
 
     Repeated deliveries are merged after the extraction, so that no page text is shuffled.
     """
+    ship_library(pages.sparkSession)
     fields = [*markers.first_of, *markers.all_of]
 
     @F.pandas_udf(f"{text_fields(fields)}, spesifikasi array<array<string>>")

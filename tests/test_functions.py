@@ -3,7 +3,9 @@
 import ast
 import csv
 import io
+import itertools
 import random
+import time
 import warnings
 
 import pytest
@@ -16,6 +18,8 @@ from griya.rules import Rules
 from griya.sources.tables import constant_table
 from tests.tables import ODD_SPEC_LISTS
 
+ATTRIBUTES = [("data-u", "/a/"), ("href", "/x/"), ("class", "harga")]
+
 
 def evaluate(spark, expression: str, texts) -> list:
     rows = constant_table(spark, enumerate(texts), "n int, text string").repartition(1)
@@ -120,8 +124,9 @@ def test_specification_lists_read_as_in_python(spark):
     # Shuffled punctuation, nearly all of it malformed.
     tokens = ["[", "]", "(", ")", ",", " ", "None", "('a', 'b')", "['a']", "[]"]
     shuffled = ("[" + "".join(dice.choices(tokens, k=dice.randrange(6))) + "]" for _ in range(3000))
-    # Python also accepts redundant parentheses, which the crawler never writes.
-    texts += [text for text in shuffled if "(" not in text.replace("('a', 'b')", "pair").replace("()", "pair")]
+    texts += shuffled
+    texts += ["[(('Hook','Ya'))]", "[('Hook',('Ya'))]", "[( ([((None)), '(\\'a\\')']) ), (())]", "[('a' ('b'))]"]
+    texts += ["[" + "(" * 40 + "('a'),(('b')),'c'" + ")" * 40 + "]", "[(('a', 'b')]", "[(['a'],)]"]
     assert dict(zip(texts, spark_pairs(spark, texts))) == {text: python_pairs(text) for text in texts}
 
 
@@ -179,6 +184,27 @@ def test_pages_without_a_closed_main_element_have_no_ad(html):
     assert read_ad(html, PageMarkers()) is None
 
 
+def test_the_quote_style_and_order_of_attributes_do_not_matter():
+    for quotes in itertools.product(['"', "'", ""], repeat=3):
+        page, link, marker = (f"{name}={quote}{value}{quote}" for (name, value), quote in zip(ATTRIBUTES, quotes))
+        for attributes in (f"{link} {marker}", f"{marker} {link}"):
+            html = f"<main {page}><i class='x'/><a {attributes}>Rp 1</a></main>"
+            assert read_ad(html, PageMarkers())["harga"] == "Rp 1", html
+
+
+def test_titles_styles_and_text_areas_hold_no_tags():
+    head = "<title>a <main> b</title><STYLE media=all>/* <main> */</style>"
+    body = "<main><svg><title/></svg><p class=harga>Rp <textarea></main><b></textarea> 1</p></main>"
+    assert read_ad(head + body, PageMarkers())["harga"] == "Rp </main><b> 1"
+
+
+@pytest.mark.parametrize("damage", ["<b>" * 50_000 + "</i>" * 50_000, '<a x=">" ' * 50_000], ids=["strays", "cut off"])
+def test_damaged_pages_take_linear_time(damage):
+    began = time.process_time()
+    assert read_ad(f"<main>{damage}", PageMarkers()) is None
+    assert time.process_time() - began < 3
+
+
 def test_page_markers_can_be_changed():
     markers = PageMarkers("article", {"harga": "price"}, {"fasilitas": "tag"}, key_tag="th", value_tag="td")
     html = "<article><i class=price>1</i><i class=tag>a</i><i class=tag>b</i><tr><th>k</th><td>v</td></tr></article>"
