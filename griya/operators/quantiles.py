@@ -5,9 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from griya.functions.sql import named
+from griya.functions.sql import aliased, named
 from griya.operators.ordered import OrderedGroups, group_sum, running_sum
-from griya.runtime import UNMEASURED, Size, measured
+from griya.operators.skew import lookup
+from griya.runtime import UNMEASURED, Size, max_group_rows, measured
+
+# A sketch is read at this many evenly spaced ranks, and errs by half a step at most. A bracket reaches three steps
+# to either side of the middle, so that less than a hundredth of the sketched values lie inside it.
+_STEPS = 1000
+_SHRINK = 100
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str, within: Size = UNMEASURED) -> DataFrame:
@@ -26,16 +32,59 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, within: Size
 def medians(
     rows: DataFrame, keys: Sequence[str], value: str, within: Size = UNMEASURED, accuracy: int | None = None
 ) -> DataFrame:
-    """Per group: its row count `members`, the count of non-null values `known`, and their `median`.
+    """Per group: its row count `members`, the count of non-null values `known`, and their exact `median`.
 
-    Spark's own exact median keeps a group's values in memory, so it is used on short input only. With
-    `accuracy` the median comes from a mergeable sketch instead, in one pass and within 1 / accuracy in rank.
+    Spark's median keeps a count for each distinct value of a group. In a large group, a sketch therefore first
+    brackets the middle, and all values are clamped to the bracket, which leaves few and does not move the median.
+    With `accuracy` the sketch itself answers, in one pass and within 1 / accuracy in rank.
     """
-    if accuracy or within.fits_one_task:
+    values, median = rows.selectExpr(*keys, f"double({value}) AS _value"), "median(_value)"
+    if accuracy:
         # Two quantiles a hair apart give both middle values of a group that the sketch holds in full.
-        middle = f"percentile_approx(double({value}), array(0.5D, 0.500000001D), {accuracy})"
-        median = f"({middle}[0] + {middle}[1]) / 2" if accuracy else f"median({value})"
-        return rows.groupBy(*keys).agg(*named({"members": "count(*)", "known": f"count({value})", "median": median}))
-    lower, upper = (f"double(min(value) FILTER (WHERE 2 * at_most {reaches} known))" for reaches in (">=", ">"))
-    totals = {"members": "sum(copies)", "known": "max(known)", "median": f"({lower} + {upper}) / 2"}
-    return distribution(rows, keys, value).groupBy(*keys).agg(*named(totals))
+        middle = f"percentile_approx(_value, array(0.5D, 0.500000001D), {accuracy})"
+        median = f"({middle}[0] + {middle}[1]) / 2"
+    else:
+        if within == UNMEASURED:
+            values, within = measured(values)
+        if not within.fits_one_task:
+            values = _clamped(values, keys, within.rows)
+    return values.groupBy(*keys).agg(*named({"members": "count(*)", "known": "count(_value)", "median": median}))
+
+
+def _clamped(values: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
+    """Clamp `_value` so that no group has more distinct values than one task may hold."""
+    limit = max_group_rows(values.sparkSession)
+    # NaN ranks highest, but a sketch cannot order it.
+    ordered = "nanvl(_value, double('inf'))"
+    around_middle = f"percentile_approx({ordered}, array(0.5 - 3 / {_STEPS}, 0.5 + 3 / {_STEPS}), {2 * _STEPS})"
+    brackets, size = measured(
+        values.groupBy(*keys)
+        .agg(*named({"_sketched": "count(_value)", "marks": around_middle}))
+        .where(f"_sketched > {limit}")
+        .selectExpr(*keys, "_sketched", "marks[0] AS _low", "marks[1] AS _high")
+    )
+    if not size.rows:
+        return values
+    while most_rows > _SHRINK * limit and not brackets.where(f"_sketched > {_SHRINK * limit}").isEmpty():
+        brackets, size = measured(_narrowed(lookup(values, brackets, keys, "inner", size), keys))
+    clamp = f"CASE WHEN _value < _low THEN _low WHEN {ordered} > _high THEN _high ELSE _value END"
+    return lookup(values, brackets, keys, within=size).selectExpr(*keys, f"{clamp} AS _value")
+
+
+def _narrowed(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Tighter brackets, from a sketch of the values strictly inside and a count of those below."""
+    inside = "IF(_value > _low AND _value < _high, _value, NULL)"
+    steps = ", ".join(f"{step / _STEPS}D" for step in range(_STEPS + 1))
+    summary = {
+        "_sketched": f"count({inside})",
+        "middle": "(count(_value) + 1) / 2 - count_if(_value <= _low)",
+        "marks": f"percentile_approx({inside}, array({steps}), {2 * _STEPS})",
+    }
+    lower, upper = (f"{way}(try_divide({way}(middle) * {_STEPS}, _sketched))" for way in ("floor", "ceil"))
+    ends = {
+        "_low": f"coalesce(get(marks, int(least({lower} - 2, {_STEPS}))), _low)",
+        "_high": f"coalesce(get(marks, int(greatest({upper} + 2, 0))), _high)",
+    }
+    groups = bracketed.groupBy(*keys, "_low", "_high").agg(*named(summary))
+    near = groups.withColumn("middle", F.expr("greatest(least(middle, _sketched + 1), 0)"))
+    return near.selectExpr(*keys, "_sketched", *aliased(ends))

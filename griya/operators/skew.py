@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from griya.functions.sql import all_of, listed
-from griya.runtime import UNMEASURED, Size, max_group_rows, measured
+from griya.runtime import UNMEASURED, Size, max_group_rows, measured, small_table_bytes
 
-# Bounds the broadcast of hot keys. A key outside the heaviest 10,000 holds under 0.01% of the rows.
-HOT_KEYS_TRACKED = 10_000
+# However small the limit on broadcasts is set, this many hot keys may be broadcast.
+MIN_HOT_KEYS = 10_000
 
 
 def join_on(
@@ -25,16 +25,20 @@ def join_on(
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hashes of the keys with too many rows for one task and the `_parts` each needs, or None."""
-    limit = max_group_rows(rows.sparkSession)
+    """The hashes of the keys with too many rows for one task and the `_parts` each needs, or None.
+
+    Should there be more than may be broadcast, two million by default, the heaviest are taken.
+    """
+    spark = rows.sparkSession
+    limit, room = max_group_rows(spark), max(small_table_bytes(spark) // 16, MIN_HOT_KEYS)
     hot, size = measured(
         rows.groupBy(F.expr(f"xxhash64({listed(keys)}) AS _key_hash"))
         .count()
         .where(f"count > {limit}")
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(HOT_KEYS_TRACKED)
         .selectExpr("_key_hash", f"ceil(count / {limit}) AS _parts")
     )
+    if size.rows > room:
+        hot, size = measured(hot.orderBy(F.desc("_parts"), "_key_hash").limit(room))
     return hot if size.rows else None
 
 
@@ -50,6 +54,7 @@ def lookup(
 
     A table measured as small is broadcast. Any other is shuffled, with the rows of each hot key dealt
     over several tasks and that key's table rows copied to all of them. `how` is `inner` or a left join.
+    Rows are dealt by their content, so they need a column that tells them apart.
     """
     if not within.small:
         table, within = measured(table)

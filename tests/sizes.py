@@ -8,13 +8,24 @@ from griya.runtime import MAX_GROUP_ROWS, SMALL_TABLE_BYTES
 
 
 @contextmanager
-def plans_for_large_tables(spark, small_table_bytes: int = 0):
-    """Inside this, next to nothing is broadcast and most groups and files are split."""
-    spark.conf.set(SMALL_TABLE_BYTES, str(small_table_bytes))
-    spark.conf.set(MAX_GROUP_ROWS, "6")
+def session_settings(spark, settings: dict[str, str]):
+    """Inside this, the session has the given settings."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        with mock.patch.object(csv_files, "QUICK_FILE_BYTES", 0):
-            yield
+        yield
     finally:
-        spark.conf.unset(SMALL_TABLE_BYTES)
-        spark.conf.unset(MAX_GROUP_ROWS)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def plans_for_large_tables(spark, small_table_bytes: int = 0):
+    """Inside this, next to nothing is broadcast and most groups and files are split."""
+    limits = {SMALL_TABLE_BYTES: str(small_table_bytes), MAX_GROUP_ROWS: "6"}
+    with session_settings(spark, limits), mock.patch.object(csv_files, "QUICK_FILE_BYTES", 0):
+        yield

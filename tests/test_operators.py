@@ -1,10 +1,13 @@
 """The general operators against brute force in Python, on rows where one group holds most of them."""
 
+import math
 import random
 import statistics
 from bisect import bisect_left, bisect_right
 from itertools import groupby
+from pathlib import Path
 
+import pyarrow
 import pytest
 
 from griya.operators import neighbours
@@ -13,6 +16,7 @@ from griya.operators.donors import nearest_donors
 from griya.operators.neighbours import nearest_neighbours
 from griya.operators.ordered import OrderedGroups, collapse_runs, following, number_rows, running_sum
 from griya.operators.quantiles import medians
+from griya.operators.running_medians import running_medians
 from griya.operators.skew import lookup
 from griya.runtime import measured
 from griya.sources.tables import constant_table
@@ -83,6 +87,32 @@ def test_medians_are_exact(spark, either_plan):
     assert set(medians(stored, ["grp"], "x", size).collect()) == set(wanted)
 
 
+def test_medians_stay_exact_when_their_brackets_are_narrowed_again(spark):
+    dice = random.Random(4)
+    groups = {
+        "spread": [dice.lognormvariate(0, 3) for _ in range(70_000)],
+        "odd": [dice.random() for _ in range(901)],
+        "tied": [dice.choice([1.0, 1.0, dice.random() * 2]) for _ in range(5000)],
+        "gap": [dice.random() + side for side in (0, 10**9) for _ in range(2000)],
+        "endless": [math.inf] * 700 + [0.0] * 600,
+        "few": [3.0, 1.0],
+    }
+    table = pyarrow.table({"grp": [name for name in groups for _ in groups[name]], "value": sum(groups.values(), [])})
+    with plans_for_large_tables(spark, small_table_bytes=1 << 20):
+        found = medians(spark.createDataFrame(table).repartition(7), ["grp"], "value").collect()
+    assert_rows_close(found, [(name, len(values), len(values), statistics.median(values)) for name, values in groups.items()])
+
+
+def test_running_medians_equal_the_median_after_each_step(spark, either_plan):
+    rows = skewed_rows(300, lambda dice: dice.randrange(1, 7), lambda dice: dice.choice([None, *range(20)]))
+    found = running_medians(frame(spark, rows, "step int, value int"), ["grp"], "value", "id", 8, bucket_rows=5)
+    wanted = {}
+    for name, members in groups_of([row for row in rows if row[3] is not None]).items():
+        so_far = ([row[3] for row in members if row[2] <= step] for step in range(8))
+        wanted[name] = [statistics.median(values) if values else None for values in so_far]
+    assert dict(found.collect()) == wanted
+
+
 def test_sketched_medians_stay_within_their_rank_error(spark):
     rows = spark.range(0, 200_000, 1, 4).selectExpr("id % 2 AS grp", "pow(hash(id), 3) AS x")
     values = {grp: sorted(row.x for row in rows.where(f"grp = {grp}").collect()) for grp in (0, 1)}
@@ -159,3 +189,10 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, either_plan):
 def test_a_chain_that_needs_many_passes_is_one_component(spark):
     found = connected_components(spark.range(20_000).selectExpr("id AS a", "id + 1 AS b"), "a", "b")
     assert found.groupBy("component", "size").count().collect() == [(0, 20_001, 20_001)]
+
+
+def test_the_passes_of_the_component_search_leave_no_tables_behind(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("griya-*"))
+    assert connected_components(spark.range(8).selectExpr("id", "id + 1 AS next"), "id", "next").count() == 9
+    assert set(shared.glob("griya-*")) == before
