@@ -58,7 +58,9 @@ def with_power(houses: DataFrame, rules: Rules = DEFAULT_RULES, within: Size = U
     by_city = defaultdict(list)
     for each in found:
         by_city[each.kota].append({"median": each.median, "value": each.daya_listrik, "members": each.members})
-    of_city = f"{nested_literal(by_city, f'map<string, {DONOR_CLASSES}>')}[kota]"
+    cities = nested_literal(list(by_city), "array<string>")
+    donors = nested_literal(list(by_city.values()), f"array<{DONOR_CLASSES}>")
+    of_city = f"get({donors}, int(array_position({cities}, kota)) - 1)"
     return houses.selectExpr("*", f"coalesce(daya_listrik, {nearest_class_mean(of_city, 'luas_bangunan', 1)}) AS power")
 
 
@@ -101,7 +103,8 @@ def with_position(houses: DataFrame, classes: DataFrame, own_value: str, within:
 
 def imputed_houses(staging: DataFrame, rules: Rules, *columns: str) -> DataFrame:
     """The houses in scope with price, areas, `columns` and the imputers' results. Staging is read once."""
-    houses, size = stored_houses(staging, rules, [*columns, "price", "luas_tanah", *IMPUTER_INPUTS])
+    # `row_seq` tells identical reposts apart, so that the join with the districts can deal them over its tasks.
+    houses, size = stored_houses(staging, rules, [*columns, "row_seq", "price", "luas_tanah", *IMPUTER_INPUTS])
     return impute(houses, rules, size)
 
 
