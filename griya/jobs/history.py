@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from griya.models.least_squares import repeat_price_index
+from griya.models.least_squares import MAX_WEEK_PAIRS, repeat_price_index
 from griya.plans import history
 from griya.plans.houses import in_price_band
 from griya.rules import DEFAULT_RULES, Rules
@@ -39,7 +39,10 @@ def repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.same_house_clusters(scan_staging(spark, data_dir))
 
 
-def repeat_ad_price_index(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def repeat_ad_price_index(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, max_week_pairs: int = MAX_WEEK_PAIRS
+) -> DataFrame:
     """Estimate a weekly asking-price index from ads seen in several weeks, free of changes in the mix of houses."""
     priced = history.priced_sightings(scan_staging(spark, data_dir), rules).where(in_price_band(rules))
-    return repeat_price_index(history.with_crawl_dates(priced, read_table(spark, data_dir, "crawl_batches")))
+    dated = history.with_crawl_dates(priced, read_table(spark, data_dir, "crawl_batches"))
+    return repeat_price_index(dated, max_week_pairs)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from griya.functions.labels import binarize_furnishing, decode_furnishing
 from griya.functions.sql import aliased
+from griya.models.chained import MAX_SWEEPS
 from griya.operators.donors import nearest_donors
 from griya.plans import imputation
 from griya.plans.completion import completed_houses
@@ -17,16 +18,23 @@ from griya.runtime import checkpointed, together
 from griya.sources.tables import read_table, scan_staging
 
 
+def _city(rules: Rules) -> list[str]:
+    """Classes belong to a city, so a report on all cities has to name it."""
+    return ["kota"] if rules.city is None else []
+
+
 def power_class_medians(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give the median building area of each electrical power class, the yardstick for filling missing power."""
     classes = imputation.power_classes(houses_in_scope(scan_staging(spark, data_dir), rules), rules)
-    return classes.selectExpr("daya_listrik", "members AS houses", "median AS median_area")
+    return classes.selectExpr(*_city(rules), "daya_listrik", "members AS houses", "median AS median_area")
 
 
 def furnishing_class_medians(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give the median price per square metre of furnished and of unfurnished houses in each district."""
     classes = imputation.furnishing_classes(houses_in_scope(scan_staging(spark, data_dir), rules), rules)
-    return classes.selectExpr("kecamatan", "furnishing", "members AS houses", "median AS median_unit_price")
+    return classes.selectExpr(
+        *_city(rules), "kecamatan", "furnishing", "members AS houses", "median AS median_unit_price"
+    )
 
 
 def approx_furnishing_medians(
@@ -35,7 +43,7 @@ def approx_furnishing_medians(
     """Estimate the furnishing class medians from sketches, in one pass and within 1 / `accuracy` in rank."""
     houses = houses_in_scope(scan_staging(spark, data_dir), rules)
     return imputation.furnishing_classes(houses, replace(rules, median_accuracy=accuracy)).selectExpr(
-        "kecamatan", "furnishing", "members AS houses", "known AS priced", "median AS median_unit_price"
+        *_city(rules), "kecamatan", "furnishing", "members AS houses", "known AS priced", "median AS median_unit_price"
     )
 
 
@@ -107,12 +115,14 @@ def impute_area_nearest_donors(
     return estimated.selectExpr("row_seq", feature, "donors", f"estimate AS {target}")
 
 
-def chained_imputation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def chained_imputation(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, max_sweeps: int = MAX_SWEEPS
+) -> DataFrame:
     """Fill power, furnishing, building area and room counts together, each estimated from all the others.
 
     One row per house in scope. Stated values are kept, and `imputed` names the columns that were filled.
     """
-    return completed_houses(scan_staging(spark, data_dir), rules)
+    return completed_houses(scan_staging(spark, data_dir), rules, max_sweeps)
 
 
 def imputer_backtest(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

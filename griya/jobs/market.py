@@ -69,7 +69,7 @@ def underpriced_houses(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, per_district: int = 10
 ) -> DataFrame:
     """List, per district, the ads priced furthest below the stored model's estimate."""
-    model = StoredModel.from_nodes(read_table(spark, data_dir, "price_model_nodes"))
+    model = StoredModel.load(spark, data_dir, rules)
     scored = model.score(house_features(scan_staging(spark, data_dir), rules, "row_seq", "id_iklan"))
     return market.bargains(scored, per_district).selectExpr(
         "kecamatan", "place", "row_seq", "id_iklan", "price", "prediction", "price_ratio"

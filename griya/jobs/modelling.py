@@ -54,6 +54,7 @@ def retrain_and_promote_model(
         held_out="cohort = 'curr' AND score_id % 5 = 0",
         nodes=read_table(spark, data_dir, "price_model_nodes"),
         models_dir=f"{output_folder(spark, out_dir)}/models",
+        rules=rules,
     )
 
 

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from griya.models.explain import with_effects
 from griya.models.price import load_current_model
 from griya.models.stored import StoredModel, partial_dependence
 from griya.plans import monitoring
-from griya.plans.marts import feature_table
+from griya.plans.marts import feature_table, house_features
 from griya.rules import DEFAULT_RULES, Rules
 from griya.runtime import output_folder
+from griya.schemas import MODEL_FEATURES
 from griya.sources.tables import overwrite_table, read_table, scan_staging
 
 
@@ -22,10 +24,7 @@ def score_feature_table(
 
     With the `models_dir` of a retraining, whichever model that left current is used instead.
     """
-    if models_dir:
-        model = load_current_model(spark, models_dir)
-    else:
-        model = StoredModel.from_nodes(read_table(spark, data_dir, "price_model_nodes"))
+    model = load_current_model(spark, models_dir, rules) if models_dir else StoredModel.load(spark, data_dir, rules)
     scored = model.score(feature_table(scan_staging(spark, data_dir), rules))
     return overwrite_table(scored, f"{output_folder(spark, out_dir)}/scored_features")
 
@@ -35,7 +34,7 @@ def model_quality_report(
 ) -> DataFrame:
     """Score the logged `ref` cohort and today's feature table, and report quality overall (bin 0) and by price bin."""
     out = output_folder(spark, out_dir)
-    model = StoredModel.from_nodes(read_table(spark, data_dir, "price_model_nodes"))
+    model = StoredModel.load(spark, data_dir, rules)
     features = overwrite_table(feature_table(scan_staging(spark, data_dir), rules), f"{out}/feature_table")
     report = monitoring.model_report(features, read_table(spark, data_dir, "scored_cohorts"), model)
     return overwrite_table(report, f"{out}/model_quality")
@@ -67,7 +66,18 @@ def cohort_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.feature_drift(read_table(spark, data_dir, "scored_cohorts"))
 
 
-def price_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_partial_dependence(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show how the stored model's mean price for the `ref` cohort responds to each numeric feature."""
-    model = StoredModel.from_nodes(read_table(spark, data_dir, "price_model_nodes"))
+    model = StoredModel.load(spark, data_dir, rules)
     return partial_dependence(read_table(spark, data_dir, "scored_cohorts").where("cohort = 'ref'"), model)
+
+
+def explain_house_prices(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Split the stored model's price for each house into what each feature adds, against the `ref` cohort.
+
+    `baseline` is the cohort's mean prediction, and with the five effects it adds up to the house's `prediction`.
+    """
+    model = StoredModel.load(spark, data_dir, rules)
+    houses = model.score(house_features(scan_staging(spark, data_dir), rules, "row_seq").drop("price"))
+    background = read_table(spark, data_dir, "scored_cohorts").where("cohort = 'ref'")
+    return with_effects(houses, model, background).drop(*MODEL_FEATURES)

@@ -5,6 +5,7 @@ with the same columns missing. One Spark pass therefore sums the cross products
 the regressions repeat on those sums, and a second pass applies the settled functions.
 """
 
+import warnings
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ from griya.models.least_squares import symmetric
 # Keeps a regression solvable when its inputs are constant or move together.
 _RIDGE = 1e-3
 
+MAX_SWEEPS = 1000
+
 
 class Gaps(NamedTuple):
     """The houses that lack the same columns: which columns they state, and their cross products."""
@@ -26,10 +29,11 @@ class Gaps(NamedTuple):
     moments: numpy.ndarray
 
 
-def with_chained_estimates(rows: DataFrame, variables: Mapping[str, str]) -> DataFrame:
+def with_chained_estimates(rows: DataFrame, variables: Mapping[str, str], max_sweeps: int = MAX_SWEEPS) -> DataFrame:
     """Add a column for each of `variables`, given as name and expression: its value, or else its estimate.
 
     Estimates stay within the range of the stated values, and are null for a variable that no row states.
+    A warning says so if they have not settled after `max_sweeps` passes over all variables.
     """
     count = len(variables)
     values = [f"_v{n}" for n in range(count)]
@@ -47,7 +51,7 @@ def with_chained_estimates(rows: DataFrame, variables: Mapping[str, str]) -> Dat
     found = coded.groupBy("_pattern").agg(*(F.expr(f"array({parts}) AS {name}") for name, parts in summary.items()))
     found = sorted(found.collect())
     patterns = [Gaps((row[0] >> numpy.arange(count)) & 1 == 1, symmetric(row.moments)) for row in found]
-    functions = dict(zip((row[0] for row in found), settle(patterns)))
+    functions = dict(zip((row[0] for row in found), settle(patterns, max_sweeps)))
 
     estimates = {}
     for n, name in enumerate(variables):
@@ -63,7 +67,7 @@ def with_chained_estimates(rows: DataFrame, variables: Mapping[str, str]) -> Dat
     return coded.selectExpr(*rows.columns, *aliased(estimates))
 
 
-def settle(patterns: list[Gaps], max_sweeps: int = 200, tolerance: float = 1e-7) -> list[numpy.ndarray]:
+def settle(patterns: list[Gaps], max_sweeps: int = MAX_SWEEPS, tolerance: float = 1e-7) -> list[numpy.ndarray]:
     """For each pattern, the matrix that turns a house's stated values, followed by 1, into its completed ones."""
     if not patterns:
         return []
@@ -86,4 +90,6 @@ def settle(patterns: list[Gaps], max_sweeps: int = 200, tolerance: float = 1e-7)
             functions[~known, n] = weights @ functions[~known][:, others]
         if numpy.abs(functions - before).max() < tolerance:
             break
+    else:
+        warnings.warn(f"the estimates have not settled after max_sweeps={max_sweeps}", RuntimeWarning, stacklevel=2)
     return list(functions)

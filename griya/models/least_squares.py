@@ -61,7 +61,7 @@ def symmetric(upper: list[float]) -> numpy.ndarray:
     return matrix + numpy.triu(matrix, 1).T
 
 
-def repeat_price_index(sightings: DataFrame) -> DataFrame:
+def repeat_price_index(sightings: DataFrame, max_week_pairs: int = MAX_WEEK_PAIRS) -> DataFrame:
     """A repeat-sales index (Bailey, Muth and Nourse, 1963) from sightings with a `price` and a `week_start`."""
     # After the first aggregation an ad has one row per week, however often it was seen.
     history = "OVER (PARTITION BY id_iklan ORDER BY week)"
@@ -72,10 +72,10 @@ def repeat_price_index(sightings: DataFrame) -> DataFrame:
         .where("earlier IS NOT NULL")
         .groupBy("earlier", "later")
         .agg(F.expr("count(*) AS pairs"), F.expr("sum(move) AS total"))
-        .take(MAX_WEEK_PAIRS + 1)
+        .take(max_week_pairs + 1)
     )
-    if len(moves) > MAX_WEEK_PAIRS:
-        raise ValueError(f"the sightings span more than {MAX_WEEK_PAIRS} pairs of weeks")
+    if len(moves) > max_week_pairs:
+        raise ValueError(f"the sightings span more than max_week_pairs={max_week_pairs} pairs of weeks")
     weeks = constant_table(sightings.sparkSession, _solve_weeks(moves), "week int, pairs bigint, price_index double")
     return weeks.selectExpr("date_from_unix_date(week) AS week_start", "pairs", "price_index")
 

@@ -21,6 +21,7 @@ from griya.functions.sql import listed, literal
 from griya.models.stored import StoredModel
 from griya.operators.quantiles import distribution
 from griya.operators.skew import lookup
+from griya.rules import DEFAULT_RULES, Rules
 from griya.runtime import Size, measured, together
 from griya.schemas import INPUT_TABLES, NUMERIC_FEATURES
 from griya.sources.tables import constant_table, overwrite_table
@@ -155,7 +156,9 @@ def tune(
     return constant_table(houses.sparkSession, rows, schema)
 
 
-def retrain_and_promote(houses: DataFrame, held_out: str, nodes: DataFrame, models_dir: str) -> DataFrame:
+def retrain_and_promote(
+    houses: DataFrame, held_out: str, nodes: DataFrame, models_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Fit a model without the houses that meet `held_out`, and make it current if it beats `nodes` on those.
 
     Both models are saved before the choice is recorded, so the record never names a missing model.
@@ -174,7 +177,7 @@ def retrain_and_promote(houses: DataFrame, held_out: str, nodes: DataFrame, mode
         return rmse(model)
 
     def keep_stored() -> float | None:
-        return rmse(StoredModel.from_nodes(overwrite_table(nodes, f"{models_dir}/stored")))
+        return rmse(StoredModel.from_nodes(overwrite_table(nodes, f"{models_dir}/stored"), rules))
 
     count, stored, retrained = together(spark, test.count, keep_stored, retrain)
     winner = "retrained" if retrained is not None and retrained < stored else "stored"
@@ -183,10 +186,10 @@ def retrain_and_promote(houses: DataFrame, held_out: str, nodes: DataFrame, mode
     return constant_table(spark, rows, "model string, n bigint, rmse double, promoted boolean")
 
 
-def load_current_model(spark: SparkSession, models_dir: str) -> StoredModel | PriceModel:
+def load_current_model(spark: SparkSession, models_dir: str, rules: Rules = DEFAULT_RULES) -> StoredModel | PriceModel:
     """The model that the last retraining left in charge. Either kind has `score`."""
     name = spark.read.schema("model string").parquet(f"{models_dir}/current").first().model
     if name == "stored":
         nodes = spark.read.schema(INPUT_TABLES["price_model_nodes"]).parquet(f"{models_dir}/stored")
-        return StoredModel.from_nodes(nodes)
+        return StoredModel.from_nodes(nodes, rules)
     return PriceModel.load(spark, f"{models_dir}/{name}")

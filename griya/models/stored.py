@@ -4,16 +4,16 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from griya.functions.sql import aliased, evaluated_once, listed, literal, stacked
+from griya.functions.sql import aliased, evaluated_once, literal, stacked
+from griya.rules import DEFAULT_RULES, Rules
 from griya.runtime import over_all_cores
 from griya.schemas import MODEL_FEATURES, NUMERIC_FEATURES
-
-# A model is configuration, not data: it travels inside the plan, so its size is checked.
-MAX_NODES = 100_000
+from griya.sources.tables import read_table
 
 # The values at which each feature's effect is shown.
 FEATURE_GRID = {
@@ -26,29 +26,41 @@ FEATURE_GRID = {
 
 @dataclass(frozen=True)
 class StoredModel:
-    """The trees as nested conditions, so that scoring needs no join, shuffle or Python worker."""
+    """Each tree's nodes by slot. They score as nested conditions, with no join, shuffle or Python worker."""
+
+    trees: Sequence[Mapping[int, Row]]
 
-    trees: Sequence[str]
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> "StoredModel":
+        """The model in a folder of input tables."""
+        return cls.from_nodes(read_table(spark, data_dir, "price_model_nodes"), rules)
 
     @classmethod
-    def from_nodes(cls, nodes: DataFrame) -> "StoredModel":
+    def from_nodes(cls, nodes: DataFrame, rules: Rules = DEFAULT_RULES) -> "StoredModel":
         """Load the model. Should a slot occur twice in a tree, the lower `node_id` counts."""
-        rows = nodes.take(MAX_NODES + 1)
-        if len(rows) > MAX_NODES:
-            raise ValueError(f"the price model has more than {MAX_NODES} nodes")
+        rows = nodes.take(rules.max_model_nodes + 1)
+        if len(rows) > rules.max_model_nodes:
+            raise ValueError(f"the price model has more than max_model_nodes={rules.max_model_nodes} nodes")
         trees = defaultdict(dict)
         for node in sorted(rows, key=lambda node: (node.tree_no, node.node_id)):
             trees[node.tree_no].setdefault(node.slot, node)
-        return cls([_branch(tree, 1) for tree in trees.values()])
+        return cls(list(trees.values()))
 
     def score(self, houses: DataFrame) -> DataFrame:
         """Add `prediction`, which is never null. Works on streams too."""
-        # Summing through `aggregate` keeps Spark from compiling all trees into one method, which would be
-        # too large for the JVM to optimise.
-        total = f"aggregate(array({listed(['0D', *self.trees])}), 0D, (total, leaf) -> total + leaf)"
+        # A whole stage compiles into one method, which all trees would make too large for the JVM to optimise.
+        # This zero keeps the sum out of the stage, and Spark then compiles it into many small methods.
+        zero = "aggregate(array(0D), 0D, (total, nothing) -> total)"
+        total = _sum([zero, *(_branch(tree, 1) for tree in self.trees)])
         numbers = {f"_{name}": f"nanvl(double({name}), NULL)" for name in NUMERIC_FEATURES}
-        scored = houses.selectExpr("*", *aliased(numbers)).selectExpr("*", evaluated_once({"prediction": total}))
-        return scored.drop(*numbers)
+        summed = houses.selectExpr("*", *aliased(numbers)).selectExpr("*", f"{total} AS _total")
+        return summed.selectExpr("*", evaluated_once({"prediction": "_total"})).drop("_total", *numbers)
+
+
+def _sum(terms: Sequence[str], run: int = 64) -> str:
+    """The terms added in runs, so that no number of them nests too deeply for the planner."""
+    runs = [f"({' + '.join(some)})" for some in batched(terms, run)]
+    return runs[0] if len(runs) == 1 else _sum(runs, run)
 
 
 def _branch(tree: Mapping[int, Row], slot: int) -> str:

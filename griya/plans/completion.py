@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from griya.functions.labels import decode_furnishing, encode_furnishing
-from griya.functions.sql import aliased, listed, nested_literal
-from griya.models.chained import with_chained_estimates
+from griya.functions.sql import aliased, listed
+from griya.models.chained import MAX_SWEEPS, with_chained_estimates
+from griya.operators.donors import nearest_donors
 from griya.plans.houses import ROOM_COLUMNS, houses_in_scope, in_price_band, measure_columns
 from griya.rules import DEFAULT_RULES, Rules
 from griya.runtime import checkpointed
@@ -15,24 +16,27 @@ _MEASURES = {"LT": "luas_tanah", "LB": "luas_bangunan", "Listrik": "daya_listrik
 _MEASURES |= ROOM_COLUMNS
 
 
-def completed_houses(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def completed_houses(staging: DataFrame, rules: Rules = DEFAULT_RULES, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
     """The houses in scope with the gaps in their measures and furnishing filled by chained regressions.
 
-    Price and land area help with the estimates but are not filled.
+    Price and land area help with the estimates but are not filled. Power is sold in fixed sizes, so its estimate
+    snaps to the nearest of all sizes within the bounds that any house states, however rarely.
     """
     measures = measure_columns(rules)
     given = ("row_seq", "kecamatan", "price", "luas_tanah")
     gaps = [name for name in measures if name not in given]
     houses = checkpointed(houses_in_scope(staging, rules, **measures).selectExpr(*given, *gaps, "furnishing"))
 
-    sizes = nested_literal(_connection_sizes(houses), "array<double>")
-    by_distance = f"transform({sizes}, watts -> struct(abs(ln(1 + watts) - log_daya_listrik) AS gap, watts AS size))"
+    variables = _variables(rules)
+    sizes = houses.selectExpr("daya_listrik", f"{variables['log_daya_listrik']} AS log_power").distinct()
+    estimated = with_chained_estimates(houses, variables, max_sweeps)
+    estimated = checkpointed(estimated.selectExpr("*", "IF(daya_listrik IS NULL, log_daya_listrik, NULL) AS log_power"))
+    estimated = nearest_donors(estimated, sizes, target="daya_listrik", feature="log_power", tie_break="daya_listrik")
     estimates = {name: f"bigint(rint(exp(log_{name}) - 1))" for name in gaps}
-    estimates |= {"daya_listrik": f"array_min({by_distance}).size", "furnishing": decode_furnishing("rint(code)")}
+    estimates |= {"daya_listrik": "estimate", "furnishing": decode_furnishing("rint(code)")}
 
     filled = {name: f"coalesce({name}, {estimate})" for name, estimate in estimates.items()}
     names = listed(f"IF({name} IS NULL AND {value} IS NOT NULL, '{name}', NULL)" for name, value in estimates.items())
-    estimated = with_chained_estimates(houses, _variables(rules))
     return estimated.selectExpr(*given, *aliased(filled), f"concat_ws(',', {names}) AS imputed")
 
 
@@ -44,11 +48,3 @@ def _variables(rules: Rules) -> dict[str, str]:
         lowest = 0 if column in ROOM_COLUMNS else 1
         variables[f"log_{name}"] = f"IF({name} BETWEEN {lowest} AND {limits.get(column, name)}, ln(1 + {name}), NULL)"
     return variables
-
-
-def _connection_sizes(houses: DataFrame, rarest: int = 200) -> list[float]:
-    """The fixed sizes that power is sold in: the most common one, and all that one house in `rarest` states."""
-    stated = houses.where("daya_listrik > 0")
-    total = stated.count()
-    common = stated.groupBy("daya_listrik").count().orderBy(F.desc("count"), "daya_listrik").take(rarest)
-    return [watts for place, (watts, count) in enumerate(common) if place == 0 or count * rarest >= total]

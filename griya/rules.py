@@ -49,5 +49,8 @@ class Rules:
     # Class medians are exact unless this is set; they are then within 1 / accuracy in rank.
     median_accuracy: int | None = None
 
+    # The stored price model travels inside the plan, so one with more nodes than this is refused.
+    max_model_nodes: int = 100_000
+
 
 DEFAULT_RULES = Rules()

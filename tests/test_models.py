@@ -1,5 +1,6 @@
 """Fitted and estimated results, against held-out rows or a direct calculation."""
 
+import itertools
 import math
 import random
 from datetime import date, timedelta
@@ -16,9 +17,11 @@ from griya.models.least_squares import repeat_price_index
 from griya.models.stored import StoredModel
 from griya.plans.completion import completed_houses
 from griya.plans.history import ads_over_weeks
+from griya.rules import Rules
+from griya.schemas import INPUT_TABLES, MODEL_FEATURES
 from griya.sources.tables import constant_table, read_table
 from tests.expected import assert_rows_close, connect
-from tests.tables import house, odd_tables, write_tables
+from tests.tables import house, odd_tables, staging, write_tables
 
 
 def stated(data_dir: str, name: str) -> pandas.DataFrame:
@@ -295,3 +298,79 @@ def test_models_can_be_fitted_on_houses_that_are_all_alike(spark, tmp_path):
     assert [row.segment for row in modelling.market_segments(spark, data_dir).collect()] == [1, 1]
     report = modelling.retrain_and_promote_model(spark, data_dir)
     assert report.collect() == [("stored", 0, None, True), ("retrained", 0, None, False)]
+
+
+def test_a_power_class_of_one_house_in_a_thousand_can_be_imputed(spark):
+    def sized(row_seq: int, area: int, power: str | None) -> dict:
+        return house(row_seq, harga="Rp 900 Juta", luas_bangunan=str(area), luas_tanah=str(area), daya_listrik=power)
+
+    rows = [sized(n, area, f"{20 * area} Watt") for n, area in zip(range(999), itertools.cycle([45, 65, 110, 275]))]
+    rows += [sized(1000, 825, "16500 Watt"), sized(1001, 820, None), sized(1002, 900, "25000 Watt")]
+    assert completed_houses(staging(spark, rows)).where("row_seq = 1001").first().daya_listrik == 16500
+
+
+def test_estimates_that_have_not_settled_are_reported(spark):
+    rows = constant_table(spark, [(1, 2), (2, None), (None, 5), (4, 9), (3, 1)], "a double, b double")
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        with_chained_estimates(rows, {"x": "a", "y": "b"}, max_sweeps=1)
+
+
+def test_a_hundred_deep_trees_score_unless_the_rules_refuse_that_many(spark):
+    nodes = [
+        (128 * tree + slot, tree, slot, "luas_tanah" if slot < 64 else None, float(slot), None, True, float(slot))
+        for tree in range(100)
+        for slot in range(1, 128)
+    ]
+    nodes = constant_table(spark, nodes, INPUT_TABLES["price_model_nodes"])
+    houses = spark.range(0, 200, 100).selectExpr("'Aru' AS kecamatan", *(f"id AS {name}" for name in MODEL_FEATURES[1:]))
+    assert sorted(row.prediction for row in StoredModel.from_nodes(nodes).score(houses).collect()) == [6400, 12700]
+    with pytest.raises(ValueError, match="max_model_nodes"):
+        StoredModel.from_nodes(nodes, Rules(max_model_nodes=1000))
+
+
+def walk_all(trees: list[dict], houses: pandas.DataFrame) -> numpy.ndarray:
+    def walk(tree: dict, slot: int):
+        node = tree.get(slot)
+        if node is None or node["feature"] is None:
+            return node and node["leaf_value"] or 0.0
+        values = houses[node["feature"]] if node["feature"] in MODEL_FEATURES else pandas.Series(math.nan, houses.index)
+        if node["feature"] == "kecamatan":
+            passes = values == node["category"]
+        else:
+            passes = values.astype(float) < (math.nan if node["threshold"] is None else node["threshold"])
+        left = numpy.where(values.isna(), bool(node["missing_left"]), passes)
+        return numpy.where(left, walk(tree, 2 * slot), walk(tree, 2 * slot + 1))
+
+    return sum(walk(tree, 1) for tree in trees)
+
+
+def test_effects_equal_the_mean_gain_over_all_orders_of_the_features(spark, data_dir):
+    database, trees = connect(data_dir), {}
+    for node in database.table("price_model_nodes").to_arrow_table().to_pylist():
+        trees.setdefault(node["tree_no"], {}).setdefault(node["slot"], node)
+    background = database.sql("FROM scored_cohorts WHERE cohort = 'ref'").to_arrow_table().to_pandas()
+    houses = database.sql(statements()["house_features"]).to_arrow_table()
+    houses = houses.rename_columns({"Kecamatan": "kecamatan"}).to_pylist()
+    found = {row.row_seq: row for row in monitoring.explain_house_prices(spark, data_dir).collect()}
+    assert found.keys() == {each["row_seq"] for each in houses}
+    assert all(sum(row[2:]) == pytest.approx(row.prediction, abs=1e-7) for row in found.values())
+
+    sets = [frozenset(some) for size in range(6) for some in itertools.combinations(MODEL_FEATURES, size)]
+    with_gaps = [each for each in houses if None in map(each.get, MODEL_FEATURES)]
+    for each in [*random.Random(1).sample(houses, 4), *with_gaps[:2]]:
+        own = {name: math.nan if each[name] is None else each[name] for name in MODEL_FEATURES}
+        mixed = pandas.concat(background.assign(**{name: own[name] for name in some}) for some in sets)
+        worth = dict(zip(sets, walk_all(list(trees.values()), mixed).reshape(len(sets), -1).mean(axis=1)))
+        effects = dict.fromkeys(MODEL_FEATURES, 0.0)
+        for order in itertools.permutations(MODEL_FEATURES):
+            for place, name in enumerate(order):
+                effects[name] += (worth[frozenset(order[: place + 1])] - worth[frozenset(order[:place])]) / 120
+        assert found[each["row_seq"]][2:] == pytest.approx((worth[frozenset()], *effects.values()), abs=1e-7)
+
+
+def test_without_a_background_there_are_no_effects(spark, empty_dir, tmp_path):
+    data_dir = write_tables(tmp_path, staged_listings=[house(1)], scored_cohorts=[], price_model_nodes=[])
+    assert monitoring.explain_house_prices(spark, data_dir).collect() == [(1, 0.0, *[None] * 6)]
+    write_tables(tmp_path, scored_cohorts=[{"score_id": 1, "cohort": "ref"}])
+    assert monitoring.explain_house_prices(spark, data_dir).collect() == [(1, *[0.0] * 7)]
+    assert monitoring.explain_house_prices(spark, empty_dir).count() == 0
