@@ -27,11 +27,6 @@ def _raw_fields(record: str) -> str:
     return f"regexp_extract_all({record} || ',', {literal(f'({_FIELD}),')}, 1)"
 
 
-def csv_field_count(record: str) -> str:
-    """How many fields a record has, empty ones included."""
-    return f"array_size({_raw_fields(record)})"
-
-
 def csv_fields(record: str) -> str:
     """The values of a record with any number of fields."""
     is_quoted = """startswith(field, '"') AND endswith(field, '"')"""

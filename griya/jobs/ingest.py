@@ -10,7 +10,7 @@ from griya.schemas import FILE_STAGING, RAW_LISTINGS, STAGING
 from griya.sources.batches import BatchTable, batch_ids
 from griya.sources.csv_tables import read_csv, write_csv
 from griya.sources.landing import land_files, read_landed
-from griya.sources.tables import overwrite_table, read_table, table_path
+from griya.sources.tables import overwrite_table, read_table, table_path, with_literal_names
 
 
 def extract_listing_pages(
@@ -44,10 +44,10 @@ def read_crawl_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Records with more than the four declared fields go to quarantine.
     """
     out = output_folder(spark, out_dir)
-    batches = land_files(read_table(spark, data_dir, "crawl_files"), f"{out}/crawl_landing")
-    records, too_long = csv_files.crawl_records(*read_landed(spark, f"{out}/crawl_landing", batches))
+    folder, batches = land_files(read_table(spark, data_dir, "crawl_files"), f"{out}/crawl_landing")
+    records, too_long = csv_files.crawl_records(*read_landed(spark, folder, batches))
     overwrite_table(too_long, f"{out}/overlong_crawl_records")
-    return records.drop("record")
+    return records
 
 
 def explode_listing_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,25 +71,30 @@ def widen_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return read_csv(spark, f"{out}/wide_listings", STAGING)
 
 
-def widen_discovered_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def widen_discovered_keys(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_columns: int | None = None
+) -> DataFrame:
     """Widen raw records by whatever attributes they hold, and describe the columns that result.
 
-    This shows attributes that the site has added and that staging has no column for.
+    This shows attributes that the site has added and that staging has no column for. Every name found becomes a
+    column, unless there are more than `max_columns`, which is then an error.
     """
     raw = read_table(spark, data_dir, "raw_listings", spread=True)
-    found = widening.discover_attributes(raw)
-    wide = overwrite_table(widening.widen(raw, list(found)), f"{output_folder(spark, out_dir)}/discovered_listings")
-    return widening.describe_attributes(wide, found)
+    found = widening.discover_attributes(raw, max_columns)
+    wide = with_literal_names(widening.widen(raw, list(found)))
+    written = overwrite_table(wide, f"{output_folder(spark, out_dir)}/discovered_listings")
+    return widening.describe_attributes(written, found)
 
 
 def load_wide_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load widened CSV files with differing headers into the staging layout, matching columns by name.
 
-    A batch that is loaded again replaces itself. Records longer than their header go to quarantine.
+    A batch that is loaded again keeps only the rows of the files that it now comes with. Records longer than
+    their header go to quarantine.
     """
     out = output_folder(spark, out_dir)
-    batches = land_files(read_table(spark, data_dir, "wide_files"), f"{out}/wide_landing")
-    rows, too_long = csv_files.wide_records(*read_landed(spark, f"{out}/wide_landing", batches))
+    folder, batches = land_files(read_table(spark, data_dir, "wide_files"), f"{out}/wide_landing")
+    rows, too_long = csv_files.wide_records(*read_landed(spark, folder, batches))
     staging = BatchTable(spark, f"{out}/wide_staging", FILE_STAGING)
     quarantine = BatchTable(spark, f"{out}/overlong_wide_records", csv_files.REJECTED_RECORDS)
     together(

@@ -11,7 +11,7 @@ from griya.rules import DEFAULT_RULES, Rules
 from griya.runtime import output_folder
 from griya.schemas import FILE_STAGING, MART, RAW_LISTINGS, STAGING
 from griya.sources.batches import BatchTable
-from griya.sources.landing import land_files, stream_landed
+from griya.sources.landing import Ledger, stream_landed, write_files
 from griya.sources.publishing import is_published, read_published, swap_table
 from griya.sources.tables import read_table, scan_staging, stream_table
 from griya.streaming import aggregates, arrivals
@@ -26,15 +26,24 @@ def _table_and_checkpoint(spark: SparkSession, out_dir: str | None, name: str) -
 def stream_ingest_crawl_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch the landing folder and widen each new crawl file into staging exactly once.
 
-    Over-long records, header lines and unreadable specification lists go to quarantine.
+    Over-long records, header lines and unreadable specification lists go to quarantine. The files not yet ingested
+    land as one delivery, which stays open until a stream has taken all of it, so no run lists earlier files.
     """
     out = output_folder(spark, out_dir)
-    land_files(read_table(spark, data_dir, "crawl_files"), f"{out}/crawl_landing")
-    path, checkpoint = _table_and_checkpoint(spark, out, "ingested_listings")
+    path, checkpoints = _table_and_checkpoint(spark, out, "ingested_listings")
     staging = BatchTable(spark, path, FILE_STAGING)
     quarantine = BatchTable(spark, f"{path}_rejected", REJECTED_RECORDS)
-    files = stream_landed(spark, f"{out}/crawl_landing")
-    for_each_arrival(files, checkpoint, lambda arrived: arrivals.stage_files(arrived, staging, quarantine))
+    ledger = Ledger(spark, f"{path}_files")
+    delivery, waiting = ledger.open_delivery(), ledger.unseen(read_table(spark, data_dir, "crawl_files"))
+    folder = f"{out}/crawl_landing/stream-{delivery}"
+    landed = write_files(waiting, folder)
+    for_each_arrival(
+        stream_landed(spark, folder),
+        f"{checkpoints}/{delivery}",
+        lambda arrived: arrivals.stage_files(arrived, staging, quarantine),
+    )
+    if landed:
+        ledger.close(delivery, waiting)
     return staging.read()
 
 
@@ -98,7 +107,7 @@ def stream_score_new_ads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Price each newly crawled house with the stored model as it arrives, without waiting for a mart rebuild."""
-    model = StoredModel.from_nodes(read_table(spark, data_dir, "price_model_nodes"))
+    model = StoredModel.load(spark, data_dir, rules)
     scored = arrivals.scored_arrivals(stream_table(spark, data_dir, "raw_listings", spread=True), model, rules)
     return append_to_table(scored, *_table_and_checkpoint(spark, out_dir, "live_scores"))
 

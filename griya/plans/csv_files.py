@@ -1,12 +1,19 @@
-"""From delivered CSV files to numbered records. The input has `file_id`, `batch_id` and `content`."""
+"""From CSV files to numbered records. The input has each file's `content`, and its other columns name the file.
+
+Opening and cutting many small files is the costly part of a load. It is done once, into a checkpoint in which
+every record has the `reason` against it, if any, and the kept and the rejected records are both read from there.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from griya.functions.csv_text import by_position, csv_field_count, csv_fields, csv_header, csv_records
+from griya.functions.csv_text import by_position, csv_fields, csv_header, csv_records
 from griya.functions.labels import column_name
+from griya.functions.specs import is_well_formed
 from griya.functions.sql import listed, literal
 from griya.operators.reshape import columns_by_name, name_index
-from griya.plans.widening import rejected_records, widen
+from griya.plans.widening import REJECTION, widen
 from griya.runtime import UNMEASURED, Size, checkpointed, over_all_cores
 from griya.schemas import RAW_COLUMNS, RAW_RECORD, STAGING_COLUMNS
 
@@ -16,47 +23,54 @@ REJECTED_RECORDS = "file_id bigint, record_no bigint, batch_id bigint, record st
 # A file of up to this size is done sooner than its records could be shuffled.
 QUICK_FILE_BYTES = 1 << 20
 
-_IDENTITY = (*RECORD_KEY, "batch_id")
+# From files and their size to the rows that are kept and the records that are not.
+Reader = Callable[[DataFrame, Size], tuple[DataFrame, DataFrame]]
+
 _HEADER_LABELS = csv_fields(csv_header("content"))
+_TOO_LONG = "WHEN size(fields) > {} THEN 'too_many_fields'"
+
+
+def _identity(files: DataFrame) -> list[str]:
+    first, *others = (name for name in files.columns if name != "content")
+    return [first, "record_no", *others]
 
 
 def _numbered_records(files: DataFrame, size: Size) -> DataFrame:
-    """Each record after the header. If one file would hold up the job, the records are dealt out again."""
+    """Each `record` after the header, with its `fields`. If one file would hold up the job, they are dealt out."""
     cut = files.selectExpr("* EXCEPT (content)", f"posexplode({csv_records('content')}) AS (index, record)")
     records = cut.where("index > 0").selectExpr("* EXCEPT (index)", "bigint(index) AS record_no")
     even_share = size.bytes / files.sparkSession.sparkContext.defaultParallelism
     if size.largest_row_bytes > max(even_share, QUICK_FILE_BYTES):
-        return checkpointed(over_all_cores(records, *RECORD_KEY))
-    return records
+        records = over_all_cores(records, *_identity(files)[:2])
+    return records.selectExpr("*", f"{csv_fields('record')} AS fields")
 
 
-def _too_long(records: DataFrame, fits: str) -> DataFrame:
-    return records.where(f"NOT ({fits})").selectExpr(*_IDENTITY, "record", "'too_many_fields' AS reason")
+def _kept_and_rejected(judged: DataFrame, identity: list[str]) -> tuple[DataFrame, DataFrame]:
+    stored = checkpointed(judged.selectExpr("* EXCEPT (record)", "IF(reason IS NULL, NULL, record) AS record"))
+    rejected = stored.where("reason IS NOT NULL").select(*identity, "record", "reason")
+    return stored.where("reason IS NULL").drop("record", "reason"), rejected
 
 
-def crawl_records(files: DataFrame, size: Size = UNMEASURED) -> tuple[DataFrame, DataFrame]:
-    """The crawler's records under the declared schema, each with its `record` text, and the over-long ones."""
-    records = _numbered_records(files, size)
-    fits = f"{csv_field_count('record')} <= {len(RAW_COLUMNS)}"
-    rows = records.where(fits).selectExpr("*", f"{csv_fields('record')} AS fields")
-    declared = f"inline(array({by_position('fields', RAW_RECORD)}))"
-    return rows.selectExpr(*_IDENTITY, declared, "record"), _too_long(records, fits)
+def crawl_records(files: DataFrame, size: Size = UNMEASURED, check_specs: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The crawler's records under the declared schema, and the over-long ones and, if asked, the unreadable."""
+    unreadable = f"WHEN NOT {is_well_formed('spesifikasi')} THEN {REJECTION}" if check_specs else ""
+    reason = f"CASE {_TOO_LONG.format(len(RAW_COLUMNS))} {unreadable} END AS reason"
+    records = _numbered_records(files, size).selectExpr("*", f"inline(array({by_position('fields', RAW_RECORD)}))")
+    return _kept_and_rejected(records.selectExpr(*_identity(files), *RAW_COLUMNS, "record", reason), _identity(files))
 
 
 def widened_crawl_records(files: DataFrame, size: Size = UNMEASURED) -> tuple[DataFrame, DataFrame]:
     """The crawler's records as staging rows, and all those that give none."""
-    records, too_long = crawl_records(files, size)
-    unreadable = rejected_records(records).drop(*RAW_COLUMNS)
-    return widen(records.drop("record")), too_long.unionByName(unreadable)
+    records, rejected = crawl_records(files, size, check_specs=True)
+    return widen(records), rejected
 
 
 def wide_records(files: DataFrame, size: Size = UNMEASURED) -> tuple[DataFrame, DataFrame]:
     """Already widened records as staging rows, matched by each file's own header, and the over-long ones."""
     headed = files.selectExpr("*", f"{name_index(_HEADER_LABELS)} AS header", f"size({_HEADER_LABELS}) AS width")
-    records = _numbered_records(headed, size)
-    fits = f"{csv_field_count('record')} <= width"
-    rows = records.where(fits).selectExpr("*", f"{csv_fields('record')} AS fields")
-    return columns_by_name(rows, "header", "fields", STAGING_COLUMNS, _IDENTITY), _too_long(records, fits)
+    keep = [*_identity(files), "record", f"CASE {_TOO_LONG.format('width')} END AS reason"]
+    judged = columns_by_name(_numbered_records(headed, size), "header", "fields", STAGING_COLUMNS, keep)
+    return _kept_and_rejected(judged, _identity(files))
 
 
 def header_drift(files: DataFrame) -> DataFrame:

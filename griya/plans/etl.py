@@ -3,23 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from griya.functions.sql import literal, one_of
 from griya.models.stored import StoredModel
-from griya.operators.ordered import number_rows
-from griya.operators.skew import lookup
-from griya.plans.csv_files import REJECTED_RECORDS, widened_crawl_records
+from griya.plans.csv_files import widened_crawl_records
+from griya.plans.file_loads import load_landed, staging_table
 from griya.plans.imputation import imputed_houses
 from griya.plans.marts import MART_INPUTS, feature_rows, sheet_rows
 from griya.plans.monitoring import model_report
 from griya.rules import DEFAULT_RULES, Rules
 from griya.runtime import together
-from griya.schemas import LISTING_ORDER, STAGING
-from griya.sources.batches import BatchTable
-from griya.sources.landing import read_landed
+from griya.schemas import LISTING_ORDER
 from griya.sources.publishing import publish_snapshot
-from griya.sources.tables import overwrite_table, table_path
+from griya.sources.tables import overwrite_table
 
 
 def run_etl(
@@ -37,25 +32,8 @@ def run_etl(
     is raised once the others have ended. Every step replaces its own output, so to resume, run it again.
     """
     spark = scoring_log.sparkSession
-    staging = BatchTable(spark, table_path(warehouse, "staged_listings"), STAGING)
-    quarantine = BatchTable(spark, f"{warehouse}/rejected_crawl_records", REJECTED_RECORDS)
-    files, size = read_landed(spark, landing, batches)
-    widened, rejected = widened_crawl_records(files, size)
-
-    def last_staying_row() -> int:
-        if history is not None:
-            staging.seed(history)
-        return staging.read().where(f"NOT {one_of('batch_id', batches)}").agg(F.max("row_seq")).first()[0] or 0
-
-    last, numbered, _ = together(
-        spark,
-        last_staying_row,
-        lambda: in_file_order(widened, files, stretch=size.largest_row_bytes),
-        lambda: quarantine.replace_batches(rejected, batches),
-    )
-    # Numbering on from the rows that stay keeps `row_seq` unique. The marts need only its order within a batch.
-    start = last if last + size.rows * size.largest_row_bytes < 2**63 else 0
-    staging.replace_batches(numbered.withColumn("row_seq", F.expr(f"row_seq + {literal(start)}")), batches)
+    staging = staging_table(spark, warehouse)
+    load_landed(staging, landing, batches, widened_crawl_records, f"{warehouse}/rejected_crawl_records", history)
     houses = imputed_houses(staging.read(), rules, *LISTING_ORDER, *MART_INPUTS)
 
     def publish_dashboard() -> DataFrame:
@@ -68,14 +46,3 @@ def run_etl(
         overwrite_table(model_report(features, scoring_log, model), f"{warehouse}/model_quality")
 
     return together(spark, publish_dashboard, report_on_model)[0]
-
-
-def in_file_order(records: DataFrame, files: DataFrame, stretch: int) -> DataFrame:
-    """Replace `file_id` and `record_no` by a positive `row_seq` that rises with them.
-
-    Only the list of files is sorted. Each file gets `stretch` numbers, which must be more than it has records.
-    """
-    places = number_rows(files.selectExpr("file_id"), ["file_id"], "file_no", start=0)
-    return lookup(records, places, ["file_id"]).selectExpr(
-        f"file_no * {stretch} + record_no AS row_seq", "* EXCEPT (file_id, record_no, file_no)"
-    )

@@ -1,28 +1,38 @@
-"""The landing folder, where delivered CSV files wait as `batch_id=<batch>/<file_id>.csv`."""
+"""Folders of CSV files. In the landing folder each delivery has its own, with files `batch_id=<batch>/<file_id>.csv`.
+
+A load lists only the folder of its delivery, so its cost does not grow with the files that came before.
+"""
 
 import uuid
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 import pyarrow
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
-from griya.functions.sql import aliased, literal
-from griya.runtime import Size, measured
+from griya.functions.sql import aliased, literal, named
+from griya.runtime import Size
 from griya.sources import folders
-from griya.sources.batches import batch_ids
 from griya.sources.tables import ANY_FILE_AGE
 
-_LANDED_FILE = "content string"
+LANDED_NAME = "'batch_id=' || batch_id || '/' || file_id || '.csv'"
+# A delivered name that could leave its folder, would be hidden or is too long gives way to its hash.
+_UNFIT_NAME = literal(r"\A(?:[._]|\z)|[/\x00]|\._COPYING_\z")
+OWN_NAME = f"IF(file_name RLIKE {_UNFIT_NAME} OR octet_length(file_name) > 255, sha2(file_name, 256), file_name)"
+
 _LANDED_PATH = literal(r"/batch_id=(-?\d+)/(-?\d+)\.csv\z")
-_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+_LANDED_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# On local disk, Hadoop looks for a checksum file beside each file, and fails to if the name holds a colon.
+_ANY_NAME = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
-def land_files(deliveries: DataFrame, folder: str) -> list[int]:
-    """Write each distinct delivered file that has not landed yet, from the executors, and return their batches.
+def write_files(deliveries: DataFrame, folder: str, name: str = LANDED_NAME) -> int:
+    """Write each row's `content` from the executors to the file that the expression `name` gives, and count the rows.
 
-    A file is written under a hidden name and then renamed, so no reader sees a part of it, and a task
-    that is run again does no harm.
+    A file that exists is left alone. Any other is written under a hidden name and then renamed, so no reader sees
+    a part of it, and neither a repeated row nor a task that is run again does harm.
     """
     spark = deliveries.sparkSession
     folders.make_folder(spark, folder)
@@ -31,39 +41,93 @@ def land_files(deliveries: DataFrame, folder: str) -> list[int]:
     def write(batches):
         system, root = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
-            for file_id, batch_id, content in zip(*batch.columns):
-                parent = f"{root}/batch_id={batch_id}"
-                target, hidden = f"{parent}/{file_id}.csv", f"{parent}/.{uuid.uuid4().hex}"
+            for relative, content in zip(*batch.columns):
+                target = f"{root}/{relative}"
+                parent = target.rpartition("/")[0]
                 if not system.get_file_info(target).is_file:
                     system.create_dir(parent)
-                    with system.open_output_stream(hidden) as out:
-                        out.write((content.as_py() or "").encode())
+                    with system.open_output_stream(hidden := f"{parent}/.{uuid.uuid4().hex}") as out:
+                        out.write(content.as_py() or b"")
                     system.move(hidden, target)
-            yield batch.select(["batch_id"])
+            yield batch.select(["name"])
+
+    return deliveries.selectExpr(f"{name} AS name", "binary(content)").mapInArrow(write, "name string").count()
+
+
+def delivery_folder(deliveries: DataFrame, landing: str) -> tuple[str, list[int]]:
+    """The folder under `landing` for exactly these files, and their batches. The same files get the same folder."""
+    totals = {
+        "digest": "sum(cast(xxhash64(file_id, batch_id, file_name, content) AS decimal(28)))",
+        "batches": "sort_array(collect_set(batch_id))",
+    }
+    digest, batches = deliveries.agg(*named(totals)).first()
+    return f"{landing}/delivery-{int(digest or 0) % 2**64:016x}", batches
+
 
-    distinct = deliveries.selectExpr("file_id", "batch_id", "content").dropDuplicates(["file_id"])
-    return batch_ids(distinct.mapInArrow(write, "batch_id bigint"))
+def land_files(deliveries: DataFrame, landing: str) -> tuple[str, list[int]]:
+    """Land delivered files, and return their folder and their batches."""
+    folder, batches = delivery_folder(deliveries, landing)
+    write_files(deliveries, folder)
+    return folder, batches
 
 
 def read_landed(spark: SparkSession, folder: str, batches: Iterable[int]) -> tuple[DataFrame, Size]:
-    """One row per non-empty landed file of `batches`: `file_id`, `batch_id` and `content`.
+    """One row per non-empty file of `batches` in a delivery's folder: `file_id`, `batch_id` and `content`."""
+    reader = spark.read.format("binaryFile").schema(_WHOLE_FILE).options(**_LANDED_FILES)
+    files = reader.load([f"{folder}/batch_id={batch}" for batch in batches])
+    return _identified(files), _listed_size(files)
 
-    Opening many small files is the costly part of a load, so they are read once, into a measured checkpoint.
-    """
-    reader = spark.read.schema(_LANDED_FILE).options(**_WHOLE_FILES).format("text")
-    return measured(_identified(reader.load([f"{folder}/batch_id={batch}" for batch in batches])))
+
+def read_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Size]:
+    """`file_name` and `content` of each non-empty file directly in a folder. Names starting with . or _ are hidden."""
+    files = spark.read.format("binaryFile").options(**_ANY_NAME).load(folder)
+    named_files = files.selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS content")
+    return named_files, _listed_size(files)
 
 
 def stream_landed(spark: SparkSession, folder: str, files_per_trigger: int = 1_000_000) -> DataFrame:
     """Like `read_landed`, as a stream of the files not seen before."""
-    reader = spark.readStream.schema(_LANDED_FILE).options(**_WHOLE_FILES, **ANY_FILE_AGE).format("text")
+    reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE).options(**_LANDED_FILES, **ANY_FILE_AGE)
     return _identified(reader.option("maxFilesPerTrigger", files_per_trigger).load(folder))
 
 
+@dataclass(frozen=True)
+class Ledger:
+    """The ids of the files that are fully ingested, in one table per numbered delivery.
+
+    A file stream keeps every name it has seen in one process. With this table, a stream needs to live for just one
+    delivery, and repeats are weeded out by a distributed join.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def open_delivery(self) -> int:
+        """The number of the first delivery that has not been closed."""
+        names = folders.children(self.spark, f"{self.path}/_closed")
+        return max(map(int, names), default=-1) + 1
+
+    def unseen(self, deliveries: DataFrame) -> DataFrame:
+        """The delivered files that no closed delivery holds."""
+        folders.make_folder(self.spark, self.path)
+        ingested = self.spark.read.schema("file_id bigint, delivery bigint").parquet(self.path)
+        return deliveries.join(ingested.where(f"delivery < {self.open_delivery()}"), "file_id", "left_anti")
+
+    def close(self, delivery: int, files: DataFrame) -> None:
+        """Record that these files are ingested."""
+        files.select("file_id").distinct().write.mode("overwrite").parquet(f"{self.path}/delivery={delivery}")
+        folders.touch(self.spark, f"{self.path}/_closed/{delivery}")
+
+
+def _listed_size(files: DataFrame) -> Size:
+    """The size of the files by their listing, without opening any."""
+    return Size(*(total or 0 for total in files.selectExpr("count(*)", "sum(length)", "max(length)").first()))
+
+
 def _identified(files: DataFrame) -> DataFrame:
-    refusal = "raise_error('expected batch_id=<batch>/<file_id>.csv but found ' || _metadata.file_path)"
+    refusal = "raise_error('expected batch_id=<batch>/<file_id>.csv but found ' || path)"
     numbers = {
-        name: f"coalesce(try_cast(regexp_extract(_metadata.file_path, {_LANDED_PATH}, {group}) AS bigint), {refusal})"
+        name: f"coalesce(try_cast(regexp_extract(path, {_LANDED_PATH}, {group}) AS bigint), {refusal})"
         for name, group in {"file_id": 2, "batch_id": 1}.items()
     }
-    return files.selectExpr(*aliased(numbers), "content")
+    return files.selectExpr(*aliased(numbers), "string(content) AS content")

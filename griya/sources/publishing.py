@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from griya.functions.sql import literal, named
-from griya.runtime import together
+from griya.runtime import measured, together
 from griya.schemas import MART, MART_LABELS, SNAPSHOT
 from griya.sources import folders
 from griya.sources.csv_tables import read_csv, write_csv
@@ -28,8 +28,8 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, MART, MART_LABELS)
 
 
-def swap_table(rows: DataFrame, path: str) -> None:
-    """Replace a table that others are reading. The old rows stay in place until all the new ones are written.
+def swap_table(rows: DataFrame, path: str) -> int:
+    """Replace a table that others are reading, and count the rows. The old ones stay until all the new are written.
 
     A plain overwrite clears the folder first. Overwriting a partition does not, so the table has just one.
     """
@@ -38,6 +38,7 @@ def swap_table(rows: DataFrame, path: str) -> None:
     placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(path)
     if not seen.get["rows"]:
         overwrite_table(rows.limit(0), _current(path))
+    return seen.get["rows"]
 
 
 def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -61,12 +62,10 @@ def publish_snapshot(sheet: DataFrame, export_path: str, published_path: str) ->
     """
     spark = sheet.sparkSession
     expected, _ = together(spark, sheet.count, lambda: write_csv(sheet, export_path, MART_LABELS))
-    exported = read_csv(spark, export_path, SNAPSHOT, MART_LABELS)
-    reconcile("rows in the export", exported.count(), expected)
-    swap_table(exported, published_path)
-    published = read_published(spark, published_path, SNAPSHOT)
-    reconcile("rows published", published.count(), expected)
-    return published
+    exported, size = measured(read_csv(spark, export_path, SNAPSHOT, MART_LABELS))
+    reconcile("rows in the export", size.rows, expected)
+    reconcile("rows published", swap_table(exported, published_path), expected)
+    return read_published(spark, published_path, SNAPSHOT)
 
 
 def write_city_marts(marts: DataFrame, path: str) -> None:

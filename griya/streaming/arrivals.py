@@ -18,7 +18,7 @@ from griya.sources.batches import BatchTable, batch_ids
 
 def stage_files(files: DataFrame, staging: BatchTable, quarantine: BatchTable) -> None:
     """Add the records of landed files to staging or to quarantine. Files seen before add nothing."""
-    # Opening many small files is the costly part, so they are read once.
+    # A micro-batch opens all its files whichever column is asked for, so it is read once.
     files, size = measured(files)
     batches = batch_ids(files)
     widened, rejected = widened_crawl_records(files, size)

@@ -1,14 +1,18 @@
 """What the loading jobs leave behind, also when they are run twice or stopped halfway."""
 
 import random
+import tempfile
+from pathlib import Path
 
 import pytest
 
 from griya.jobs import ingest, marts, staging
 from griya.jobs.sql import statements
-from griya.plans import etl
+from griya.plans import etl, file_loads
+from griya.plans.csv_files import crawl_records
 from griya.plans.marts import bi_mart
 from griya.plans.widening import widen
+from griya.schemas import FEATURE_TABLE
 from griya.sources import publishing
 from griya.sources.batches import BatchTable
 from griya.sources.csv_tables import read_csv, read_raw_listings, write_csv
@@ -31,7 +35,9 @@ STOP = "raise_error('stopped for the test')"
         staging.merge_first_seen_ads,
         staging.upsert_current_ads,
         staging.staging_database_round_trip,
+        staging.ingest_csv_folder,
         marts.refresh_marts,
+        marts.load_wide_files_to_marts,
     ],
 )
 def test_a_second_run_changes_nothing(spark, odd_dir, tmp_path, job):
@@ -64,8 +70,7 @@ def test_sample_pages_give_what_a_whole_tree_gives(spark, sample_dir):
 
 
 def test_files_land_once_with_their_exact_content(spark, odd_dir, tmp_path):
-    folder = tmp_path / "landing zone é"
-    land_files(read_table(spark, odd_dir, "crawl_files"), str(folder))
+    folder = Path(land_files(read_table(spark, odd_dir, "crawl_files"), f"{tmp_path}/landing zone é")[0])
     landed = {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
     delivered = tables.odd_tables()["crawl_files"]
     place = "batch_id={batch_id}/{file_id}.csv"
@@ -85,7 +90,7 @@ def test_a_misnamed_landed_file_is_an_error(spark, tmp_path):
     (tmp_path / "batch_id=1").mkdir()
     (tmp_path / "batch_id=1" / "today.csv").write_text("harga\n")
     with pytest.raises(Exception, match="today.csv"):
-        read_landed(spark, str(tmp_path), [1])
+        crawl_records(*read_landed(spark, str(tmp_path), [1]))
 
 
 def test_any_text_survives_a_csv_export(spark, tmp_path):
@@ -102,6 +107,91 @@ def test_a_single_crawler_file_is_read_in_order(spark, tmp_path):
     assert rows == [(0, 9, " 1", 'a "b",\nc', None, "[]"), (1, 9, "2", None, None, None)]
 
 
+def test_surplus_fields_of_a_single_file_are_set_aside_or_refused(spark, tmp_path):
+    (tmp_path / "today.csv").write_text("harga,alamat,fasilitas,spesifikasi\n1,,,[],\n2,,,[]\n")
+    with pytest.raises(Exception, match="too many fields"):
+        read_raw_listings(spark, f"{tmp_path}/today.csv", 9).collect()
+    kept = read_raw_listings(spark, f"{tmp_path}/today.csv", 9, quarantine=f"{tmp_path}/aside")
+    assert kept.collect() == [(1, 9, "2", None, None, "[]")]
+    assert spark.read.parquet(f"{tmp_path}/aside").collect() == [(0, 9, "1,,,[],")]
+
+
+def test_scraped_names_become_columns_exactly_as_they_are(spark, tmp_path):
+    keys = ["Hook", "Hook${x}", "${system:user.home}", "${spark.app.name}", "a.`b`"]
+    record = {"row_seq": 1, "batch_id": 1, "spesifikasi": repr([(key, key) for key in keys])}
+    data_dir = tables.write_tables(tmp_path, raw_listings=[record])
+    reported = ingest.widen_discovered_keys(spark, data_dir, f"{tmp_path}/out")
+    assert {row.column_name: row.filled for row in reported.collect()} == {key.lower(): 1 for key in keys}
+    written = spark.read.parquet(f"{tmp_path}/out/discovered_listings").first().asDict()
+    assert written.items() > {key.lower(): key for key in keys}.items()
+    with pytest.raises(ValueError, match="max_columns"):
+        ingest.widen_discovered_keys(spark, data_dir, max_columns=4)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(ingest.load_wide_files, "wide_staging"), (marts.load_wide_files_to_marts, "staged_listings.parquet")]
+)
+def test_a_batch_that_is_loaded_again_keeps_only_its_new_files(spark, tmp_path, job, table):
+    def load(*files: tuple[int, int, str]) -> list:
+        delivered = [
+            {"file_id": file_id, "batch_id": batch, "file_name": "a.csv", "content": f"harga\n{price}"}
+            for file_id, batch, price in files
+        ]
+        data_dir = tables.write_tables(tmp_path / files[0][2], wide_files=delivered, staged_listings=[])
+        job(spark, data_dir, f"{tmp_path}/out")
+        return sorted(spark.read.parquet(f"{tmp_path}/out/{table}").select("batch_id", "harga").collect())
+
+    assert load((1, 7, "bad"), (5, 8, "other")) == [(7, "bad"), (8, "other")]
+    assert load((2, 7, "good")) == [(7, "good"), (8, "other")]
+    assert load((2, 7, "mended")) == [(7, "mended"), (8, "other")]
+
+
+def test_folders_of_freely_named_files_become_batches_that_the_marts_read(spark, tmp_path, monkeypatch):
+    def folder(name: str, *files: str) -> str:
+        (tmp_path / name).mkdir()
+        for file in files:
+            pairs = [("ID Iklan", file), ("Tipe Properti", "Rumah"), ("Sertifikat", tables.FREEHOLD), ("Luas Tanah", "9")]
+            record = f'{200 + len(file)} Juta,"Aru, Tangerang",,"{pairs}"'
+            (tmp_path / name / file).write_text(f"header\nunreadable\n{record}\n")
+        return f"{tmp_path}/{name}"
+
+    def load(csv_dir: str) -> list:
+        batch = staging.ingest_csv_folder(spark, data_dir, f"{tmp_path}/out", csv_dir)
+        return sorted(batch.select("row_seq", "batch_id", "file_name", "record_no").collect())
+
+    data_dir = tables.write_tables(tmp_path, staged_listings=[tables.house(40, batch_id=3)])
+    names = ["10:30 a%20b.csv", "Z[1]*", "a.csv.gz", "é#?.txt"]
+    monday, tuesday = folder("monday", *names), folder("tuesday", "b")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(BatchTable, "replace_batches", lambda *_: 1 / 0)
+        load(monday)
+    assert load(tuesday) == [(45, 5, "b", 2)]
+    assert load(monday) == [(41 + n, 4, name, 2) for n, name in enumerate(names)]
+    assert spark.read.parquet(f"{tmp_path}/out/rejected_folder_records").count() == 5
+    assert marts.build_bi_mart(spark, f"{tmp_path}/out").count() == 6
+
+
+def test_rows_without_an_id_are_kept_from_every_load(spark, tmp_path):
+    for batch in (1, 2, 2):
+        raw = [{"row_seq": batch, "batch_id": batch, "spesifikasi": "[]"}]
+        data_dir = tables.write_tables(Path(tempfile.mkdtemp(dir=tmp_path)), staged_listings=[], raw_listings=raw)
+        staging.upsert_current_ads(spark, data_dir, f"{tmp_path}/out")
+    assert sorted(spark.read.parquet(f"{tmp_path}/out/sightings_without_id").select("row_seq").collect()) == [(1,), (2,)]
+
+
+def test_a_named_database_gives_the_mart_and_is_left_unchanged(spark, odd_dir, empty_dir, tmp_path):
+    database = StagingDatabase(spark, embedded_url(spark, str(tmp_path)), "scraped")
+    database.load(read_table(spark, odd_dir, "staged_listings"))
+    mart = marts.build_marts_from_database(
+        spark, empty_dir, str(tmp_path), url=database.url, table="scraped", connections=3
+    )
+    expected = connect(odd_dir)
+    assert_same_rows(mart, expected, statements()["build_bi_mart"])
+    assert_same_rows(database.read(), expected, statements()["staging_database_round_trip"])
+    features = read_csv(spark, f"{tmp_path}/feature_table_csv", FEATURE_TABLE)
+    assert features.count() == len(expected.sql(statements()["build_feature_table"]))
+
+
 def test_a_single_crawler_file_gives_a_mart(spark, tmp_path):
     pairs = [("ID Iklan", "a"), ("Tipe Properti", "Rumah"), ("Sertifikat", tables.FREEHOLD)]
     pairs += [("Luas Tanah", "90 m²"), ("Daya Listrik", "900 Watt")]
@@ -208,14 +298,14 @@ def test_a_failed_step_stops_only_its_dependants_and_the_flow_resumes(spark, odd
     def stop(*_, **__):
         raise RuntimeError("stopped for the test")
 
-    def outputs_after_failing(step: str) -> set[str]:
+    def outputs_after_failing(module, step: str) -> set[str]:
         with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped for the test"):
-            patch.setattr(etl, step, stop)
+            patch.setattr(module, step, stop)
             marts.run_full_etl(spark, odd_dir, str(tmp_path))
         return {path.name for path in tmp_path.iterdir()} & {"published_mart", *written}
 
-    assert outputs_after_failing("number_rows") == set()
-    assert outputs_after_failing("sheet_rows") == {"feature_table", "model_quality"}
+    assert outputs_after_failing(file_loads, "number_rows") == set()
+    assert outputs_after_failing(etl, "sheet_rows") == {"feature_table", "model_quality"}
 
     database, sql = connect(odd_dir), statements()
     assert_same_rows(marts.run_full_etl(spark, odd_dir, str(tmp_path)), database, sql["run_full_etl"])

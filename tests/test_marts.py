@@ -5,6 +5,8 @@ from dataclasses import replace
 import pytest
 
 from griya.jobs import marts as jobs
+from griya.jobs.imputation import power_class_medians
+from griya.jobs.sql import statements
 from griya.plans import imputation
 from griya.plans.history import compacted
 from griya.plans.houses import houses_in_scope
@@ -12,8 +14,9 @@ from griya.plans.marts import bi_mart, feature_table
 from griya.rules import Rules
 from griya.sources.publishing import read_city_marts, read_mart
 from griya.sources.tables import read_table
-from tests.expected import assert_rows_close
-from tests.tables import house, staging
+from tests.expected import assert_rows_close, connect
+from tests.sizes import plans_for_large_tables, session_settings
+from tests.tables import house, staging, write_tables
 
 
 def test_an_ad_whose_first_copy_is_out_of_scope_is_lost(spark):
@@ -151,3 +154,53 @@ def test_the_approximate_mart_differs_only_in_a_few_imputed_values(spark, data_d
 def test_changes_that_were_applied_are_not_found_again(spark, odd_dir, tmp_path):
     assert {row.change for row in jobs.mart_changes(spark, odd_dir, str(tmp_path)).collect()} == {"added", "removed"}
     assert jobs.mart_changes(spark, odd_dir, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("inline_classes", [500, 0])
+def test_one_very_long_city_name_leaves_the_other_cities_alone(spark, monkeypatch, inline_classes):
+    monkeypatch.setattr(imputation, "INLINE_POWER_CLASSES", inline_classes)
+    rows = staging(spark, [house(1), house(2, daya_listrik=None), house(3, alamat="Aru, " + "x" * 60_000)])
+    of_all = bi_mart(rows, Rules(city=None), "kota").where("kota = ' Tangerang'").drop("kota").collect()
+    assert len(of_all) == 2
+    assert_rows_close(of_all, bi_mart(rows).collect())
+
+
+def test_class_medians_of_all_cities_name_the_city(spark, tmp_path):
+    data_dir = write_tables(tmp_path, staged_listings=[house(1), house(2, alamat="Aru, Bogor", luas_bangunan="70")])
+    found = sorted(power_class_medians(spark, data_dir, Rules(city=None)).collect())
+    assert found == [(" Bogor", 2200, 1, 70), (" Tangerang", 2200, 1, 50)]
+
+
+def test_identical_houses_are_dealt_over_the_tasks_of_the_district_join(spark):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    rows = staging(spark, [house(n, harga="Rp 500 Juta") for n in range(20_000)])
+    with plans_for_large_tables(spark), session_settings(spark, settings):
+        joined = imputation.imputed_houses(rows, Rules()).selectExpr("spark_partition_id() AS task", "mean_code")
+        assert max(row["count"] for row in joined.groupBy("task", "mean_code").count().collect()) < 5_000
+
+
+def marts_batch_by_batch(data_dir: str) -> list[tuple]:
+    database, statement = connect(data_dir), statements()["build_bi_mart"]
+    database.execute("ALTER TABLE staged_listings RENAME TO everything")
+    runs, since = [], {}
+    for (batch,) in database.sql("SELECT DISTINCT batch_id FROM everything ORDER BY 1").fetchall():
+        database.execute(f"CREATE OR REPLACE VIEW staged_listings AS FROM everything WHERE batch_id <= {batch}")
+        shown = set(database.sql(statement).fetchall())
+        runs += [(*row, first, batch) for row, first in since.items() if row not in shown]
+        since = {row: since.get(row, batch) for row in shown}
+    return runs + [(*row, first, None) for row, first in since.items()]
+
+
+def test_the_history_equals_a_rebuild_after_every_batch(spark, data_dir):
+    wanted = marts_batch_by_batch(data_dir)
+    assert any(row[-1] is not None for row in wanted)
+    assert_rows_close(jobs.backfill_mart_history(spark, data_dir).collect(), wanted)
+
+
+def test_the_history_is_the_same_with_the_plans_for_large_tables(spark, odd_dir):
+    with plans_for_large_tables(spark):
+        assert_rows_close(jobs.backfill_mart_history(spark, odd_dir).collect(), marts_batch_by_batch(odd_dir))
+
+
+def test_empty_staging_has_no_history(spark, empty_dir):
+    assert jobs.backfill_mart_history(spark, empty_dir).count() == 0

@@ -107,3 +107,17 @@ def test_a_long_stream_passes_through_a_full_version(spark, odd_dir, tmp_path):
     found = upsert_into_table(copies, ["id_iklan"], f"{tmp_path}/table", f"{tmp_path}/checkpoint")
     assert len(list(tmp_path.glob("table/version=*"))) == parts
     assert_same_rows(found, connect(odd_dir), statements()["stream_first_seen_ads"])
+
+
+def test_a_run_lands_and_remembers_only_the_new_files(spark, tmp_path):
+    def deliver(*file_ids: int) -> list:
+        files = [{"file_id": n, "batch_id": 1, "file_name": "a.csv", "content": f"header\n{n},,,[]"} for n in file_ids]
+        staged = streams.stream_ingest_crawl_files(spark, write_tables(tmp_path, crawl_files=files), f"{tmp_path}/out")
+        return sorted(row.file_id for row in staged.collect())
+
+    assert deliver(5, 6) == [5, 6]
+    assert deliver(6) == [5, 6]
+    assert deliver(2, 5) == [2, 5, 6]
+    assert [path.name for path in tmp_path.glob("out/crawl_landing/stream-1/*/*.csv")] == ["2.csv"]
+    remembered = (tmp_path / "out/checkpoints/ingested_listings/1/sources/0/0").read_text()
+    assert remembered.count(".csv") == 1
