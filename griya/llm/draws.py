@@ -7,6 +7,9 @@ import numpy as np
 from griya.llm.tasks import Columns
 from griya.llm.texts import GOLDEN, mix, ranges
 
+# At most this many consecutive shards draw from one share of the quotas.
+RUN_SHARDS = 128
+
 
 def capped_shares(budget: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
     """Share a budget by weight. What exceeds a cap is shared again among the others, until none does."""
@@ -73,18 +76,21 @@ class Draws:
     def counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """Per source, the blocks that earlier shards draw and the blocks that this one draws.
 
-        The shards are halved again and again, and each lower half gets multinomial counts from what its parent
-        got. That takes a logarithmic number of draws and needs no table of all shards.
+        Each shard draws multinomial counts from what its run of shards has left, so the totals come out exactly.
+        A run's share follows from halving the quotas in proportion, which needs no table of all shards.
         """
-        low, high, before, counts = 0, self.shards, np.zeros_like(self.sizes), self.quotas
-        while high - low > 1:
+        low, high, before, left = 0, self.shards, np.zeros_like(self.sizes), self.quotas
+        while high - low > RUN_SHARDS:
             middle = (low + high) // 2
-            random = np.random.default_rng([self.seed, low, high])
-            lower = _multinomial_within(random, (middle - low) * self.shard_blocks, counts)
+            lower = _in_proportion((middle - low) * self.shard_blocks, left)
             if shard < middle:
-                high, counts = middle, lower
+                high, left = middle, lower
             else:
-                low, before, counts = middle, before + lower, counts - lower
+                low, before, left = middle, before + lower, left - lower
+        random, counts = np.random.default_rng([self.seed, 0, low]), 0
+        for _ in range(low, shard + 1):
+            before, left = before + counts, left - counts
+            counts = _multinomial_within(random, min(self.shard_blocks, left.sum()), left)
         return before, counts
 
     def slots(self, shard: int) -> Columns:
@@ -99,7 +105,7 @@ class Draws:
         left = np.minimum(self.wanted[source] - epoch * size, size) - turn * self.block_tokens
         return {
             "shard": np.full(len(source), shard),
-            "slot": np.random.default_rng([self.seed, shard, shard + 1]).permutation(len(source)),
+            "slot": np.random.default_rng([self.seed, 1, shard]).permutation(len(source)),
             "source_no": source,
             "epoch": epoch,
             "block": block,
@@ -107,6 +113,12 @@ class Draws:
         }
 
 
+def _in_proportion(slots: int, available: np.ndarray) -> np.ndarray:
+    """Whole counts that add up to `slots`, each within one of its exact share."""
+    so_far = np.cumsum(available).astype(object) * slots // int(available.sum())
+    return np.diff(so_far.astype(np.int64), prepend=0)
+
+
 def _multinomial_within(random: np.random.Generator, slots: int, available: np.ndarray) -> np.ndarray:
     """Multinomial counts in proportion to what is available. Any excess over that is drawn again."""
     drawn = np.zeros_like(available)

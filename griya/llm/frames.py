@@ -30,6 +30,11 @@ def keyed(docs: DataFrame, id_column: str, text_column: str, **more: str) -> Dat
     return docs.select(*(value.alias(name) for name, value in columns.items()))
 
 
+def row_with(text_column: str, text: Column | None) -> Column:
+    """The `row` of `keyed` with another text. Taking it out before a shuffle keeps it from travelling twice."""
+    return F.col("row").withField(quoted(text_column), F.lit(text).cast("string")).alias("row")
+
+
 def attach(rows: DataFrame, table: DataFrame, keys: str | list[str] = "doc", how: str = "inner") -> DataFrame:
     """Join wide `rows` with a narrow `table`. If that is measured as small, it is broadcast and the rows stay put."""
     table, size = measured(table)

@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from griya.functions.sql import quoted
 from griya.llm.draws import Draws, capped_shares
-from griya.llm.frames import attach, keyed, one_row_per_doc
+from griya.llm.frames import keyed, row_with
 from griya.llm.tasks import Columns, map_batches, text_function
 from griya.llm.texts import WORD, Texts
+from griya.operators.dedupe import first_rows
 from griya.runtime import checkpointed, shuffle_tasks
 
 
@@ -40,10 +40,9 @@ class Mixture:
 
     def documents(self) -> DataFrame:
         """A row per document and epoch that takes any of it, with the input's columns and only the words taken."""
-        taken = self.spans.where("end > first").groupBy("doc", "copies", "copy", "epoch")
+        taken = self.spans.where("end > first").groupBy("doc", "copy", "epoch")
         excerpts = self._excerpts(taken.agg(F.expr("sort_array(collect_list(array(first, end))) AS ranges")))
-        rewritten = F.col("row").withField(quoted(self.text_column), F.col("excerpt"))
-        return excerpts.select(rewritten.alias("row")).select("row.*")
+        return excerpts.select(row_with(self.text_column, F.col("excerpt"))).select("row.*")
 
     def blocks(self) -> DataFrame:
         """The mix in training order: per `shard` and `slot`, the `source`, `n_tokens`, `doc_ids` and their `texts`."""
@@ -61,7 +60,8 @@ class Mixture:
     def _excerpts(self, uses: DataFrame, *fields: str) -> DataFrame:
         """The `excerpt` for each `use` of a document. A text is read once, however many uses it has."""
         gathered = F.collect_list(F.struct("ranges", *map(F.expr, fields))).alias("use")
-        used = one_row_per_doc(attach(self.rows, uses.groupBy("doc", "copies").agg(gathered)))
+        rows = self.rows.withColumn("row", row_with(self.text_column, None))
+        used = first_rows(rows.join(uses.groupBy("doc").agg(gathered).hint("merge"), "doc"), ["doc"], ["string(row)"])
         cut = text_function(self.rows.sparkSession, _cut, "array<string>")
         with_text = used.withColumn("excerpt", cut("text", F.col("use.ranges")))
         return with_text.selectExpr("id", "source", "row", "inline(arrays_zip(use, excerpt))")
@@ -72,7 +72,7 @@ def mix_sources(
     weights: Mapping[str | None, float] | Sequence[float],
     *,
     volume: float = 1.0,
-    max_epochs: float = 1.0,
+    max_epochs: float = 4.0,
     block_tokens: int = 2048,
     shard_blocks: int = 4096,
     seed: int = 0,
@@ -128,7 +128,7 @@ def _weights_of(sources: list, weights: Mapping[str | None, float] | Sequence[fl
 
 
 def _end_to_end(sized: DataFrame, seed: int) -> DataFrame:
-    """Add each row's `position` in its source, and its number `copy` among the `copies` rows of its `doc`.
+    """Add each row's `position` in its source, and its number `copy` among the rows of its `doc`.
 
     A source is cut into lanes by ranges of its order, and only the lanes' totals meet in one task.
     """
@@ -145,7 +145,7 @@ def _end_to_end(sized: DataFrame, seed: int) -> DataFrame:
     return (
         laned.join(starts, ["source_no", "lane"])
         .selectExpr("*", f"lane_start + sum(size) OVER ({along} ROWS UNBOUNDED PRECEDING) - size AS position")
-        .selectExpr("*", f"row_number() OVER ({alike} ORDER BY position) AS copy", f"count(*) OVER ({alike}) AS copies")
+        .selectExpr("*", f"row_number() OVER ({alike} ORDER BY position) AS copy")
     )
 
 
