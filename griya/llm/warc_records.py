@@ -93,7 +93,7 @@ def read_records(archive: BinaryIO) -> Iterator[Record]:
     """The records of a plain or gzipped archive, one at a time. Damage ends it with a record that is not `whole`."""
     packed = archive.read(2) == b"\x1f\x8b"
     archive.seek(0)
-    stream = io.BufferedReader(gzip.GzipFile(fileobj=archive) if packed else archive, 1 << 16)
+    stream = gzip.GzipFile(fileobj=archive) if packed else io.BufferedReader(archive)
     try:
         for line in stream:
             if not line.strip():
