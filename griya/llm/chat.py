@@ -84,7 +84,8 @@ def _messages(turns: Column, loss_role: str) -> Column:
             return F.struct(turn["role"].alias("role"), (turn["role"] == loss_role).alias("loss"), texts.alias("texts"))
 
         last, text = F.try_element_at(messages, F.lit(-1)), escape(turn["text"])
-        joined = F.array_append(F.slice(messages, 1, F.size(messages) - 1), message(F.array_append(last["texts"], text)))
+        earlier = F.slice(messages, 1, F.size(messages) - 1)
+        joined = F.array_append(earlier, message(F.array_append(last["texts"], text)))
         return F.when(last["role"] == turn["role"], joined).otherwise(F.array_append(messages, message(F.array(text))))
 
     return F.aggregate(turns, F.array().cast("array<struct<role: string, loss: boolean, texts: array<string>>>"), add)

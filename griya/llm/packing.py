@@ -62,7 +62,8 @@ class Packer:
         """Per piece: `doc_id`, `start`, `length`, `doc_tokens`, `ids`, its `sequence_id` and its `place` in order."""
         spark, capacity = docs.sparkSession, self._capacity
         definition = spark.sparkContext.broadcast(Path(self.tokenizer_file).read_text(encoding="utf-8"))
-        cut = map_batches(keyed(docs, id_column, text_column).select("id", "text"), partial(self._cut, definition), _PIECES)
+        texts = keyed(docs, id_column, text_column).select("id", "text")
+        cut = map_batches(texts, partial(self._cut, definition), _PIECES)
         # The table fixes the numbering of each task's pieces, also if a task is run again.
         path = output_folder(spark, None)
         cut.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
@@ -73,7 +74,8 @@ class Packer:
         for width, count in counts.groupBy("width").sum("count").collect():
             demand[width - 1] = count
         slots = constant_table(spark, self._slots(demand), _SLOTS)
-        earlier = counts.selectExpr("width", "task", "sum(count) OVER (PARTITION BY width ORDER BY task) - count AS base")
+        in_earlier_tasks = "sum(count) OVER (PARTITION BY width ORDER BY task) - count"
+        earlier = counts.selectExpr("width", "task", f"{in_earlier_tasks} AS base")
 
         # All sequences are thought of as one tape, on which a piece lies `at` some number of steps.
         placed = (

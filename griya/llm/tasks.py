@@ -22,7 +22,7 @@ def map_batches(
     ship_library(rows.sparkSession)
     declared = DataType.fromDDL(schema)
     layout = to_arrow_schema(declared)
-    return rows.mapInArrow(lambda batches: (pa.record_batch(each, schema=layout) for each in compute(batches)), declared)
+    return rows.mapInArrow(lambda given: (pa.record_batch(each, schema=layout) for each in compute(given)), declared)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ def prose(dice: random.Random, words: int) -> str:
     def word() -> str:
         if dice.random() < 0.3:
             return dice.choice(["the", "of", "a", "and", "in"])
-        return "".join(dice.choices(["ka", "ré", "mi", "tol", "un", "es", "or", "bä", "shi", "ve"], k=dice.randint(2, 5)))
+        return "".join(dice.choices("ka ré mi tol un es or bä shi ve".split(), k=dice.randint(2, 5)))
 
     return "".join(word() + dice.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])[0] for _ in range(words)).strip()
 
@@ -55,6 +56,12 @@ def rows_of(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def database(folder: str, name: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    connection.from_arrow(pq.read_table(f"{folder}/{name}.parquet")).create(name)
+    return connection
+
+
 def odd_rows() -> list[tuple]:
     """Documents with nulls in every column, wordless and very long texts, shared ids and repeated rows."""
     dice = random.Random(7)

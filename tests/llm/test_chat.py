@@ -43,10 +43,8 @@ def test_forged_markers_nulls_ties_and_repeats_read_back_exactly(spark):
     def text() -> str | None:
         return dice.choice([None, *["".join(dice.choices(pieces, k=dice.randrange(6)))] * 9])
 
-    rows = [
-        (dice.choice([None, *range(150)]), dice.choice([None, *range(-2, 9)]), dice.choice(["user", "assistant", text()]), text())
-        for _ in range(1200)
-    ]
+    ids, numbers = [None, *range(150)], [None, *range(-2, 9)]
+    rows = [(*map(dice.choice, (ids, numbers, ["user", "assistant", text()])), text()) for _ in range(1200)]
     rows += [*rows[:50], (999, 0, "assistant", "é<|" * 400_000)]
     turns = table(spark, rows, TURNS).withColumns({name: F.lit(1) for name in ("part", "turns", "messages", "loss")})
     assert bag(row[:5] for row in jobs.audit_chat_format(turns).collect()) == bag(digests(rows))

@@ -15,11 +15,8 @@ from tests.sizes import session_settings
 
 def numbered_words(spark, partitions: int = 3):
     """Documents in which each word names its document and place. One source holds most of them."""
-    dice = random.Random(1)
-    rows = [
-        (n, " ".join(f"{n}:{place}" for place in range(dice.randrange(70))), dice.choice(["hot"] * 4 + ["b", None, "é"]))
-        for n in range(200)
-    ]
+    dice, sources = random.Random(1), ["hot"] * 4 + ["b", None, "é"]
+    rows = [(n, " ".join(f"{n}:{at}" for at in range(dice.randrange(70))), dice.choice(sources)) for n in range(200)]
     return rows, table(spark, rows, "doc_id bigint, text string, source string", partitions)
 
 
@@ -30,7 +27,8 @@ def test_excess_is_shared_again_until_no_cap_is_exceeded():
 
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
 def test_every_key_gives_a_permutation(size):
-    one, other = (permute(np.arange(size), np.full(size, size), np.full(size, key, np.uint64)).tolist() for key in (1, 2))
+    keys = (np.full(size, key, np.uint64) for key in (1, 2))
+    one, other = (permute(np.arange(size), np.full(size, size), key).tolist() for key in keys)
     assert sorted(one) == sorted(other) == list(range(size)) and (size < 16 or one != other != sorted(other))
 
 
@@ -68,7 +66,8 @@ def test_the_sample_corpus_meets_its_targets(spark, sample_dir):
 
 def test_blocks_documents_and_usage_hold_the_same_words(spark, either_plan):
     rows, docs = numbered_words(spark)
-    mixture = mix_sources(docs, {"hot": 2, "b": 1, None: 5}, volume=0.9, max_epochs=2.5, block_tokens=16, shard_blocks=8)
+    weights = {"hot": 2, "b": 1, None: 5}
+    mixture = mix_sources(docs, weights, volume=0.9, max_epochs=2.5, block_tokens=16, shard_blocks=8)
     blocks = mixture.blocks().collect()
     in_blocks = Counter(word for block in blocks for text in block.texts for word in text.split())
     assert in_blocks == Counter(word for row in mixture.documents().collect() for word in row.text.split())
@@ -94,7 +93,8 @@ def test_odd_rows_an_empty_table_and_too_many_sources(spark):
     docs = odd_docs(spark)
     twice = mix_sources(docs, [1], volume=2, max_epochs=2)
     sizes = [(row[0], len(words_of(row[1]))) for row in odd_rows()]
-    assert bag(twice.usage().select("doc_id", "size", "taken").collect()) == bag((n, size, 2 * size) for n, size in sizes)
+    usage = twice.usage().select("doc_id", "size", "taken")
+    assert bag(usage.collect()) == bag((n, size, 2 * size) for n, size in sizes)
     mixed = assert_untouched_columns(twice.documents(), docs)
     assert bag(row[:5] for row in mixed) == bag(row for row in odd_rows() * 2 if words_of(row[1]))
     nothing = mix_sources(docs.limit(0), [1])

@@ -10,7 +10,19 @@ import pytest
 from griya.llm import jobs, minhash
 from griya.llm.minhash import CirculantMinHash
 from griya.llm.near_duplicates import NearDuplicates
-from tests.llm.corpus import assert_untouched_columns, bag, odd_docs, odd_rows, prose, rows_of, texts_table, words_of
+from griya.llm.statements import NEAR_DUPLICATE_CLASSES
+from tests.expected import assert_same_rows
+from tests.llm.corpus import (
+    assert_untouched_columns,
+    bag,
+    database,
+    odd_docs,
+    odd_rows,
+    prose,
+    rows_of,
+    texts_table,
+    words_of,
+)
 
 
 def shingles(text: str | None) -> set:
@@ -52,8 +64,10 @@ def test_a_signature_is_one_permutation_under_every_shift_and_estimates_the_jacc
 
 
 def test_the_sample_corpus(spark, sample_dir):
+    found = jobs.find_near_duplicates(spark, sample_dir)
+    assert_same_rows(found, database(sample_dir, "documents"), NEAR_DUPLICATE_CLASSES)
     texts = {doc["doc_id"]: doc["text"] for doc in rows_of(sample_dir, "documents")}
-    assert bag(jobs.find_near_duplicates(spark, sample_dir).collect()) == bag(classes_of_all_pairs(texts, 85))
+    assert bag(found.collect()) == bag(classes_of_all_pairs(texts, 85))
 
 
 def test_the_threshold_is_exact_and_only_a_to_z_lose_their_case(spark):

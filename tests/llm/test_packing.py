@@ -112,6 +112,7 @@ def test_odd_rows_and_an_empty_table(spark):
     pieces = unpacked(packer.sequences(packer.pieces(docs)).collect(), 2048)
     found = bag((doc_id, *token) for doc_id, start, ids in pieces for token in enumerate(ids, start))
     rows = odd_rows()
-    wanted = ((row[0], *token) for row, ids in zip(rows, ids_of([row[1] for row in rows])) for token in enumerate([*ids, 1]))
+    tokenized = zip(rows, ids_of([row[1] for row in rows]))
+    wanted = ((row[0], *token) for row, ids in tokenized for token in enumerate([*ids, 1]))
     assert found == bag(wanted)
     assert packer.pieces(docs.limit(0)).count() == 0

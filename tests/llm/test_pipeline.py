@@ -13,7 +13,8 @@ def planted_corpus(folder) -> tuple[str, list[str], str]:
     dice = random.Random(1)
     passage = prose(dice, 51)
     texts = [prose(dice, dice.randrange(40, 400)) for _ in range(90)] + [junk(dice, 100) for _ in range(40)]
-    texts += [texts[0], f"{texts[1]} more", *(f"{prose(dice, 80)} x{n} {passage} y{n} {prose(dice, 80)}" for n in "abc")]
+    texts += [texts[0], f"{texts[1]} more"]
+    texts += [f"{prose(dice, 80)} x{n} {passage} y{n} {prose(dice, 80)}" for n in "abc"]
     docs = [(n, text, "en", f"source {n % 4}", len(text)) for n, text in enumerate(texts)]
     return write_corpus(folder, documents=docs, labels=[(n, int(n < 90), 0) for n in range(130)]), texts, passage
 
@@ -31,7 +32,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert abs(after - 1.5 * before) <= 2 and mixed.keys() <= cut.keys()
     assert max(Counter(row.doc_id for row in tables[3]).values()) == 2
     assert all(row.n_chars == len(row.text) and len(row) == 5 for rows in tables for row in rows)
-    assert sum(row.n_tokens for row in sequences) == sum(len(ids) + 1 for ids in ids_of([row.text for row in tables[3]]))
+    tokens = sum(len(ids) + 1 for ids in ids_of([row.text for row in tables[3]]))
+    assert sum(row.n_tokens for row in sequences) == tokens
 
 
 def test_every_stage_takes_odd_rows(spark, tmp_path):

@@ -44,7 +44,8 @@ def counted_plainly(text: str | None) -> tuple:
 def test_statistics_equal_plain_counting():
     dice = random.Random(1)
     pieces = ["a ", "a ", "a ", "b", "é", "🏠", "#", "\n", "\n", "\r", "\x0b", "\x00", "\x1c", "\xa0", "longer-than-8"]
-    texts = [None, "", *("".join(dice.choices(pieces[: dice.randint(3, 15)], k=dice.randrange(60))) for _ in range(3000))]
+    drawn = (dice.choices(pieces[: dice.randint(3, 15)], k=dice.randrange(60)) for _ in range(3000))
+    texts = [None, "", *map("".join, drawn)]
     statistics = Statistics(Texts(pa.array(texts)))
     assert list(zip(*(getattr(statistics, name) for name in COUNTS))) == list(map(counted_plainly, texts))
     tallies = [Counter(words_of(text)) for text in texts]
@@ -141,7 +142,8 @@ def test_scores_depend_on_neither_held_out_labels_nor_other_columns(spark, tmp_p
 
 def test_the_classifier_on_odd_rows_and_empty_tables(spark):
     docs = odd_docs(spark)
-    labels = table(spark, [(-2, 0), (-1, 0), (3, 0), (4, 1), (10, 1), (10, 0), (11, 1), (2, None), (None, 1)], "doc_id bigint, quality int")
+    marks = [(-2, 0), (-1, 0), (3, 0), (4, 1), (10, 1), (10, 0), (11, 1), (2, None), (None, 1)]
+    labels = table(spark, marks, "doc_id bigint, quality int")
     classifier = QualityClassifier.fit(docs, labels)
     scored = classifier.score(docs).collect()
     by_text = {row.text: row.score for row in scored}

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from griya.llm import jobs
 from griya.llm.pivots import PivotTable, choose_pivots, distances
 from griya.llm.search import PivotIndex, quantize
-from tests.llm.corpus import bag, rows_of, table, write_corpus
+from griya.llm.statements import TOP_NEIGHBOURS
+from tests.expected import assert_same_rows
+from tests.llm.corpus import bag, database, rows_of, table, write_corpus
 
 
 def scored_one_by_one(rows: list[tuple], every: int, k: int) -> list[tuple]:
@@ -42,7 +44,9 @@ def test_bounds_eliminate_most_of_clustered_vectors_but_never_a_neighbour(scale)
 
 def test_the_sample_embeddings(spark, sample_dir):
     rows = [(row["vec_id"], row["embedding"]) for row in rows_of(sample_dir, "embeddings")]
-    assert bag(jobs.find_top_neighbours(spark, sample_dir).collect()) == bag(scored_one_by_one(rows, 50, 5))
+    found = jobs.find_top_neighbours(spark, sample_dir)
+    assert bag(found.collect()) == bag(scored_one_by_one(rows, 50, 5))
+    assert_same_rows(found, database(sample_dir, "embeddings"), TOP_NEIGHBOURS)
 
 
 def test_ties_repeats_and_odd_vectors_over_many_blocks(spark):

@@ -13,7 +13,10 @@ from griya.llm.tables import CORPUS_TABLES
 from griya.llm.warc import WarcWriter, read_warc, resolve_revisits
 from tests.llm.corpus import bag, prose, rows_of, table, write_corpus
 
-HTTP = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n3;note=x\r\nabc\r\nA\r\n0123\r\n6789\r\n0\r\nTrailer: 1\r\n\r\n"
+HTTP = (
+    b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+    b"3;note=x\r\nabc\r\nA\r\n0123\r\n6789\r\n0\r\nTrailer: 1\r\n\r\n"
+)
 
 
 def listing(pages: dict[int, str | None]) -> list[tuple]:
@@ -65,7 +68,8 @@ def test_payloads_come_back_from_segments_that_are_spread_over_files(spark, tmp_
     archives = [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("warc/*.gz")]
     assert sum(archive.startswith(b"WARC/1.1\r\nWARC-Type: continuation\r\n") for archive in archives) > 5
     found = resolve_revisits(read_warc(spark, f"{tmp_path}/warc")).select("page_id", "url", "payload", "refers_to")
-    assert bag(found.collect()) == bag([*((n, url, html.encode(), None) for n, url, html in rows), (None, "u", None, 2)])
+    responses = [(n, url, html.encode(), None) for n, url, html in rows]
+    assert bag(found.collect()) == bag([*responses, (None, "u", None, 2)])
 
 
 def test_each_kind_of_damage_is_named(spark, tmp_path):
@@ -76,7 +80,8 @@ def test_each_kind_of_damage_is_named(spark, tmp_path):
     random.Random(3).shuffle(parts)
     (tmp_path / "plain.warc").write_bytes(b"".join(parts[::2]) + record(HTTP, record_id="cut")[:-20])
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, parts[1::2])))
-    (tmp_path / "torn.warc.gz").write_bytes(gzip.compress(record(HTTP, record_id="early")) + gzip.compress(parts[0])[:30])
+    torn = gzip.compress(record(HTTP, record_id="early")) + gzip.compress(parts[0])[:30]
+    (tmp_path / "torn.warc.gz").write_bytes(torn)
     payload = b"abc0123\r\n6789"
     assert bag(read_warc(spark, str(tmp_path)).select("record_id", "payload", "problem").collect()) == bag(
         [
