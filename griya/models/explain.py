@@ -75,7 +75,8 @@ def _count_patterns(model: StoredModel, batches: Iterator[pyarrow.RecordBatch])
         counts = counts + more
     if len(values):
         leaf, pattern = numpy.nonzero(counts)
-        yield pyarrow.record_batch({"leaf": leaf, "value": values[leaf], "pattern": pattern, "rows": counts[leaf, pattern]})
+        columns = {"leaf": leaf, "value": values[leaf], "pattern": pattern, "rows": counts[leaf, pattern]}
+        yield pyarrow.record_batch(columns)
 
 
 def _effect_tables(leaf: numpy.ndarray, value: numpy.ndarray, pattern: numpy.ndarray, rows: numpy.ndarray):

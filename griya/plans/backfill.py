@@ -63,7 +63,8 @@ def _furnishing_classes(houses: DataFrame, steps: int) -> DataFrame:
     """Each district's furnishing `classes`, of which there are two at most, with their medians step by step."""
     stated = houses.where("code IS NOT NULL")
     classes = running_medians(stated, ["kota", "kecamatan", "code"], "unit_price", "row_seq", steps)
-    return checkpointed(classes.groupBy("kota", "kecamatan").agg(F.expr("collect_list(struct(code, medians)) AS classes")))
+    districts = classes.groupBy("kota", "kecamatan")
+    return checkpointed(districts.agg(F.expr("collect_list(struct(code, medians)) AS classes")))
 
 
 def _spells(houses: DataFrame, steps: int) -> DataFrame:

@@ -129,7 +129,8 @@ def test_scraped_names_become_columns_exactly_as_they_are(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [(ingest.load_wide_files, "wide_staging"), (marts.load_wide_files_to_marts, "staged_listings.parquet")]
+    ("job", "table"),
+    [(ingest.load_wide_files, "wide_staging"), (marts.load_wide_files_to_marts, "staged_listings.parquet")],
 )
 def test_a_batch_that_is_loaded_again_keeps_only_its_new_files(spark, tmp_path, job, table):
     def load(*files: tuple[int, int, str]) -> list:
@@ -150,7 +151,8 @@ def test_folders_of_freely_named_files_become_batches_that_the_marts_read(spark,
     def folder(name: str, *files: str) -> str:
         (tmp_path / name).mkdir()
         for file in files:
-            pairs = [("ID Iklan", file), ("Tipe Properti", "Rumah"), ("Sertifikat", tables.FREEHOLD), ("Luas Tanah", "9")]
+            pairs = [("ID Iklan", file), ("Tipe Properti", "Rumah")]
+            pairs += [("Sertifikat", tables.FREEHOLD), ("Luas Tanah", "9")]
             record = f'{200 + len(file)} Juta,"Aru, Tangerang",,"{pairs}"'
             (tmp_path / name / file).write_text(f"header\nunreadable\n{record}\n")
         return f"{tmp_path}/{name}"
@@ -176,7 +178,8 @@ def test_rows_without_an_id_are_kept_from_every_load(spark, tmp_path):
         raw = [{"row_seq": batch, "batch_id": batch, "spesifikasi": "[]"}]
         data_dir = tables.write_tables(Path(tempfile.mkdtemp(dir=tmp_path)), staged_listings=[], raw_listings=raw)
         staging.upsert_current_ads(spark, data_dir, f"{tmp_path}/out")
-    assert sorted(spark.read.parquet(f"{tmp_path}/out/sightings_without_id").select("row_seq").collect()) == [(1,), (2,)]
+    set_aside = spark.read.parquet(f"{tmp_path}/out/sightings_without_id")
+    assert sorted(row.row_seq for row in set_aside.collect()) == [1, 2]
 
 
 def test_a_named_database_gives_the_mart_and_is_left_unchanged(spark, odd_dir, empty_dir, tmp_path):

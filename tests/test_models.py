@@ -322,7 +322,8 @@ def test_a_hundred_deep_trees_score_unless_the_rules_refuse_that_many(spark):
         for slot in range(1, 128)
     ]
     nodes = constant_table(spark, nodes, INPUT_TABLES["price_model_nodes"])
-    houses = spark.range(0, 200, 100).selectExpr("'Aru' AS kecamatan", *(f"id AS {name}" for name in MODEL_FEATURES[1:]))
+    numbers = (f"id AS {name}" for name in MODEL_FEATURES[1:])
+    houses = spark.range(0, 200, 100).selectExpr("'Aru' AS kecamatan", *numbers)
     assert sorted(row.prediction for row in StoredModel.from_nodes(nodes).score(houses).collect()) == [6400, 12700]
     with pytest.raises(ValueError, match="max_model_nodes"):
         StoredModel.from_nodes(nodes, Rules(max_model_nodes=1000))

@@ -100,7 +100,8 @@ def test_medians_stay_exact_when_their_brackets_are_narrowed_again(spark):
     table = pyarrow.table({"grp": [name for name in groups for _ in groups[name]], "value": sum(groups.values(), [])})
     with plans_for_large_tables(spark, small_table_bytes=1 << 20):
         found = medians(spark.createDataFrame(table).repartition(7), ["grp"], "value").collect()
-    assert_rows_close(found, [(name, len(values), len(values), statistics.median(values)) for name, values in groups.items()])
+    wanted = [(name, len(values), len(values), statistics.median(values)) for name, values in groups.items()]
+    assert_rows_close(found, wanted)
 
 
 def test_running_medians_equal_the_median_after_each_step(spark, either_plan):
