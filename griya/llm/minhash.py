@@ -45,10 +45,14 @@ class CirculantMinHash:
         agree = self.threshold**self.band_rows
         return math.ceil(math.log(self.miss_rate) / math.log1p(-agree)) if agree < 1 else 1
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as a fraction, so that it can be applied in whole numbers."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     def reaches(self, shared, union):
-        """Whether `shared / union` reaches the threshold, in whole numbers, for arrays and columns alike."""
-        ratio = Fraction(self.threshold).limit_denominator(1_000_000)
-        return shared * ratio.denominator >= union * ratio.numerator
+        """Whether `shared / union` reaches the threshold, for arrays and columns alike."""
+        return shared * self.ratio.denominator >= union * self.ratio.numerator
 
     def shingle_sets(self, strings: pa.Array) -> list[np.ndarray]:
         """Per text, the sorted 64-bit hashes of its distinct shingles, with A to Z in lower case.

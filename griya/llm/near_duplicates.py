@@ -5,43 +5,37 @@ No step lists the pairs of a bucket:
 1. Documents with equal shingle sets collapse into one.
 2. Every shared bucket goes to its best-connected member. The buckets of such a leader form its *neighbourhood*,
    so each candidate pair lies in some neighbourhood, while a set travels once per leader and not once per band.
-3. A neighbourhood is verified on full sets in tiles of bounded size, and a tile returns only a spanning forest.
-4. A crowded neighbourhood is first thinned in linear time, without losing a link. Members similar to the leader
-   are already connected, and members with too many shingles of their own cannot be similar to any other.
+3. A neighbourhood is verified on the full sets (see `neighbourhoods`), which yields a spanning forest of its links.
 """
 
 from dataclasses import dataclass
 from hashlib import blake2b
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from griya.llm.frames import DOC_KEY, LAST_RANK, attach, keyed, one_row_per_doc
 from griya.llm.minhash import CirculantMinHash
+from griya.llm.neighbourhoods import Verifier
 from griya.llm.tasks import Columns, map_texts
 from griya.operators.components import component_stars
-from griya.operators.skew import lookup
-from griya.runtime import Scratch, checkpointed, measured, shuffle_tasks
-
-# Up to this many blocks, verifying all tiles of a neighbourhood costs less than thinning it first.
-CROWDED_BLOCKS = 8
+from griya.runtime import Scratch, checkpointed
 
 
 @dataclass(frozen=True)
 class NearDuplicates:
     """Finds the classes of documents that are connected by similar pairs.
 
-    A tile compares two blocks of about `block_docs` documents or `block_shingles` shingles each. These bound
-    a task's memory and never change a result. Long texts are shingled whole.
+    A tile compares two blocks of up to about `block_docs` documents or `block_shingles` shingles each. These
+    bound a task's memory and never change a result. Long texts are shingled whole.
 
     A null or wordless text is linked with nothing. Rows equal in id and text are one document, rows that share
     only an id are different documents, and a null id ranks after all others. An empty table stays empty.
     """
 
     similarity: CirculantMinHash = CirculantMinHash()
-    block_docs: int = 128
+    block_docs: int = 1024
     block_shingles: int = 250_000
     id_column: str = "doc_id"
     text_column: str = "text"
@@ -98,86 +92,9 @@ class NearDuplicates:
         """Pairs (`one`, `other`) that connect exactly what the similar pairs of all neighbourhoods connect."""
         candidates = attach(rows.drop("id"), leaders).dropDuplicates(["doc"])
         schema = f"doc {DOC_KEY}, leaders array<{DOC_KEY}>, shingles array<bigint>"
-        members = scratch.table(map_texts(candidates, self._shingle, schema)).selectExpr(
-            "explode(leaders) AS leader",
-            "doc",
-            "shingles",
-            f"least(1D, greatest(1 / {self.block_docs}, size(shingles) / {self.block_shingles})) AS load",
-            "false AS settled",
-        )
-        loads = members.groupBy("leader").agg(F.expr("sum(load) AS blocks"))
-        crowded, size = measured(loads.where(f"blocks > {CROWDED_BLOCKS}"))
-        if not size.rows:
-            return self._verify_in_tiles(members)
-
-        crowd = self._thin(lookup(members, crowded, ["leader"], "left_semi", size), scratch)
-        others = lookup(members, crowded, ["leader"], "left_anti", size)
-        return self._verify_in_tiles(others.unionByName(crowd)).union(crowd.where("settled").select("leader", "doc"))
-
-    def _thin(self, members: DataFrame, scratch: Scratch) -> DataFrame:
-        """Drop the members that can have no link in their neighbourhood, and mark those similar to the leader."""
-        private = (
-            members.selectExpr("leader", "doc.*", "explode(shingles) AS shingle")
-            .groupBy("leader", "shingle")
-            .agg(F.expr("count(*) AS holders"), F.expr("struct(max(rank) AS rank, max(print) AS print) AS doc"))
-            .where("holders = 1")
-            .groupBy("leader", "doc")
-            .agg(F.expr("count(*) AS private"))
-        )
-        size = F.size("shingles").cast("bigint")
-        hopeful = members.join(private, ["leader", "doc"], "left")
-        hopeful = hopeful.where(self.similarity.reaches(size - F.zeroifnull("private"), size))
-        centres = members.where("doc = leader").selectExpr("leader", "shingles AS centre")
-        compared = lookup(hopeful, centres, ["leader"], "inner")
-        shared = F.size(F.array_intersect("shingles", "centre")).cast("bigint")
-        settled = self.similarity.reaches(shared, size + F.size("centre") - shared)
-        return scratch.table(compared.withColumn("settled", settled).select(*members.columns))
-
-    def _verify_in_tiles(self, members: DataFrame) -> DataFrame:
-        """Deal each neighbourhood into blocks, the unsettled members first, and pair those with all blocks."""
-        blocks = members.groupBy("leader").agg(
-            F.expr("ceil(sum(IF(settled, 0, load))) AS open"), F.expr("ceil(sum(IF(settled, load, 0))) AS closed")
-        )
-        sized = lookup(members, blocks.where("open != 1 OR closed > 0"), ["leader"]).fillna({"open": 1, "closed": 0})
-        tasks = shuffle_tasks(members.sparkSession)
-        tiles = (
-            sized.where("open > 0")
-            .selectExpr("*", "IF(settled, open + pmod(xxhash64(doc), closed), pmod(xxhash64(doc), open)) AS block")
-            .selectExpr("*", "explode(sequence(0, open + IF(settled, 0, closed) - 1)) AS partner")
-            .selectExpr("leader", "doc", "shingles", "greatest(block, partner) * open + least(block, partner) AS tile")
-            .selectExpr("*", f"int(pmod(hash(leader) + tile, {tasks})) AS task")
-        )
-        grouped = tiles.repartitionById(tasks, "task").groupBy("task", "leader", "tile")
-        return grouped.applyInArrow(lambda tile: self._verify(tile), f"one {DOC_KEY}, other {DOC_KEY}")
-
-    def _verify(self, tile: pa.Table) -> pa.Table:
-        """Link every document of a tile to the first one that it is connected with there."""
-        sets = tile["shingles"].combine_chunks()
-        shared, sizes = overlaps(sets), sets.value_lengths().to_numpy().astype(np.int64)
-        similar = self.similarity.reaches(shared, sizes[:, None] + sizes - shared)
-        own = roots = np.arange(len(sets))
-        while ((lowest := np.where(similar, roots, roots[:, None]).min(axis=1)) < roots).any():
-            roots = np.minimum(roots, lowest)
-            roots = roots[roots]
-        linked = own[roots != own]
-        return pa.table({"one": tile["doc"].take(linked), "other": tile["doc"].take(roots[linked])})
-
-
-def overlaps(sets: pa.ListArray, step: int = 4096) -> np.ndarray:
-    """Off the diagonal, how many elements each two sets share: the product of their incidence matrix with itself."""
-    elements = sets.flatten().to_numpy()
-    order = np.argsort(elements)
-    again = np.diff(elements[order]) == 0
-    follows, precedes = np.append(False, again), np.append(again, False)
-    common = follows | precedes
-    owners, columns = sets.value_parent_indices().to_numpy()[order[common]], np.cumsum(~follows[common]) - 1
-    shared = np.zeros((len(sets), len(sets)), np.int64)
-    for first in range(0, columns.max(initial=-1) + 1, step):
-        part = slice(*np.searchsorted(columns, [first, first + step]))
-        holds = np.zeros((len(sets), columns[part][-1] - first + 1), np.float32)
-        holds[owners[part], columns[part] - first] = 1
-        shared += (holds @ holds.T).astype(np.int64)
-    return shared
+        members = scratch.table(map_texts(candidates, self._shingle, schema))
+        verifier = Verifier(self.similarity, self.block_docs, self.block_shingles)
+        return verifier.links(members.selectExpr("explode(leaders) AS leader", "doc", "shingles"), scratch)
 
 
 def _leaders(sets: DataFrame) -> DataFrame:

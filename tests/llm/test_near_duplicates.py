@@ -10,6 +10,7 @@ import pytest
 from griya.llm import jobs, minhash
 from griya.llm.minhash import CirculantMinHash
 from griya.llm.near_duplicates import NearDuplicates
+from griya.llm.neighbourhoods import Verifier
 from griya.llm.statements import NEAR_DUPLICATE_CLASSES
 from tests.expected import assert_same_rows
 from tests.llm.corpus import (
@@ -88,11 +89,33 @@ def test_crowds_chains_and_shared_passages_in_small_tiles(spark, either_plan):
     variants = [edited(dice, base, dice.randrange(6)) for _ in range(90)]
     texts = [*chain, *variants, *(edited(dice, text, 1) for text in variants[:30]), *[base] * 50]
     texts += [f"{passage} {prose(dice, dice.randrange(5, 40))}" for _ in range(70)]
+    for cousin in (edited(dice, base, 3), edited(dice, base, 5)):
+        texts += [edited(dice, cousin, dice.randrange(3)) for _ in range(40)]
     dice.shuffle(texts)
-    found = NearDuplicates(block_docs=5).classes(texts_table(spark, texts)).collect()
+    found = NearDuplicates(block_docs=12).classes(texts_table(spark, texts)).collect()
     assert bag(found) == bag(classes_of_all_pairs(dict(enumerate(texts)), 80))
 
 
+def test_the_work_on_large_crowds_follows_their_size(spark, monkeypatch):
+    dice, tile_rows = random.Random(3), []
+    base, form = prose(dice, 300), prose(dice, 130)
+    cousin = " ".join(words_of(base)[:240] + words_of(prose(dice, 60)))
+    # Two crowds of near copies that share buckets, and a form whose fillings keep its copies just too far apart.
+    texts = [edited(dice, text, 1) for text in (base, cousin) for _ in range(1500)]
+    texts += [f"{form} {' '.join(f'{n}.{field}' for field in range(20))}" for n in range(1500)]
+    in_tiles = Verifier._in_tiles
+
+    def counted(self, members):
+        tiles = in_tiles(self, members)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(Verifier, "_in_tiles", counted)
+    found = NearDuplicates(block_docs=40).classes(texts_table(spark, texts)).collect()
+    assert [row.component_id for row in sorted(found)] == [0] * 1500 + [1500] * 1500 + list(range(3000, 4500))
+    assert sum(tile_rows) < 4 * len(texts)
+
+
 def test_odd_rows(spark):
     docs, shared = odd_docs(spark), odd_rows()[10][1]
     wanted = [
