@@ -9,15 +9,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from griya.functions.sql import quoted
 from griya.llm.chunking import GearChunker
-from griya.llm.frames import DOC_KEY, attach, keyed
+from griya.llm.frames import DOC_KEY, keyed, row_with
 from griya.llm.tasks import Columns, map_texts, text_function
 from griya.llm.texts import Texts, bounds_of
-from griya.runtime import Scratch
+from griya.runtime import Scratch, checkpointed
 
 _CUT = "struct<text: string, n_words: bigint, removed_words: bigint, removed: array<struct<first: int, end: int>>>"
 
@@ -40,29 +39,29 @@ class SubstringDedup:
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, the remaining `text`, the former `n_words`, `removed_words` and the `removed` ranges."""
-        return self._deduplicate(docs).selectExpr("id AS doc_id", "cut.*")
+        return self._deduplicate(docs, F.col("id")).selectExpr("id AS doc_id", "cut.*")
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """The rows with exactly the columns they came with and the remaining text. Rows that lose every word go."""
-        left = self._deduplicate(docs).where("cut.removed_words = 0 OR cut.removed_words < cut.n_words")
-        rewritten = F.col("row").withField(quoted(self.text_column), F.col("cut.text"))
-        return left.select(rewritten.alias("row")).select("row.*")
+        cut = self._deduplicate(docs, row_with(self.text_column, None))
+        left = cut.where("cut.removed_words = 0 OR cut.removed_words < cut.n_words")
+        return left.select(row_with(self.text_column, F.col("cut.text"))).select("row.*")
 
-    def _deduplicate(self, docs: DataFrame) -> DataFrame:
-        rows = keyed(docs, self.id_column, self.text_column)
-        texts = rows.select("doc", "text")
+    def _deduplicate(self, docs: DataFrame, carried: Column) -> DataFrame:
+        rows = keyed(docs, self.id_column, self.text_column).select("doc", "text", carried)
         with Scratch(docs.sparkSession) as scratch:
             schema = f"doc {DOC_KEY}, chunks array<struct<digest: bigint, first: int, end: int>>"
-            ends = scratch.table(_run_ends(scratch.table(map_texts(texts, self._chunk, schema)), scratch))
-            scratch.release(keep_last=1)
-
-            # However many copies ask, a first copy answers once per place.
-            asked = ends.select("origin", "place").distinct().groupBy(F.col("origin").alias("doc"))
-            asked = attach(texts, asked.agg(F.expr("collect_list(place) AS places")))
-            answers = map_texts(asked, self._answer, f"origin {DOC_KEY}, place int, beyond binary")
-            evidence = ends.join(answers.hint("merge"), ["origin", "place"]).groupBy("doc")
-            evidence = evidence.agg(F.expr("collect_set(struct(first, end, place >= 0 AS forward, beyond)) AS ends"))
-            marked = attach(rows, evidence, how="left")
+            chunked = scratch.table(map_texts(rows.select("doc", "text"), self._chunk, schema))
+            ends = checkpointed(_run_ends(chunked, scratch))
+
+        # However many copies ask, a first copy answers once per place. Both joins take the same columns of `rows`
+        # by the same key, so Spark shuffles the texts once and reads that shuffle twice.
+        asked = ends.select("origin", "place").distinct().groupBy(F.col("origin").alias("doc"))
+        asked = rows.join(asked.agg(F.expr("collect_list(place) AS places")).hint("merge"), "doc")
+        answers = map_texts(asked, self._answer, f"origin {DOC_KEY}, place int, beyond binary")
+        evidence = ends.join(answers.hint("merge"), ["origin", "place"]).groupBy("doc")
+        evidence = evidence.agg(F.expr("collect_set(struct(first, end, place >= 0 AS forward, beyond)) AS ends"))
+        marked = rows.join(evidence.hint("merge"), "doc", "left")
         return marked.withColumn("cut", text_function(docs.sparkSession, self._cut, _CUT)("text", "ends"))
 
     def _chunk(self, batch: pa.RecordBatch) -> Columns:
@@ -137,6 +136,5 @@ def _run_ends(chunked: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.expr("min(struct(first, end, earliest)) AS head"), F.expr("max(struct(first, end, earliest)) AS tail"))
     )
     both = "stack(2, head.earliest, ~head.earliest.first, tail.earliest, tail.earliest.first + tail.end - tail.first)"
-    return runs.selectExpr("struct(rank, print) AS doc", "head.first", "tail.end", f"{both} AS (copy, place)").selectExpr(
-        "* EXCEPT (copy)", "struct(copy.rank, copy.print) AS origin"
-    )
+    ends = runs.selectExpr("struct(rank, print) AS doc", "head.first", "tail.end", f"{both} AS (copy, place)")
+    return ends.selectExpr("* EXCEPT (copy)", "struct(copy.rank, copy.print) AS origin")
