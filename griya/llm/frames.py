@@ -70,7 +70,6 @@ def labelled_texts(
 
 def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing input columns of the same names."""
-    both = docs.select(F.struct("*").alias("row"), fields.alias("added"))
-    added = {name.lower() for name in both.schema["added"].dataType.names}
-    staying = [name for name in docs.columns if name.lower() not in added]
-    return both.select(*(both["row"][name].alias(name) for name in staying), "added.*")
+    unused = "_" * (1 + max(map(len, docs.columns)))
+    both = docs.withColumn(unused, fields)
+    return both.drop(*both.schema[unused].dataType.names).select("*", f"{unused}.*").drop(unused)

@@ -76,7 +76,7 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the pages as WARC archives to the new folder `warc` in `out_dir`, and list what reading them gives."""
     folder = f"{output_folder(spark, out_dir)}/warc"
-    WarcWriter().write(read_corpus(spark, data_dir, "pages", spread=True), folder)
+    WarcWriter().write(read_corpus(spark, data_dir, "pages", spread_by="page_id"), folder)
     listed = resolve_revisits(checkpointed(read_warc(spark, folder).drop("payload", "url")))
     return listed.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
 
@@ -113,4 +113,18 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus(spark, data_dir, "documents", spread=True)
+    return read_corpus(spark, data_dir, "documents", spread_by="doc_id")
+
+
+JOBS = (
+    apply_quality_rules,
+    score_quality,
+    score_toxicity,
+    find_near_duplicates,
+    remove_repeated_passages,
+    mix_to_target_weights,
+    pack_documents,
+    format_chats,
+    archive_pages,
+    find_top_neighbours,
+)

@@ -1,20 +1,16 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder. The jobs need these columns, and any others may be present:
+
+documents: doc_id, text, source. labels: doc_id, quality, toxic. pages: page_id, url, html.
+conversations: conv_id, turn, role, text. embeddings: vec_id, embedding.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from griya.runtime import over_all_cores
 from griya.sources.tables import has_few_splits, table_path
 
-CORPUS_TABLES = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-}
-
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table under its declared schema. `spread` deals out a table of too few splits to occupy the cores."""
-    rows = spark.read.schema(CORPUS_TABLES[name]).parquet(table_path(data_dir, name))
-    return over_all_cores(rows, rows.columns[0]) if spread and has_few_splits(rows) else rows
+def read_corpus(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """Read a table. With `spread_by`, one of too few splits to occupy the cores is dealt out by that column."""
+    rows = spark.read.parquet(table_path(data_dir, name))
+    return over_all_cores(rows, spread_by) if spread_by and has_few_splits(rows) else rows

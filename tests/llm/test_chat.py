@@ -8,8 +8,8 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from griya.llm import chat, jobs
-from griya.llm.tables import CORPUS_TABLES, read_corpus
-from tests.llm.corpus import bag, rows_of, table
+from griya.llm.tables import read_corpus
+from tests.llm.corpus import CORPUS_TABLES, bag, rows_of, table
 
 TURNS = CORPUS_TABLES["conversations"]
 

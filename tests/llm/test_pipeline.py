@@ -1,6 +1,7 @@
 """The corpus pipeline from end to end. All texts are made up."""
 
 import random
+import runpy
 from collections import Counter
 
 import corpus_pipeline
@@ -46,3 +47,9 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[], labels=[])).count() == 0
+
+
+def test_the_command_line_lists_the_corpus_jobs(monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["griya.llm", "list"])
+    runpy.run_module("griya.llm", run_name="__main__")
+    assert len(capsys.readouterr().out.splitlines()) == 10

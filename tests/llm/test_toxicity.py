@@ -40,7 +40,7 @@ def test_held_out_texts_get_their_grades_wherever_the_insult_stands(spark):
 
 def test_flags_from_the_sample_corpus_carry_over_to_held_out_documents(spark, sample_dir):
     larger = sample_dir.replace("sf0.01", "sf0.1")
-    docs, labels = (read_corpus(spark, larger, name, spread=True) for name in ("documents", "labels"))
+    docs, labels = (read_corpus(spark, larger, name, spread_by="doc_id") for name in ("documents", "labels"))
     model = ToxicityModel.fit(docs, labels.where("crc32(string(doc_id)) % 5 > 0"), "toxic", split_top_grade=True)
     assert model.regression.grades.tolist() == [0, 1, 2]
     found = dict(model.score(docs).selectExpr("doc_id", "grade > 0").collect())

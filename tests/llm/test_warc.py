@@ -9,9 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from griya.llm import jobs, warc_records
-from griya.llm.tables import CORPUS_TABLES
 from griya.llm.warc import WarcWriter, read_warc, resolve_revisits
-from tests.llm.corpus import bag, prose, rows_of, table, write_corpus
+from tests.llm.corpus import CORPUS_TABLES, bag, prose, rows_of, table, write_corpus
 
 HTTP = (
     b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
