@@ -56,7 +56,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents. Each writes a new Parquet table in `out_dir` for the next."""
     folder = output_folder(spark, out_dir)
-    docs = read_corpus(spark, sf_dir, "documents", spread=True)
+    docs = read_corpus(spark, sf_dir, "documents", spread_by="doc_id")
     for name, stage in STAGES:
         kept = stage(spark, docs, sf_dir)
         kept.write.parquet(f"{folder}/{name}")
