@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from griya.jobs import catalogue
@@ -11,10 +11,10 @@ from griya.rules import Rules
 from griya.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one of them."""
-    jobs = catalogue()
-    parser = argparse.ArgumentParser(prog="griya", description="Jobs over scraped house ads.")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """List the jobs, by default those over house ads, or run one of them."""
+    jobs = jobs or catalogue()
+    parser = argparse.ArgumentParser(prog="griya", description="Spark jobs over a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show what each job does")
     run = commands.add_parser("run", help="run one job")
