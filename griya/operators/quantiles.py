@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from griya.functions.sql import aliased, named
 from griya.operators.ordered import OrderedGroups, group_sum, running_sum
-from griya.operators.skew import lookup
+from griya.operators.skew import lookup_measured
 from griya.runtime import UNMEASURED, Size, max_group_rows, measured
 
 # A sketch is read at this many evenly spaced ranks, and errs by half a step at most. A bracket reaches three steps
@@ -66,9 +66,9 @@ def _clamped(values: DataFrame, keys: Sequence[str], most_rows: int) -> DataFram
     if not size.rows:
         return values
     while most_rows > _SHRINK * limit and not brackets.where(f"_sketched > {_SHRINK * limit}").isEmpty():
-        brackets, size = measured(_narrowed(lookup(values, brackets, keys, "inner", size), keys))
+        brackets, size = measured(_narrowed(lookup_measured(values, brackets, size, keys, "inner"), keys))
     clamp = f"CASE WHEN _value < _low THEN _low WHEN {ordered} > _high THEN _high ELSE _value END"
-    return lookup(values, brackets, keys, within=size).selectExpr(*keys, f"{clamp} AS _value")
+    return lookup_measured(values, brackets, size, keys).selectExpr(*keys, f"{clamp} AS _value")
 
 
 def _narrowed(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -58,7 +58,12 @@ def lookup(
     """
     if not within.small:
         table, within = measured(table)
-    if within.small:
+    return lookup_measured(rows, table, within, keys, how)
+
+
+def lookup_measured(rows: DataFrame, table: DataFrame, size: Size, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Like `lookup`, for a table that is already stored and whose own `size` is known."""
+    if size.small:
         return join_on(rows, F.broadcast(table), keys, how)
     typed_keys = [f"cast({key} AS {kind})" for key, kind in rows.select(*keys).dtypes]
     hot = hot_keys(rows, keys)

@@ -1,7 +1,6 @@
 """Filling all the gaps of a house together, where the marts' imputers fill one column each."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from griya.functions.labels import decode_furnishing, encode_furnishing
 from griya.functions.sql import aliased, listed

@@ -13,7 +13,7 @@ from griya.functions.labels import binarize_furnishing, decode_furnishing, encod
 from griya.functions.sql import aliased, nested_literal, stacked
 from griya.operators.donors import DONOR_CLASSES, nearest_class_mean, nearest_donors
 from griya.operators.quantiles import medians
-from griya.operators.skew import lookup
+from griya.operators.skew import lookup, lookup_measured
 from griya.plans.houses import stored_houses
 from griya.rules import DEFAULT_RULES, Rules
 from griya.runtime import UNMEASURED, Size, measured, together
@@ -91,7 +91,8 @@ def _with_codes(houses: DataFrame, rules: Rules, donors: DataFrame, size: Size)
         name: f"coalesce({_STATED_CODE}, {nearest_class_mean('classes', 'unit_price', count)})"
         for name, count in {"nearest_code": 1, "mean_code": rules.feature_donors}.items()
     }
-    return lookup(houses, donors, ["kota", "kecamatan"], within=size).selectExpr("* EXCEPT (classes)", *aliased(codes))
+    joined = lookup_measured(houses, donors, size, ["kota", "kecamatan"])
+    return joined.selectExpr("* EXCEPT (classes)", *aliased(codes))
 
 
 def with_position(houses: DataFrame, classes: DataFrame, own_value: str, within: Size = UNMEASURED) -> DataFrame:
