@@ -1,6 +1,6 @@
 -- A name that no visible file can have gives way to its hash.
 WITH latest AS (
-    SELECT IF(regexp_matches(file_name, '^([._]|$)|/'), sha256(file_name), file_name) AS file_name,
+    SELECT IF(regexp_matches(file_name, '^([.]|$)|/'), sha256(file_name), file_name) AS file_name,
            max(file_id) AS file_id
     FROM crawl_files
     GROUP BY 1

@@ -3,6 +3,7 @@
 A load lists only the folder of its delivery, so its cost does not grow with the files that came before.
 """
 
+import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -12,13 +13,13 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from griya.functions.sql import aliased, literal, named
-from griya.runtime import Size
+from griya.runtime import Size, over_all_cores
 from griya.sources import folders
-from griya.sources.tables import ANY_FILE_AGE
+from griya.sources.tables import ANY_FILE_AGE, constant_table
 
 LANDED_NAME = "'batch_id=' || batch_id || '/' || file_id || '.csv'"
 # A delivered name that could leave its folder, would be hidden or is too long gives way to its hash.
-_UNFIT_NAME = literal(r"\A(?:[._]|\z)|[/\x00]|\._COPYING_\z")
+_UNFIT_NAME = literal(r"\A(?:\.|\z)|[/\x00]|\._COPYING_\z")
 OWN_NAME = f"IF(file_name RLIKE {_UNFIT_NAME} OR octet_length(file_name) > 255, sha2(file_name, 256), file_name)"
 
 _LANDED_PATH = literal(r"/batch_id=(-?\d+)/(-?\d+)\.csv\z")
@@ -36,7 +37,7 @@ def write_files(deliveries: DataFrame, folder: str, name: str = LANDED_NAME) ->
     """
     spark = deliveries.sparkSession
     folders.make_folder(spark, folder)
-    uri = folders.qualified(spark, folder).replace("s3a://", "s3://", 1)
+    uri = _arrow_uri(spark, folder)
 
     def write(batches):
         system, root = pyarrow.fs.FileSystem.from_uri(uri)
@@ -79,12 +80,29 @@ def read_landed(spark: SparkSession, folder: str, batches: Iterable[int]) -> tup
 
 
 def read_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Size]:
-    """`file_name` and `content` of each non-empty file directly in a folder. Names starting with . or _ are hidden."""
-    files = spark.read.format("binaryFile").options(**_ANY_NAME).load(folder)
+    """`file_name` and `content` of each non-empty file in a flat folder. Names that start with a dot are hidden."""
+    pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    files = spark.read.format("binaryFile").options(**_ANY_NAME).load(pattern).select("path", "length", "content")
+    if skipped := [(name,) for name in folders.children(spark, folder) if name.startswith("_")]:
+        files = files.union(_read_by_name(constant_table(spark, skipped, "name string"), folder))
     named_files = files.selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS content")
     return named_files, _listed_size(files)
 
 
+def _read_by_name(names: DataFrame, folder: str) -> DataFrame:
+    """Read files that Spark's own sources pass over because their names start with an underscore."""
+    uri = _arrow_uri(names.sparkSession, folder)
+
+    def read(batches):
+        system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        for path in (f"{root}/{name}" for batch in batches for name in batch["name"]):
+            if system.get_file_info(path).size:
+                with system.open_input_file(path) as file:
+                    yield pyarrow.record_batch({"path": [path], "length": [file.size()], "content": [file.read()]})
+
+    return over_all_cores(names, "name").mapInArrow(read, "path string, length bigint, content binary")
+
+
 def stream_landed(spark: SparkSession, folder: str, files_per_trigger: int = 1_000_000) -> DataFrame:
     """Like `read_landed`, as a stream of the files not seen before."""
     reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE).options(**_LANDED_FILES, **ANY_FILE_AGE)
@@ -119,6 +137,10 @@ class Ledger:
         folders.touch(self.spark, f"{self.path}/_closed/{delivery}")
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return folders.qualified(spark, folder).replace("s3a://", "s3://", 1)
+
+
 def _listed_size(files: DataFrame) -> Size:
     """The size of the files by their listing, without opening any."""
     return Size(*(total or 0 for total in files.selectExpr("count(*)", "sum(length)", "max(length)").first()))

@@ -162,12 +162,12 @@ def test_folders_of_freely_named_files_become_batches_that_the_marts_read(spark,
         return sorted(batch.select("row_seq", "batch_id", "file_name", "record_no").collect())
 
     data_dir = tables.write_tables(tmp_path, staged_listings=[tables.house(40, batch_id=3)])
-    names = ["10:30 a%20b.csv", "Z[1]*", "a.csv.gz", "é#?.txt"]
-    monday, tuesday = folder("monday", *names), folder("tuesday", "b")
+    names = ["10:30 a%20b.csv", "Z[1]*", "_a.csv.gz", "é#?.txt"]
+    monday, tuesday = folder("monday", *names), folder("tuesday [2]", "b.gz")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(BatchTable, "replace_batches", lambda *_: 1 / 0)
         load(monday)
-    assert load(tuesday) == [(45, 5, "b", 2)]
+    assert load(tuesday) == [(45, 5, "b.gz", 2)]
     assert load(monday) == [(41 + n, 4, name, 2) for n, name in enumerate(names)]
     assert spark.read.parquet(f"{tmp_path}/out/rejected_folder_records").count() == 5
     assert marts.build_bi_mart(spark, f"{tmp_path}/out").count() == 6
