@@ -61,7 +61,8 @@ class WarcWriter:
             .agg(F.expr("max(page) AS original"), F.expr("count(*) AS copies"))
             .where("copies > 1")
         )
-        marked = lookup(rows, originals, ["content"]).selectExpr("page", "url", "text", "nullif(original, page) AS original")
+        marked = lookup(rows, originals, ["content"])
+        marked = marked.selectExpr("page", "url", "text", "nullif(original, page) AS original")
         # The cast changes no byte; the text sink only insists on that type.
         written = map_texts(marked, self._records, "record binary").selectExpr("string(record)")
         per_file = max(1, self.file_bytes // self.segment_bytes)
@@ -115,15 +116,18 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(read: DataFrame) -> DataFrame:
     """Give each revisit the `payload_bytes` of its response, and that response's page id as `refers_to`.
 
-    `read` comes from `read_warc` and is used twice. Both stay null if the response is not in it.
+    `read` comes from `read_warc` and is used more than once. Both stay null if the response is not in it.
     """
+    revisits = read.where("record_type = 'revisit'").drop("payload_bytes")
+    revisited = revisits.selectExpr("refers_to_record AS record_id").distinct()
     responses = (
         read.where("record_type = 'response'")
+        .join(revisited, "record_id", "left_semi")
         .groupBy(F.col("record_id").alias("refers_to_record"))
         .agg(F.expr("max(page_id) AS refers_to"), F.expr("max(payload_bytes) AS payload_bytes"))
     )
-    revisits = lookup(read.where("record_type = 'revisit'").drop("payload_bytes"), responses, ["refers_to_record"])
-    return read.where("record_type IS DISTINCT FROM 'revisit'").unionByName(revisits, allowMissingColumns=True)
+    resolved = lookup(revisits, responses, ["refers_to_record"])
+    return read.where("record_type IS DISTINCT FROM 'revisit'").unionByName(resolved, allowMissingColumns=True)
 
 
 def _record_id(page: dict) -> str:
