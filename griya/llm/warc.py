@@ -1,5 +1,6 @@
 """Writing pages to WARC archives, and reading archives whose records may be split over segments and files."""
 
+import gzip
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,6 +16,7 @@ from griya.llm.tasks import Columns, map_batches, map_texts
 from griya.llm.texts import SLICE_BYTES
 from griya.operators.skew import lookup
 from griya.schemas import field_names
+from griya.sources import folders
 
 # The extension field that carries a page's id through an archive.
 PAGE_ID = "Page-ID"
@@ -45,7 +47,7 @@ class WarcWriter:
     file_bytes: int = 256 << 20
 
     def write(self, pages: DataFrame, folder: str) -> None:
-        """Write rows of `page_id`, `url` and `html` to a new folder of gzipped archives, one or more per task.
+        """Write rows of `page_id`, `url` and `html` to a new folder of `.warc.gz` files, one or more per task.
 
         Spark's own file sink commits them, so a lost executor leaves neither partial nor doubled files.
         """
@@ -63,15 +65,13 @@ class WarcWriter:
         )
         marked = lookup(rows, originals, ["content"])
         marked = marked.selectExpr("page", "url", "text", "nullif(original, page) AS original")
-        # The cast changes no byte; the text sink only insists on that type.
-        written = map_texts(marked, self._records, "record binary").selectExpr("string(record)")
-        per_file = max(1, self.file_bytes // self.segment_bytes)
-        written.write.option("maxRecordsPerFile", per_file).text(folder, compression="gzip", lineSep=records.RECORD_END)
+        members = map_texts(marked, self._records, "member binary")
+        _write_members(members, folder, per_file=max(1, self.file_bytes // self.segment_bytes))
 
     def _records(self, batch: pa.RecordBatch) -> Columns:
         columns = batch["page"], batch["url"].cast(pa.binary()), batch["text"].cast(pa.binary()), batch["original"]
         pages = zip(*(each.to_pylist() for each in columns))
-        return {"record": [record for page in pages for record in self._of_page(*page)]}
+        return {"member": [member for page in pages for member in self._of_page(*page)]}
 
     def _of_page(self, page: dict, url: bytes | None, payload: bytes, original: dict | None) -> Iterator[bytes]:
         fields = {
@@ -130,6 +130,21 @@ def resolve_revisits(read: DataFrame) -> DataFrame:
     return read.where("record_type IS DISTINCT FROM 'revisit'").unionByName(resolved, allowMissingColumns=True)
 
 
+def _write_members(members: DataFrame, folder: str, per_file: int) -> None:
+    """Write gzip members end to end through the text sink, which passes bytes unchanged but insists on a separator.
+
+    A member under 16 MB ends in a zero byte, which serves as that separator. Any other is followed by an empty one.
+    """
+    sealed = f"IF(endswith(member, X'00'), member, member || X'{gzip.compress(b'', mtime=0).hex()}') AS member"
+    lines = members.selectExpr(sealed).selectExpr("string(substring(member, 1, length(member) - 1))")
+    lines.write.option("maxRecordsPerFile", per_file).text(folder, compression="none", lineSep="\0")
+    spark = members.sparkSession
+    for name in folders.children(spark, folder):
+        if name.endswith(".txt"):
+            system, written = folders.resolve(spark, f"{folder}/{name}")
+            system.rename(written, folders.resolve(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")[1])
+
+
 def _record_id(page: dict) -> str:
     return records.record_id(f"{page['id']}/{page['print']}")
 

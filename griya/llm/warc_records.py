@@ -10,7 +10,6 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
-RECORD_END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNKED_HTML = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
@@ -70,7 +69,7 @@ def http_payload(message: bytes) -> bytes | None:
 
 
 def segmented(fields: Mapping[str, object], block: bytes, segment_bytes: int) -> Iterator[bytes]:
-    """One record, or a first segment and its continuations if the block is too long. None ends in `RECORD_END` yet."""
+    """One record, or a first segment and its continuations if the block is too long. Each is its own gzip member."""
     if len(block) <= segment_bytes:
         yield _serialize(fields, block)
         return
@@ -110,7 +109,8 @@ def read_records(archive: BinaryIO) -> Iterator[Record]:
 
 def _serialize(fields: Mapping[str, object], block: bytes) -> bytes:
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
-    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode()
+    return gzip.compress(b"%b\r\n\r\n%b\r\n\r\n" % (head, block), compresslevel=6, mtime=0)
 
 
 def _read_fields(stream: BinaryIO) -> dict[str, str]:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,13 +65,21 @@ def test_payloads_come_back_from_segments_that_are_spread_over_files(spark, tmp_
     pages = table(spark, [*rows, (None, "u", rows[1][2])], CORPUS_TABLES["pages"])
     pages = pages.withColumns({name: F.lit(1) for name in ("text", "content", "page", "original")})
     WarcWriter(min_revisit_bytes=5, chunk_bytes=37, segment_bytes=101, file_bytes=505).write(pages, f"{tmp_path}/warc")
-    archives = [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("warc/*.gz")]
-    assert sum(archive.startswith(b"WARC/1.1\r\nWARC-Type: continuation\r\n") for archive in archives) > 5
+    first_members = [zlib.decompressobj(31).decompress(path.read_bytes()) for path in tmp_path.glob("warc/*.warc.gz")]
+    assert all(member.count(b"WARC/1.1") == 1 and member.endswith(b"\r\n\r\n") for member in first_members)
+    assert sum(member.startswith(b"WARC/1.1\r\nWARC-Type: continuation\r\n") for member in first_members) > 5
     found = resolve_revisits(read_warc(spark, f"{tmp_path}/warc")).select("page_id", "url", "payload", "refers_to")
     responses = [(n, url, html.encode(), None) for n, url, html in rows]
     assert bag(found.collect()) == bag([*responses, (None, "u", None, 2)])
 
 
+def test_a_record_of_over_sixteen_megabytes_stays_readable(spark, tmp_path):
+    pages = table(spark, [(1, "u", "x" * 17_000_000), (2, "u", "small")], CORPUS_TABLES["pages"], partitions=1)
+    WarcWriter(segment_bytes=1 << 25).write(pages, f"{tmp_path}/warc")
+    found = read_warc(spark, f"{tmp_path}/warc").select("page_id", "payload_bytes")
+    assert sorted(found.collect()) == [(1, 17_000_000), (2, 5)]
+
+
 def test_each_kind_of_damage_is_named(spark, tmp_path):
     other_third = record(b"mismatch", type="continuation", segment_origin_id="conflict", segment_number=3)
     parts = [*segments("sound"), segments("sound")[4], *segments("short", total=5), *segments("conflict"), other_third]
