@@ -16,7 +16,7 @@ from griya.llm.chunking import GearChunker
 from griya.llm.frames import DOC_KEY, keyed, row_with
 from griya.llm.tasks import Columns, map_texts, text_function
 from griya.llm.texts import Texts, bounds_of
-from griya.runtime import Scratch, checkpointed
+from griya.runtime import Scratch, checkpointed, measured, shuffle_tasks
 
 _CUT = "struct<text: string, n_words: bigint, removed_words: bigint, removed: array<struct<first: int, end: int>>>"
 
@@ -52,7 +52,7 @@ class SubstringDedup:
         with Scratch(docs.sparkSession) as scratch:
             schema = f"doc {DOC_KEY}, chunks array<struct<digest: bigint, first: int, end: int>>"
             chunked = scratch.table(map_texts(rows.select("doc", "text"), self._chunk, schema))
-            ends = checkpointed(_run_ends(chunked, scratch))
+            ends = checkpointed(_run_ends(chunked))
 
         # However many copies ask, a first copy answers once per place. Both joins take the same columns of `rows`
         # by the same key, so Spark shuffles the texts once and reads that shuffle twice.
@@ -113,22 +113,27 @@ class SubstringDedup:
         return results
 
 
-def _run_ends(chunked: DataFrame, scratch: Scratch) -> DataFrame:
-    """Two rows per run of repeated chunks, each with the `origin` and the `place` there at which to read on.
+def _with_earliest(chunks: DataFrame) -> DataFrame:
+    """Add to each chunk the place of the `earliest` with its digest, in one shuffle of the chunks.
 
-    The copies of a hot chunk are reduced before the shuffle. The join is of two plain tables, so that adaptive
-    execution can split a hot chunk's partition.
+    A sample shows which digests would fill an eighth of a task, so there are at most eight per task. Their earliest
+    places are reduced beforehand and broadcast, and their copies are salted. The sample never changes a result.
     """
-    chunks = chunked.selectExpr("doc.*", "inline(chunks)")
-    firsts = scratch.table(
-        chunks.groupBy("digest")
-        .agg(F.expr("min(struct(rank, print, first)) AS earliest"), F.expr("count(*) AS copies"))
-        .where("copies > 1")
-        .drop("copies")
-    )
+    place, draw = "struct(rank, print, first)", "hash(rank, print, first)"
+    sample, size = measured(chunks.where(f"{draw} % 32 = 0").select("digest"))
+    often = max(2, size.rows / (8 * shuffle_tasks(chunks.sparkSession)))
+    hot = sample.groupBy("digest").count().where(F.col("count") >= often)
+    hot = chunks.join(F.broadcast(hot), "digest").groupBy("digest").agg(F.expr(f"min({place}) AS known"))
+    salted = chunks.join(F.broadcast(hot), "digest", "left").selectExpr("*", f"IF(known IS NULL, 0, {draw}) AS salt")
+    earliest = f"coalesce(known, min({place}) OVER (PARTITION BY digest, salt))"
+    return salted.selectExpr("* EXCEPT (known, salt)", f"{earliest} AS earliest")
+
+
+def _run_ends(chunked: DataFrame) -> DataFrame:
+    """Two rows per run of repeated chunks, each with the `origin` and the `place` there at which to read on."""
     along = "PARTITION BY rank, print ORDER BY first"
     runs = (
-        chunks.join(firsts, "digest")
+        _with_earliest(chunked.selectExpr("doc.*", "inline(chunks)"))
         .where("struct(rank, print, first) != earliest")
         .selectExpr("* EXCEPT (digest)", f"first >= lag(end, 1, 0) OVER ({along}) AS opens")
         .selectExpr("*", f"count_if(opens) OVER ({along}) AS run")
