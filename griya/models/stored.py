@@ -9,7 +9,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from griya.functions.sql import aliased, evaluated_once, literal, stacked
+from griya.functions.sql import aliased, evaluated_once, literal, nested_literal, stacked
 from griya.rules import DEFAULT_RULES, Rules
 from griya.runtime import over_all_cores
 from griya.schemas import MODEL_FEATURES, NUMERIC_FEATURES
@@ -51,10 +51,22 @@ class StoredModel:
         # A whole stage compiles into one method, which all trees would make too large for the JVM to optimise.
         # This zero keeps the sum out of the stage, and Spark then compiles it into many small methods.
         zero = "aggregate(array(0D), 0D, (total, nothing) -> total)"
-        total = _sum([zero, *(_branch(tree, 1) for tree in self.trees)])
-        numbers = {f"_{name}": f"nanvl(double({name}), NULL)" for name in NUMERIC_FEATURES}
-        summed = houses.selectExpr("*", *aliased(numbers)).selectExpr("*", f"{total} AS _total")
-        return summed.selectExpr("*", evaluated_once({"prediction": "_total"})).drop("_total", *numbers)
+        named = {node.category for tree in self.trees for node in tree.values() if node.feature == "kecamatan"}
+        codes = {district: code for code, district in enumerate(sorted(named - {None}), 1)}
+        total, inputs = _sum([zero, *(_branch(tree, 1, codes) for tree in self.trees)]), _inputs(list(codes))
+        summed = houses.selectExpr("*", *aliased(inputs)).selectExpr("*", f"{total} AS _total")
+        return summed.selectExpr("*", evaluated_once({"prediction": "_total"})).drop("_total", *inputs)
+
+
+def _inputs(districts: list[str]) -> dict[str, str]:
+    """The features as numbers that are never null, so that a node is one plain comparison."""
+    inputs = {"_district": f"coalesce(array_position({nested_literal(districts, 'array<string>')}, kecamatan), -1)"}
+    for name in NUMERIC_FEATURES:
+        value = f"nanvl(double({name}), NULL)"
+        inputs[f"_{name}_missing"] = f"{value} IS NULL"
+        inputs[f"_{name}_or_least"] = f"coalesce({value}, {literal(-math.inf)})"
+        inputs[f"_{name}_or_most"] = f"coalesce({value}, {literal(math.inf)})"
+    return inputs
 
 
 def _sum(terms: Sequence[str], run: int = 64) -> str:
@@ -63,22 +75,23 @@ def _sum(terms: Sequence[str], run: int = 64) -> str:
     return runs[0] if len(runs) == 1 else _sum(runs, run)
 
 
-def _branch(tree: Mapping[int, Row], slot: int) -> str:
+def _branch(tree: Mapping[int, Row], slot: int, codes: Mapping[str, int]) -> str:
     node = tree.get(slot)
     if node is None or node.feature is None:
         return literal(node and node.leaf_value or 0.0)
-    return f"IF({_goes_left(node)}, {_branch(tree, 2 * slot)}, {_branch(tree, 2 * slot + 1)})"
+    return f"IF({_goes_left(node, codes)}, {_branch(tree, 2 * slot, codes)}, {_branch(tree, 2 * slot + 1, codes)})"
 
 
-def _goes_left(node: Row) -> str:
+def _goes_left(node: Row, codes: Mapping[str, int]) -> str:
     if node.feature == "kecamatan":
-        value, test = "kecamatan", f"= {literal(node.category)}"
-    else:
-        # Spark ranks NaN above every number, but no number is below a NaN threshold.
-        usable = node.threshold is not None and not math.isnan(node.threshold)
-        value = f"_{node.feature}" if node.feature in NUMERIC_FEATURES else "double(NULL)"
-        test = f"< {literal(node.threshold if usable else None)}"
-    return f"{value} IS NULL OR {value} {test}" if node.missing_left else f"{value} {test}"
+        named = "false" if node.category is None else f"_district = {literal(codes[node.category])}"
+        return f"_district < 0 OR {named}" if node.missing_left else named
+    if node.feature not in NUMERIC_FEATURES:
+        return "true" if node.missing_left else "false"
+    # No number is below a threshold that is null, NaN or minus infinity.
+    if node.threshold is None or not node.threshold > -math.inf:
+        return f"_{node.feature}_missing" if node.missing_left else "false"
+    return f"_{node.feature}_or_{'least' if node.missing_left else 'most'} < {literal(node.threshold)}"
 
 
 def partial_dependence(
