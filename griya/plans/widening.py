@@ -69,12 +69,15 @@ def describe_attributes(wide: DataFrame, first_batches: dict[str, int]) -> DataF
     """One row per attribute column of `wide`, which ends with the columns of `discover_attributes`."""
     # Discovered names can hold any character, so all columns are read and are addressed by position.
     by_position = [f"c{index}" for index in range(len(wide.columns))]
-    counts, leading = listed(f"count({name})" for name in by_position), len(by_position) - len(first_batches)
+    leading = len(by_position) - len(first_batches)
+    present = f"array({listed(f'{name} IS NOT NULL' for name in by_position)})"
     name = f"{nested_literal(list(first_batches), 'array<string>')}[index]"
+    # One count per column would make planning quadratic in their number.
     return (
         wide.toDF(*by_position)
-        .agg(F.expr(f"slice(array({counts}), {leading + 1}, {len(first_batches)}) AS counts"))
-        .selectExpr("posexplode(counts) AS (index, filled)")
+        .selectExpr(f"posexplode(slice({present}, {leading + 1}, {len(first_batches)})) AS (index, present)")
+        .groupBy("index")
+        .agg(F.expr("count_if(present) AS filled"))
         .selectExpr(
             f"{name} AS column_name",
             "index + 1 AS position",
