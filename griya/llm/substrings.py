@@ -1,10 +1,13 @@
 """Removing passages that the corpus has held before, by deduplicating content-defined chunks.
 
-Every chunk but the first of its digest is a repeat, and neighbouring repeats form a run. A passage rarely starts
-or ends at a cut, so each end of a run is then extended word by word for as long as the first copy agrees.
+Every chunk but the first of its digest is a repeat. Neighbouring repeats whose first copies are neighbours too form
+a *run*, which is known to equal earlier text. A passage rarely starts or ends at a cut, so the windows of `min_words`
+words that reach out of a run are hashed, there and in its first copy, and deduplicated in turn.
+
+That finds every repeated window. Its earliest copy either holds the first copy of a chunk, and is hashed for the run
+that repeats this chunk, or holds only repeats, and then reaches out of a run itself.
 """
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from griya.functions.sql import named
 from griya.llm.chunking import GearChunker
 from griya.llm.frames import DOC_KEY, keyed, row_with
 from griya.llm.tasks import Columns, map_texts, text_function
-from griya.llm.texts import Texts, bounds_of
+from griya.llm.texts import Texts, bounds_of, ranges
 from griya.runtime import Scratch, checkpointed, measured, shuffle_tasks
 
 _CUT = "struct<text: string, n_words: bigint, removed_words: bigint, removed: array<struct<first: int, end: int>>>"
@@ -23,7 +27,7 @@ _CUT = "struct<text: string, n_words: bigint, removed_words: bigint, removed: ar
 
 @dataclass(frozen=True)
 class SubstringDedup:
-    """Removes stretches of at least `chunker.min_words` repeated words, and keeps their first copy.
+    """Removes exactly the words in a window of `chunker.min_words` words that came before. First copies stay.
 
     Copies are ordered by id, null last, and then by position, so repeats within one text go as well. Words must
     match exactly; the white space between them may differ. The text around a removed stretch is left as it was.
@@ -52,17 +56,15 @@ class SubstringDedup:
         with Scratch(docs.sparkSession) as scratch:
             schema = f"doc {DOC_KEY}, chunks array<struct<digest: bigint, first: int, end: int>>"
             chunked = scratch.table(map_texts(rows.select("doc", "text"), self._chunk, schema))
-            ends = checkpointed(_run_ends(chunked))
-
-        # However many copies ask, a first copy answers once per place. Both joins take the same columns of `rows`
-        # by the same key, so Spark shuffles the texts once and reads that shuffle twice.
-        asked = ends.select("origin", "place").distinct().groupBy(F.col("origin").alias("doc"))
-        asked = rows.join(asked.agg(F.expr("collect_list(place) AS places")).hint("merge"), "doc")
-        answers = map_texts(asked, self._answer, f"origin {DOC_KEY}, place int, beyond binary")
-        evidence = ends.join(answers.hint("merge"), ["origin", "place"]).groupBy("doc")
-        evidence = evidence.agg(F.expr("collect_set(struct(first, end, place >= 0 AS forward, beyond)) AS ends"))
+            runs = checkpointed(_runs(chunked, self.chunker))
+
+        # Both joins take the same columns of `rows` by the same key, so Spark shuffles the texts once.
+        asked = rows.join(_windows_to_hash(runs, self.chunker.min_words).hint("merge"), "doc")
+        windows = map_texts(asked, self._hash_windows, f"doc {DOC_KEY}, windows array<struct<digest: bigint, at: int>>")
+        of_doc = runs.groupBy("doc").agg(F.expr("collect_list(struct(first, end, low, high)) AS runs"))
+        evidence = of_doc.join(_earliest_windows(windows).hint("merge"), "doc", "left")
         marked = rows.join(evidence.hint("merge"), "doc", "left")
-        return marked.withColumn("cut", text_function(docs.sparkSession, self._cut, _CUT)("text", "ends"))
+        return marked.withColumn("cut", text_function(docs.sparkSession, self._cut, _CUT)("text", "runs", "earliest"))
 
     def _chunk(self, batch: pa.RecordBatch) -> Columns:
         texts = Texts(batch["text"])
@@ -74,38 +76,36 @@ class SubstringDedup:
         per_text = pa.ListArray.from_arrays(bounds_of(np.bincount(owners, minlength=len(texts))), chunks)
         return {"doc": batch["doc"], "chunks": per_text}
 
-    def _beyond(self, texts: Texts, index: int, place: int) -> np.ndarray:
-        """Short hashes of the words from `place` on or, for a negative place, of those before `~place`, backwards."""
-        hashes = texts.word_hashes[texts.word_bounds[index] : texts.word_bounds[index + 1]]
-        outwards = hashes[place:] if place >= 0 else hashes[:~place][::-1]
-        return outwards[: self.chunker.max_words - 1].astype("<u4")
-
-    def _answer(self, batch: pa.RecordBatch) -> Columns:
-        texts, owners, places = Texts(batch["text"]), batch["places"].value_parent_indices(), batch["places"].flatten()
-        beyond = [self._beyond(texts, *each).tobytes() for each in zip(owners.to_pylist(), places.to_pylist())]
-        return {"origin": batch["doc"].take(owners), "place": places, "beyond": beyond}
-
-    def _passages(self, texts: Texts, index: int, run_ends: list[dict]) -> list[tuple[int, int]]:
-        """The runs of one text, extended, merged where they overlap, and kept if they are long enough."""
-        gained = defaultdict(lambda: [0, 0])
-        for each in run_ends:
-            theirs = np.frombuffer(each["beyond"], "<u4")
-            ours = self._beyond(texts, index, each["end"] if each["forward"] else ~each["first"])[: len(theirs)]
-            differences = np.flatnonzero(ours != theirs[: len(ours)])
-            gained[each["first"], each["end"]][each["forward"]] = int(differences[0]) if len(differences) else len(ours)
-        merged: list[list[int]] = []
-        for first, end in sorted((first - back, end + ahead) for (first, end), (back, ahead) in gained.items()):
-            if merged and first < merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], end)
-            else:
-                merged.append([first, end])
-        return [(first, end) for first, end in merged if end - first >= self.chunker.min_words]
-
-    def _cut(self, texts: Texts, evidence: pa.Array) -> list[tuple]:
-        results = []
-        for index, (run_ends, present) in enumerate(zip(evidence.to_pylist(), texts.strings.is_valid().to_pylist())):
+    def _hash_windows(self, batch: pa.RecordBatch) -> Columns:
+        texts, width = Texts(batch["text"]), self.chunker.min_words
+        askers, asked = batch["asked"].value_parent_indices().to_numpy(), batch["asked"].flatten()
+        lows = np.maximum(asked.field("low").to_numpy(), 0)
+        highs = np.minimum(asked.field("high").to_numpy(), texts.word_counts[askers] - width + 1)
+        firsts = np.unique(ranges(texts.word_bounds[askers] + lows, np.maximum(highs - lows, 0)))
+        places = (firsts - texts.word_bounds[texts.word_owners[firsts]]).astype(np.int32)
+        digests = texts.phrase_hashes(firsts, firsts + width).view(np.int64)
+        windows = pa.StructArray.from_arrays([digests, places], ["digest", "at"])
+        per_text = pa.ListArray.from_arrays(np.searchsorted(firsts, texts.word_bounds), windows)
+        return {"doc": batch["doc"], "windows": per_text}
+
+    def _passages(self, words: int, runs: list[dict], earliest: list[int]) -> list[tuple[int, int]]:
+        """The stretches of one text that its repeated windows cover."""
+        width = self.chunker.min_words
+        repeated = np.zeros(words - width + 1, bool)
+        for run in runs:
+            repeated[run["low"] : run["high"]] = True
+        repeated[earliest] = False
+        for run in runs:
+            repeated[run["first"] : max(run["end"] - width + 1, 0)] = True
+        starts = np.flatnonzero(repeated)
+        stretches = np.split(starts, np.flatnonzero(np.diff(starts) > width) + 1)
+        return [(int(each[0]), int(each[-1]) + width) for each in stretches if len(each)]
+
+    def _cut(self, texts: Texts, runs: pa.Array, earliest: pa.Array) -> list[tuple]:
+        results, columns = [], (texts.strings.is_valid(), runs, earliest)
+        for index, (present, its_runs, its_earliest) in enumerate(zip(*(each.to_pylist() for each in columns))):
             words = int(texts.word_counts[index])
-            passages = self._passages(texts, index, run_ends) if run_ends else []
+            passages = self._passages(words, its_runs, its_earliest or []) if its_runs else []
             edges = [0, *(edge for passage in passages for edge in passage), words + 1]
             left = b"".join(texts.excerpt(index, first, end) for first, end in zip(edges[::2], edges[1::2]))
             removed = sum(end - first for first, end in passages)
@@ -129,17 +129,58 @@ def _with_earliest(chunks: DataFrame) -> DataFrame:
     return salted.selectExpr("* EXCEPT (known, salt)", f"{earliest} AS earliest")
 
 
-def _run_ends(chunked: DataFrame) -> DataFrame:
-    """Two rows per run of repeated chunks, each with the `origin` and the `place` there at which to read on."""
-    along = "PARTITION BY rank, print ORDER BY first"
-    runs = (
+def _runs(chunked: DataFrame, chunker: GearChunker) -> DataFrame:
+    """A row per run of the words `first` up to `end` of a `doc`, which stand `shift` words further on in `origin`.
+
+    A repeated window that is found through a chunk of the run starts from `low` up to `high`. Its ends lie less than
+    the longest chunk outside the *stretch* of repeated chunks around the run, wherever their first copies are.
+    """
+    width, slack = chunker.min_words, chunker.max_words - 1
+    along, around = "OVER (PARTITION BY doc ORDER BY first)", "OVER (PARTITION BY doc, stretch)"
+    copy = "struct(struct(earliest.rank, earliest.print) AS origin, earliest.first - first AS shift) AS copy"
+    extent = {"first": "min(first)", "end": "max(end)", "low": f"min(end) - {width}", "high": "max(first) + 1"}
+    return (
         _with_earliest(chunked.selectExpr("doc.*", "inline(chunks)"))
         .where("struct(rank, print, first) != earliest")
-        .selectExpr("* EXCEPT (digest)", f"first >= lag(end, 1, 0) OVER ({along}) AS opens")
-        .selectExpr("*", f"count_if(opens) OVER ({along}) AS run")
-        .groupBy("rank", "print", "run")
-        .agg(F.expr("min(struct(first, end, earliest)) AS head"), F.expr("max(struct(first, end, earliest)) AS tail"))
+        .selectExpr("struct(rank, print) AS doc", "first", "end", copy)
+        .selectExpr("*", f"first >= lag(end, 1, 0) {along} AS apart", f"copy != lag(copy) {along} AS elsewhere")
+        .selectExpr("*", f"count_if(apart) {along} AS stretch", f"count_if(apart OR elsewhere) {along} AS run")
+        .groupBy("doc", "stretch", "run", "copy")
+        .agg(*named(extent))
+        .selectExpr(
+            "doc",
+            "first",
+            "end",
+            "copy.*",
+            f"greatest(low, min(first) {around} - {slack}, 0) AS low",
+            f"least(high, max(end) {around} + {slack} - {width} + 1) AS high",
+        )
+        .where("low < high")
+    )
+
+
+def _windows_to_hash(runs: DataFrame, width: int) -> DataFrame:
+    """Per `doc`, the ranges of window starts that are `asked` for, each once however many copies ask."""
+    outside = f"stack(2, low, least(first, high), greatest(end - {width} + 1, low), high) AS (low, high)"
+    return (
+        runs.selectExpr("doc", "origin", "shift", outside)
+        .where("low < high")
+        .selectExpr("stack(2, doc, low, high, origin, low + shift, high + shift) AS (doc, low, high)")
+        .distinct()
+        .groupBy("doc")
+        .agg(F.expr("collect_list(struct(low, high)) AS asked"))
+    )
+
+
+def _earliest_windows(windows: DataFrame) -> DataFrame:
+    """Per `doc`, the starts of its hashed windows that are the `earliest` of their digest.
+
+    Naming these instead of the repeats needs no join, so a hot digest shrinks to a row per task before the shuffle.
+    """
+    return (
+        windows.selectExpr("doc.*", "inline(windows)")
+        .groupBy("digest")
+        .agg(F.expr("min(struct(rank, print, at)) AS place"))
+        .groupBy(F.expr("struct(place.rank, place.print) AS doc"))
+        .agg(F.expr("collect_list(place.at) AS earliest"))
     )
-    both = "stack(2, head.earliest, ~head.earliest.first, tail.earliest, tail.earliest.first + tail.end - tail.first)"
-    ends = runs.selectExpr("struct(rank, print) AS doc", "head.first", "tail.end", f"{both} AS (copy, place)")
-    return ends.selectExpr("* EXCEPT (copy)", "struct(copy.rank, copy.print) AS origin")

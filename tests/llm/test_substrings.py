@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from griya.llm import jobs
 from griya.llm.chunking import CONTEXT_WORDS, GEAR, GearChunker, gear_hashes
@@ -75,9 +76,32 @@ def test_later_copies_of_planted_passages_go_to_the_word(spark, either_plan):
 def test_the_sample_corpus_loses_its_repeats_and_nothing_new(spark, sample_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in rows_of(sample_dir, "documents")}
     gone = removed_words(jobs.remove_repeated_passages(spark, sample_dir).collect())
-    wanted = words_in_repeated_windows(texts, 50)
-    assert len(gone & wanted) > 0.995 * len(wanted) and len(gone - wanted) < 0.02 * len(wanted)
-    assert gone <= words_in_repeated_windows(texts, CONTEXT_WORDS + 1)
+    assert gone == words_in_repeated_windows(texts, 50)
+
+
+def test_a_passage_whose_parts_came_before_stays_once_and_then_goes(spark):
+    dice, texts = random.Random(4), []
+    for _ in range(20):
+        words = words_of(prose(dice, 51))
+        for part in (words[:45], words[6:], words, words):
+            texts.append(f"{prose(dice, 30)} a{len(texts)} {' '.join(part)} b{len(texts)} {prose(dice, 30)}")
+    found = sorted(SubstringDedup().report(texts_table(spark, texts)).collect())
+    assert [row.removed_words for row in found] == [0, 0, 0, 51] * 20
+
+
+@pytest.mark.parametrize("min_words", [11, 24, 50])
+def test_texts_spliced_from_each_other_lose_exactly_their_repeated_windows(spark, min_words):
+    dice = random.Random(min_words)
+    texts = [prose(dice, 200), "a " * 300, "a b c " * 90, " ".join(dice.choices("ab", [12, 1], k=2000))]
+    for _ in range(300):
+        words = []
+        for source in map(words_of, dice.choices(texts, k=dice.randint(1, 4))):
+            first = dice.randrange(len(source))
+            words += source[first : first + dice.randint(1, 3 * min_words)] + words_of(prose(dice, dice.randrange(3)))
+        texts.append(" ".join(words))
+    dice.shuffle(texts)
+    found = SubstringDedup(GearChunker(min_words)).report(texts_table(spark, texts)).collect()
+    assert removed_words(found) == words_in_repeated_windows(dict(enumerate(texts)), min_words)
 
 
 def test_odd_rows_and_an_empty_table(spark):
