@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from griya.llm.frames import column, labelled_texts, with_fields
+from griya.llm.minhash import CirculantMinHash
 from griya.llm.ordinal import OrdinalModel, SparseRows
 from griya.llm.tasks import Columns, map_texts, text_function
 from griya.llm.texts import GOLDEN, Texts, bounds_of
@@ -22,6 +23,8 @@ STEM_BYTES = 6
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # A term that every text is said to hold while counting, which yields the totals in the same pass.
 _EVERY_TEXT = 0
+# Tells near copies among the labelled texts. A few bands suffice, since a wrong guess only adds or spares an example.
+_COPIES = CirculantMinHash(band_rows=4, miss_rate=0.01)
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,8 @@ class ToxicityModel:
         """Learn from at most `max_rows` documents with whole-number grades, where 0 is harmless.
 
         Spark counts every term of the sample, and the `max_terms` that lean most to the toxic side become
-        features, if their G statistic reaches `min_evidence`. Only those sparse rows are collected.
+        features, if their G statistic reaches `min_evidence`. Only those sparse rows are collected. Copies and
+        near copies of one grade count once, or else every word of a much copied toxic text would seem telling.
 
         `split_top_grade` is for labels that merely flag toxicity. It moves a document of the highest grade one
         further up if it holds more of these terms than the median of that grade does.
@@ -61,7 +65,7 @@ class ToxicityModel:
         one grade, every text gets that grade.
         """
         sample = labelled_texts(docs, labels, grade_column, max_rows, id_column, text_column)
-        sample = sample.withColumn("text", F.make_valid_utf8("text"))
+        sample = _without_copies(sample).withColumn("text", F.make_valid_utf8("text"))
         vocabulary = _telling_terms(sample, max_terms, min_evidence)
         schema = "id bigint, label int, words bigint, terms array<int>"
         described = map_texts(sample, partial(_describe, vocabulary), schema).distinct()
@@ -94,6 +98,30 @@ class ToxicityModel:
         return pa.StructArray.from_arrays(fields, ["severity", "grade", "toxic_chance"])
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """The distinct rows whose id is the smallest of its grade in every band. The sample bounds the ids broadcast."""
+    leaders = checkpointed(
+        map_texts(sample, _sketch, "id bigint, label int, buckets array<bigint>")
+        .groupBy("id", "label", "buckets")
+        .agg(F.expr("count(*) > 1 AS repeated"))
+        .selectExpr("id", "label", "repeated", "explode(buckets) AS bucket")
+        .groupBy("label", "bucket")
+        .agg(F.expr("min(id) AS id"), F.expr("bool_or(repeated) AS repeated"))
+        .groupBy("id")
+        .agg(F.expr("count(*) AS led"), F.expr("bool_or(repeated) AS repeated"))
+        .where(F.col("led") >= _COPIES.bands)
+    )
+    single, repeated = (
+        sample.join(F.broadcast(leaders.where(kind)), "id", "left_semi") for kind in ("NOT repeated", "repeated")
+    )
+    return single.union(repeated.distinct())
+
+
+def _sketch(batch: pa.RecordBatch) -> Columns:
+    buckets = _COPIES.buckets(_COPIES.shingle_sets(batch["text"]))
+    return {"id": batch["id"], "label": batch["label"], "buckets": list(buckets)}
+
+
 def _terms(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text index and hash of every lower-cased word and stem, with punctuation read as space."""
     texts = Texts(pc.utf8_lower(strings), _PUNCTUATION_TO_SPACE)

@@ -38,6 +38,18 @@ def test_held_out_texts_get_their_grades_wherever_the_insult_stands(spark):
     assert [row.severity for row in held_out] == pytest.approx([*grades[600:], 0], abs=0.2)
 
 
+@pytest.mark.parametrize("distinct_ids", [True, False])
+def test_a_crowd_of_copies_does_not_push_the_insults_out_of_the_vocabulary(spark, distinct_ids):
+    dice = random.Random(2)
+    grades, spam = dice.choices(range(2), [4, 1], k=500), f"{prose(dice, 1500)} zib"
+    rows = [(n, f"{prose(dice, 60)} {dice.choice(INSULTS.get(grade, ['']))}") for n, grade in enumerate(grades)]
+    crowd = [(1000 + n, f"{spam} {prose(dice, 20)}") for n in range(250)] if distinct_ids else [(1000, spam)] * 250
+    docs = table(spark, rows + crowd, "doc_id bigint, text string")
+    labels = table(spark, [*enumerate(grades[:400]), *((n, 1) for n, _ in crowd)], GRADES)
+    held_out = ToxicityModel.fit(docs, labels, max_terms=64).score(docs).where("doc_id >= 400").collect()
+    assert [row.grade for row in sorted(held_out)] == [*grades[400:], *[1] * len(crowd)]
+
+
 def test_flags_from_the_sample_corpus_carry_over_to_held_out_documents(spark, sample_dir):
     larger = sample_dir.replace("sf0.01", "sf0.1")
     docs, labels = (read_corpus(spark, larger, name, spread_by="doc_id") for name in ("documents", "labels"))
