@@ -11,6 +11,10 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from griya.operators.ordered import OrderedGroups, running_sum
+from griya.operators.skew import lookup_measured
+from griya.runtime import measured
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 # Stands for a line feed inside a role, where a real one would end the header.
 ROLE_BREAK = "<|im_lf|>"
@@ -30,11 +34,11 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_p
     """From rows of `conv_id`, `turn`, `role` and `text`: the formatted `text` and `loss_spans` of each conversation.
 
     The spans cover exactly the texts of `loss_role`, each as a `start` from 0 and a `length` in code points. A
-    conversation is cut into a numbered `part` per `turns_per_part` turn numbers, so that no task has to hold an
-    endless one; nearly all have the one part 0. A long text is kept whole.
+    conversation is cut into a numbered `part` per `turns_per_part` turns, however those are numbered, so that no task
+    has to hold an endless one; nearly all have the one part 0. A long text is kept whole.
 
     Null roles and texts count as empty, and rows with a null `conv_id` are one conversation. Turns without a number
-    come last in part 0. Equal numbers are ordered by role and text, and repeated rows all appear. Other columns are
+    come last. Equal numbers are ordered by role and text, and repeated rows all appear. Other columns are
     ignored, and an empty table stays empty.
     """
     number = F.col("turn").cast("bigint")
@@ -43,9 +47,8 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_p
         number.alias("number"),
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    part = F.expr(f"greatest(bigint(turn), 0) div {int(turns_per_part)}")
     return (
-        turns.select("conv_id", part.alias("part"), turn.alias("turn"))
+        _with_parts(turns.select("conv_id", turn.alias("turn")), int(turns_per_part))
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .select("conv_id", "part", _messages(F.col("turns"), loss_role).alias("messages"))
@@ -76,6 +79,17 @@ def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's `part`. Only conversations that need several are ranked, a hot one over many tasks."""
+    long, size = measured(turns.groupBy("conv_id").count().where(f"count > {turns_per_part}").drop("count"))
+    if not size.rows:
+        return turns.selectExpr("*", "0L AS part")
+    short, endless = (lookup_measured(turns, long, size, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    ranked = OrderedGroups.of(endless, ["conv_id"], ["turn"]).add(position=running_sum("1L")).rows
+    cut = ranked.selectExpr("conv_id", "turn", f"(position - 1) div {turns_per_part} AS part")
+    return short.selectExpr("*", "0L AS part").unionByName(cut)
+
+
 def _messages(turns: Column, loss_role: str) -> Column:
     """Fold sorted turns into messages: a turn joins the last message if it has that role, or else opens one."""
 

@@ -44,7 +44,7 @@ def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_chat_format(turns: DataFrame) -> DataFrame:
     """Format conversations, read the turns and the masked text back from the output, and give digests of both.
 
-    A digest runs over a whole conversation, so its parts are formatted in the task that then hashes them.
+    A digest runs over a whole conversation, so one of a single part is formatted in the task that then hashes it.
     """
     parts = chat.format_conversations(turns.repartition("conv_id")).select(
         "conv_id",

@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from griya.llm import chat, jobs
@@ -50,8 +51,19 @@ def test_forged_markers_nulls_ties_and_repeats_read_back_exactly(spark):
     assert bag(row[:5] for row in jobs.audit_chat_format(turns).collect()) == bag(digests(rows))
 
 
-def test_an_endless_conversation_is_cut_into_parts(spark):
-    rows = [(1, n, "assistant" if n % 3 else "user", f"turn {n}") for n in range(2500)]
+def test_turns_numbered_by_their_time_still_merge(spark):
+    rows = [(1, 1_700_000_000 + 5000 * n, role, str(n)) for n, role in enumerate(["user", "user", "assistant"])]
+    endless = [(None, n, "user", "more") for n in range(7)]
+    parts = chat.format_conversations(table(spark, rows + endless, TURNS), turns_per_part=3).collect()
+    assert bag(row[:2] for row in parts) == bag([(1, 0), (None, 0), (None, 1), (None, 2)])
+    assert [row.text for row in parts if row.conv_id] == [
+        "<|im_start|>user\n0<|im_sep|>1<|im_end|>\n<|im_start|>assistant\n2<|im_end|>\n"
+    ]
+
+
+@pytest.mark.parametrize("numbers", [range(2500), [7] * 2500, [None] * 2500], ids=["rising", "equal", "null"])
+def test_an_endless_conversation_is_cut_into_parts(spark, either_plan, numbers):
+    rows = [(1, number, "assistant" if n % 3 else "user", f"turn {n % 900}") for n, number in enumerate(numbers)]
     turns = table(spark, rows, TURNS)
     parts = chat.format_conversations(turns).select("part", F.size(chat.parse_turns(F.col("text"))))
     assert sorted(parts.collect()) == [(0, 1024), (1, 1024), (2, 452)]
