@@ -15,6 +15,8 @@ from griya.operators.dedupe import first_rows
 from griya.runtime import checkpointed, ship_library
 
 _FOUND = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
+# With fewer queries than this in a block, fetching an index block would take longer than searching it.
+_MIN_QUERIES = 512
 
 
 def quantize(rows: DataFrame, id_column: str, vector_column: str, scale: float) -> DataFrame:
@@ -51,7 +53,7 @@ class PivotIndex:
         count = max(1, -(-vectors.count() // block_rows))
         return cls(checkpointed(_packed(vectors, count, chosen)), count, chosen)
 
-    def search(self, queries: DataFrame, k: int, block_rows: int = 512) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, block_rows: int = 16_384) -> DataFrame:
         """The `k` highest scores of each query, or all if there are fewer: `query_id`, `rank`, `vec_id`, `score`.
 
         A query never meets rows with its own id, and ties go to the smaller id. A shorter vector counts as padded
@@ -61,13 +63,14 @@ class PivotIndex:
         Each pair of a query block and an index block is a task, which returns `k` rows per query at most.
         """
         asked = checkpointed(queries.select("id", "vector").distinct())
-        count = max(1, -(-asked.count() // block_rows))
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        count = query_blocks(asked.count(), block_rows, self.block_count, cores)
         cells = count * self.block_count
         along = f"sequence(block * {self.block_count}, (block + 1) * {self.block_count} - 1)"
         across = f"sequence(block, {cells - 1}, {self.block_count})"
         asking = _packed(asked, count, self.pivots[:0]).selectExpr("*", f"explode({along}) AS cell", "true AS asking")
         indexed = self.blocks.selectExpr("*", f"explode({across}) AS cell", "false AS asking")
-        tasks = min(cells, 100 * queries.sparkSession.sparkContext.defaultParallelism)
+        tasks = min(cells, 100 * cores)
         paired = asking.union(indexed).selectExpr("*", f"int(cell % {tasks}) AS task")
         in_cell = partial(_search_cell, self.pivots, k)
         found = paired.repartitionById(tasks, "task").groupBy("task", "cell")
@@ -76,6 +79,12 @@ class PivotIndex:
         return best.select("query_id", "rank", "vec_id", "score")
 
 
+def query_blocks(queries: int, block_rows: int, index_blocks: int, cores: int) -> int:
+    """Into how many blocks to deal the queries. The index is shuffled once for each, so as few as occupy the cores."""
+    for_the_cores = min(-(-queries // _MIN_QUERIES), -(-4 * cores // index_blocks))
+    return max(1, -(-queries // block_rows), for_the_cores)
+
+
 def _matrix(vectors: pa.ListArray, least_width: int = 1) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), lengths.max(initial=least_width)), np.int64)

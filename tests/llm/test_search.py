@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from griya.llm import jobs
 from griya.llm.pivots import PivotTable, choose_pivots, distances
-from griya.llm.search import PivotIndex, quantize
+from griya.llm.search import PivotIndex, quantize, query_blocks
 from griya.llm.statements import TOP_NEIGHBOURS
 from tests.expected import assert_same_rows
 from tests.llm.corpus import bag, database, rows_of, table, write_corpus
@@ -60,6 +60,12 @@ def test_ties_repeats_and_odd_vectors_over_many_blocks(spark):
     assert bag(found.collect()) == bag(scored_one_by_one(rows, 4, 7))
 
 
+def test_query_blocks_are_full_unless_cores_would_idle():
+    assert query_blocks(100 * 16_384, 16_384, index_blocks=5000, cores=4000) == 100
+    assert query_blocks(16_384, 16_384, index_blocks=4, cores=8) == 8
+    assert query_blocks(10, 16_384, index_blocks=1, cores=4000) == query_blocks(0, 16_384, 1, 8) == 1
+
+
 @pytest.mark.parametrize("ids", [[], [50], [1, 2], [0, 1, 2]])
 def test_few_or_no_rows(spark, tmp_path, ids):
     rows = [(n, [1.0, -0.5]) for n in ids]
