@@ -142,7 +142,9 @@ def _write_members(members: DataFrame, folder: str, per_file: int) -> None:
     for name in folders.children(spark, folder):
         if name.endswith(".txt"):
             system, written = folders.resolve(spark, f"{folder}/{name}")
-            system.rename(written, folders.resolve(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")[1])
+            archive = f"{folder}/{name.removesuffix('.txt')}.warc.gz"
+            if not system.rename(written, folders.resolve(spark, archive)[1]):
+                raise OSError(f"could not name the archive {archive}")
 
 
 def _record_id(page: dict) -> str:
