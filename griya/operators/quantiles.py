@@ -11,7 +11,7 @@ from griya.operators.skew import lookup_measured
 from griya.runtime import UNMEASURED, Size, max_group_rows, measured
 
 # A sketch is read at this many evenly spaced ranks, and errs by half a step at most. A bracket reaches three steps
-# to either side of the middle, so that less than a hundredth of the sketched values lie inside it.
+# to either side of the wanted rank, so that less than a hundredth of the sketched values lie inside it.
 _STEPS = 1000
 _SHRINK = 100
 
@@ -47,44 +47,62 @@ def medians(
         if within == UNMEASURED:
             values, within = measured(values)
         if not within.fits_one_task:
-            values = _clamped(values, keys, within.rows)
+            values = _clamped(values, keys, within.rows, 0.5, "(count(_value) + 1) / 2")
     return values.groupBy(*keys).agg(*named({"members": "count(*)", "known": "count(_value)", "median": median}))
 
 
-def _clamped(values: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
-    """Clamp `_value` so that no group has more distinct values than one task may hold."""
+def tail_bounds(rows: DataFrame, keys: Sequence[str], value: str, one_in: int) -> DataFrame:
+    """Per group with n non-null values: exactly the k-th smallest as `low` and the k-th largest as `high`.
+
+    k is n / `one_in`, rounded up. As for `medians`, a large group's values are first clamped around that rank.
+    """
+    known, size = measured(rows.selectExpr(*keys, f"double({value}) AS _value").where("_value IS NOT NULL"))
+    tails, tail = known.selectExpr(*keys, "stack(2, 1, _value, -1, -_value) AS (_sign, _value)"), [*keys, "_sign"]
+    if not size.fits_one_task:
+        tails = _clamped(tails, tail, size.rows, 1 / one_in, f"(count(_value) + {one_in - 1}) DIV {one_in}")
+    reached = distribution(tails, tail, "_value", Size(fits_one_task=True)).where(f"at_most * {one_in} >= known")
+    bounds = {"low": "min(value) FILTER (WHERE _sign = 1)", "high": "-min(value) FILTER (WHERE _sign = -1)"}
+    return reached.groupBy(*keys).agg(*named(bounds))
+
+
+def _clamped(values: DataFrame, keys: Sequence[str], most_rows: int, share: float, rank: str) -> DataFrame:
+    """Clamp `_value` so that no group has more distinct values than one task may hold.
+
+    The values at `rank` stay as they are. It is an aggregate that comes to about `share` of the group.
+    """
     limit = max_group_rows(values.sparkSession)
     # NaN ranks highest, but a sketch cannot order it.
     ordered = "nanvl(_value, double('inf'))"
-    around_middle = f"percentile_approx({ordered}, array(0.5 - 3 / {_STEPS}, 0.5 + 3 / {_STEPS}), {2 * _STEPS})"
+    ends = f"array({max(share - 3 / _STEPS, 0)}D, {min(share + 3 / _STEPS, 1)}D)"
+    around_rank = f"percentile_approx({ordered}, {ends}, {2 * _STEPS})"
     brackets, size = measured(
         values.groupBy(*keys)
-        .agg(*named({"_sketched": "count(_value)", "marks": around_middle}))
+        .agg(*named({"_sketched": "count(_value)", "marks": around_rank}))
         .where(f"_sketched > {limit}")
         .selectExpr(*keys, "_sketched", "marks[0] AS _low", "marks[1] AS _high")
     )
     if not size.rows:
         return values
     while most_rows > _SHRINK * limit and not brackets.where(f"_sketched > {_SHRINK * limit}").isEmpty():
-        brackets, size = measured(_narrowed(lookup_measured(values, brackets, size, keys, "inner"), keys))
+        brackets, size = measured(_narrowed(lookup_measured(values, brackets, size, keys, "inner"), keys, rank))
     clamp = f"CASE WHEN _value < _low THEN _low WHEN {ordered} > _high THEN _high ELSE _value END"
     return lookup_measured(values, brackets, size, keys).selectExpr(*keys, f"{clamp} AS _value")
 
 
-def _narrowed(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _narrowed(bracketed: DataFrame, keys: Sequence[str], rank: str) -> DataFrame:
     """Tighter brackets, from a sketch of the values strictly inside and a count of those below."""
     inside = "IF(_value > _low AND _value < _high, _value, NULL)"
     steps = ", ".join(f"{step / _STEPS}D" for step in range(_STEPS + 1))
     summary = {
         "_sketched": f"count({inside})",
-        "middle": "(count(_value) + 1) / 2 - count_if(_value <= _low)",
+        "wanted": f"{rank} - count_if(_value <= _low)",
         "marks": f"percentile_approx({inside}, array({steps}), {2 * _STEPS})",
     }
-    lower, upper = (f"{way}(try_divide({way}(middle) * {_STEPS}, _sketched))" for way in ("floor", "ceil"))
+    lower, upper = (f"{way}(try_divide({way}(wanted) * {_STEPS}, _sketched))" for way in ("floor", "ceil"))
     ends = {
         "_low": f"coalesce(get(marks, int(least({lower} - 2, {_STEPS}))), _low)",
         "_high": f"coalesce(get(marks, int(greatest({upper} + 2, 0))), _high)",
     }
     groups = bracketed.groupBy(*keys, "_low", "_high").agg(*named(summary))
-    near = groups.withColumn("middle", F.expr("greatest(least(middle, _sketched + 1), 0)"))
+    near = groups.withColumn("wanted", F.expr("greatest(least(wanted, _sketched + 1), 0)"))
     return near.selectExpr(*keys, "_sketched", *aliased(ends))

@@ -11,7 +11,7 @@ from griya.functions.numbers import finite
 from griya.functions.sql import aliased, literal, named, stacked
 from griya.models.stored import StoredModel
 from griya.operators.ordered import OrderedGroups, group_sum, running_sum
-from griya.operators.quantiles import distribution, medians
+from griya.operators.quantiles import medians, tail_bounds
 from griya.operators.skew import lookup
 from griya.runtime import measured
 from griya.schemas import MODEL_FEATURES
@@ -84,11 +84,7 @@ def against_baseline(log: DataFrame) -> DataFrame:
 def error_bands(log: DataFrame, one_in: int = 20) -> DataFrame:
     """Per cohort, the average house among the most underestimated, the most overestimated and the rest."""
     houses = usable_scores(log).selectExpr("*", f"{ERROR} AS error")
-    tail = f"(known + {one_in - 1}) DIV {one_in}"
-    cuts = distribution(houses, ["cohort"], "error").groupBy("cohort").agg(
-        F.expr(f"min(value) FILTER (WHERE at_most >= {tail}) AS low"),
-        F.expr(f"min(value) FILTER (WHERE at_most > known - {tail}) AS high"),
-    )
+    cuts = tail_bounds(houses, ["cohort"], "error", one_in)
     means = {
         "mean_error": "error",
         "mean_price": "price",

@@ -15,7 +15,7 @@ from griya.operators.components import connected_components
 from griya.operators.donors import nearest_donors
 from griya.operators.neighbours import nearest_neighbours
 from griya.operators.ordered import OrderedGroups, collapse_runs, following, number_rows, running_sum
-from griya.operators.quantiles import medians
+from griya.operators.quantiles import medians, tail_bounds
 from griya.operators.running_medians import running_medians
 from griya.operators.skew import lookup
 from griya.runtime import measured
@@ -104,6 +104,22 @@ def test_medians_stay_exact_when_their_brackets_are_narrowed_again(spark):
     assert_rows_close(found, wanted)
 
 
+@pytest.mark.parametrize("one_in", [1, 20, 5000])
+def test_tail_bounds_are_the_values_at_their_ranks(spark, either_plan, one_in):
+    dice = random.Random(5)
+    groups = {
+        "spread": [dice.gauss(0, 3) for _ in range(70_001)],
+        "tied": [dice.choice([-1.0, 1.0, dice.random()]) for _ in range(5000)],
+        None: [dice.random() for _ in range(60)],
+        "alone": [3.0],
+    }
+    rows = [{"grp": name, "x": value} for name, values in groups.items() for value in [*values, None]]
+    given = spark.createDataFrame(pyarrow.Table.from_pylist(rows)).repartition(7)
+    ranks = {name: math.ceil(len(values) / one_in) for name, values in groups.items()}
+    wanted = {(name, sorted(groups[name])[k - 1], sorted(groups[name])[-k]) for name, k in ranks.items()}
+    assert set(tail_bounds(given, ["grp"], "x", one_in).collect()) == wanted
+
+
 def test_running_medians_equal_the_median_after_each_step(spark, either_plan):
     rows = skewed_rows(300, lambda dice: dice.randrange(1, 7), lambda dice: dice.choice([None, *range(20)]))
     found = running_medians(frame(spark, rows, "step int, value int"), ["grp"], "value", "id", 8, bucket_rows=5)
