@@ -59,7 +59,7 @@ class SubstringDedup:
             runs = checkpointed(_runs(chunked, self.chunker))
 
         # Both joins take the same columns of `rows` by the same key, so Spark shuffles the texts once.
-        asked = rows.join(_windows_to_hash(runs, self.chunker.min_words).hint("merge"), "doc")
+        asked = rows.join(_both_copies(runs).hint("merge"), "doc")
         windows = map_texts(asked, self._hash_windows, f"doc {DOC_KEY}, windows array<struct<digest: bigint, at: int>>")
         of_doc = runs.groupBy("doc").agg(F.expr("collect_list(struct(first, end, low, high)) AS runs"))
         evidence = of_doc.join(_earliest_windows(windows).hint("merge"), "doc", "left")
@@ -79,9 +79,11 @@ class SubstringDedup:
     def _hash_windows(self, batch: pa.RecordBatch) -> Columns:
         texts, width = Texts(batch["text"]), self.chunker.min_words
         askers, asked = batch["asked"].value_parent_indices().to_numpy(), batch["asked"].flatten()
-        lows = np.maximum(asked.field("low").to_numpy(), 0)
-        highs = np.minimum(asked.field("high").to_numpy(), texts.word_counts[askers] - width + 1)
-        firsts = np.unique(ranges(texts.word_bounds[askers] + lows, np.maximum(highs - lows, 0)))
+        first, end, low, high = (asked.field(name).to_numpy() for name in ("first", "end", "low", "high"))
+        low, high = np.maximum(low, 0), np.minimum(high, texts.word_counts[askers] - width + 1)
+        # The windows that start before a run, and those that end after it.
+        lows, highs = np.array([low, np.maximum(end - width + 1, low)]), np.array([np.minimum(first, high), high])
+        firsts = np.unique(ranges((texts.word_bounds[askers] + lows).ravel(), np.maximum(highs - lows, 0).ravel()))
         places = (firsts - texts.word_bounds[texts.word_owners[firsts]]).astype(np.int32)
         digests = texts.phrase_hashes(firsts, firsts + width).view(np.int64)
         windows = pa.StructArray.from_arrays([digests, places], ["digest", "at"])
@@ -159,17 +161,12 @@ def _runs(chunked: DataFrame, chunker: GearChunker) -> DataFrame:
     )
 
 
-def _windows_to_hash(runs: DataFrame, width: int) -> DataFrame:
-    """Per `doc`, the ranges of window starts that are `asked` for, each once however many copies ask."""
-    outside = f"stack(2, low, least(first, high), greatest(end - {width} + 1, low), high) AS (low, high)"
-    return (
-        runs.selectExpr("doc", "origin", "shift", outside)
-        .where("low < high")
-        .selectExpr("stack(2, doc, low, high, origin, low + shift, high + shift) AS (doc, low, high)")
-        .distinct()
-        .groupBy("doc")
-        .agg(F.expr("collect_list(struct(low, high)) AS asked"))
-    )
+def _both_copies(runs: DataFrame) -> DataFrame:
+    """Per `doc`, the runs it is `asked` about: its own and those it is the origin of, each once however many ask."""
+    places = ("first", "end", "low", "high")
+    origins = runs.selectExpr("origin", *(f"{name} + shift AS {name}" for name in places)).distinct()
+    both = runs.select("doc", *places).union(origins)
+    return both.groupBy("doc").agg(F.collect_list(F.struct(*places)).alias("asked"))
 
 
 def _earliest_windows(windows: DataFrame) -> DataFrame:
