@@ -1,0 +1,42 @@
+import pyarrow.compute as pc
+import pytest
+
+from griya.llm.tasks import BATCH_BYTES, BATCH_BYTES_SETTING, map_batches, prepare_workers, text_function
+
+
+@pytest.fixture
+def unlimited(spark):
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    yield spark
+    spark.conf.unset(BATCH_BYTES_SETTING)
+
+
+def texts_of(spark, rows, words):
+    return spark.range(0, rows, 1, 1).selectExpr(f"repeat(concat(id % 10, ' '), {words}) AS text")
+
+
+def test_a_task_gets_all_its_texts_in_batches_of_bounded_size(unlimited):
+    def sizes(batches):
+        return ({"size": [pc.sum(pc.binary_length(batch["text"])).as_py()]} for batch in batches)
+
+    seen = [row.size for row in map_batches(texts_of(unlimited, 2000, 5000), sizes, "size bigint").collect()]
+    assert sum(seen) == 2000 * 10_000
+    assert max(seen) <= BATCH_BYTES + 10_000
+
+
+def test_a_column_function_gets_batches_of_bounded_size(unlimited):
+    held = text_function(unlimited, lambda texts: [texts.strings.get_total_buffer_size()] * len(texts), "bigint")
+    seen = [size for (size,) in texts_of(unlimited, 2000, 5000).select(held("text")).collect()]
+    assert len(seen) == 2000
+    assert max(seen) < 1.1 * BATCH_BYTES
+
+
+def test_a_text_longer_than_a_batch_arrives_whole(unlimited):
+    words = text_function(unlimited, lambda texts: texts.word_counts, "bigint")
+    assert texts_of(unlimited, 3, BATCH_BYTES).select(words("text")).collect() == [(BATCH_BYTES,)] * 3
+
+
+def test_a_limit_of_the_session_is_left_alone(unlimited):
+    unlimited.conf.set(BATCH_BYTES_SETTING, "9m")
+    prepare_workers(unlimited)
+    assert unlimited.conf.get(BATCH_BYTES_SETTING) == "9m"
