@@ -9,31 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from griya.llm.texts import SLICE_BYTES, Texts, slices
+from griya.llm.texts import Texts, slices
 from griya.runtime import ship_library
 
 Columns = Mapping[str, Any]
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * SLICE_BYTES
-
-
-def prepare_workers(spark: SparkSession) -> None:
-    """Ship the library, and limit Arrow batches to `BATCH_BYTES` unless the session has a limit of its own.
-
-    A batch is held several times over outside the heap, in the JVM and in Python, and Spark's default lets one of
-    texts grow to tens of megabytes. The limit stays on the session, since Spark reads it only when a plan runs.
-    """
-    ship_library(spark)
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-
 
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Like `mapInArrow`, for a function that yields its columns by name, as arrays or lists."""
-    prepare_workers(rows.sparkSession)
+    ship_library(rows.sparkSession)
     declared = DataType.fromDDL(schema)
     layout = to_arrow_schema(declared)
     return rows.mapInArrow(lambda given: (pa.record_batch(each, schema=layout) for each in compute(given)), declared)
@@ -51,7 +37,7 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], sch
 
 def text_function(spark: SparkSession, compute: Callable[..., Any], data_type: str) -> Callable[..., Column]:
     """A column function of a text and further columns. `compute` gets `Texts` and arrays, and gives a value per row."""
-    prepare_workers(spark)
+    ship_library(spark)
     declared = DataType.fromDDL(data_type)
     layout = to_arrow_type(declared)
 
